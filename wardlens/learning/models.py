@@ -1,0 +1,17 @@
+"""Fitting, storing, applying and assessing a classifier.
+
+Examples have a `split` of "train", "test" or "unlabelled", and a `label` that numbers their class from 0.
+"""
+
+import uuid
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.evaluation import Evaluator
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wardlens.sources.tables import Table
+from wardlens.sources.warehouse import Warehouse
