@@ -10,6 +10,7 @@ from wardlens.functions.record_numbers import typed_number
 from wardlens.functions.text import first_phrase_label, mentions, standard_value, vocabulary_flag
 from wardlens.functions.times import days_until, parse_time, time_flag
 from wardlens.operators.joins import fill_missing_ids
+from wardlens.operators.skew import on_all_cores
 
 
 def standardize_incidents(reports: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def without_location(incidents: DataFrame, locations: DataFrame) -> DataFrame:
 
 def clean_incidents(reports: DataFrame, patients: DataFrame, locations: DataFrame) -> DataFrame:
     """Standardize and link raw reports. Duplicates are marked separately, as that needs all reports."""
-    return link_locations(link_patients(standardize_incidents(reports), patients), locations).drop("link_source")
+    return link_locations(link_patients(standardize_incidents(on_all_cores(reports, "incident_id")), patients), locations).drop("link_source")
 
 
 @cache

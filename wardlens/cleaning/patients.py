@@ -3,9 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.record_numbers import repaired_number
+from wardlens.functions.record_numbers import issued_number, repaired_number
 
 
 def repair_record_numbers(patients: DataFrame) -> DataFrame:
     """Set `mrn_v2`, the record number that reports are matched against; null where it can't be trusted."""
     return patients.withColumn("mrn_v2", repaired_number(F.col("mrn_norm"), F.col("patient_id")))
+
+
+def repair_outcomes(patients: DataFrame) -> DataFrame:
+    """What became of each prepared patient's number. An "irregular" one is kept, but is not the issued one."""
+    typed, repaired = F.col("mrn_norm"), F.col("mrn_v2")
+    outcome = (
+        F.when(typed.isNull(), "missing")
+        .when(repaired.isNull(), "discarded")
+        .when(repaired != typed, "repaired")
+        .when(repaired == issued_number(F.col("patient_id")), "correct")
+        .otherwise("irregular")
+    )
+    return patients.select("patient_id", typed, repaired, outcome.alias("outcome"))

@@ -1,12 +1,14 @@
 """Suggestions for what the strict rules leave open. They are for people to confirm, and change no table."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens import rules
 from wardlens.cleaning.incidents import without_location
-from wardlens.functions.text import code_key, folded, mentions, nearest_word, standard_value, vocabulary_flag
-from wardlens.functions.times import parse_time, rough_hour
+from wardlens.functions.text import code_key, folded, is_blank, mentions, nearest_word, standard_value, vocabulary_flag
+from wardlens.functions.times import parse_date, parse_time, rough_hour
 from wardlens.operators.joins import lookup, union_all
 from wardlens.operators.pairs import within_one_edit
 from wardlens.sources.scratch import materialize
@@ -84,3 +86,25 @@ def unmapped_spellings(reports: DataFrame, max_edits: int = 2) -> DataFrame:
         )
 
     return union_all([review("category", rules.CATEGORIES), review("severity", rules.SEVERITIES)])
+
+
+def unread_layouts(reports: DataFrame, items: DataFrame) -> DataFrame:
+    """The raw times and dates that were filled in but give no value, counted by layout: every digit shown as 9.
+
+    Many such times carry no flag, so no audit shows them.
+    """
+
+    def review(
+        rows: DataFrame, row_id: str, fields: list[str], parse: Callable[[Column], Column], blanks: Sequence[str]
+    ) -> DataFrame:
+        text = F.col("text")
+        return (
+            rows.unpivot(row_id, fields, "field_name", "text")
+            .where(~is_blank(text, blanks) & parse(text).isNull())
+            .groupBy("field_name", F.translate(text, "012345678", "9" * 9).alias("layout"))
+            .agg(F.count("*").alias("row_count"), F.min(row_id).alias("first_row_id"))
+        )
+
+    times = review(reports, "incident_id", ["event_ts", "reported_ts"], parse_time, rules.BLANK_TIMES)
+    dates = review(items, "action_id", ["due_date", "completed_on"], parse_date, rules.BLANK_DATES)
+    return times.unionByName(dates)

@@ -1,14 +1,23 @@
 """The outcome of each cleaning rule on its own, over an export folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.cleaning import proposals
+from wardlens.cleaning import conflicts, proposals
+from wardlens.cleaning.patients import repair_outcomes
 from wardlens.cleaning.registers import standardize_registers
 from wardlens.cleaning.snapshot import Snapshot
+from wardlens.rules import SNAPSHOT_DATE
 from wardlens.sources.export import Export
 from wardlens.sources.tables import LOCATIONS, PATIENTS, PERSONS, RAW_ACTIONS, RAW_INCIDENTS, STAFF
 
 
+def clean_mrn_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Each patient's record number before and after repair, with what became of it."""
+    return repair_outcomes(Snapshot(spark, folder).patients())
+
+
 def clean_incident_times(spark: SparkSession, folder: str) -> DataFrame:
     """Each incident's event and report time, parsed and flagged."""
     incidents = Snapshot(spark, folder).incidents()
@@ -30,12 +39,32 @@ def clean_keyword_category(spark: SparkSession, folder: str) -> DataFrame:
     return Snapshot(spark, folder).incidents().select("incident_id", "category_reclassified")
 
 
+def derive_delay_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar days from each incident to its report."""
+    return Snapshot(spark, folder).incidents().select("incident_id", "delay_days")
+
+
 def clean_action_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Each action's due and completion date, parsed and flagged."""
     actions = Snapshot(spark, folder).actions()
     return actions.select("action_id", "due_date", "due_date_flag", "completed_date", "completed_date_flag")
 
 
+def derive_action_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each action's status, reconciled with its completion date."""
+    return Snapshot(spark, folder).actions().select("action_id", "completed_date", "status")
+
+
+def derive_overdue_status(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    """Each action's deadline class on the day `as_of`."""
+    return Snapshot(spark, folder, as_of).actions().select("action_id", "due_date", "overdue_status")
+
+
+def link_orphan_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each action belongs to no known incident."""
+    return Snapshot(spark, folder).linked_actions().select("action_id", "incident_id", "orphan_flag")
+
+
 def link_patient(spark: SparkSession, folder: str) -> DataFrame:
     """Each incident's patient, and whether the id was given or found by record number."""
     return Snapshot(spark, folder).incidents_with_patients().select("incident_id", "patient_id", "link_source")
@@ -68,6 +97,24 @@ def unmapped_value_review(spark: SparkSession, folder: str) -> DataFrame:
     return proposals.unmapped_spellings(Export(spark, folder).read(RAW_INCIDENTS))
 
 
+def unread_time_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """The layouts of the times and dates that give no value, to show which are worth learning to read."""
+    export = Export(spark, folder)
+    return proposals.unread_layouts(export.read(RAW_INCIDENTS), export.read(RAW_ACTIONS))
+
+
+def link_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents whose patient or location id disagrees with the record number or place typed beside it."""
+    data = Snapshot(spark, folder)
+    return conflicts.link_conflicts(data.read(RAW_INCIDENTS), data.patients(), data.read(LOCATIONS))
+
+
+def action_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Actions whose status and dates contradict each other, or the day of their incident."""
+    data = Snapshot(spark, folder)
+    return conflicts.action_conflicts(data.read(RAW_ACTIONS), data.incidents())
+
+
 def standardize_register_fields(spark: SparkSession, folder: str) -> DataFrame:
     """A standard form for every phone, address, insurer, insurance model, ward class and location type."""
     export = Export(spark, folder)

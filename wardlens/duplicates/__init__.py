@@ -1 +1 @@
-"""Incidents that were reported more than once, and people who were registered more than once."""
+"""Incidents, actions and people that were entered more than once."""

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.cleaning.snapshot import Snapshot
-from wardlens.duplicates import marks, persons, scores
+from wardlens.duplicates import actions, marks, persons, scores
 from wardlens.sources.export import Export
 from wardlens.sources.scratch import materialize
-from wardlens.sources.tables import PATIENTS, PERSONS
+from wardlens.sources.tables import PATIENTS, PERSONS, RAW_ACTIONS
 
 
 def dup_score_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,6 +29,11 @@ def duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return marks.cases(_match_columns(spark, folder))
 
 
+def duplicate_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Actions entered again under a new id, which inflate the completion and overdue figures."""
+    return actions.repeated_actions(Export(spark, folder).read(RAW_ACTIONS))
+
+
 def person_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """One master id for the records of each person who was registered more than once."""
     export = Export(spark, folder)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.duplicates.marks import comparable
 from wardlens.operators.pairs import adjacent_pairs
-from wardlens.operators.skew import hot_keys
+from wardlens.operators.skew import gathered_by, hot_keys
 
 
 def pairs_by_score(incidents: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def pairs_by_score(incidents: DataFrame) -> DataFrame:
     reports = comparable(incidents).drop("incident_id")
     hot = hot_keys(reports, ["patient_id"]).test
     # Ordinary patients are brought together once and counted in place. Hot ones are counted where they lie.
-    return _count_pairs(reports.where(~hot).repartition("patient_id")).unionByName(_count_pairs(reports.where(hot)))
+    return _count_pairs(gathered_by(reports.where(~hot), "patient_id")).unionByName(_count_pairs(reports.where(hot)))
 
 
 def full_match_pairs(incidents: DataFrame) -> DataFrame:
@@ -37,6 +37,7 @@ def _count_pairs(reports: DataFrame) -> DataFrame:
         .dropna(subset="criteria")
         .groupBy("patient_id", "criteria", "location_id", "category", "day")
         .agg(F.count_if(~next_day).alias("members"), F.count_if(next_day).alias("next_day"))
+        .where(F.col("members") + next_day > 1)
         .groupBy("patient_id")
         .agg(
             F.max("members").alias("incident_count"),
@@ -45,7 +46,7 @@ def _count_pairs(reports: DataFrame) -> DataFrame:
     )
     on_0, on_1, on_2, on_3 = (F.col(f"on_{size}") for size in range(4))
     exactly = (on_0 - on_1 + on_2 - on_3, on_1 - 2 * on_2 + 3 * on_3, on_2 - 3 * on_3, on_3)
-    return agreeing.where(F.col("incident_count") > 1).select(
+    return agreeing.select(
         "patient_id",
         "incident_count",
         *(count.cast("bigint").alias(f"pairs_score_{score}") for score, count in enumerate(exactly)),

@@ -40,7 +40,7 @@ def suggest_categories(warehouse: Warehouse, incidents: DataFrame, test_from: da
     classifier.fit(warehouse, MODEL, examples, size=sum(seen.values()))
     candidates = [
         F.struct(
-            F.col("probabilities")[number].alias("confidence"),
+            classifier.probability_of(number).alias("confidence"),
             F.lit(CATEGORIES.standard[number]).alias("predicted_category"),
         )
         for number in map(int, seen)

@@ -53,15 +53,20 @@ def fit(warehouse: Warehouse, name: str, examples: DataFrame, size: int) -> None
     features = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE)
     regression = LogisticRegression(maxIter=_PASSES, regParam=_PRIOR_EXAMPLES / size, tol=1e-4, aggregationDepth=3)
     model = Pipeline(stages=[features, regression]).fit(examples.where(F.col("split") == "train"))
-    warehouse.save(name, model.save)
+    warehouse.save(f"_models/{name}", model.save)
 
 
 def with_probabilities(warehouse: Warehouse, name: str, examples: DataFrame) -> DataFrame:
     """Add the array `probabilities`, one for each class, from the model stored as `name`."""
-    scored = PipelineModel.load(warehouse.location(name)).transform(examples)
+    scored = PipelineModel.load(warehouse.location(f"_models/{name}")).transform(examples)
     return scored.select(*examples.columns, vector_to_array("probability").alias("probabilities"))
 
 
+def probability_of(label: int) -> Column:
+    """One class's probability, without the last digits, which vary with the order in which tasks finished."""
+    return F.round(F.col("probabilities")[label], 6)
+
+
 def assess(warehouse: Warehouse, name: str, scored: DataFrame, evaluator: Evaluator) -> None:
     """Record in `MODEL_QUALITY` how the model did on the test rows; null if there are none."""
     tested = scored.where(F.col("split") == "test")

@@ -21,31 +21,33 @@ FORECAST = Table(
 )
 
 _DAYS_PER_YEAR = 365.25
+# The daily pattern is learnt from totals that are levelled off at this multiple of their mean, and raised by a
+# constant. Neither a freak day nor a nearly empty past can then bend it far.
+_SPIKE_FACTOR = 4
+_PRIOR_INCIDENTS_PER_DAY = 1
 
 
 def forecast_counts(warehouse: Warehouse, incidents: DataFrame, train_from: date, forecast_from: date, days: int) -> DataFrame:
     """Learn from the days between `train_from` and `forecast_from`, and store a forecast of the `days` that follow.
 
-    A Poisson regression on weekday, season and trend predicts each day's total, which is shared out by the
-    categories' past shares; one category alone is too sparse to show those patterns. The baseline is a category's
-    mean count. The errors of both are recorded in `MODEL_QUALITY`.
+    The baseline is a category's mean count. The forecast scales it by how busy the day should be, from a Poisson
+    regression of daily totals on weekday, season and trend; one category alone is too sparse to show those.
+    The errors of both are recorded in `MODEL_QUALITY`.
     """
     day = F.col("forecast_date")
     counts = materialize(_full_calendar(incidents, train_from, forecast_from + timedelta(days - 1)))
     past = day < F.lit(forecast_from)
-    features = _calendar_features(day, forecast_from)
+    features = {"features": _calendar_features(day, forecast_from)}
+
+    totals = counts.where(past).groupBy(day).agg(F.sum("actual_count").alias("total"))
+    ceiling = _SPIKE_FACTOR * totals.agg(F.avg("total")).scalar()
+    profile = materialize(totals.withColumn("label", F.least("total", ceiling) + _PRIOR_INCIDENTS_PER_DAY))
+    model = GeneralizedLinearRegression(family="poisson", regParam=1e-6, tol=1e-4).fit(profile.withColumns(features))
 
     baseline = F.avg(F.when(past, F.col("actual_count"))).over(Window.partitionBy("category"))
-    ahead = counts.withColumn("baseline_count", baseline).where(~past)
-    if counts.where(past & (F.col("actual_count") > 0)).isEmpty():
-        forecast = ahead.withColumn("forecast_count", F.lit(0.0))
-    else:
-        totals = counts.where(past).groupBy(day).agg(F.sum("actual_count").alias("label"))
-        regression = GeneralizedLinearRegression(family="poisson", regParam=1e-3, tol=1e-4)
-        model = regression.fit(totals.withColumn("features", features))
-        share = F.col("baseline_count") / F.sum("baseline_count").over(Window.partitionBy(day))
-        predicted = model.transform(ahead.withColumn("features", features))
-        forecast = predicted.withColumn("forecast_count", F.col("prediction") * share)
+    ahead = counts.withColumn("baseline_count", baseline).where(~past).withColumns(features)
+    busyness = F.col("prediction") / profile.agg(F.avg("label")).scalar()
+    forecast = model.transform(ahead).withColumn("forecast_count", F.col("baseline_count") * busyness)
 
     stored = warehouse.replace(FORECAST, forecast)
     errors = stored.agg(_error("forecast_count").alias("rmse"), _error("baseline_count").alias("baseline_rmse"))

@@ -8,9 +8,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.cleaning.incidents import standardize_incidents
 from wardlens.cleaning.snapshot import Snapshot
 from wardlens.learning import categories, forecast, risks, themes
-from wardlens.sources.tables import STAFF
+from wardlens.operators.skew import on_all_cores
+from wardlens.sources.tables import RAW_INCIDENTS, STAFF
 from wardlens.sources.warehouse import Warehouse
 
 # The export's last year is held out from the classifiers.
@@ -21,14 +23,14 @@ def learn_category_from_description(
     spark: SparkSession, folder: str, target: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
     """A suggested category for every incident, for when the reporter's is missing or doubtful."""
-    return categories.suggest_categories(Warehouse(spark, target), Snapshot(spark, folder).incidents(), test_from)
+    return categories.suggest_categories(Warehouse(spark, target), _described(spark, folder), test_from)
 
 
 def learn_severe_incident_risk(
     spark: SparkSession, folder: str, target: str | None = None, test_from: date = TEST_FROM
 ) -> DataFrame:
     """The probability that each incident is high or critical, to rank unrated ones and question odd ratings."""
-    return risks.rate_severity(Warehouse(spark, target), Snapshot(spark, folder).incidents(), test_from)
+    return risks.rate_severity(Warehouse(spark, target), _described(spark, folder), test_from)
 
 
 def learn_late_action_risk(
@@ -55,4 +57,9 @@ def forecast_daily_incidents(
 
 def discover_description_themes(spark: SparkSession, folder: str) -> DataFrame:
     """Recurring themes that no key phrase catches, as candidates for new key phrases and categories."""
-    return themes.description_themes(Snapshot(spark, folder).incidents())
+    return themes.description_themes(_described(spark, folder))
+
+
+def _described(spark: SparkSession, folder: str) -> DataFrame:
+    """Standardized incidents, laid out for work on their descriptions."""
+    return standardize_incidents(on_all_cores(Snapshot(spark, folder).read(RAW_INCIDENTS), "incident_id"))

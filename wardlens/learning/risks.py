@@ -79,6 +79,6 @@ def _store_risk(warehouse: Warehouse, table: Table, examples: DataFrame) -> Data
 
     classifier.fit(warehouse, model, examples, size=sum(seen.values()))
     scored = classifier.with_probabilities(warehouse, model, examples)
-    stored = warehouse.replace(table, scored.withColumn(probability, F.col("probabilities")[1]))
+    stored = warehouse.replace(table, scored.withColumn(probability, classifier.probability_of(1)))
     classifier.assess(warehouse, model, stored.withColumns(labelled), BinaryClassificationEvaluator(rawPredictionCol=probability))
     return stored

@@ -41,14 +41,18 @@ def domain_counts(rows: DataFrame, allowed: Mapping[str, Sequence[str]]) -> Data
 
 def require_none(violations: DataFrame, subject: str) -> None:
     """Raise `ConstraintViolation`, with a few examples, unless `violations` is empty."""
-    examples = violations.take(_EXAMPLES)
+    # Without an order, Spark would search the partitions in ever larger waves when there is nothing to find.
+    examples = violations.orderBy(*violations.columns).take(_EXAMPLES)
     if examples:
         raise ConstraintViolation(f"{subject}: {[example.asDict() for example in examples]}")
 
 
 def validate(table: Table, rows: DataFrame) -> None:
     """Raise unless the rows have a sound primary key and only allowed values."""
-    require_none(offending_keys(rows, table.id), f"null or repeated {table.id} in {table.name}")
+    found = offending_keys(rows, table.id).select(
+        F.format_string(f"{table.id} %s is on %d rows", "key_value", "row_count").alias("problem")
+    )
     if table.allowed:
         outside = domain_counts(rows, table.allowed).where(F.col("violation_count") > 0)
-        require_none(outside, f"values outside the allowed lists in {table.name}")
+        found = found.union(outside.select(F.format_string("%s has %d unlisted values", "column_name", "violation_count")))
+    require_none(found, table.name)

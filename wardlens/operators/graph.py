@@ -92,7 +92,7 @@ def _merge_into_smallest(links: DataFrame) -> DataFrame | None:
 def _renamed(rows: DataFrame, column: str, merged: DataFrame, row_id: str) -> DataFrame:
     """Replace the nodes in `column` with the nodes that they have been merged into."""
     names = merged.select(F.col("node").alias(column), F.col("target").alias("_merged"))
-    return lookup(rows, names, column, row_id).withColumn(column, F.coalesce("_merged", column)).drop("_merged")
+    return lookup(rows, names, column, row_id).withColumn(column, F.coalesce("_merged", column)).select(rows.columns)
 
 
 def _shorten_in_partitions(links: DataFrame) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.skew import fits_broadcast, hot_keys, task_count
 
+# Salts fall into tasks at random, so it takes several per task to fill the tasks evenly.
+_SALTS_PER_TASK = 16
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], row_id: str, how: str = "left") -> DataFrame:
     """Join many `rows` to a `table` with one row per key. `how` is "left", "inner", "left_semi" or "left_anti".
@@ -24,11 +27,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], row_id: s
     if fits_broadcast(wanted):
         return rows.join(table.join(F.broadcast(wanted), key, "left_semi"), key, how)
 
-    tasks = task_count(rows)
+    salts = _SALTS_PER_TASK * task_count(rows)
     hot = hot_keys(rows, key).test
     crowded = reduce(or_, (F.col(column).isNull() for column in key), hot)
-    spread = rows.withColumn("_salt", F.when(crowded, F.pmod(F.hash(row_id), F.lit(tasks))).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, tasks - 1).otherwise(0))))
+    spread = rows.withColumn("_salt", F.when(crowded, F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
     return spread.join(copied, [*key, "_salt"], how).drop("_salt")
 
 

@@ -1,7 +1,7 @@
 """Ordered work within a key, without ever sorting all rows of a hot key in one task.
 
 A hot key is cut into consecutive slices. Windows run within a slice, and a summary row per slice carries the
-result across the cuts. Other keys form a single slice, number 0, and cost what a plain window costs.
+result across the cuts. Every other key is a single slice, and costs what a plain window costs.
 These operators read their input more than once, so give them stored or materialized rows.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wardlens.operators.joins import lookup
-from wardlens.operators.skew import hot_keys, task_count
+from wardlens.operators.skew import HotKeys, gathered_by, hot_keys, task_count
 
 _SLICE = "_slice"
 _CUTS_PER_TASK = 4
@@ -26,8 +26,9 @@ class Sequences:
     def __init__(self, rows: DataFrame, key: str, order: Sequence[str]):
         self._key = key
         self._order = list(order)
-        self._rows = rows.withColumn(_SLICE, _slice_number(rows, key, self._order))
-        self._hot_rows = self._rows.where(F.col(_SLICE) > 0)
+        hot = hot_keys(rows, [key])
+        self._rows = _with_slices(rows, hot, [key, *order]) if hot.row_count else rows.withColumn(_SLICE, F.lit(0))
+        self._hot_rows = self._rows.where(hot.test)
 
     def with_history(self, carry: Sequence[str] = (), recent: tuple[str, int] | None = None) -> DataFrame:
         """Add `position`, from 1, and `previous`, a struct of the order and `carry` columns of the row before.
@@ -69,13 +70,14 @@ class Sequences:
         def members(rows: DataFrame) -> DataFrame:
             return rows.select(self._key, _SLICE, F.col(node).alias("node"), groups).dropna("all", subset=names)
 
+        group = [self._key, _SLICE, *names]
         # Shuffling first moves each row once rather than once per group.
-        inside = members(self._rows.repartition(self._key, _SLICE)).withColumn(
-            "target", F.lead("node").over(Window.partitionBy(self._key, _SLICE, *names).orderBy("node"))
+        inside = members(gathered_by(self._rows, self._key, _SLICE)).withColumn(
+            "target", F.lead("node").over(Window.partitionBy(*group).orderBy("node"))
         )
         between = (
             members(self._hot_rows)
-            .groupBy(self._key, _SLICE, *names)
+            .groupBy(*group)
             .agg(F.min("node").alias("first"), F.max("node").alias("node"))
             .withColumn("target", F.lead("first").over(Window.partitionBy(self._key, *names).orderBy(_SLICE)))
         )
@@ -107,19 +109,18 @@ def _group(grouping: Mapping[str, Column], names: Sequence[str]) -> Column:
     return F.when(complete, F.struct(*(grouping.get(name, F.lit(None)).alias(name) for name in names)))
 
 
-def _slice_number(rows: DataFrame, key: str, order: Sequence[str]) -> Column:
-    """0 for an ordinary key. For a hot key, a number from 1 that never falls as the order rises."""
-    hot = hot_keys(rows, [key])
-    if not hot.row_count:
-        return F.lit(0)
-    place = F.struct(key, *order)
+def _with_slices(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
+    """Number each hot row by the cuts at or before it. The cuts are a few randomly picked hot rows per task."""
     rate = min(1.0, _CUTS_PER_TASK * task_count(rows) / hot.row_count)
-    picked = rows.select(key, *order).where(hot.test).sample(rate, seed=1)
-    count, listed = picked.agg(F.count("*"), F.to_json(F.sort_array(F.collect_list(place)))).first()
+    picked = rows.select(*order).sample(rate, seed=1).where(hot.test)
+    count, listed = picked.agg(F.count("*"), F.to_json(F.sort_array(F.collect_list(F.struct(*order))))).first()
     cuts = F.from_json(F.lit(listed), ArrayType(picked.schema))
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + step) <= place, passed + step).otherwise(passed)
-
-    halving_steps = F.lit([2**power for power in range(count.bit_length(), -1, -1)])
-    return F.when(hot.test, F.aggregate(halving_steps, F.lit(0), advance) + 1).otherwise(0)
+    # A binary search with a projection per step, which unlike a lambda function stays in generated code.
+    searched = rows.withColumns({_SLICE: F.lit(0), "_place": F.when(hot.test, F.struct(*order))})
+    passed = F.col(_SLICE)
+    for power in reversed(range(count.bit_length())):
+        further = passed + 2**power
+        reached = F.col("_place") >= F.try_element_at(cuts, further)
+        searched = searched.withColumn(_SLICE, F.when(reached, further).otherwise(passed))
+    return searched.drop("_place")

@@ -6,9 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PROBE_RATE = 0.01
+# The session setting for the share of rows that are looked at to find hot keys.
+PROBE_RATE = "spark.wardlens.hotKeyProbeRate"
+_DEFAULT_PROBE_RATE = "0.01"
 _MIN_SIGHTINGS = 5
 
+# Inputs between the first size, and the second size per core, are worth a shuffle just to occupy every core.
+_MIN_DEALT_BYTES = 2**19
+_MAX_DEALT_BYTES_PER_CORE = 2**23
+
 
 def task_count(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
@@ -20,7 +26,22 @@ def task_count(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for `rows` is within the session's `autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit > 0 and int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return limit > 0 and _estimated_bytes(rows) <= limit
+
+
+def on_all_cores(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal out by `columns` an input so small that a few tasks would get it all, ahead of heavy work per row.
+
+    A larger input is returned as it is, so what this shuffles is bounded.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    small = _MIN_DEALT_BYTES < _estimated_bytes(rows) < cores * _MAX_DEALT_BYTES_PER_CORE
+    return rows.repartition(cores, *columns) if small else rows
+
+
+def gathered_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle once by `columns`, so that later grouping by them and further columns needs no shuffle."""
+    return on_all_cores(rows.repartition(*columns), *columns)
 
 
 @dataclass(frozen=True)
@@ -37,9 +58,14 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     There can be at most two such keys per task, whatever the size of the data, and only their hashes are fetched.
     """
     most = 2 * task_count(rows)
+    rate = float(rows.sparkSession.conf.get(PROBE_RATE, _DEFAULT_PROBE_RATE))
     fingerprint = F.xxhash64(*key)
-    probe = rows.select(*key).sample(_PROBE_RATE, seed=0).dropna().select(fingerprint.alias("fingerprint"))
+    probe = rows.select(*key).sample(rate, seed=0).dropna().select(fingerprint.alias("fingerprint"))
     counts = dict(probe.rollup("fingerprint").count().orderBy(F.desc("count")).take(most + 1))
     threshold = max(counts.pop(None, 0) / most, _MIN_SIGHTINGS)
     hot = {value: count for value, count in counts.items() if count >= threshold}
-    return HotKeys(fingerprint.isin(*hot) if hot else F.lit(False), round(sum(hot.values()) / _PROBE_RATE))
+    return HotKeys(fingerprint.isin(*hot) if hot else F.lit(False), round(sum(hot.values()) / rate))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

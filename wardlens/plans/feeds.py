@@ -16,22 +16,30 @@ from wardlens.cleaning.incidents import clean_incidents
 from wardlens.functions.times import month_of
 from wardlens.operators.changes import latest_per_key
 from wardlens.operators.joins import lookup
-from wardlens.sources.tables import ACTION_FEED, ACTIONS, INCIDENT_FEED, INCIDENTS, Table
+from wardlens.sources.scratch import materialize
+from wardlens.sources.tables import ACTION_FEED, ACTIONS, INCIDENT_FEED, INCIDENTS, RAW_ACTIONS, RAW_INCIDENTS, Table
 from wardlens.sources.warehouse import Warehouse
 
-# The clean tables, read with the message that last set each row. It is null on rows that no message touched.
+# The stored tables, read with the message that last set each row. It is null on rows that no message touched.
+TRACKED_RAW_INCIDENTS = RAW_INCIDENTS.extended("message_id bigint")
+TRACKED_RAW_ACTIONS = RAW_ACTIONS.extended("message_id bigint")
 TRACKED_INCIDENTS = INCIDENTS.extended("message_id bigint")
 TRACKED_ACTIONS = ACTIONS.extended("message_id bigint")
 
-_VERSION = ("changed_at", "message_id")
+# The columns that order the messages about one record.
+VERSION = ("changed_at", "message_id")
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A table of change messages, and the column that names the changed record."""
+    """A table of change messages, and the raw table whose records they change."""
 
     table: Table
-    key: str
+    records: Table
+
+    @property
+    def key(self) -> str:
+        return self.records.id
 
     @property
     def journal(self) -> Table:
@@ -43,19 +51,29 @@ class Feed:
 
     def winners(self, messages: DataFrame) -> DataFrame:
         """The winning message for each record that `messages` name."""
-        return latest_per_key(messages.dropna(subset=self.key), self.key, _VERSION)
+        return latest_per_key(messages.dropna(subset=self.key), self.key, VERSION)
 
     def accept(self, warehouse: Warehouse, messages: DataFrame, label: str | None = None) -> DataFrame:
         """Quarantine the messages that name no record, and return the winners that no earlier instalment beats."""
         warehouse.merge(self.quarantine, messages.where(F.isnull(self.key)).distinct())
         offered = warehouse.append(self.journal, self.winners(messages), label)
-        known = warehouse.read(self.journal).select(F.col(self.key).alias("_key"), F.struct(*_VERSION).alias("_version"))
-        beaten = (F.col("_key") == F.col(self.key)) & (F.col("_version") > F.struct(*_VERSION))
+        known = warehouse.read(self.journal).select(F.col(self.key).alias("_key"), F.struct(*VERSION).alias("_version"))
+        beaten = (F.col("_key") == F.col(self.key)) & (F.col("_version") > F.struct(*VERSION))
         return offered.join(known, beaten, "left_anti")
 
+    def merge_raw(self, warehouse: Warehouse, winners: DataFrame) -> None:
+        """Insert, update and remove the stored raw records, as they were typed, in one step."""
+        warehouse.merge(self.records, winners, remove_if="withdrawn")
+
+    def start_over(self, warehouse: Warehouse) -> None:
+        """Empty the journal and the quarantine, because a new export has replaced what they were about."""
+        for table in (self.journal, self.quarantine):
+            if warehouse.location(table.name):
+                warehouse.replace(table, warehouse.read(table).limit(0))
 
-INCIDENT_CHANGES = Feed(INCIDENT_FEED, "incident_id")
-ACTION_CHANGES = Feed(ACTION_FEED, "action_id")
+
+INCIDENT_CHANGES = Feed(INCIDENT_FEED, TRACKED_RAW_INCIDENTS)
+ACTION_CHANGES = Feed(ACTION_FEED, TRACKED_RAW_ACTIONS)
 
 
 def monthly_instalments(messages: DataFrame) -> list[DataFrame]:
@@ -65,35 +83,32 @@ def monthly_instalments(messages: DataFrame) -> list[DataFrame]:
     return [messages.where((received >= F.lit(month)) & (received < F.add_months(F.lit(month), 1))) for month in months]
 
 
-def merge_incidents(warehouse: Warehouse, messages: DataFrame, patients: DataFrame, locations: DataFrame) -> DataFrame:
-    """Insert, update and remove stored clean incidents in one step. Returns the ids that were affected.
+def merge_incidents(warehouse: Warehouse, winners: DataFrame, patients: DataFrame, locations: DataFrame) -> None:
+    """Insert, update and remove stored clean incidents in one step, cleaning only the accepted `winners`.
 
-    Only the winning messages are cleaned. Their rows lose their duplicate marks until the marks are refreshed.
+    Their rows are without duplicate marks until the marks are refreshed.
     """
-    winners = INCIDENT_CHANGES.accept(warehouse, messages)
     warehouse.merge(TRACKED_INCIDENTS, clean_incidents(winners, patients, locations), remove_if="withdrawn")
-    return winners.select("incident_id")
 
 
 def merge_actions(
-    warehouse: Warehouse, messages: DataFrame, incidents: DataFrame, incident_messages: DataFrame, as_of: date | None = None
+    warehouse: Warehouse, winners: DataFrame, incidents: DataFrame, incident_messages: DataFrame, as_of: date | None
 ) -> None:
-    """Insert, update and remove stored clean actions in one step.
+    """Insert, update and remove stored clean actions in one step, cleaning only the accepted `winners`.
 
     The same step rewrites the other actions whose deadline class differs as of `as_of`, or whose incident was added
-    to or withdrawn from `incidents` by `incident_messages`.
+    to or withdrawn from `incidents` by `incident_messages`, which are all such messages so far.
     """
-    winners = ACTION_CHANGES.accept(warehouse, messages)
-    untouched = warehouse.read(TRACKED_ACTIONS).join(winners, "action_id", "left_anti")
-    actions = clean_actions(winners, incidents, as_of).unionByName(untouched, allowMissingColumns=True)
-    fates = INCIDENT_CHANGES.winners(incident_messages).select("incident_id", F.col("withdrawn").alias("incident_gone"))
-
+    last_words = INCIDENT_CHANGES.winners(incident_messages.select("incident_id", *VERSION, "withdrawn"))
+    fates = materialize(last_words.selectExpr("incident_id", "withdrawn AS incident_gone"))
     current = {"overdue_status": deadline_class(as_of), "orphan_flag": F.coalesce("incident_gone", "orphan_flag")}
-    outdated = F.struct(*current) != F.struct(*(value.alias(name) for name, value in current.items()))
-    changes = (
-        lookup(actions, fates, "incident_id", "action_id")
-        .where(F.col("withdrawn").isNotNull() | outdated)
-        .withColumns(current)
-        .fillna({"withdrawn": False})
+
+    offered = clean_actions(lookup(winners, fates, "incident_id", "action_id"), incidents, as_of)
+    outdated = (
+        lookup(warehouse.read(TRACKED_ACTIONS), fates, "incident_id", "action_id")
+        .where(F.greatest(*(F.col(name) != value for name, value in current.items())))
+        .join(winners, "action_id", "left_anti")
+        .withColumn("withdrawn", F.lit(False))
     )
+    changes = offered.unionByName(outdated, allowMissingColumns=True).withColumns(current)
     warehouse.merge(TRACKED_ACTIONS, changes, remove_if="withdrawn")

@@ -25,6 +25,8 @@ def store_reports(warehouse: Warehouse, raw: TableReader) -> list[Table]:
     return _store_all(
         warehouse,
         {
+            "report_suspected_duplicates": patients.suspected_duplicates(incidents),
+            "report_patients_by_mrn": patients.register_by_record_number(warehouse.read(PREPARED_PATIENTS)),
             "report_excluded_incidents": volume.excluded_incidents(days),
             "report_daily_counts": volume.daily_counts(days),
             "report_weekly_counts": volume.weekly_counts(days),
@@ -42,8 +44,6 @@ def store_reports(warehouse: Warehouse, raw: TableReader) -> list[Table]:
             "report_overdue_share_known": followup.known_deadline_share(actions),
             "report_delay_summary": delays.summary(incidents),
             "report_delay_tails": delays.tails(incidents),
-            "report_patients_by_mrn": patients.register_by_record_number(warehouse.read(PREPARED_PATIENTS)),
-            "report_suspected_duplicates": patients.suspected_duplicates(incidents),
         },
     )
 
@@ -73,6 +73,11 @@ def store_audit(warehouse: Warehouse, raw: TableReader) -> DataFrame:
     return warehouse.read(scorecard)
 
 
+def store_everything(warehouse: Warehouse) -> None:
+    """Store all reports and audits of a warehouse that holds the raw tables too."""
+    for_each(warehouse.spark, lambda store: store(warehouse, raw=warehouse), (store_reports, store_audit))
+
+
 def inventory(warehouse: Warehouse, reports: list[Table]) -> DataFrame:
     """Each stored report's name, the rows written for it, and its folder."""
     return union_all(

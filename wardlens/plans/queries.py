@@ -149,7 +149,7 @@ def merge_incident_feed(spark: SparkSession, folder: str, target: str | None = N
     patients, locations = data.patients(), data.read(LOCATIONS)
     build.store_incidents(warehouse, data, patients)
     for instalment in feeds.monthly_instalments(data.read(INCIDENT_FEED)):
-        feeds.merge_incidents(warehouse, instalment, patients, locations)
+        feeds.merge_incidents(warehouse, feeds.INCIDENT_CHANGES.accept(warehouse, instalment), patients, locations)
     return warehouse.read(feeds.TRACKED_INCIDENTS).drop(*DUPLICATE_COLUMNS)
 
 
@@ -159,7 +159,8 @@ def merge_action_feed(
     """Merge the action feed into the stored clean actions, and bring them to the day `as_of` on which it ends."""
     export, warehouse = Export(spark, folder), Warehouse(spark, target)
     build.store_actions(warehouse, export, SNAPSHOT_DATE)
-    feeds.merge_actions(warehouse, export.read(ACTION_FEED), export.read(RAW_INCIDENTS), export.read(INCIDENT_FEED), as_of)
+    winners = feeds.ACTION_CHANGES.accept(warehouse, export.read(ACTION_FEED))
+    feeds.merge_actions(warehouse, winners, export.read(RAW_INCIDENTS), export.read(INCIDENT_FEED), as_of)
     return warehouse.read(feeds.TRACKED_ACTIONS)
 
 
@@ -168,7 +169,8 @@ def refresh_duplicate_marks(spark: SparkSession, folder: str, target: str | None
     data, warehouse = Snapshot(spark, folder), Warehouse(spark, target)
     build.store_incidents(warehouse, data, data.patients())
     build.store_duplicate_marks(warehouse)
-    return upkeep.merge_and_remark(warehouse, data.read(INCIDENT_FEED), data.patients(), data.read(LOCATIONS))
+    winners = feeds.INCIDENT_CHANGES.accept(warehouse, data.read(INCIDENT_FEED))
+    return upkeep.merge_and_remark(warehouse, winners, data.patients(), data.read(LOCATIONS))
 
 
 def refresh_overdue_status(

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.joins import union_all
 from wardlens.plans import build, publish
+from wardlens.plans.feeds import ACTION_CHANGES, INCIDENT_CHANGES
 from wardlens.plans.integrity import store_dangling_references
 from wardlens.plans.load import store_raw_tables
 from wardlens.sources.export import Export
+from wardlens.sources.scratch import scratch_scope
 from wardlens.sources.tables import ACTIONS, INCIDENTS, PATIENTS, PREPARED_PATIENTS, RAW_TABLES, Table
 from wardlens.sources.warehouse import Warehouse
 
@@ -51,16 +53,17 @@ def stage_summary(warehouse: Warehouse) -> DataFrame:
     """For each stage of a finished refresh, the run that finished it and how much it left in the warehouse."""
     incidents = warehouse.read(INCIDENTS)
     results = [name for name in warehouse.table_names() if name.startswith(("report_", "audit_"))]
-    items = {
+    rows = {
         "raw": union_all([warehouse.read(table).select(F.col(table.id).alias("id")) for table in RAW_TABLES]),
         "patients": warehouse.read(PREPARED_PATIENTS),
         "incidents": incidents,
         "actions": warehouse.read(ACTIONS),
         "duplicates": incidents.where("suspected_duplicate"),
-        "reports": warehouse.spark.range(len(results)),
     }
-    counts = [rows.select(F.lit(stage).alias("stage"), F.count("*").alias("item_count")) for stage, rows in items.items()]
-    return warehouse.read(REFRESH_LOG).selectExpr("stage", "run AS finished_in_run").join(union_all(counts), "stage")
+    counts = {stage: stored.agg(F.count("*")).scalar() for stage, stored in rows.items()} | {"reports": len(results)}
+    item_count = F.coalesce(*(F.when(F.col("stage") == stage, count) for stage, count in counts.items()))
+    finished = warehouse.read(REFRESH_LOG).dropna(subset="stage")
+    return finished.select("stage", F.col("run").alias("finished_in_run"), item_count.alias("item_count"))
 
 
 class _Run:
@@ -83,7 +86,8 @@ class _Run:
         )
         for stage, step in zip(STAGES, steps, strict=True):
             if stage not in finished:
-                step()
+                with scratch_scope(self.warehouse.spark):
+                    step()
                 self.warehouse.append(REFRESH_LOG, self.log_entry(stage))
             if stage == stop_after:
                 break
@@ -95,6 +99,8 @@ class _Run:
 
     def _load_raw(self) -> None:
         store_raw_tables(self.export, self.warehouse)
+        for feed in (INCIDENT_CHANGES, ACTION_CHANGES):
+            feed.start_over(self.warehouse)
 
     def _prepare_patients(self) -> None:
         build.store_patients(self.warehouse, self.warehouse.read(PATIENTS))
@@ -112,8 +118,7 @@ class _Run:
         build.store_duplicate_marks(self.warehouse)
 
     def _publish(self) -> None:
-        publish.store_reports(self.warehouse, raw=self.warehouse)
-        publish.store_audit(self.warehouse, raw=self.warehouse)
+        publish.store_everything(self.warehouse)
 
     def _report_dangling(self, table: Table) -> None:
         store_dangling_references(self.warehouse, table, tables=self.warehouse)

@@ -1,4 +1,4 @@
-"""Keeping derived values true between full refreshes. Each job writes and returns only what changed."""
+"""Keeping derived values true between full refreshes. Only what changed is computed anew."""
 
 from datetime import date
 
@@ -9,15 +9,49 @@ from wardlens.cleaning.actions import deadline_class
 from wardlens.duplicates.marks import with_duplicate_marks
 from wardlens.functions.times import date_or_today, parse_time
 from wardlens.operators.joins import lookup
-from wardlens.plans.feeds import INCIDENT_CHANGES, TRACKED_ACTIONS, TRACKED_INCIDENTS, merge_incidents
+from wardlens.plans.feeds import (
+    ACTION_CHANGES,
+    INCIDENT_CHANGES,
+    TRACKED_ACTIONS,
+    TRACKED_INCIDENTS,
+    VERSION,
+    merge_actions,
+    merge_incidents,
+)
+from wardlens.plans.integrity import store_dangling_references
+from wardlens.plans.publish import store_everything
 from wardlens.rules import PENDING
-from wardlens.sources.scratch import materialize
-from wardlens.sources.tables import INCIDENTS, Table
+from wardlens.sources.scratch import materialize, scratch_scope
+from wardlens.sources.tables import INCIDENTS, LOCATIONS, PREPARED_PATIENTS, Table
 from wardlens.sources.warehouse import Warehouse
 
 DAILY_COUNTS = Table("report_daily_counts", "incident_date date, incident_count bigint", key=("incident_date",))
 
 
+def apply_feeds(
+    warehouse: Warehouse, incident_messages: DataFrame, action_messages: DataFrame, as_of: date | None = None
+) -> None:
+    """Bring a refreshed warehouse up to date with an instalment of both feeds, and publish everything again.
+
+    The tables and reports end up as a full refresh of the changed records would leave them. After a failure, run
+    it again with the same messages.
+    """
+    with scratch_scope(warehouse.spark):
+        reports = INCIDENT_CHANGES.accept(warehouse, incident_messages)
+        INCIDENT_CHANGES.merge_raw(warehouse, reports)
+        merge_and_remark(warehouse, reports, warehouse.read(PREPARED_PATIENTS), warehouse.read(LOCATIONS))
+
+        items = ACTION_CHANGES.accept(warehouse, action_messages)
+        ACTION_CHANGES.merge_raw(warehouse, items)
+        merge_actions(warehouse, items, warehouse.read(INCIDENTS), warehouse.read(INCIDENT_CHANGES.journal), as_of)
+
+        # Publishing reads the clean tables many times, so their changes are folded in once beforehand.
+        for table in (TRACKED_INCIDENTS, TRACKED_ACTIONS):
+            warehouse.compact(table)
+            store_dangling_references(warehouse, table, tables=warehouse)
+        store_everything(warehouse)
+
+
 def advance_deadlines(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
     """Bring the stored actions to another as-of date, and return those whose deadline class changes."""
     changed = (
@@ -38,17 +72,18 @@ def advance_deadlines(warehouse: Warehouse, as_of: date | None = None) -> DataFr
     )
 
 
-def merge_and_remark(warehouse: Warehouse, messages: DataFrame, patients: DataFrame, locations: DataFrame) -> DataFrame:
-    """Merge incident messages, bring the stored duplicate marks up to date, and return the marks that changed.
+def merge_and_remark(warehouse: Warehouse, winners: DataFrame, patients: DataFrame, locations: DataFrame) -> DataFrame:
+    """Merge accepted incident messages, bring the stored duplicate marks up to date, and return those that changed.
 
     A mark can change only for a patient who now has a merged report, or a report that points at one. Only those
     patients are marked afresh.
     """
     pointer = "duplicate_of_incident_id"
     before = warehouse.read(INCIDENTS)
-    merged = materialize(merge_incidents(warehouse, messages, patients, locations))
+    merge_incidents(warehouse, winners, patients, locations)
     after = warehouse.read(TRACKED_INCIDENTS)
 
+    merged = winners.select("incident_id")
     mentions = after.select("patient_id", F.explode(F.array_compact(F.array("incident_id", pointer))).alias("incident_id"))
     affected = materialize(mentions.join(merged, "incident_id", "left_semi").select("patient_id").distinct())
     theirs = materialize(lookup(after, affected, "patient_id", "incident_id", "left_semi"))
@@ -73,7 +108,7 @@ def restate_counts(warehouse: Warehouse, reports: DataFrame, messages: DataFrame
     `messages` is the whole feed since those reports. Each report that it names is taken off its first day and put
     on its latest. That movement is added to the counts as first published, so restating twice changes nothing.
     """
-    winners = INCIDENT_CHANGES.winners(messages.select("incident_id", "changed_at", "message_id", "withdrawn", "event_ts"))
+    winners = INCIDENT_CHANGES.winners(messages.select("incident_id", *VERSION, "withdrawn", "event_ts"))
     day = F.to_date(parse_time(F.col("event_ts"))).alias("incident_date")
     taken_off = reports.join(winners, "incident_id", "left_semi").select(day, F.lit(-1).alias("incident_count"))
     put_on = winners.where("NOT withdrawn").select(day, F.lit(1).alias("incident_count"))

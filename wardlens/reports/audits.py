@@ -1,6 +1,6 @@
 """Data-quality audits. Each table is tallied in one pass, and the audits are read off the one-row tallies."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens import rules
@@ -10,6 +10,7 @@ from wardlens.functions.times import month_of
 from wardlens.operators.joins import lookup
 from wardlens.operators.summaries import counts_if, shares
 from wardlens.reports.departments import sums_by_department
+from wardlens.sources.scratch import materialize
 
 INCIDENT_INDICATORS = (
     "missing_patient",
@@ -124,11 +125,24 @@ def review_list(incidents: DataFrame, staff: DataFrame) -> DataFrame:
         "reported_before_event": problems["chronology"],
     }
     judged = incidents.withColumns({name: found.eqNullSafe(True) for name, found in findings.items()})
-    flawed = judged.where(F.greatest(*findings))
+    flawed = materialize(judged.select("incident_id", "staff_id", *findings)).where(F.greatest(*findings))
     placed = lookup(flawed, staff.select("staff_id", "department"), "staff_id", "incident_id")
     return placed.select("incident_id", "department", *findings)
 
 
+def category_confusion(incidents: DataFrame) -> DataFrame:
+    """For each category that descriptions suggest, how the reporters categorised those incidents."""
+    comparable = F.col("category").isNotNull() & F.col("category_reclassified").isNotNull()
+    count = F.col("incident_count")
+    suggested = F.sum(count).over(Window.partitionBy("category_reclassified"))
+    return (
+        incidents.groupBy("category_reclassified", "category")
+        .agg(F.count_if(comparable).alias("incident_count"))
+        .where(count > 0)
+        .withColumn("percentage", percentage(count, suggested))
+    )
+
+
 def monthly_trend(incidents: DataFrame, staff: DataFrame) -> DataFrame:
     """Entry problems per department and month of reporting, with subtotals named by `grain`."""
     problems = incident_problems()

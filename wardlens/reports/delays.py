@@ -1,6 +1,7 @@
 """How many days pass between an incident and its report. Incidents without a known delay are left out."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,39 @@ def tails(incidents: DataFrame, limits: Sequence[int] = DELAY_LIMITS) -> DataFra
     )
 
 
+def expected_final_counts(incidents: DataFrame, as_of: date, horizon_days: int) -> DataFrame:
+    """The counts that the `horizon_days` before `as_of` should reach once their late reports are in.
+
+    Older days show what share of a day's reports has come after so many days; a recent count is divided by that
+    share. Reports made on or after `as_of`, or more than `horizon_days` late, are left out throughout.
+    """
+    age, delay, count = F.col("age"), F.col("delay_days"), F.col("count")
+    known = (delay <= age) & (delay <= horizon_days)
+    cells = (
+        incidents.withColumn("age", F.datediff(F.lit(as_of), "event_ts") - 1)
+        .groupBy(F.least(age, F.lit(horizon_days)).alias("days"), delay)
+        .agg(F.count_if(known).alias("count"))
+        .where(count > 0)
+    )
+    settled = F.col("days") == horizon_days
+    # A settled report would have been in at every age from its delay on; a recent one counts at its own age.
+    ages = F.when(settled, F.sequence(delay, F.lit(horizon_days))).otherwise(F.array("days"))
+    eventually = cells.agg(F.sum(F.when(settled, count))).scalar()
+    so_far, arrived = F.col("reported_count"), F.coalesce("arrived", F.lit(0))
+    return (
+        cells.withColumn("age", F.explode(ages))
+        .groupBy(age)
+        .agg(F.sum(F.when(~settled, count)).alias("reported_count"), F.sum(F.when(settled, count)).alias("arrived"))
+        .where(so_far > 0)
+        .select(
+            F.date_sub(F.lit(as_of), age + 1).alias("incident_date"),
+            so_far,
+            percentage(arrived, eventually).alias("completeness_pct"),
+            ratio(so_far.cast("decimal(14,0)") * eventually, arrived, 1).alias("expected_count"),
+        )
+    )
+
+
 def percentiles_by_department(
     incidents: DataFrame, staff: DataFrame, percents: Sequence[int] = (50, 95, 99), accuracy: int = 10_000
 ) -> DataFrame:

@@ -88,6 +88,21 @@ def incident_summary(incidents: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
+def assignee_workload(actions: DataFrame, staff: DataFrame, as_of: date) -> DataFrame:
+    """For each member of staff with pending actions: how many, how many are overdue, and the longest wait."""
+    overdue = F.col("overdue_status") == rules.OVERDUE
+    return (
+        actions.where(F.col("status") == rules.PENDING)
+        .groupBy("staff_id")
+        .agg(
+            F.count("*").alias("pending_count"),
+            F.count_if(overdue).alias("overdue_count"),
+            F.max(F.when(overdue, F.datediff(F.lit(as_of), "due_date"))).alias("most_days_overdue"),
+        )
+        .join(staff.select("staff_id", "department"), "staff_id")
+    )
+
+
 def overdue_backlog(actions: DataFrame, staff: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The overdue actions of each assignee's department on every day from `first_day` to `last_day`.
 

@@ -107,6 +107,12 @@ def incident_followup_summary(spark: SparkSession, folder: str, as_of: date = SN
     return followup.incident_summary(data.incidents(), data.actions())
 
 
+def assignee_workload(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    """Each member of staff's pending and overdue actions, to show whom to chase or relieve."""
+    data = Snapshot(spark, folder, as_of)
+    return followup.assignee_workload(data.actions(), data.read(STAFF), as_of)
+
+
 def daily_overdue_backlog(
     spark: SparkSession, folder: str, first_day: date = date(2023, 1, 1), as_of: date = SNAPSHOT_DATE
 ) -> DataFrame:
@@ -125,6 +131,13 @@ def report_delay_tails(spark: SparkSession, folder: str) -> DataFrame:
     return delays.tails(Snapshot(spark, folder).incidents())
 
 
+def delay_adjusted_daily_counts(
+    spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE, horizon_days: int = 90
+) -> DataFrame:
+    """Recent daily counts raised for the reports still to come, so that lateness isn't taken for improvement."""
+    return delays.expected_final_counts(Snapshot(spark, folder).incidents(), as_of, horizon_days)
+
+
 def approx_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated median, 95th and 99th percentile of each department's reporting delay."""
     data = Snapshot(spark, folder)
@@ -220,6 +233,11 @@ def incident_review_list(spark: SparkSession, folder: str) -> DataFrame:
     return audits.review_list(data.incidents(), data.read(STAFF))
 
 
+def category_confusion(spark: SparkSession, folder: str) -> DataFrame:
+    """Which categories reporters choose when the description suggests another, to show what to train them on."""
+    return audits.category_confusion(Snapshot(spark, folder).incidents())
+
+
 def quality_trend_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Entry problems by department and month, to show where entry gets better or worse."""
     data = Snapshot(spark, folder)

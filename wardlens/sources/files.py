@@ -31,3 +31,7 @@ class Files:
     def move(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
+
+    def remove(self, path: str) -> None:
+        """Remove a folder. This is only for working folders that the same run has made."""
+        self._system.delete(self._path(path), True)

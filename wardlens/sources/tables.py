@@ -24,9 +24,9 @@ class Table:
     parents: Mapping[str, Table] = field(default_factory=dict)
 
     @classmethod
-    def like(cls, name: str, rows: DataFrame) -> Table:
+    def like(cls, name: str, rows: DataFrame, key: tuple[str, ...] = ()) -> Table:
         """Declare a table with the columns of `rows`."""
-        return cls(name, ", ".join(f"{column} {kind}" for column, kind in rows.dtypes))
+        return cls(name, ", ".join(f"{column} {kind}" for column, kind in rows.dtypes), key)
 
     @property
     def types(self) -> dict[str, str]:

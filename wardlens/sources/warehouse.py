@@ -2,10 +2,10 @@
 
 Every write goes to a new folder, which counts only once it has been marked as published:
 
-    ROOT/v2_incident/00000001-full/       a whole table; hides everything before it
-    ROOT/v2_incident/00000002-changes/    rows that replace or remove those with the same key
-    ROOT/v2_incident/00000003-folded/     the whole table again, after compaction
-    ROOT/some_log/00000001-rows-batch0/   rows that are added
+    ROOT/v2_incident/00000001-full/                  a whole table; hides everything before it
+    ROOT/v2_incident/00000002-changes-incident_id/   rows that replace or remove those with the same key
+    ROOT/v2_incident/00000003-folded/                the whole table again, after compaction
+    ROOT/live_incident/00000001-rows-batch0/         rows that are added
 
 So a failed write leaves the earlier table readable, a job can read the table that it rewrites, and a small
 change costs a small write. Nothing is deleted here; `superseded` lists what a retention job may remove.
@@ -55,6 +55,19 @@ class Warehouse:
         markers = self._files.matching_descending(f"{self.root}/*/*/{_PUBLISHED}")
         return sorted({marker.split("/")[-3] for marker in markers})
 
+    def describe(self, name: str) -> Table:
+        """A stored table's columns as they were last written, and the key by which it was merged into."""
+        newest = next(self._published_parts(name), None)
+        if newest is None:
+            raise TableNotStored(f"{name} is not stored in {self.root}")
+        key = tuple(newest.label.split("-")) if newest.kind == _CHANGES else ()
+        return Table.like(name, self.spark.read.parquet(newest.path).drop("_removed", "_part"), key)
+
+    def create_views(self) -> None:
+        """Make every table, as it is now, available to `spark.sql` under its name."""
+        for name in self.table_names():
+            self.read(self.describe(name)).createOrReplaceTempView(name)
+
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later writes don't affect the returned rows."""
         parts = self._current_parts(table.name)
@@ -93,17 +106,17 @@ class Warehouse:
         return stored
 
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Add `rows` and return them. Repeating a `label` returns the rows first stored under it instead."""
-        part = next((part for part in self._current_parts(table.name) if label and part.label == label), None)
-        if part is None:
-            part = self._next_part(table.name, _ROWS, label)
-            table.conform(rows).write.parquet(part.path)
-            self._publish(part)
+        """Add `rows` and return them. Nothing is added if rows are already stored under the same `label`."""
+        if label and any(part.label == label for part in self._current_parts(table.name)):
+            return table.conform(rows)
+        part = self._next_part(table.name, _ROWS, label)
+        table.conform(rows).write.parquet(part.path)
+        self._publish(part)
         return self._combine(table, [part])
 
     def merge(self, table: Table, rows: DataFrame, remove_if: str | None = None) -> None:
         """Insert or update `rows`, one per key, in one step. The boolean column `remove_if` marks keys to remove."""
-        part = self._next_part(table.name, _CHANGES)
+        part = self._next_part(table.name, _CHANGES, "-".join(table.key))
         removed = F.col(remove_if) if remove_if else F.lit(False)
         changes = rows.withColumns({"_removed": removed, "_part": F.lit(part.number)})
         _changes_of(table).conform(changes).write.parquet(part.path)
@@ -133,8 +146,9 @@ class Warehouse:
         same_key = [F.expr(f"old.{column} <=> new.{column}") for column in table.key]
         new = changes.select(*table.key, "_part").alias("new")
         untouched = rows.alias("old").join(new, same_key, "left_anti")
-        newest = changes.alias("old").join(new, [*same_key, F.expr("old._part < new._part")], "left_anti")
-        return untouched.unionByName(newest.where("NOT _removed").select(*table.columns))
+        if len(change_paths) > 1:
+            changes = changes.alias("old").join(new, [*same_key, F.expr("old._part < new._part")], "left_anti")
+        return untouched.unionByName(changes.where("NOT _removed").select(*table.columns))
 
     def _current_parts(self, name: str) -> list[_Part]:
         """The published folders back to the last whole table, newest first."""

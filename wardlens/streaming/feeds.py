@@ -9,14 +9,12 @@ from wardlens.cleaning.actions import standardize_actions
 from wardlens.cleaning.incidents import standardize_incidents
 from wardlens.operators.joins import lookup
 from wardlens.operators.sequences import Sequences
-from wardlens.plans.feeds import INCIDENT_CHANGES
+from wardlens.plans.feeds import INCIDENT_CHANGES, TRACKED_RAW_INCIDENTS
 from wardlens.sources.scratch import materialize
-from wardlens.sources.tables import RAW_INCIDENTS, Table
+from wardlens.sources.tables import Table
 from wardlens.sources.warehouse import Warehouse
 from wardlens.streaming.sinks import keep_current, write_batches
 
-# The stored raw incidents, read with the message that last set each row.
-TRACKED_RAW_INCIDENTS = RAW_INCIDENTS.extended("message_id bigint")
 FEED_QUALITY = Table(
     "live_feed_quality",
     "received_date date, delivery_count bigint, message_count bigint, late_count bigint, keyless_count bigint, "
@@ -56,7 +54,7 @@ def merge_raw_incidents(messages: DataFrame, warehouse: Warehouse) -> DataStream
     """Insert, update and remove rows of the stored raw incident table with each batch of incident messages."""
 
     def merge(batch: DataFrame, label: str) -> None:
-        warehouse.merge(TRACKED_RAW_INCIDENTS, INCIDENT_CHANGES.accept(warehouse, batch, label), remove_if="withdrawn")
+        INCIDENT_CHANGES.merge_raw(warehouse, INCIDENT_CHANGES.accept(warehouse, batch, label))
 
     return write_batches(messages, warehouse, TRACKED_RAW_INCIDENTS, merge)
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.cleaning.snapshot import Snapshot
+from wardlens.plans.feeds import TRACKED_RAW_INCIDENTS
+from wardlens.session import setting
 from wardlens.sources.export import Export
 from wardlens.sources.tables import ACTION_FEED, DUPLICATE_COLUMNS, INCIDENT_FEED, LOCATIONS, RAW_INCIDENTS
 from wardlens.sources.warehouse import Warehouse
@@ -21,7 +23,8 @@ def stream_clean_incidents(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents per event date and category, kept current however late they are reported."""
     warehouse = Warehouse(spark)
-    replay(Export(spark, folder), [RAW_INCIDENTS], lambda arriving: reports.count_reports(arriving, warehouse))
+    with setting(spark, "spark.sql.shuffle.partitions", reports.COUNT_STATE_PARTITIONS):
+        replay(Export(spark, folder), [RAW_INCIDENTS], lambda arriving: reports.count_reports(arriving, warehouse))
     return warehouse.read_or_empty(reports.LIVE_COUNTS)
 
 
@@ -45,7 +48,7 @@ def stream_merge_incident_feed(spark: SparkSession, folder: str) -> DataFrame:
     export, warehouse = Export(spark, folder), Warehouse(spark)
     warehouse.replace(RAW_INCIDENTS, export.read(RAW_INCIDENTS))
     replay(export, [INCIDENT_FEED], lambda messages: feeds.merge_raw_incidents(messages, warehouse))
-    return warehouse.read(feeds.TRACKED_RAW_INCIDENTS)
+    return warehouse.read(TRACKED_RAW_INCIDENTS)
 
 
 def stream_feed_quality(spark: SparkSession, folder: str) -> DataFrame:

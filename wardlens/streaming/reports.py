@@ -32,6 +32,9 @@ LIVE_BURSTS = Table(
     key=("location_id", "category", "first_event_ts"),
 )
 
+# Spark keeps a state store per shuffle partition. The counts fit in a few, however many reports there are.
+COUNT_STATE_PARTITIONS = 4
+
 _COMPARED_REPORTS = Table(
     "live_duplicate_marks_history",
     "incident_id bigint, patient_id bigint, location_id bigint, category string, event_ts timestamp_ntz",

@@ -7,6 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wardlens.operators.changes import difference
 from wardlens.operators.joins import lookup
+from wardlens.operators.skew import fits_broadcast
+from wardlens.sources.scratch import materialize, scratch_scope
 from wardlens.sources.tables import Table
 from wardlens.sources.warehouse import Warehouse
 
@@ -18,11 +20,13 @@ def write_batches(
 
     The checkpoint lies in the warehouse, so that it can't be lost or reused apart from the table that it feeds.
     """
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{table.name}")
-        .foreachBatch(lambda batch, number: write(batch, f"batch{number}"))
-    )
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope(warehouse.spark):
+            write(batch, f"batch{number}")
+
+    checkpoint = f"{warehouse.root}/_streams/{table.name}"
+    return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
 
 
 def keep_current(
@@ -44,6 +48,8 @@ def keep_current(
 
     def update(batch: DataFrame, label: str) -> None:
         touched = warehouse.append(history, condense(batch), label).select(*per).distinct()
+        if not fits_broadcast(touched):
+            touched = materialize(touched)
 
         def touched_rows(table: Table) -> DataFrame:
             return lookup(warehouse.read_or_empty(table), touched, per, row_id=table.key[-1], how="left_semi")
