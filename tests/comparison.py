@@ -1,10 +1,18 @@
 """Comparing Spark results with DuckDB's and with each other."""
 
+import io
 from collections import Counter
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from wardlens.catalog import with_clean_views
 
 _SPARK_TYPES = {
     "BIGINT": "bigint",
@@ -39,3 +47,22 @@ def assert_matches_sql(rows: DataFrame, folder: str, sql: str) -> None:
     actual = bag(rows)
     unexpected, absent = list(actual - expected), list(expected - actual)
     assert not unexpected and not absent, f"unexpected: {unexpected[:3]}; absent: {absent[:3]}"
+
+
+def fetch(folder: str, select: str) -> list[tuple]:
+    """The rows of a statement over an export's raw tables and clean views."""
+    with database(folder) as connection:
+        return connection.sql(with_clean_views(select)).fetchall()
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """Literal rows as a DataFrame whose size Spark knows."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def plan_text(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
