@@ -28,7 +28,9 @@ _ODD_DATES = (
     "|0001-01-01|1582-10-10|9999-12-31|2022-12-30|2022-12-31|2023-01-01|2025-12-31|2026-01-01|2026-01-31"
     "|2026-02-01|2026-03-31|2026-04-01"
 ).split("|")
-_CATEGORIES = "fall| FALL |fal|delay|dely|Wrong Pat.|other|| |fall\t|\xa0fall|falls|dall|sécurité|fa😀l|flood".split("|")
+_CATEGORIES = (
+    "fall| FALL |fal|delay|dely|Wrong Pat.|other|| |fall\t|\xa0fall|falls|dall|sécurité|fa😀l|flood"
+).split("|")
 _SEVERITIES = "low|LOW|med|medium|H| high |critical|crit|| ?? |n/a|low\n|élevé|hihg|l".split("|")
 _DESCRIPTIONS = (
     "|-|Documentation missing after a DELAY|wrong  dose administered|Wrong dose administered; No Harm"
@@ -147,10 +149,13 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         + [{"staff_id": 77, "department": "Archive"}],
         "core_location": [{"location_id": location_id, "location_code": pick(_CODES)} for location_id in location_ids],
         "f_incident": [
-            {"incident_id": incident_id, **(copied if dice.random() < 0.2 else report())} for incident_id in incident_ids
+            {"incident_id": incident_id, **(copied if dice.random() < 0.2 else report())}
+            for incident_id in incident_ids
         ],
         "f_action_item": [{"action_id": action_id, **action()} for action_id in action_ids],
         "incident_feed": feed("incident_id", ids(760), report),
         "action_feed": feed("action_id", ids(460), action),
-        "incident_lines": [{"line_id": line_id, "file_name": "made-up.txt", "line_text": line()} for line_id in ids(200)],
+        "incident_lines": [
+            {"line_id": line_id, "file_name": "made-up.txt", "line_text": line()} for line_id in ids(200)
+        ],
     }

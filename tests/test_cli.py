@@ -22,5 +22,6 @@ def test_a_warehouse_from_refresh_to_sql(spark, tiny_export, tmp_path):
     main(["resume", tiny_export, target])
     main(["apply-feeds", tiny_export, target, "--as-of", "2026-04-01"])
     main(["compact", target])
-    main(["sql", target, "SELECT count(*) AS n FROM v2_incident JOIN f_incident USING (incident_id)", "--output", output])
+    select = "SELECT count(*) AS n FROM v2_incident JOIN f_incident USING (incident_id)"
+    main(["sql", target, select, "--output", output])
     assert spark.read.parquet(output).collect() == fetch(tiny_export, "SELECT count(*) FROM merged_incidents")

@@ -45,7 +45,8 @@ def test_applying_the_feeds_equals_refreshing_the_changed_records(spark, awkward
     first = F.col("message_id") > 150
 
     def apply(part):
-        upkeep.apply_feeds(warehouse, export.read(INCIDENT_FEED).where(part), export.read(ACTION_FEED).where(part), as_of)
+        messages = [export.read(feed).where(part) for feed in (INCIDENT_FEED, ACTION_FEED)]
+        upkeep.apply_feeds(warehouse, *messages, as_of)
 
     def crash(incidents):
         raise ConnectionError("the cluster went away")

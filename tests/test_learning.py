@@ -11,7 +11,11 @@ from wardlens.learning.classifier import MODEL_QUALITY
 from wardlens.rules import CATEGORIES
 
 BEFORE, AFTER = "2024-12-31 23:59", "2025-01-01 00:00"
-CLASSIFIERS = [queries.learn_category_from_description, queries.learn_severe_incident_risk, queries.learn_late_action_risk]
+CLASSIFIERS = [
+    queries.learn_category_from_description,
+    queries.learn_severe_incident_risk,
+    queries.learn_late_action_risk,
+]
 
 
 def recorded_quality(warehouse):
@@ -20,7 +24,8 @@ def recorded_quality(warehouse):
 
 def area_under_curve(rows):
     """The chance that a positive test row scores above a negative one."""
-    positive, negative = ([score for _, split, label, score in rows if (split, label) == ("test", wanted)] for wanted in (True, False))
+    positive = [score for _, split, label, score in rows if split == "test" and label]
+    negative = [score for _, split, label, score in rows if split == "test" and not label]
     return sum((p > n) + (p == n) / 2 for p in positive for n in negative) / (len(positive) * len(negative))
 
 
@@ -34,7 +39,8 @@ def labelled_ids(folder, select):
 def test_categories_are_mostly_right_on_later_reports(spark, data_root, warehouse, scale):
     folder = str(data_root / scale)
     rows = queries.learn_category_from_description(spark, folder, warehouse.root).collect()
-    assert sorted(row[:3] for row in rows) == labelled_ids(folder, "SELECT incident_id, category, reported_ts FROM incidents")
+    labels = "SELECT incident_id, category, reported_ts FROM incidents"
+    assert sorted(row[:3] for row in rows) == labelled_ids(folder, labels)
     assert all(row.predicted_category in CATEGORIES.standard and 0 <= row.confidence <= 1 for row in rows)
     right = [row.predicted_category == row.category for row in rows if row.split == "test"]
     assert sum(right) / len(right) >= 0.7
@@ -124,7 +130,7 @@ def test_odd_rows_all_get_a_probability(spark, awkward_export, query):
 def test_the_forecast_holds_up_against_the_mean(spark, data_root, warehouse, scale, allowed):
     folder = str(data_root / scale)
     rows = queries.forecast_daily_incidents(spark, folder, warehouse.root).collect()
-    counts = {row[:2]: row[2] for row in fetch(folder, "SELECT category, event_ts::DATE, count(*) FROM incidents GROUP BY ALL")}
+    counts = dict(fetch(folder, "SELECT (category, incident_date), count(*) FROM incident_facts GROUP BY ALL"))
     select = """SELECT category, count(*) / (DATE '2025-12-01' - DATE '2023-01-01') FROM incident_facts
                 WHERE incident_date BETWEEN '2023-01-01' AND '2025-11-30' GROUP BY 1"""
     means = dict(fetch(folder, select))
@@ -177,8 +183,8 @@ def test_themes_categorise_descriptions_that_they_were_not_mined_from(spark, dat
     mined = {text for text, _ in fetch(small_export, select)}
     unseen = [(text, category) for text, category in fetch(str(data_root / "sf0.1"), select) if text not in mined]
     rules = [(row.theme, row.usual_category) for row in themes]
-    guesses = [(next((guess for phrase, guess in rules if phrase in text), None), category) for text, category in unseen]
-    right = [guess == category for guess, category in guesses if guess]
+    guesses = [next((guess for phrase, guess in rules if phrase in text), None) for text, _ in unseen]
+    right = [guess == category for guess, (_, category) in zip(guesses, unseen) if guess]
     assert len(right) / len(unseen) > 0.7
     assert sum(right) / len(right) > 0.8
 

@@ -80,7 +80,9 @@ def test_history_splits_a_hot_key_whose_rows_all_have_the_same_time(skewed):
 
 def test_group_links_join_each_group_in_id_order(spark, as_if_large):
     dice = random.Random(2)
-    rows = [(dice.choice([1, 1, n % 40]), n, dice.choice([None, *"abc"]), dice.choice([None, 1, 2])) for n in range(500)]
+    rows = [
+        (dice.choice([1, 1, n % 40]), n, dice.choice([None, *"abc"]), dice.choice([None, 1, 2])) for n in range(500)
+    ]
     groups = defaultdict(list)
     for key, row_id, *values in rows:
         for value in filter(None, values):
@@ -123,9 +125,10 @@ def test_components_of_a_shuffled_path_a_star_and_scraps(spark, as_if_large):
 def test_adjacent_pairs_are_whole_when_cells_are_tiled(spark, as_if_large):
     dice = random.Random(5)
     rows = [(n, dice.choice([None, "a", "a", "b"]), dice.choice([None, 1, 1, 2, 4, 5])) for n in range(150)]
+    complete = [row for row in rows if None not in row]
     expected = Counter(
         (key, first, second, abs(day - other_day))
-        for (first, key, day), (second, other_key, other_day) in combinations([row for row in rows if None not in row], 2)
+        for (first, key, day), (second, other_key, other_day) in combinations(complete, 2)
         if key == other_key and abs(day - other_day) <= 1
     )
     stored = materialize(frame(spark, "id bigint, key string, day int", rows))
@@ -156,4 +159,5 @@ def test_a_count_equal_to_the_percentile_is_no_spike(spark):
 def test_difference_tells_null_values_from_absent_rows(spark):
     old = frame(spark, "id int, value string", [(1, "a"), (2, "b"), (3, None), (4, None)])
     new = frame(spark, "id int, value string", [(1, "a"), (2, None), (3, None), (5, None)])
-    assert sorted(changes.difference(old, new, ["id"]).collect()) == [(2, None, False), (4, None, True), (5, None, False)]
+    found = changes.difference(old, new, ["id"])
+    assert sorted(found.collect()) == [(2, None, False), (4, None, True), (5, None, False)]

@@ -107,7 +107,8 @@ def test_the_inventory_names_folders_that_hold_the_reports(spark, request, expor
 
 def test_every_text_line_is_either_loaded_or_quarantined(spark, awkward_export, warehouse):
     verdicts = queries.load_incident_text_rows(spark, awkward_export, warehouse.root)
-    assert bag(warehouse.read(load.LOADED_INCIDENTS)) == bag(verdicts.where("verdict = 'loaded'").drop("line_id", "verdict"))
+    loaded = verdicts.where("verdict = 'loaded'").drop("line_id", "verdict")
+    assert bag(warehouse.read(load.LOADED_INCIDENTS)) == bag(loaded)
     refused = dict(verdicts.where("verdict <> 'loaded'").select("line_id", "verdict").collect())
     assert set(refused.values()) == {"malformed", "bad_id", "repeated_key"}
     lines = fetch(awkward_export, "SELECT * FROM incident_lines ORDER BY line_id")
@@ -134,5 +135,6 @@ def test_checks_fail_only_when_asked_to_and_something_is_wrong(spark, tiny_expor
 
 def test_a_clean_row_without_a_raw_row_is_found(spark, refreshed, empty_export):
     tables = [refreshed.read(table) for table in (PREPARED_PATIENTS, INCIDENTS, ACTIONS)]
-    counts = dict(integrity.reference_violations(Export(spark, empty_export), *tables).groupBy("check_name").count().collect())
+    found = integrity.reference_violations(Export(spark, empty_export), *tables)
+    counts = dict(found.groupBy("check_name").count().collect())
     assert (counts["incident_raw"], counts["action_raw"]) == (tables[1].count(), tables[2].count())

@@ -20,7 +20,8 @@ def test_spellings_are_learnt_from_the_register(spark, tmp_path, as_if_large):
             {"person_id": 2, "phone": "0000.000.002", "address": "no fixed abode"},
         ],
     )
-    found = {row.raw_value: (row.standard_value, row.outcome) for row in standardize_register_fields(spark, folder).collect()}
+    rows = standardize_register_fields(spark, folder).collect()
+    found = {row.raw_value: (row.standard_value, row.outcome) for row in rows}
     unchanged = ["Acme Care", "Apex Care", "free choice", "model 1", "model 2", "shared", "single", "xyz."]
     assert found == {
         **{value: (value, "standard") for value in unchanged},

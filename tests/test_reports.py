@@ -27,7 +27,10 @@ ORDERS = {
 
 @pytest.fixture(params=["sf0.1", "awkward_export", "empty_export"])
 def export(request, data_root):
-    return str(data_root / request.param) if request.param.startswith("sf") else request.getfixturevalue(request.param)
+    if request.param.startswith("sf"):
+        return str(data_root / request.param)
+    request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(request.param)
 
 
 @pytest.mark.parametrize("name", ORDERS)

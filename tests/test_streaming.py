@@ -36,6 +36,8 @@ def test_a_batch_that_was_stored_but_not_committed_is_not_repeated(spark, awkwar
 
     for module in (sinks, reports, feeds):
         monkeypatch.setattr(module, "write_batches", crashing_once)
+    for module in (sinks, reports):
+        monkeypatch.setattr(module, "COMPACT_AFTER", 2)
     monkeypatch.setattr(inbox, "catch_up", restarting)
 
     rows = STREAMS[name](spark, awkward_export)
@@ -59,10 +61,11 @@ def deliver(spark, tmp_path):
 def test_a_late_report_unites_two_bursts(spark, warehouse, empty_export, deliver):
     def falls_at(*hours):
         locations = Snapshot(spark, empty_export).read(LOCATIONS)
+        fall = {"location_id": 1, "category": "fall"}
         deliver(
             RAW_INCIDENTS,
             lambda stream: reports.detect_bursts(stream, warehouse, locations),
-            *({"incident_id": h, "location_id": 1, "category": "fall", "event_ts": f"2025-05-05 {h}:00"} for h in hours),
+            *({**fall, "incident_id": hour, "event_ts": f"2025-05-05 {hour}:00"} for hour in hours),
         )
         bursts = warehouse.read(reports.LIVE_BURSTS).collect()
         return sorted((burst.first_event_ts.hour, burst.last_event_ts.hour, burst.incident_count) for burst in bursts)
@@ -74,11 +77,12 @@ def test_a_late_report_unites_two_bursts(spark, warehouse, empty_export, deliver
 def test_a_late_message_takes_back_a_status_change(spark, warehouse, empty_export, deliver):
     def statuses(by_day):
         actions = Snapshot(spark, empty_export).actions()
+        update = {"action_id": 1, "withdrawn": False}
         deliver(
             ACTION_FEED,
             lambda stream: feeds.track_status_changes(stream, warehouse, actions),
             *(
-                {"message_id": day, "changed_at": datetime(2026, 1, day), "withdrawn": False, "action_id": 1, "status": status}
+                {**update, "message_id": day, "changed_at": datetime(2026, 1, day), "status": status}
                 for day, status in by_day.items()
             ),
         )

@@ -13,9 +13,9 @@ def link_conflicts(reports: DataFrame, patients: DataFrame, locations: DataFrame
     """Each given id that differs from the one that the typed text leads to. Linking trusts the given id."""
     found = []
     for column, link, register in (("patient_id", link_patients, patients), ("location_id", link_locations, locations)):
-        hidden = reports.dropna(subset=column).withColumns({"given_id": F.col(column), column: F.lit(None).cast("bigint")})
+        given = reports.dropna(subset=column).withColumnRenamed(column, "given_id")
         found.append(
-            link(hidden, register)
+            link(given.withColumn(column, F.lit(None).cast("bigint")), register)
             .where(F.col(column) != F.col("given_id"))
             .select("incident_id", F.lit(column).alias("column_name"), "given_id", F.col(column).alias("typed_id"))
         )

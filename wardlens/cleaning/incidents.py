@@ -39,7 +39,8 @@ def without_location(incidents: DataFrame, locations: DataFrame) -> DataFrame:
 
 def clean_incidents(reports: DataFrame, patients: DataFrame, locations: DataFrame) -> DataFrame:
     """Standardize and link raw reports. Duplicates are marked separately, as that needs all reports."""
-    return link_locations(link_patients(standardize_incidents(on_all_cores(reports, "incident_id")), patients), locations).drop("link_source")
+    incidents = standardize_incidents(on_all_cores(reports, "incident_id"))
+    return link_locations(link_patients(incidents, patients), locations).drop("link_source")
 
 
 @cache

@@ -19,7 +19,9 @@ def staff_by_badge(reports: DataFrame, items: DataFrame, staff: DataFrame) -> Da
 
     def unassigned(rows: DataFrame, record_type: str, row_id: str, staff_id: str, typed: str) -> DataFrame:
         return rows.where(F.col(staff_id).isNull()).select(
-            F.lit(record_type).alias("record_type"), F.col(row_id).alias("row_id"), code_key(F.col(typed)).alias("badge")
+            F.lit(record_type).alias("record_type"),
+            F.col(row_id).alias("row_id"),
+            code_key(F.col(typed)).alias("badge"),
         )
 
     records = unassigned(reports, "incident", "incident_id", "staff_id", "reported_by_raw").unionByName(

@@ -95,4 +95,5 @@ def _says_nothing(text: Column) -> Column:
 
 def _label(text: Column) -> Column:
     spaced = F.trim(F.regexp_replace(F.lower(text), r"[\s_-]+", " "))
-    return F.when(~_says_nothing(text), non_empty(F.regexp_replace(spaced, rf",? (?:{'|'.join(LEGAL_FORMS)})\.?\z", "")))
+    bare = F.regexp_replace(spaced, rf",? (?:{'|'.join(LEGAL_FORMS)})\.?\z", "")
+    return F.when(~_says_nothing(text), non_empty(bare))

@@ -15,9 +15,8 @@ def repeated_actions(items: DataFrame) -> DataFrame:
     by their SHA-256 digests, so that notes of any length stay out of the shuffles.
     """
     content = F.to_json(F.struct(*(column for column in RAW_ACTIONS.columns if column != "action_id")))
-    digests = materialize(
-        items.dropna(subset="incident_id").select("action_id", "incident_id", F.unhex(F.sha2(content, 256)).alias("digest"))
-    )
+    digest = F.unhex(F.sha2(content, 256)).alias("digest")
+    digests = materialize(items.dropna(subset="incident_id").select("action_id", "incident_id", digest))
     originals = materialize(
         digests.groupBy("digest")
         .agg(F.min("action_id").alias("original_action_id"), F.count("*").alias("entry_count"))

@@ -45,10 +45,12 @@ def suggest_categories(warehouse: Warehouse, incidents: DataFrame, test_from: da
         )
         for number in map(int, seen)
     ]
-    scored = classifier.with_probabilities(warehouse, MODEL, examples).withColumn("best", F.array_max(F.array(candidates)))
+    best = F.array_max(F.array(candidates))
+    scored = classifier.with_probabilities(warehouse, MODEL, examples).withColumn("best", best)
     stored = warehouse.replace(SUGGESTIONS, scored.select("*", "best.*"))
 
-    numbered = stored.withColumns({"label": _class_number(category), "prediction": _class_number(stored.predicted_category)})
+    predicted = F.col("predicted_category")
+    numbered = stored.withColumns({"label": _class_number(category), "prediction": _class_number(predicted)})
     classifier.assess(warehouse, MODEL, numbered, MulticlassClassificationEvaluator(metricName="accuracy"))
     return stored
 

@@ -27,7 +27,9 @@ _SPIKE_FACTOR = 4
 _PRIOR_INCIDENTS_PER_DAY = 1
 
 
-def forecast_counts(warehouse: Warehouse, incidents: DataFrame, train_from: date, forecast_from: date, days: int) -> DataFrame:
+def forecast_counts(
+    warehouse: Warehouse, incidents: DataFrame, train_from: date, forecast_from: date, days: int
+) -> DataFrame:
     """Learn from the days between `train_from` and `forecast_from`, and store a forecast of the `days` that follow.
 
     The baseline is a category's mean count. The forecast scales it by how busy the day should be, from a Poisson
@@ -51,7 +53,8 @@ def forecast_counts(warehouse: Warehouse, incidents: DataFrame, train_from: date
 
     stored = warehouse.replace(FORECAST, forecast)
     errors = stored.agg(_error("forecast_count").alias("rmse"), _error("baseline_count").alias("baseline_rmse"))
-    warehouse.merge(MODEL_QUALITY, errors.unpivot(F.lit(FORECAST.name).alias("model"), errors.columns, "metric", "value"))
+    quality = errors.unpivot(F.lit(FORECAST.name).alias("model"), errors.columns, "metric", "value")
+    warehouse.merge(MODEL_QUALITY, quality)
     return stored
 
 

@@ -31,11 +31,12 @@ LATE_RISK = Table(
 def rate_severity(warehouse: Warehouse, incidents: DataFrame, test_from: date) -> DataFrame:
     """Learn from the rated incidents reported before `test_from`, by description and category, and rate them all."""
     is_severe = F.col("severity").isin(*SEVERE)
+    words = F.concat(classifier.distinct_words(F.col("description")), classifier.facts(category=F.col("category")))
     examples = incidents.select(
         "incident_id",
         classifier.split_by_time(is_severe, F.col("reported_ts"), test_from).alias("split"),
         is_severe.alias("is_severe"),
-        F.concat(classifier.distinct_words(F.col("description")), classifier.facts(category=F.col("category"))).alias("words"),
+        words.alias("words"),
     )
     return _store_risk(warehouse, SEVERE_RISK, examples)
 
@@ -48,9 +49,10 @@ def rate_lateness(
     Only what is known when an action is assigned goes in: who has it, the incident, and the time allowed.
     """
     due = F.col("due_date")
-    dated = actions.select("action_id", "incident_id", "staff_id", due, (F.col("completed_date") > due).alias("is_late"))
-    assigned = lookup(dated.dropna(subset="due_date"), staff.select("staff_id", "department", "role"), "staff_id", "action_id")
-    known = lookup(assigned, incidents.select("incident_id", "severity", "category", "reported_ts"), "incident_id", "action_id")
+    dated = actions.dropna(subset="due_date").withColumn("is_late", F.col("completed_date") > due)
+    assignees = staff.select("staff_id", "department", "role")
+    causes = incidents.select("incident_id", "severity", "category", "reported_ts")
+    known = lookup(lookup(dated, assignees, "staff_id", "action_id"), causes, "incident_id", "action_id")
     days_allowed = F.datediff(due, "reported_ts")
     examples = known.select(
         "action_id",
@@ -80,5 +82,6 @@ def _store_risk(warehouse: Warehouse, table: Table, examples: DataFrame) -> Data
     classifier.fit(warehouse, model, examples, size=sum(seen.values()))
     scored = classifier.with_probabilities(warehouse, model, examples)
     stored = warehouse.replace(table, scored.withColumn(probability, classifier.probability_of(1)))
-    classifier.assess(warehouse, model, stored.withColumns(labelled), BinaryClassificationEvaluator(rawPredictionCol=probability))
+    area_under_curve = BinaryClassificationEvaluator(rawPredictionCol=probability)
+    classifier.assess(warehouse, model, stored.withColumns(labelled), area_under_curve)
     return stored

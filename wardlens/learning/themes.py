@@ -42,7 +42,9 @@ def description_themes(
         .select("incident_id", "category", F.array_max("found")["phrase"].alias("theme"), "found.phrase")
     )
 
-    by_category = members.groupBy("theme", "category").agg(F.count("*").alias("count"), F.min("incident_id").alias("first"))
+    by_category = members.groupBy("theme", "category").agg(
+        F.count("*").alias("count"), F.min("incident_id").alias("first")
+    )
     themes = by_category.groupBy("theme").agg(
         F.sum("count").alias("incident_count"), F.max(F.struct("count", "category", "first")).alias("usual")
     )
@@ -89,6 +91,7 @@ def _telling_phrases(uncaught: DataFrame, uses: DataFrame, min_share: float, min
 def _related_phrases(members: DataFrame) -> DataFrame:
     """For each theme, the other telling phrases that its descriptions use most."""
     ranking = Window.partitionBy("theme").orderBy(F.desc("count"), "phrase")
+    in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "phrase")))["phrase"]
     return (
         members.select("theme", F.explode("phrase").alias("phrase"))
         .where(F.col("phrase") != F.col("theme"))
@@ -97,5 +100,5 @@ def _related_phrases(members: DataFrame) -> DataFrame:
         .withColumn("rank", F.row_number().over(ranking))
         .where(F.col("rank") <= _RELATED_PHRASES)
         .groupBy("theme")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("rank", "phrase")))["phrase"], "; ").alias("related_phrases"))
+        .agg(F.array_join(in_rank_order, "; ").alias("related_phrases"))
     )

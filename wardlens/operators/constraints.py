@@ -54,5 +54,6 @@ def validate(table: Table, rows: DataFrame) -> None:
     )
     if table.allowed:
         outside = domain_counts(rows, table.allowed).where(F.col("violation_count") > 0)
-        found = found.union(outside.select(F.format_string("%s has %d unlisted values", "column_name", "violation_count")))
+        problem = F.format_string("%s has %d unlisted values", "column_name", "violation_count")
+        found = found.union(outside.select(problem))
     require_none(found, table.name)

@@ -42,11 +42,12 @@ def spikes(counts: DataFrame, count: str, percentile: float, per: str | None = N
 
 def per_column(rows: DataFrame, columns: Iterable[str], **measures: Callable[[str], Column]) -> DataFrame:
     """One row per `column_name` with each aggregate in `measures` applied to that column, from a single pass."""
-    entries = [
-        F.struct(F.lit(column).alias("column_name"), *(measure(column).alias(name) for name, measure in measures.items()))
-        for column in columns
-    ]
-    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+
+    def entry(column: str) -> Column:
+        figures = (measure(column).alias(name) for name, measure in measures.items())
+        return F.struct(F.lit(column).alias("column_name"), *figures)
+
+    return rows.agg(F.array(*map(entry, columns)).alias("entries")).select(F.inline("entries"))
 
 
 def counts_if(conditions: dict[str, Column]) -> list[Column]:

@@ -57,9 +57,9 @@ class Feed:
         """Quarantine the messages that name no record, and return the winners that no earlier instalment beats."""
         warehouse.merge(self.quarantine, messages.where(F.isnull(self.key)).distinct())
         offered = warehouse.append(self.journal, self.winners(messages), label)
-        known = warehouse.read(self.journal).select(F.col(self.key).alias("_key"), F.struct(*VERSION).alias("_version"))
-        beaten = (F.col("_key") == F.col(self.key)) & (F.col("_version") > F.struct(*VERSION))
-        return offered.join(known, beaten, "left_anti")
+        version = F.struct(*VERSION)
+        newest = warehouse.read(self.journal).groupBy(self.key).agg(F.max(version).alias("newest"))
+        return lookup(offered, newest, self.key, "message_id").where(version == F.col("newest")).drop("newest")
 
     def merge_raw(self, warehouse: Warehouse, winners: DataFrame) -> None:
         """Insert, update and remove the stored raw records, as they were typed, in one step."""

@@ -25,7 +25,7 @@ def store_reports(warehouse: Warehouse, raw: TableReader) -> list[Table]:
     return _store_all(
         warehouse,
         {
-            "report_suspected_duplicates": patients.suspected_duplicates(incidents),
+            "report_suspected_duplicates": patients.suspected_duplicates(incidents, pointers=incidents),
             "report_patients_by_mrn": patients.register_by_record_number(warehouse.read(PREPARED_PATIENTS)),
             "report_excluded_incidents": volume.excluded_incidents(days),
             "report_daily_counts": volume.daily_counts(days),

@@ -140,7 +140,8 @@ def load_with_enforced_references(
 ) -> DataFrame:
     """Store the clean tables with their foreign keys enforced, and say which rows were refused and why."""
     data, warehouse = Snapshot(spark, folder, as_of), Warehouse(spark, target)
-    return integrity.enforce_references(warehouse, data, data.patients(), data.linked_incidents(), data.linked_actions())
+    incidents, actions = data.linked_incidents(), data.linked_actions()
+    return integrity.enforce_references(warehouse, data, data.patients(), incidents, actions)
 
 
 def merge_incident_feed(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

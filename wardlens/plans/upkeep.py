@@ -84,7 +84,8 @@ def merge_and_remark(warehouse: Warehouse, winners: DataFrame, patients: DataFra
     after = warehouse.read(TRACKED_INCIDENTS)
 
     merged = winners.select("incident_id")
-    mentions = after.select("patient_id", F.explode(F.array_compact(F.array("incident_id", pointer))).alias("incident_id"))
+    own_and_pointed_at = F.array_compact(F.array("incident_id", pointer))
+    mentions = after.select("patient_id", F.explode(own_and_pointed_at).alias("incident_id"))
     affected = materialize(mentions.join(merged, "incident_id", "left_semi").select("patient_id").distinct())
     theirs = materialize(lookup(after, affected, "patient_id", "incident_id", "left_semi"))
     remarked = with_duplicate_marks(theirs.withColumn("stored_pointer", F.col(pointer)))

@@ -113,7 +113,9 @@ def scorecard(of_incidents: DataFrame, of_actions: DataFrame) -> DataFrame:
 
     flagged, total = F.col("flagged_count"), F.col("total")
     rows = listed(of_incidents, INCIDENT_INDICATORS).unionByName(listed(of_actions, ACTION_INDICATORS))
-    return rows.select("indicator", flagged, total.alias("total_count"), percentage(flagged, total).alias("flagged_pct"))
+    return rows.select(
+        "indicator", flagged, total.alias("total_count"), percentage(flagged, total).alias("flagged_pct")
+    )
 
 
 def review_list(incidents: DataFrame, staff: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from wardlens.functions.times import month_of
 from wardlens.operators.sequences import Sequences
 from wardlens.sources.scratch import materialize
-from wardlens.sources.tables import INCIDENTS
 
 
 def register_by_record_number(patients: DataFrame) -> DataFrame:
@@ -14,12 +13,17 @@ def register_by_record_number(patients: DataFrame) -> DataFrame:
     return patients.orderBy(F.asc_nulls_last("mrn_v2"), "patient_id")
 
 
-def suspected_duplicates(incidents: DataFrame) -> DataFrame:
-    """Marked reports and the reports that they point at, patient by patient. Give it stored rows."""
-    marked = incidents.where("suspected_duplicate")
-    targets = marked.select(F.col("duplicate_of_incident_id").alias("incident_id"))
-    only_pointed_at = incidents.where("NOT suspected_duplicate").join(targets, "incident_id", "left_semi")
-    return marked.unionByName(only_pointed_at).select(*INCIDENTS.columns).orderBy("patient_id", "incident_id")
+def suspected_duplicates(incidents: DataFrame, pointers: DataFrame) -> DataFrame:
+    """The reports that have a duplicate pointer in `pointers`, and those that they point at, patient by patient."""
+    pointer = "duplicate_of_incident_id"
+    both_ends = F.stack(F.lit(2), "incident_id", pointer, pointer).alias("incident_id", pointer)
+    involved = pointers.dropna(subset=pointer).select(both_ends).groupBy("incident_id")
+    return (
+        incidents.drop(pointer)
+        .join(involved.agg(F.max(pointer).alias(pointer)), "incident_id")
+        .withColumn("suspected_duplicate", F.isnotnull(pointer))
+        .orderBy("patient_id", "incident_id")
+    )
 
 
 def histories(incidents: DataFrame, recent_days: int = 30) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from wardlens.functions.text import folded
 from wardlens.rules import SEVERE
 
+_SKETCHES_PER_MERGE = 1000
+
 
 def hotspots(incidents: DataFrame, locations: DataFrame, top: int = 10) -> DataFrame:
     """For each category, the `top` registered locations by severe incidents, then by all incidents."""
@@ -32,9 +34,16 @@ def frequent_place_names(unlinked: DataFrame, min_share: float = 0.01) -> DataFr
     """
     names = unlinked.select(folded(F.col("location_raw")).alias("place")).where(F.col("place") != "")
     listed, tracked = math.ceil(2 / min_share), math.ceil(40 / min_share)
-    leaders = F.call_function("approx_top_k", F.col("place"), F.lit(listed), F.lit(tracked))
+    # Sketches are merged in two levels, so that no task has to merge one from every other task.
+    # The constant group gives no row on empty input, where a merge of no sketches would fail.
     return (
-        names.agg(leaders.alias("leaders"), F.count("*").alias("unlinked_total"))
+        names.groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .agg(F.expr(f"approx_top_k_accumulate(place, {tracked})").alias("sketch"), F.count("*").alias("named"))
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})").alias("leaders"),
+            F.sum("named").alias("unlinked_total"),
+        )
         .select(F.inline("leaders").alias("place_text", "count_estimate"), "unlinked_total")
         .where(F.col("count_estimate") >= 0.75 * min_share * F.col("unlinked_total"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.cleaning.incidents import without_location
 from wardlens.cleaning.snapshot import Snapshot
-from wardlens.duplicates.marks import MATCH_COLUMNS, with_duplicate_marks
+from wardlens.duplicates.marks import MATCH_COLUMNS, duplicate_pointers, with_duplicate_marks
 from wardlens.reports import audits, delays, departments, followup, patients, places, scorecard, volume
 from wardlens.rules import SNAPSHOT_DATE
 from wardlens.sources.scratch import materialize
@@ -152,7 +152,7 @@ def report_patients_by_mrn(spark: SparkSession, folder: str) -> DataFrame:
 def report_suspected_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Suspected duplicates with the reports that they point at, patient by patient."""
     incidents = materialize(INCIDENTS.conform(Snapshot(spark, folder).linked_incidents()))
-    return patients.suspected_duplicates(materialize(with_duplicate_marks(incidents)))
+    return patients.suspected_duplicates(incidents, duplicate_pointers(incidents))
 
 
 def patient_repeat_incidents(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,16 +22,10 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     texts = {column: F.col("_texts")[position] for position, column in enumerate(table.columns)}
     ids = [texts[column] for column, kind in table.types.items() if kind == "bigint"]
     invalid_id = F.exists(F.array(*ids), lambda text: text.isNotNull() & _whole_number(text).isNull())
-    return (
-        lines.withColumn("_texts", F.transform(fields, _unquoted))
-        .withColumns(
-            {
-                "record": F.struct(*(texts[column].try_cast(kind).alias(column) for column, kind in table.types.items())),
-                "fault": F.when(F.col("_texts").isNull(), MALFORMED).when(texts[table.id].isNull() | invalid_id, BAD_ID),
-            }
-        )
-        .drop("_texts")
-    )
+    record = F.struct(*(texts[column].try_cast(kind).alias(column) for column, kind in table.types.items()))
+    fault = F.when(F.isnull("_texts"), MALFORMED).when(texts[table.id].isNull() | invalid_id, BAD_ID)
+    unquoted = lines.withColumn("_texts", F.transform(fields, _unquoted))
+    return unquoted.withColumns({"record": record, "fault": fault}).drop("_texts")
 
 
 def _unquoted(field: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Protocol
 
@@ -46,6 +46,11 @@ class Table:
         """The same table with further columns. Rows stored without them read as null there."""
         return replace(self, name=name or self.name, schema=f"{self.schema}, {columns}")
 
+    def without(self, columns: Collection[str], name: str) -> Table:
+        """Another table with all but some of the columns."""
+        kept = ", ".join(f"{column} {kind}" for column, kind in self.types.items() if column not in columns)
+        return replace(self, name=name, schema=kept)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Put `rows` into the declared column order and types, filling absent columns that have a default."""
         present = rows.columns

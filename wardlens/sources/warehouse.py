@@ -122,10 +122,10 @@ class Warehouse:
         _changes_of(table).conform(changes).write.parquet(part.path)
         self._publish(part)
 
-    def compact(self, table: Table) -> None:
-        """Fold all appends and merges into one folder, so that reading needs no join."""
+    def compact(self, table: Table, min_writes: int = 1) -> None:
+        """Fold the appends and merges, once there are `min_writes`, into one folder that needs no join to read."""
         parts = self._current_parts(table.name)
-        if any(part.kind not in _WHOLE for part in parts):
+        if sum(part.kind not in _WHOLE for part in parts) >= min_writes:
             # The newest label is kept, since a restarted stream may offer that batch again.
             folded = self._next_part(table.name, _FOLDED, parts[0].label)
             self._combine(table, parts).write.parquet(folded.path)

@@ -6,7 +6,7 @@ from wardlens.cleaning.snapshot import Snapshot
 from wardlens.plans.feeds import TRACKED_RAW_INCIDENTS
 from wardlens.session import setting
 from wardlens.sources.export import Export
-from wardlens.sources.tables import ACTION_FEED, DUPLICATE_COLUMNS, INCIDENT_FEED, LOCATIONS, RAW_INCIDENTS
+from wardlens.sources.tables import ACTION_FEED, INCIDENT_FEED, LOCATIONS, RAW_INCIDENTS
 from wardlens.sources.warehouse import Warehouse
 from wardlens.streaming import feeds, reports
 from wardlens.streaming.inbox import replay
@@ -17,7 +17,7 @@ def stream_clean_incidents(spark: SparkSession, folder: str) -> DataFrame:
     data, warehouse = Snapshot(spark, folder), Warehouse(spark)
     registers = data.patients(), data.read(LOCATIONS)
     replay(data, [RAW_INCIDENTS], lambda arriving: reports.clean_reports(arriving, warehouse, *registers))
-    return warehouse.read_or_empty(reports.LIVE_INCIDENTS).drop(*DUPLICATE_COLUMNS)
+    return warehouse.read_or_empty(reports.LIVE_INCIDENTS)
 
 
 def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:

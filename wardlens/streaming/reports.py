@@ -10,11 +10,11 @@ from wardlens.cleaning.incidents import link_locations, link_patients, standardi
 from wardlens.duplicates.marks import MATCH_COLUMNS, duplicate_pointers
 from wardlens.rules import SEVERE
 from wardlens.sources.scratch import materialize
-from wardlens.sources.tables import INCIDENTS, Table
+from wardlens.sources.tables import DUPLICATE_COLUMNS, INCIDENTS, Table
 from wardlens.sources.warehouse import Warehouse
-from wardlens.streaming.sinks import keep_current, write_batches
+from wardlens.streaming.sinks import COMPACT_AFTER, keep_current, write_batches
 
-LIVE_INCIDENTS = replace(INCIDENTS, name="live_incident")
+LIVE_INCIDENTS = INCIDENTS.without(DUPLICATE_COLUMNS, name="live_incident")
 LIVE_COUNTS = Table(
     "live_daily_counts",
     "incident_date date, category string, incident_count bigint, severe_count bigint",
@@ -43,7 +43,9 @@ _COMPARED_REPORTS = Table(
 _STRETCHES = replace(LIVE_BURSTS, name="live_location_bursts_history")
 
 
-def clean_reports(reports: DataFrame, warehouse: Warehouse, patients: DataFrame, locations: DataFrame) -> DataStreamWriter:
+def clean_reports(
+    reports: DataFrame, warehouse: Warehouse, patients: DataFrame, locations: DataFrame
+) -> DataStreamWriter:
     """Clean and link reports as they arrive, appending them to `LIVE_INCIDENTS`."""
 
     def store(batch: DataFrame, label: str) -> None:
@@ -55,16 +57,24 @@ def clean_reports(reports: DataFrame, warehouse: Warehouse, patients: DataFrame,
 
 def count_reports(reports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep `LIVE_COUNTS` per event date and category. The state is one row for each, so it needs no expiry."""
+    severe = F.col("severity").isin(*SEVERE)
     counts = (
         standardize_incidents(reports)
         .groupBy(F.to_date("event_ts").alias("incident_date"), "category")
-        .agg(F.count("event_ts").alias("incident_count"), F.count_if(F.col("severity").isin(*SEVERE)).alias("severe_count"))
+        .agg(F.count("event_ts").alias("incident_count"), F.count_if(severe).alias("severe_count"))
         .where(F.col("incident_count") > 0)
     )
-    return write_batches(counts, warehouse, LIVE_COUNTS, lambda updated, label: warehouse.merge(LIVE_COUNTS, updated))
 
+    def store(updated: DataFrame, label: str) -> None:
+        warehouse.merge(LIVE_COUNTS, updated)
+        warehouse.compact(LIVE_COUNTS, COMPACT_AFTER)
+
+    return write_batches(counts, warehouse, LIVE_COUNTS, store)
 
-def mark_duplicates(reports: DataFrame, warehouse: Warehouse, patients: DataFrame, locations: DataFrame) -> DataStreamWriter:
+
+def mark_duplicates(
+    reports: DataFrame, warehouse: Warehouse, patients: DataFrame, locations: DataFrame
+) -> DataStreamWriter:
     """Keep `LIVE_MARKS` equal to a marking of all reports so far. A new report can mark or repoint an old one."""
 
     def link(batch: DataFrame) -> DataFrame:

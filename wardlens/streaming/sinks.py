@@ -12,6 +12,9 @@ from wardlens.sources.scratch import materialize, scratch_scope
 from wardlens.sources.tables import Table
 from wardlens.sources.warehouse import Warehouse
 
+# Tables that every batch reads or rewrites are compacted after this many batches.
+COMPACT_AFTER = 32
+
 
 def write_batches(
     stream: DataFrame, warehouse: Warehouse, table: Table, write: Callable[[DataFrame, str], object]
@@ -56,5 +59,7 @@ def keep_current(
 
         changes = difference(touched_rows(result), derive(touched_rows(history)), result.key)
         warehouse.merge(result, changes, remove_if="removed")
+        for table in (history, result):
+            warehouse.compact(table, COMPACT_AFTER)
 
     return write_batches(stream, warehouse, result, update)
