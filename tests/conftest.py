@@ -1,12 +1,11 @@
 import os
-from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tests.exports import awkward_tables, write_export
-from wardlens.operators.skew import PROBE_RATE
-from wardlens.session import session_builder, setting
+from tests.settings import AS_IF_LARGE, DAYLIGHT_SAVING, applied
+from wardlens.session import session_builder
 from wardlens.sources.warehouse import Warehouse
 
 
@@ -28,23 +27,13 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small rows take the paths of large ones: no broadcasts, several partitions, every hot key noticed."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-        PROBE_RATE: "1",
-    }
-    with ExitStack() as stack:
-        for name, value in settings.items():
-            stack.enter_context(setting(spark, name, value))
+    with applied(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
 def daylight_saving(spark):
-    """A session time zone in which some wall-clock times don't exist and others occur twice."""
-    with setting(spark, "spark.sql.session.timeZone", "Europe/Berlin"):
+    with applied(spark, DAYLIGHT_SAVING):
         yield
 
 

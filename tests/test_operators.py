@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.comparison import bag, frame, plan_text
 from tests.exports import HIGHEST_ID, LOWEST_ID
-from wardlens.operators import changes, graph, pairs, summaries
+from wardlens.operators import changes, graph, pairs, skew, summaries
 from wardlens.operators.joins import lookup
 from wardlens.operators.sequences import Sequences
-from wardlens.operators.skew import hot_keys
 from wardlens.session import setting
 from wardlens.sources.scratch import materialize
 
@@ -31,7 +30,7 @@ def skewed(spark, as_if_large):
 
 
 def test_only_heavy_keys_are_hot(skewed):
-    hot = hot_keys(skewed, ["key"])
+    hot = skew.hot_keys(skewed, ["key"])
     assert hot.row_count == 10_000
     assert skewed.where(hot.test).select("key").distinct().collect() == [(0,)]
 
@@ -58,6 +57,13 @@ def test_lookup_broadcasts_only_what_passes_the_size_check(spark):
         assert sorted(few_rows.collect()) == [(n, n, -n) for n in range(10)]
 
 
+def test_a_table_that_compresses_well_is_counted_before_it_is_broadcast(spark, monkeypatch):
+    rows, table = spark.range(10**7).selectExpr("id", "id AS key"), spark.range(200_000).toDF("key")
+    assert "Broadcast" in plan_text(lookup(rows, table, "key", "id"))
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 100_000)
+    assert "Broadcast" not in plan_text(lookup(rows, table, "key", "id"))
+
+
 def test_history_equals_brute_force_across_slices(spark, as_if_large):
     dice = random.Random(1)
     rows = [(dice.choice([1, 1, 2, n]), dice.randrange(40), dice.randint(LOWEST_ID, HIGHEST_ID)) for n in range(600)]

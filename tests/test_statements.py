@@ -1,32 +1,34 @@
 """Every query that has a SQL statement must return exactly what DuckDB returns for it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql, plan_text
+from tests.settings import AS_IF_LARGE, DAYLIGHT_SAVING, applied
 from wardlens import catalog
 
-QUERIES = catalog.queries()
-STATED = [name for name, query in QUERIES.items() if catalog.statement(query)]
+STATED = {name: query for name, query in catalog.queries().items() if catalog.statement(query)}
+SETTINGS_BY_EXPORT = {"small_export": {}, "awkward_export": AS_IF_LARGE | DAYLIGHT_SAVING, "empty_export": {}}
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
 
-def check(spark, name, folder):
-    rows = QUERIES[name](spark, folder)
+def check(spark, query, folder):
+    rows = query(spark, folder)
     plan = plan_text(rows)
     assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
-    assert_matches_sql(rows, folder, catalog.statement(QUERIES[name]))
-
+    assert_matches_sql(rows, folder, catalog.statement(query))
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_realistic_tables(spark, small_export, name):
-    check(spark, name, small_export)
 
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_and_skewed_rows_without_broadcasts(spark, awkward_export, as_if_large, daylight_saving, name):
-    check(spark, name, awkward_export)
+@pytest.fixture(scope="module", params=SETTINGS_BY_EXPORT)
+def outcomes(request, spark):
+    """The check of each selected query on one export. They run side by side, as each leaves most cores idle."""
+    folder = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames}
+    with applied(spark, SETTINGS_BY_EXPORT[request.param]), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, spark, STATED[name], folder) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_export, name):
-    check(spark, name, empty_export)
+def test_query_matches_its_statement(outcomes, name):
+    outcomes[name].result()

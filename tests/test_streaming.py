@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_sql, frame
+from tests.exports import awkward_tables
 from wardlens import catalog
 from wardlens.cleaning.snapshot import Snapshot
 from wardlens.sources.tables import ACTION_FEED, LOCATIONS, RAW_INCIDENTS
@@ -19,14 +20,14 @@ def test_a_batch_that_was_stored_but_not_committed_is_not_repeated(spark, awkwar
     offered = []
     write_batches, catch_up = sinks.write_batches, inbox.catch_up
 
-    def crashing_once(stream, warehouse, table, write):
+    def crashing_once(stream, warehouse, table, write, **options):
         def write_then_crash(batch, label):
             write(batch, label)
             offered.append(label)
             if len(offered) == 2:
                 raise ConnectionError("the cluster went away")
 
-        return write_batches(stream, warehouse, table, write_then_crash)
+        return write_batches(stream, warehouse, table, write_then_crash, **options)
 
     def restarting(writer):
         try:
@@ -36,8 +37,7 @@ def test_a_batch_that_was_stored_but_not_committed_is_not_repeated(spark, awkwar
 
     for module in (sinks, reports, feeds):
         monkeypatch.setattr(module, "write_batches", crashing_once)
-    for module in (sinks, reports):
-        monkeypatch.setattr(module, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(sinks, "COMPACT_AFTER", 2)
     monkeypatch.setattr(inbox, "catch_up", restarting)
 
     rows = STREAMS[name](spark, awkward_export)
@@ -58,6 +58,16 @@ def deliver(spark, tmp_path):
     return run
 
 
+def test_marks_stay_whole_when_reports_come_nearly_in_id_order(spark, warehouse, awkward_export, deliver):
+    data = Snapshot(spark, awkward_export)
+    registers = data.patients(), data.read(LOCATIONS)
+    told = sorted(awkward_tables()["f_incident"], key=lambda report: report["incident_id"])
+    for delivery in (told[:300], told[400:600], told[600:], told[300:400]):
+        deliver(RAW_INCIDENTS, lambda stream: reports.mark_duplicates(stream, warehouse, *registers), *delivery)
+    marks = warehouse.read(reports.LIVE_MARKS).select("incident_id", "duplicate_of_incident_id").dropna()
+    assert_matches_sql(marks, awkward_export, catalog.with_clean_views("SELECT * FROM pointers"))
+
+
 def test_a_late_report_unites_two_bursts(spark, warehouse, empty_export, deliver):
     def falls_at(*hours):
         locations = Snapshot(spark, empty_export).read(LOCATIONS)

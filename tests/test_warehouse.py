@@ -11,7 +11,9 @@ from wardlens.sources.scratch import materialize, scratch_path, scratch_scope
 from wardlens.sources.tables import Table
 from wardlens.sources.warehouse import TableNotStored
 
-BEDS = Table("beds", "id int, state string", key=("id",), defaults={"state": "free"}, allowed={"state": ("free", "used")})
+BEDS = Table(
+    "beds", "id int, state string", key=("id",), defaults={"state": "free"}, allowed={"state": ("free", "used")}
+)
 
 
 def beds(spark, *rows):
@@ -50,7 +52,7 @@ def test_rows_that_fail_their_check_are_not_published(spark, warehouse, rows):
 @pytest.mark.parametrize("write", ["replace", "append", "merge"])
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse, write):
     warehouse.replace(BEDS, beds(spark, (1, "used")))
-    failing = spark.range(8).select("id", F.when(F.col("id") < 7, "free").otherwise(F.raise_error("lost")).alias("state"))
+    failing = spark.range(8).selectExpr("id", "if(id < 7, 'free', raise_error('lost')) AS state")
     with pytest.raises(Exception, match="lost"):
         getattr(warehouse, write)(BEDS, failing)
     assert stored(warehouse) == {1: "used"}

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.graph import clusters, follow_chains
+from wardlens.operators.joins import lookup
 from wardlens.operators.sequences import Sequences
 
 MATCH_COLUMNS = ("incident_id", "patient_id", "location_id", "category", "event_ts")
@@ -47,6 +48,18 @@ def with_duplicate_marks(incidents: DataFrame) -> DataFrame:
     return marked.withColumn("suspected_duplicate", F.col("duplicate_of_incident_id").isNotNull())
 
 
+def unsettled(marked: DataFrame, changes: DataFrame) -> DataFrame:
+    """The reports whose marks can be affected by `changes`: the `incident_id`s that a `patient_id` gained or lost.
+
+    A report that points below its patient's smallest changed id keeps its mark, and no other mark can come to point
+    at it. New ids are mostly the greatest, so this leaves little of even the longest history.
+    """
+    pointer = F.col("duplicate_of_incident_id")
+    floors = changes.groupBy("patient_id").agg(F.min("incident_id").alias("floor"))
+    theirs = lookup(marked, floors, "patient_id", "incident_id", "inner")
+    return theirs.where(pointer.isNull() | (pointer >= F.col("floor"))).drop("floor")
+
+
 def chain_survivors(incidents: DataFrame) -> DataFrame:
     """For every report, the unmarked report at the end of its chain of pointers, and the pointers followed."""
     links = duplicate_pointers(incidents).toDF("node", "patient_id", "target")

@@ -1,8 +1,9 @@
 """How alike a patient's reports are: a point each for location, category, and event dates within a day."""
 
-from itertools import product
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.duplicates.marks import comparable
@@ -28,45 +29,43 @@ def full_match_pairs(incidents: DataFrame) -> DataFrame:
 
 
 def _count_pairs(reports: DataFrame) -> DataFrame:
-    """Count the pairs that agree on each subset of the criteria, then separate the scores by inclusion-exclusion."""
-    cells = F.array(*(_cell(*choice) for choice in product((False, True), (False, True), (None, 0, 1))))
-    members, next_day = F.col("members").cast("decimal(18,0)"), F.col("next_day")
-    pairs = members * (members - 1) / 2 + members * next_day
-    agreeing = (
-        reports.select("patient_id", F.inline(cells))
-        .dropna(subset="criteria")
-        .groupBy("patient_id", "criteria", "location_id", "category", "day")
-        .agg(F.count_if(~next_day).alias("members"), F.count_if(next_day).alias("next_day"))
-        .where(F.col("members") + next_day > 1)
-        .groupBy("patient_id")
-        .agg(
-            F.max("members").alias("incident_count"),
-            *(F.sum(F.when(F.col("criteria") == size, pairs).otherwise(0)).alias(f"on_{size}") for size in range(4)),
-        )
+    """Count the pairs that agree on each subset of the criteria, then separate the scores by inclusion-exclusion.
+
+    Reports are counted per day under each choice of location and category. The windows run over those day counts,
+    so the calendar bounds them however many reports a patient has.
+    """
+    group = ["patient_id", "location_id", "category"]
+    groups = F.array(*map(_group, [(), ("location_id",), ("category",), ("location_id", "category")]))
+    days = reports.select("patient_id", "day", F.inline(groups)).dropna(subset="criteria")
+
+    by_day = Window.partitionBy(*group).orderBy("day")
+    day, criteria, count = F.col("day"), F.col("criteria"), F.col("count").cast("decimal(18,0)")
+    earlier = F.sum("count").over(by_day) - F.col("count")
+    day_before = F.when(F.lag(day).over(by_day) == day - 1, F.lag("count").over(by_day)).otherwise(0)
+    # Every pair is counted from both of its ends here, and halved at the end.
+    paired = (
+        days.groupBy(*group, criteria, day)
+        .count()
+        .withColumn("any_time", count * (count - 1 + 2 * earlier))
+        .withColumn("close", F.when(day.isNotNull(), count * (count - 1 + 2 * day_before)).otherwise(0))
+    )
+    on_0, on_1, on_2, on_3 = (
+        F.sum(F.when(criteria == size, F.col("any_time")).when(criteria == size - 1, F.col("close")).otherwise(0))
+        for size in range(4)
     )
-    on_0, on_1, on_2, on_3 = (F.col(f"on_{size}") for size in range(4))
     exactly = (on_0 - on_1 + on_2 - on_3, on_1 - 2 * on_2 + 3 * on_3, on_2 - 3 * on_3, on_3)
-    return agreeing.select(
-        "patient_id",
-        "incident_count",
-        *(count.cast("bigint").alias(f"pairs_score_{score}") for score, count in enumerate(exactly)),
+    return (
+        paired.groupBy("patient_id")
+        .agg(
+            F.sum(F.when(criteria == 0, F.col("count"))).alias("incident_count"),
+            *((ends / 2).cast("bigint").alias(f"pairs_score_{score}") for score, ends in enumerate(exactly)),
+        )
+        .where(F.col("incident_count") > 1)
     )
 
 
-def _cell(by_location: bool, by_category: bool, days_back: int | None) -> Column:
-    """A report's group under one subset of the criteria; null if it lacks one of them.
-
-    With `days_back=1` the report visits the group of the day before, to be paired with its members.
-    """
-    values = {
-        "location_id": F.col("location_id") if by_location else None,
-        "category": F.col("category") if by_category else None,
-        "day": None if days_back is None else F.col("day") - days_back,
-    }
-    used = [name for name, value in values.items() if value is not None]
-    cell = F.struct(
-        F.lit(len(used)).alias("criteria"),
-        F.lit(days_back == 1).alias("next_day"),
-        *(F.lit(value).alias(name) for name, value in values.items()),
-    )
-    return F.when(F.expr(" AND ".join(f"{name} IS NOT NULL" for name in used)), cell) if used else cell
+def _group(compared: tuple[str, ...]) -> Column:
+    """A report's group when only the `compared` columns count; null if it lacks one of them."""
+    values = [(F.col(name) if name in compared else F.lit(None)).alias(name) for name in ("location_id", "category")]
+    complete = reduce(and_, map(F.isnotnull, compared), F.lit(True))
+    return F.when(complete, F.struct(F.lit(len(compared)).alias("criteria"), *values))

@@ -32,7 +32,7 @@ def follow_chains(links: DataFrame, near: Sequence[str] = ()) -> DataFrame:
 def connected_components(links: DataFrame, near: Sequence[str] = ()) -> DataFrame:
     """For each `node` at either end of a link, its `component`: the smallest node that it is connected to."""
     sightings = materialize(
-        _components_in_partitions(_laid_out(links, near))
+        _components_in_partitions(_laid_out(materialize(links), near))
         .groupBy("node")
         .agg(F.min("component").alias("component"), F.collect_set("component").alias("one_per_partition"))
     )

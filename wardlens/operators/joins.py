@@ -32,7 +32,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], row_id: s
     crowded = reduce(or_, (F.col(column).isNull() for column in key), hot)
     spread = rows.withColumn("_salt", F.when(crowded, F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
-    return spread.join(copied, [*key, "_salt"], how).drop("_salt")
+    return spread.join(copied.hint("merge"), [*key, "_salt"], how).drop("_salt")
 
 
 def with_presence(rows: DataFrame, ids: DataFrame, on: str, row_id: str, name: str) -> DataFrame:
@@ -52,7 +52,7 @@ def fill_missing_ids(
     index = register.groupBy(register_key.alias("_key")).agg(F.min(id_column).alias("_found"))
     keyed = rows.withColumn("_key", F.when(~given, typed_key))
     if fits_broadcast(index):
-        joined = lookup(keyed, index, "_key", row_id)
+        joined = keyed.join(F.broadcast(index), "_key", "left")
     else:
         # Most rows have their id, and can stay out of the shuffle.
         searched = lookup(keyed.where(~given), index, "_key", row_id)

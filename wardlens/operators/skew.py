@@ -6,14 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 1_000_000
+
 # The session setting for the share of rows that are looked at to find hot keys.
 PROBE_RATE = "spark.wardlens.hotKeyProbeRate"
 _DEFAULT_PROBE_RATE = "0.01"
 _MIN_SIGHTINGS = 5
 
-# Inputs between the first size, and the second size per core, are worth a shuffle just to occupy every core.
-_MIN_DEALT_BYTES = 2**19
-_MAX_DEALT_BYTES_PER_CORE = 2**23
+# An input is dealt out if it lacks a file split for every core, but has enough to keep a few tasks busy.
+_SPLIT_BYTES = 2**23
+_MIN_TASK_BYTES = 2**17
+_MIN_TASKS = 4
 
 
 def task_count(rows: DataFrame) -> int:
@@ -24,9 +27,14 @@ def task_count(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for `rows` is within the session's `autoBroadcastJoinThreshold`."""
+    """Whether `rows` are small enough to be copied to every executor.
+
+    Spark's size estimate must be within the session's `autoBroadcastJoinThreshold`. That estimate comes from
+    compressed file sizes, so unless it is far below the threshold the rows are counted as well.
+    """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit > 0 and _estimated_bytes(rows) <= limit
+    estimate = _estimated_bytes(rows)
+    return estimate <= limit and (estimate <= limit // 10 or rows.count() <= MAX_BROADCAST_ROWS)
 
 
 def on_all_cores(rows: DataFrame, *columns: str) -> DataFrame:
@@ -34,9 +42,9 @@ def on_all_cores(rows: DataFrame, *columns: str) -> DataFrame:
 
     A larger input is returned as it is, so what this shuffles is bounded.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    small = _MIN_DEALT_BYTES < _estimated_bytes(rows) < cores * _MAX_DEALT_BYTES_PER_CORE
-    return rows.repartition(cores, *columns) if small else rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows)
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks, *columns) if tasks >= _MIN_TASKS and size < cores * _SPLIT_BYTES else rows
 
 
 def gathered_by(rows: DataFrame, *columns: str) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.cleaning.actions import deadline_class
-from wardlens.duplicates.marks import with_duplicate_marks
+from wardlens.duplicates.marks import unsettled, with_duplicate_marks
 from wardlens.functions.times import date_or_today, parse_time
-from wardlens.operators.joins import lookup
 from wardlens.plans.feeds import (
     ACTION_CHANGES,
     INCIDENT_CHANGES,
@@ -75,8 +74,8 @@ def advance_deadlines(warehouse: Warehouse, as_of: date | None = None) -> DataFr
 def merge_and_remark(warehouse: Warehouse, winners: DataFrame, patients: DataFrame, locations: DataFrame) -> DataFrame:
     """Merge accepted incident messages, bring the stored duplicate marks up to date, and return those that changed.
 
-    A mark can change only for a patient who now has a merged report, or a report that points at one. Only those
-    patients are marked afresh.
+    A mark can change only for a patient who now has a merged report, or a report that points at one. Only the
+    unsettled reports of those patients are marked afresh.
     """
     pointer = "duplicate_of_incident_id"
     before = warehouse.read(INCIDENTS)
@@ -86,9 +85,8 @@ def merge_and_remark(warehouse: Warehouse, winners: DataFrame, patients: DataFra
     merged = winners.select("incident_id")
     own_and_pointed_at = F.array_compact(F.array("incident_id", pointer))
     mentions = after.select("patient_id", F.explode(own_and_pointed_at).alias("incident_id"))
-    affected = materialize(mentions.join(merged, "incident_id", "left_semi").select("patient_id").distinct())
-    theirs = materialize(lookup(after, affected, "patient_id", "incident_id", "left_semi"))
-    remarked = with_duplicate_marks(theirs.withColumn("stored_pointer", F.col(pointer)))
+    affected = materialize(unsettled(after, materialize(mentions.join(merged, "incident_id", "left_semi"))))
+    remarked = with_duplicate_marks(affected.withColumn("stored_pointer", F.col(pointer)))
     changed = materialize(remarked.where(~F.col(pointer).eqNullSafe(F.col("stored_pointer"))))
     warehouse.merge(TRACKED_INCIDENTS, changed)
 

@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop-compatible store."""
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +11,7 @@ class Files:
     """The file system that holds `root`."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._root = root
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -32,6 +35,12 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def remove(self, path: str) -> None:
-        """Remove a folder. This is only for working folders that the same run has made."""
-        self._system.delete(self._path(path), True)
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Make a folder with a fresh name under the root, and remove that folder when the block ends."""
+        made = self._path(f"{self._root}/work-{uuid.uuid4().hex}")
+        self._system.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._system.delete(made, True)

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.sources.files import Files
 
-_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path under `spark.checkpoint.dir`, which every executor can reach."""
-    return f"{_shared_folder(spark).rstrip('/')}/wardlens/{purpose}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -24,34 +24,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result outlives any executor, has no lineage, can be read column by column, and has a known size.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
+    path = f"{_scope_folder.get() or _shared_folder(spark)}/step-{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    _made_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the folders that `materialize` made inside it, and nothing else.
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
+    """A new working folder that `materialize` writes to inside the block, and that is removed afterwards.
 
-    Outside such a block they stay, because a DataFrame that the caller still holds may read from them.
+    Outside such a block its files stay, because a DataFrame that the caller still holds may read from them.
     """
-    made: list[str] = []
-    token = _made_in_scope.set(made)
-    try:
-        yield
-    finally:
-        _made_in_scope.reset(token)
-        for path in made:
-            Files(spark, path).remove(path)
+    with Files(spark, _shared_folder(spark)).temporary_folder() as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield folder
+        finally:
+            _scope_folder.reset(token)
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlens-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlens-"))
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/wardlens"

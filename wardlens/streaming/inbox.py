@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wardlens.sources.export import Export
 from wardlens.sources.files import Files
-from wardlens.sources.scratch import scratch_path
+from wardlens.sources.scratch import scratch_scope
 from wardlens.sources.tables import Table
 
 
@@ -34,17 +34,17 @@ def replay(export: Export, tables: Sequence[Table], job: Callable[..., DataStrea
     and stops after it, as it would under a scheduler.
     """
     spark = export.spark
-    root = scratch_path(spark, "replay")
-    files = Files(spark, root)
     turn = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(deliveries))
-    for table in tables:
-        export.read(table).withColumn("turn", turn).write.partitionBy("turn").parquet(f"{root}/waiting/{table.name}")
-        files.make_folder(f"{root}/inbox/{table.name}")
-
-    writer = job(*(arrivals(spark, f"{root}/inbox/{table.name}", table) for table in tables))
-    for number in range(deliveries):
+    with scratch_scope(spark) as root:
+        files = Files(spark, root)
         for table in tables:
-            delivery = f"{root}/waiting/{table.name}/turn={number}"
-            if files.exists(delivery):
-                files.move(delivery, f"{root}/inbox/{table.name}/delivery-{number}")
-        catch_up(writer)
+            export.read(table).withColumn("turn", turn).write.parquet(f"{root}/dealt/{table.name}", partitionBy="turn")
+            files.make_folder(f"{root}/inbox/{table.name}")
+
+        writer = job(*(arrivals(spark, f"{root}/inbox/{table.name}", table) for table in tables))
+        for number in range(deliveries):
+            for table in tables:
+                delivery = f"{root}/dealt/{table.name}/turn={number}"
+                if files.exists(delivery):
+                    files.move(delivery, f"{root}/inbox/{table.name}/delivery-{number}")
+            catch_up(writer)

@@ -33,7 +33,8 @@ def stream_duplicate_marks(spark: SparkSession, folder: str) -> DataFrame:
     data, warehouse = Snapshot(spark, folder), Warehouse(spark)
     registers = data.patients(), data.read(LOCATIONS)
     replay(data, [RAW_INCIDENTS], lambda arriving: reports.mark_duplicates(arriving, warehouse, *registers))
-    return warehouse.read_or_empty(reports.LIVE_MARKS)
+    marks = warehouse.read_or_empty(reports.LIVE_MARKS)
+    return marks.select("incident_id", "patient_id", "duplicate_of_incident_id").dropna()
 
 
 def stream_location_bursts(spark: SparkSession, folder: str) -> DataFrame:

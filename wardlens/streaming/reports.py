@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardlens.cleaning.incidents import link_locations, link_patients, standardize_incidents
-from wardlens.duplicates.marks import MATCH_COLUMNS, duplicate_pointers
+from wardlens.duplicates.marks import MATCH_COLUMNS, unsettled, with_duplicate_marks
 from wardlens.rules import SEVERE
 from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import DUPLICATE_COLUMNS, INCIDENTS, Table
 from wardlens.sources.warehouse import Warehouse
-from wardlens.streaming.sinks import COMPACT_AFTER, keep_current, write_batches
+from wardlens.streaming.sinks import keep_current, write_batches
 
 LIVE_INCIDENTS = INCIDENTS.without(DUPLICATE_COLUMNS, name="live_incident")
 LIVE_COUNTS = Table(
@@ -22,7 +22,8 @@ LIVE_COUNTS = Table(
 )
 LIVE_MARKS = Table(
     "live_duplicate_marks",
-    "incident_id bigint, patient_id bigint, duplicate_of_incident_id bigint",
+    "incident_id bigint, patient_id bigint, location_id bigint, category string, event_ts timestamp_ntz, "
+    "duplicate_of_incident_id bigint",
     key=("incident_id",),
 )
 LIVE_BURSTS = Table(
@@ -35,11 +36,6 @@ LIVE_BURSTS = Table(
 # Spark keeps a state store per shuffle partition. The counts fit in a few, however many reports there are.
 COUNT_STATE_PARTITIONS = 4
 
-_COMPARED_REPORTS = Table(
-    "live_duplicate_marks_history",
-    "incident_id bigint, patient_id bigint, location_id bigint, category string, event_ts timestamp_ntz",
-    key=("incident_id",),
-)
 _STRETCHES = replace(LIVE_BURSTS, name="live_location_bursts_history")
 
 
@@ -67,28 +63,34 @@ def count_reports(reports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def store(updated: DataFrame, label: str) -> None:
         warehouse.merge(LIVE_COUNTS, updated)
-        warehouse.compact(LIVE_COUNTS, COMPACT_AFTER)
 
-    return write_batches(counts, warehouse, LIVE_COUNTS, store)
+    return write_batches(counts, warehouse, LIVE_COUNTS, store, compacting=[LIVE_COUNTS])
 
 
 def mark_duplicates(
     reports: DataFrame, warehouse: Warehouse, patients: DataFrame, locations: DataFrame
 ) -> DataStreamWriter:
-    """Keep `LIVE_MARKS` equal to a marking of all reports so far. A new report can mark or repoint an old one."""
+    """Keep `LIVE_MARKS`: every report that has a patient, with its duplicate pointer among all reports so far.
 
-    def link(batch: DataFrame) -> DataFrame:
-        return link_locations(link_patients(batch, patients), locations).dropna(subset="patient_id")
+    A new report can mark or repoint an old one. Each batch is compared only with the old reports that it can affect.
+    """
+    pointer = "duplicate_of_incident_id"
+
+    def update(batch: DataFrame, label: str) -> None:
+        linked = link_locations(link_patients(batch, patients), locations)
+        arrived = materialize(linked.select(*MATCH_COLUMNS)).dropna(subset="patient_id")
+        old = unsettled(warehouse.read_or_empty(LIVE_MARKS), arrived)
+        # After a restart the batch may be stored already, so each report is taken once.
+        compared = materialize(
+            arrived.unionByName(old.withColumn("stored", F.lit(True)), allowMissingColumns=True)
+            .groupBy(*MATCH_COLUMNS)
+            .agg(F.max("stored").alias("stored"), F.max(pointer).alias("stored_pointer"))
+        )
+        changed = F.isnull("stored") | ~F.col(pointer).eqNullSafe(F.col("stored_pointer"))
+        warehouse.merge(LIVE_MARKS, with_duplicate_marks(compared).where(changed))
 
-    return keep_current(
-        standardize_incidents(reports).select(*MATCH_COLUMNS, "patient_key_raw", "location_raw"),
-        warehouse,
-        condense=link,
-        history=_COMPARED_REPORTS,
-        per=["patient_id"],
-        derive=lambda history: duplicate_pointers(materialize(history)),
-        result=LIVE_MARKS,
-    )
+    standardized = standardize_incidents(reports).select(*MATCH_COLUMNS, "patient_key_raw", "location_raw")
+    return write_batches(standardized, warehouse, LIVE_MARKS, update, compacting=[LIVE_MARKS])
 
 
 def detect_bursts(

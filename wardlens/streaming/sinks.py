@@ -17,7 +17,11 @@ COMPACT_AFTER = 32
 
 
 def write_batches(
-    stream: DataFrame, warehouse: Warehouse, table: Table, write: Callable[[DataFrame, str], object]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    table: Table,
+    write: Callable[[DataFrame, str], None],
+    compacting: Sequence[Table] = (),
 ) -> DataStreamWriter:
     """Call `write` with each batch and a label, which is the same when a restart offers that batch again.
 
@@ -27,6 +31,8 @@ def write_batches(
     def write_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope(warehouse.spark):
             write(batch, f"batch{number}")
+        for grown in compacting:
+            warehouse.compact(grown, COMPACT_AFTER)
 
     checkpoint = f"{warehouse.root}/_streams/{table.name}"
     return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
@@ -59,7 +65,5 @@ def keep_current(
 
         changes = difference(touched_rows(result), derive(touched_rows(history)), result.key)
         warehouse.merge(result, changes, remove_if="removed")
-        for table in (history, result):
-            warehouse.compact(table, COMPACT_AFTER)
 
-    return write_batches(stream, warehouse, result, update)
+    return write_batches(stream, warehouse, result, update, compacting=[history, result])
