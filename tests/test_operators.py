@@ -112,7 +112,8 @@ def test_chains_are_followed_across_partitions(spark, as_if_large):
     assert bag(graph.follow_chains(frame(spark, "node bigint, target bigint", targets.items()))) == expected
 
 
-def test_components_of_a_shuffled_path_a_star_and_scraps(spark, as_if_large):
+@pytest.mark.parametrize("small_enough", ["-1", "10m"])
+def test_components_of_a_shuffled_path_a_star_and_scraps(spark, as_if_large, small_enough):
     dice = random.Random(4)
     path = dice.sample([LOWEST_ID, HIGHEST_ID, *range(150)], 152)
     links = [
@@ -124,7 +125,8 @@ def test_components_of_a_shuffled_path_a_star_and_scraps(spark, as_if_large):
     for left, right in links:
         united = members[left] | members[right]
         members.update(dict.fromkeys(united, united))
-    found = graph.connected_components(frame(spark, "node bigint, target bigint", links))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", small_enough):
+        found = graph.connected_components(frame(spark, "node bigint, target bigint", links))
     assert bag(found) == Counter((node, min(component)) for node, component in members.items())
 
 

@@ -29,7 +29,8 @@ time_fields AS (
 ),
 times AS (
     SELECT typed,
-           if(shaped AND y > 0 AND h < 24 AND mi < 60 AND s < 60, try(make_timestamp(y, mo, d, h, mi, s)), NULL) AS value,
+           if(shaped AND y > 0 AND h < 24 AND mi < 60 AND s < 60, try(make_timestamp(y, mo, d, h, mi, s)), NULL)
+               AS value,
            CASE WHEN trim(coalesce(typed, ''), ' ') IN ('', '??', 'n/a') THEN 'missing'
                 WHEN regexp_matches(lower(typed), 'yesterday|around') OR (shaped AND mo > 0 AND value IS NULL)
                 THEN 'unparsable' END AS flag
@@ -48,7 +49,9 @@ category_names (standard, other_spelling) AS (
            ('fall', 'fal'), ('wrong patient', 'wrong pat.'), ('documentation error', 'documantation'),
            ('delay', 'dely'), ('infection control', 'infecton ctrl'), ('near miss', 'nearmiss'), ('other', 'othre')
 ),
-severity_names (standard, other_spelling) AS (VALUES ('low', NULL), ('medium', 'med'), ('high', 'h'), ('critical', NULL)),
+severity_names (standard, other_spelling) AS (
+    VALUES ('low', NULL), ('medium', 'med'), ('high', 'h'), ('critical', NULL)
+),
 key_phrases (precedence, phrase, suggests) AS (
     VALUES (1, 'wrong dose administered', 'medication error'), (2, 'equipment alarm ignored', 'equipment failure'),
            (3, 'aggressive visitor', 'violence'), (4, 'patient nearly fell', 'fall'), (5, 'delay', 'delay'),
@@ -90,7 +93,8 @@ merged_incidents AS (
 action_versions AS (
     SELECT r.action_id, r.incident_id, r.assigned_staff_id AS staff_id,
            d.value AS due_date, d.flag AS due_date_flag, c.value AS completed_date, c.flag AS completed_date_flag,
-           if(c.flag IS NULL, 'done', coalesce(MAP {'done': 'done', 'wip': 'pending', 'open': 'pending'}[r.status], 'unknown'))
+           if(c.flag IS NULL, 'done',
+               coalesce(MAP {'done': 'done', 'wip': 'pending', 'open': 'pending'}[r.status], 'unknown'))
                AS status,
            r.message_id
     FROM raw_action_versions r
@@ -109,12 +113,14 @@ actions AS (
 pair_scores AS (
     SELECT patient_id, x.incident_id AS lesser, y.incident_id AS greater,
            abs(date_diff('day', x.event_ts::DATE, y.event_ts::DATE)) AS days_apart,
-           len(list_filter([x.location_id = y.location_id, x.category = y.category, days_apart < 2], lambda met: met)) AS points
+           len(list_filter([x.location_id = y.location_id, x.category = y.category, days_apart < 2], lambda met: met))
+               AS points
     FROM incidents x JOIN incidents y USING (patient_id)
     WHERE y.incident_id > x.incident_id
 ),
 pointers AS (
-    SELECT lesser AS incident_id, min(greater) AS duplicate_of_incident_id FROM pair_scores WHERE points > 1 GROUP BY ALL
+    SELECT lesser AS incident_id, min(greater) AS duplicate_of_incident_id
+    FROM pair_scores WHERE points > 1 GROUP BY ALL
 ),
 marked_incidents AS (
     SELECT i.*, p.incident_id IS NOT NULL AS suspected_duplicate, p.duplicate_of_incident_id

@@ -8,6 +8,7 @@ candidates AS (
     FROM (SELECT DISTINCT place FROM typed) JOIN codes ON place <> '' AND code <> '' AND levenshtein(place, code) <= 1
     QUALIFY edits = min(edits) OVER (PARTITION BY place)
 )
-SELECT incident_id, count(edits) AS candidate_count, min(location_id) AS location_id, min(edits)::INTEGER AS edit_distance
+SELECT incident_id, count(edits) AS candidate_count, min(location_id) AS location_id,
+       min(edits)::INTEGER AS edit_distance
 FROM typed LEFT JOIN candidates USING (place)
 GROUP BY incident_id

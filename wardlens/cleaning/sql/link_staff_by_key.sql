@@ -1,5 +1,6 @@
 WITH records AS (
-    SELECT 'incident' AS record_type, incident_id AS row_id, reported_by_raw AS typed FROM f_incident WHERE staff_id IS NULL
+    SELECT 'incident' AS record_type, incident_id AS row_id, reported_by_raw AS typed
+    FROM f_incident WHERE staff_id IS NULL
     UNION ALL
     SELECT 'action', action_id, assigned_to_raw FROM f_action_item WHERE assigned_staff_id IS NULL
 )

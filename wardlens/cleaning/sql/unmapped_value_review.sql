@@ -11,7 +11,9 @@ spellings AS (
            regexp_replace(spelling, '[^[:ascii:]]', '#', 'g') AS narrowed
     FROM unmapped GROUP BY ALL
 ),
-standards AS (SELECT 'category' AS field, standard FROM category_names UNION ALL SELECT 'severity', standard FROM severity_names)
+standards AS (
+    SELECT 'category' AS field, standard FROM category_names UNION ALL SELECT 'severity', standard FROM severity_names
+)
 SELECT field_name, spelling, incident_count, first_incident_id,
        standard AS suggestion, levenshtein(narrowed, standard)::INTEGER AS edit_distance
 FROM spellings LEFT JOIN standards ON field = field_name AND levenshtein(narrowed, standard) <= 2

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -22,6 +23,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in catalog.queries().items():
             print(f"{name:33}{inspect.getdoc(query)}")
         return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("wardlens").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     with scratch_scope(spark):
         args.run(spark, args)

@@ -1,5 +1,6 @@
 WITH RECURSIVE people AS (
-    SELECT person_id, nullif(dob, '') AS born, nullif(trim(regexp_replace(lower(full_name), ' +', ' ', 'g'), ' '), '') AS name,
+    SELECT person_id, nullif(dob, '') AS born,
+           nullif(trim(regexp_replace(lower(full_name), ' +', ' ', 'g'), ' '), '') AS name,
            right(regexp_replace(phone, '\D', '', 'g'), 9) AS number
     FROM core_person
 ),

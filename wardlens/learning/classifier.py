@@ -4,6 +4,7 @@ Examples have an array of `words`, a `split` of "train", "test" or "unlabelled",
 class from 0.
 """
 
+import logging
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from wardlens.sources.tables import Table
 from wardlens.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 MODEL_QUALITY = Table("model_quality", "model string, metric string, value double", key=("model", "metric"))
 
 _VOCABULARY_SIZE = 2**16
@@ -71,5 +74,6 @@ def assess(warehouse: Warehouse, name: str, scored: DataFrame, evaluator: Evalua
     """Record in `MODEL_QUALITY` how the model did on the test rows; null if there are none."""
     tested = scored.where(F.col("split") == "test")
     value = None if tested.isEmpty() else evaluator.evaluate(tested)
+    logger.info("%s reaches %s %s on the test rows", name, evaluator.getMetricName(), value)
     entry = warehouse.spark.sql("SELECT ?, ?, ?", args=[name, evaluator.getMetricName(), value])
     warehouse.merge(MODEL_QUALITY, entry.toDF(*MODEL_QUALITY.columns))

@@ -49,7 +49,7 @@ def forecast_daily_incidents(
     forecast_from: date = date(2025, 12, 1),
     days: int = 28,
 ) -> DataFrame:
-    """Expected incidents per category and day beside the true counts, as the level to judge spikes against."""
+    """Expected incidents per category and day beside the true counts, as the level to measure spikes against."""
     incidents = Snapshot(spark, folder).incidents()
     stored = forecast.forecast_counts(Warehouse(spark, target), incidents, train_from, forecast_from, days)
     return stored.drop("baseline_count")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import lookup
+from wardlens.operators.skew import fits_broadcast
 from wardlens.sources.scratch import materialize
 
 
@@ -83,6 +84,9 @@ def _merge_into_smallest(links: DataFrame) -> DataFrame | None:
     )
     if downhill.isEmpty():
         return None
+    if fits_broadcast(downhill):
+        # What is left is small enough for any one executor, so a last pass settles it.
+        return materialize(_components_in_partitions(downhill.coalesce(1)).toDF("node", "target"))
     merged = materialize(follow_chains(downhill.groupBy("node").agg(F.min("target").alias("target"))).drop("hops"))
     numbered = downhill.withColumn("link", F.xxhash64("node", "target"))
     rest = _merge_into_smallest(_renamed(_renamed(numbered, "node", merged, "link"), "target", merged, "link"))

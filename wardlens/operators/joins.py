@@ -16,8 +16,8 @@ _SALTS_PER_TASK = 16
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], row_id: str, how: str = "left") -> DataFrame:
     """Join many `rows` to a `table` with one row per key. `how` is "left", "inner", "left_semi" or "left_anti".
 
-    A side that passes the size check is broadcast. Otherwise the rows of hot and null keys are spread over all
-    tasks by a hash of `row_id`, and only the table's hot keys are copied to meet them.
+    A side that passes the size check is broadcast. Otherwise the rows of hot and null keys are spread by a hash of
+    `row_id`, each hot key in proportion to its size, and only the table's hot keys are copied to meet them.
     """
     key = [on] if isinstance(on, str) else list(on)
     table = table.dropna(subset=key)
@@ -27,11 +27,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], row_id: s
     if fits_broadcast(wanted):
         return rows.join(table.join(F.broadcast(wanted), key, "left_semi"), key, how)
 
-    salts = _SALTS_PER_TASK * task_count(rows)
-    hot = hot_keys(rows, key).test
-    crowded = reduce(or_, (F.col(column).isNull() for column in key), hot)
-    spread = rows.withColumn("_salt", F.when(crowded, F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+    all_salts = _SALTS_PER_TASK * task_count(rows)
+    own_salts = hot_keys(rows, key).pieces(all_salts)
+    salts = F.when(reduce(or_, map(F.isnull, key)), all_salts).otherwise(own_salts)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), own_salts - 1)))
     return spread.join(copied.hint("merge"), [*key, "_salt"], how).drop("_salt")
 
 

@@ -5,6 +5,7 @@ result across the cuts. Every other key is a single slice, and costs what a plai
 These operators read their input more than once, so give them stored or materialized rows.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
@@ -113,14 +114,13 @@ def _with_slices(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFra
     """Number each hot row by the cuts at or before it. The cuts are a few randomly picked hot rows per task."""
     rate = min(1.0, _CUTS_PER_TASK * task_count(rows) / hot.row_count)
     picked = rows.select(*order).sample(rate, seed=1).where(hot.test)
-    count, listed = picked.agg(F.count("*"), F.to_json(F.sort_array(F.collect_list(F.struct(*order))))).first()
-    cuts = F.from_json(F.lit(listed), ArrayType(picked.schema))
+    (listed,) = picked.agg(F.to_json(F.sort_array(F.collect_list(F.struct(*order))))).first()
+    cuts = json.loads(listed)
 
-    # A binary search with a projection per step, which unlike a lambda function stays in generated code.
+    # A binary search with a projection per level, which unlike a lambda function stays in generated code.
     searched = rows.withColumns({_SLICE: F.lit(0), "_place": F.when(hot.test, F.struct(*order))})
-    passed = F.col(_SLICE)
-    for power in reversed(range(count.bit_length())):
-        further = passed + 2**power
-        reached = F.col("_place") >= F.try_element_at(cuts, further)
-        searched = searched.withColumn(_SLICE, F.when(reached, further).otherwise(passed))
+    for power in reversed(range(len(cuts).bit_length())):
+        middles = F.from_json(F.lit(json.dumps(cuts[2**power - 1 :: 2 ** (power + 1)])), ArrayType(picked.schema))
+        upper_half = F.when(F.col("_place") >= F.get(middles, _SLICE), 1).otherwise(0)
+        searched = searched.withColumn(_SLICE, 2 * F.col(_SLICE) + upper_half)
     return searched.drop("_place")

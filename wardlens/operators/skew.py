@@ -1,7 +1,9 @@
 """Measurements that choose how work is spread. They affect speed only, never a result."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,11 +56,25 @@ def gathered_by(rows: DataFrame, *columns: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """`test` is true on the rows of hot keys, of which there are about `row_count`."""
+    """The hot keys of a table, as their `fingerprint` values with the share of the rows that each holds."""
 
-    test: Column
+    fingerprint: Column
+    shares: Mapping[int, float]
     row_count: int
 
+    @cached_property
+    def test(self) -> Column:
+        """Whether a row has a hot key. There are about `row_count` such rows."""
+        return self.fingerprint.isin(*self.shares) if self.shares else F.lit(False)
+
+    def pieces(self, of_whole: int) -> Column:
+        """How many pieces to split a row's key into, if the whole table were split into `of_whole`; 1 if not hot."""
+        by_pieces = defaultdict(list)
+        for value, share in self.shares.items():
+            by_pieces[2 ** int(share * of_whole).bit_length()].append(value)
+        choices = (F.when(self.fingerprint.isin(values), pieces) for pieces, values in by_pieces.items())
+        return F.coalesce(*choices, F.lit(1))
+
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     """Find the non-null keys that would each fill half of an average shuffle task or more.
@@ -70,9 +86,9 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     fingerprint = F.xxhash64(*key)
     probe = rows.select(*key).sample(rate, seed=0).dropna().select(fingerprint.alias("fingerprint"))
     counts = dict(probe.rollup("fingerprint").count().orderBy(F.desc("count")).take(most + 1))
-    threshold = max(counts.pop(None, 0) / most, _MIN_SIGHTINGS)
-    hot = {value: count for value, count in counts.items() if count >= threshold}
-    return HotKeys(fingerprint.isin(*hot) if hot else F.lit(False), round(sum(hot.values()) / rate))
+    seen = counts.pop(None, 0)
+    hot = {value: count for value, count in counts.items() if count >= max(seen / most, _MIN_SIGHTINGS)}
+    return HotKeys(fingerprint, {value: count / seen for value, count in hot.items()}, round(sum(hot.values()) / rate))
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -16,6 +16,7 @@ from wardlens.cleaning.incidents import clean_incidents
 from wardlens.functions.times import month_of
 from wardlens.operators.changes import latest_per_key
 from wardlens.operators.joins import lookup
+from wardlens.session import together
 from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import ACTION_FEED, ACTIONS, INCIDENT_FEED, INCIDENTS, RAW_ACTIONS, RAW_INCIDENTS, Table
 from wardlens.sources.warehouse import Warehouse
@@ -55,8 +56,11 @@ class Feed:
 
     def accept(self, warehouse: Warehouse, messages: DataFrame, label: str | None = None) -> DataFrame:
         """Quarantine the messages that name no record, and return the winners that no earlier instalment beats."""
-        warehouse.merge(self.quarantine, messages.where(F.isnull(self.key)).distinct())
-        offered = warehouse.append(self.journal, self.winners(messages), label)
+        offered, _ = together(
+            warehouse.spark,
+            lambda: warehouse.append(self.journal, self.winners(messages), label),
+            lambda: warehouse.merge(self.quarantine, messages.where(F.isnull(self.key)).distinct()),
+        )
         version = F.struct(*VERSION)
         newest = warehouse.read(self.journal).groupBy(self.key).agg(F.max(version).alias("newest"))
         return lookup(offered, newest, self.key, "message_id").where(version == F.col("newest")).drop("newest")

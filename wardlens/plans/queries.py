@@ -14,6 +14,7 @@ from wardlens.operators.constraints import require_none
 from wardlens.plans import build, feeds, integrity, load, publish, refresh, upkeep
 from wardlens.reports import volume
 from wardlens.rules import SNAPSHOT_DATE
+from wardlens.session import together
 from wardlens.sources.export import Export
 from wardlens.sources.scratch import materialize, scratch_path
 from wardlens.sources.tables import (
@@ -81,8 +82,12 @@ def publish_analytics_reports(
 ) -> DataFrame:
     """Store the nineteen reports, and list where each is and how many rows it has."""
     data, warehouse = Snapshot(spark, folder), Warehouse(spark, target)
-    build.store_incidents(warehouse, data, build.store_patients(warehouse, data.read(PATIENTS)))
-    build.store_actions(warehouse, data, as_of)
+    together(
+        spark,
+        lambda: build.store_patients(warehouse, data.read(PATIENTS)),
+        lambda: build.store_incidents(warehouse, data, data.patients()),
+        lambda: build.store_actions(warehouse, data, as_of),
+    )
     build.store_duplicate_marks(warehouse)
     return publish.inventory(warehouse, publish.store_reports(warehouse, data))
 
@@ -92,8 +97,11 @@ def run_quality_audit(
 ) -> DataFrame:
     """Store the ten audits, and return their scorecard."""
     data, warehouse = Snapshot(spark, folder), Warehouse(spark, target)
-    build.store_incidents(warehouse, data, data.patients())
-    build.store_actions(warehouse, data, as_of)
+    together(
+        spark,
+        lambda: build.store_incidents(warehouse, data, data.patients()),
+        lambda: build.store_actions(warehouse, data, as_of),
+    )
     return publish.store_audit(warehouse, data)
 
 

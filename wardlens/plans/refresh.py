@@ -4,6 +4,7 @@ Each stage works from what earlier stages stored, is safe to repeat, and is logg
 published. Dangling ids are reported and stop nothing; a broken key or a value outside its list stops the run.
 """
 
+import logging
 from collections.abc import Callable, Collection
 from datetime import date
 
@@ -20,6 +21,8 @@ from wardlens.sources.scratch import scratch_scope
 from wardlens.sources.tables import ACTIONS, INCIDENTS, PATIENTS, PREPARED_PATIENTS, RAW_TABLES, Table
 from wardlens.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 STAGES = ("raw", "patients", "incidents", "actions", "duplicates", "reports")
 
 # One row when a run starts, with a null stage, and one for each stage that it finishes.
@@ -86,6 +89,7 @@ class _Run:
         )
         for stage, step in zip(STAGES, steps, strict=True):
             if stage not in finished:
+                logger.info("Run %d starts the stage %s", self.number, stage)
                 with scratch_scope(self.warehouse.spark):
                     step()
                 self.warehouse.append(REFRESH_LOG, self.log_entry(stage))

@@ -8,15 +8,14 @@ checked AS (
     SELECT line_id, f,
            CASE WHEN well_formed IS NOT TRUE THEN 'malformed'
                 WHEN f[1] IS NULL OR len(list_filter([f[1], f[4], f[6], f[8]], lambda id:
-                     id IS NOT NULL AND (NOT regexp_full_match(id, ' *[-+]?\d+ *') OR try_cast(id AS BIGINT) IS NULL))) > 0
+                     id IS NOT NULL AND (NOT regexp_full_match(id, ' *[-+]?\d+ *')
+                         OR try_cast(id AS BIGINT) IS NULL))) > 0
                 THEN 'bad_id' END AS fault
     FROM split
 ),
 judged AS (
-    SELECT line_id,
-           coalesce(fault, if(line_id = min(line_id) OVER (PARTITION BY fault, try_cast(f[1] AS BIGINT)), 'loaded', 'repeated_key'))
-               AS verdict,
-           f
+    SELECT line_id, f, min(line_id) OVER (PARTITION BY fault, try_cast(f[1] AS BIGINT)) AS first_line,
+           coalesce(fault, if(line_id = first_line, 'loaded', 'repeated_key')) AS verdict
     FROM checked
 )
 SELECT line_id, verdict, v[1]::BIGINT AS incident_id, v[2] AS reported_ts, v[3] AS event_ts, v[4]::BIGINT AS patient_id,

@@ -6,13 +6,15 @@ WITH judged_patients AS (
 judged_incidents AS (
     SELECT incident_id AS row_id, concat_ws(',',
         if(location_id IS NOT NULL AND location_id NOT IN (SELECT location_id FROM core_location), 'location_id', NULL),
-        if(patient_id IS NOT NULL AND patient_id NOT IN (SELECT row_id FROM judged_patients WHERE broken = ''), 'patient_id', NULL),
+        if(patient_id IS NOT NULL AND patient_id NOT IN (SELECT row_id FROM judged_patients WHERE broken = ''),
+            'patient_id', NULL),
         if(staff_id IS NOT NULL AND staff_id NOT IN (SELECT staff_id FROM core_staff), 'staff_id', NULL)) AS broken
     FROM incidents
 ),
 judged_actions AS (
     SELECT action_id AS row_id, concat_ws(',',
-        if(incident_id IS NOT NULL AND incident_id NOT IN (SELECT row_id FROM judged_incidents WHERE broken = ''), 'incident_id', NULL),
+        if(incident_id IS NOT NULL AND incident_id NOT IN (SELECT row_id FROM judged_incidents WHERE broken = ''),
+            'incident_id', NULL),
         if(staff_id IS NOT NULL AND staff_id NOT IN (SELECT staff_id FROM core_staff), 'staff_id', NULL)) AS broken
     FROM actions
 )

@@ -4,6 +4,7 @@ SELECT department, date_trunc('month', event_ts)::DATE AS event_month, count(*)
        median(delay_days)::DOUBLE AS median_delay
 FROM incident_facts
 LEFT JOIN pointers USING (incident_id)
-LEFT JOIN (SELECT incident_id, count(*) AS overdue FROM actions WHERE overdue_status = 'overdue' GROUP BY ALL) USING (incident_id)
+LEFT JOIN (SELECT incident_id, count(*) AS overdue FROM actions WHERE overdue_status = 'overdue' GROUP BY ALL)
+    USING (incident_id)
 WHERE department IS NOT NULL AND event_ts IS NOT NULL
 GROUP BY ALL

@@ -106,5 +106,5 @@ SPIKE_PERCENTILE = 0.95
 # Reporting delays, in days, beyond which a report counts as late.
 DELAY_LIMITS = (15, 60, 180)
 
-# The day on which the raw tables were exported. The ready-made queries judge deadlines as of this day.
+# The day on which the raw tables were exported. The ready-made queries assess deadlines as of this day.
 SNAPSHOT_DATE = date(2026, 1, 1)

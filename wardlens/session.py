@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,11 +42,16 @@ def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
-def for_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run `job` on every item, several at a time, so that small stages don't leave the cluster idle.
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent jobs several at a time, so that small stages don't leave the cluster idle.
 
     The Spark jobs keep the caller's job group and pool. A failure is raised once all of them have ended.
     """
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
-        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in started]
+
+
+def for_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run `job` on all items together."""
+    return together(spark, *(partial(job, item) for item in items))

@@ -12,6 +12,7 @@ change costs a small write. Nothing is deleted here; `superseded` lists what a r
 A table takes one writer at a time, and is either appended to or merged into, not both.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -22,6 +23,8 @@ from wardlens.sources.files import Files
 from wardlens.sources.scratch import scratch_path
 from wardlens.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 _PUBLISHED = "_PUBLISHED"
 _FULL, _FOLDED, _ROWS, _CHANGES = "full", "folded", "rows", "changes"
 _WHOLE = (_FULL, _FOLDED)
@@ -171,6 +174,7 @@ class Warehouse:
 
     def _publish(self, part: _Part) -> None:
         self._files.touch(f"{part.path}/{_PUBLISHED}")
+        logger.info("Published %s", part.path)
 
 
 def _changes_of(table: Table) -> Table:

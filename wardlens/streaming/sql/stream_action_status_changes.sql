@@ -3,6 +3,7 @@ WITH states AS (
     FROM action_feed JOIN action_versions v USING (message_id) WHERE v.action_id IS NOT NULL
 )
 SELECT message_id, action_id, changed_at,
-       coalesce(lag(new_status) OVER (PARTITION BY action_id ORDER BY changed_at, message_id), status) AS old_status, new_status
+       coalesce(lag(new_status) OVER (PARTITION BY action_id ORDER BY changed_at, message_id), status) AS old_status,
+       new_status
 FROM states LEFT JOIN actions USING (action_id)
 QUALIFY old_status IS DISTINCT FROM new_status

@@ -7,5 +7,6 @@ WITH flagged AS (
 SELECT f.incident_id, flagged_at, min(changed_at) AS first_action_at, count(changed_at) > 0 AS followed_up
 FROM flagged f
 LEFT JOIN action_feed a
-       ON a.incident_id = f.incident_id AND NOT withdrawn AND changed_at BETWEEN flagged_at AND flagged_at + INTERVAL 7 DAY
+       ON a.incident_id = f.incident_id AND NOT withdrawn AND changed_at BETWEEN flagged_at
+           AND flagged_at + INTERVAL 7 DAY
 GROUP BY ALL
