@@ -1,3 +1,5 @@
+from pathlib import Path
+
 from tests.comparison import assert_matches_sql, fetch
 from wardlens import catalog
 from wardlens.cli import main
@@ -10,6 +12,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in catalog.queries() if f"| `{name}` |" not in readme] == []
+
+
 def test_a_query_is_written_whole(spark, tiny_export, tmp_path):
     output = str(tmp_path / "result")
     main(["query", "link_patient", tiny_export, "--output", output])

@@ -57,11 +57,13 @@ def test_lookup_broadcasts_only_what_passes_the_size_check(spark):
         assert sorted(few_rows.collect()) == [(n, n, -n) for n in range(10)]
 
 
-def test_a_table_that_compresses_well_is_counted_before_it_is_broadcast(spark, monkeypatch):
-    rows, table = spark.range(10**7).selectExpr("id", "id AS key"), spark.range(200_000).toDF("key")
-    assert "Broadcast" in plan_text(lookup(rows, table, "key", "id"))
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 100_000)
-    assert "Broadcast" not in plan_text(lookup(rows, table, "key", "id"))
+def test_a_table_that_is_small_only_while_compressed_is_not_broadcast(spark):
+    rows = spark.range(10**6).selectExpr("id", "id AS key")
+    for length, broadcast in ((1, True), (5000, False)):
+        table = materialize(spark.range(10_000).selectExpr("id AS key", f"repeat('x', {length}) AS note"))
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "200k"):
+            assert "Broadcast" in plan_text(rows.join(table, "key", "left"))
+            assert ("Broadcast" in plan_text(lookup(rows, table, "key", "id"))) == broadcast
 
 
 def test_history_equals_brute_force_across_slices(spark, as_if_large):

@@ -17,6 +17,7 @@ _PACKAGES = ("cleaning", "duplicates", "reports", "plans", "streaming", "learnin
 
 
 def queries() -> dict[str, Query]:
+    """Every public function of the `queries` modules, by name."""
     modules = [import_module(f"wardlens.{package}.queries") for package in _PACKAGES]
     return {
         name: member

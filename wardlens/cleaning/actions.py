@@ -47,6 +47,7 @@ def flag_orphans(actions: DataFrame, incidents: DataFrame) -> DataFrame:
 
 
 def clean_actions(items: DataFrame, incidents: DataFrame, as_of: date | None = None) -> DataFrame:
+    """Standardize raw actions and flag their orphans."""
     return flag_orphans(standardize_actions(items, as_of), incidents)
 
 

@@ -20,6 +20,7 @@ class Snapshot(Export):
         self.as_of = as_of
 
     def patients(self) -> DataFrame:
+        """The register with repaired record numbers."""
         return repair_record_numbers(self.read(PATIENTS))
 
     def incidents(self) -> DataFrame:
@@ -27,12 +28,15 @@ class Snapshot(Export):
         return standardize_incidents(self.read(RAW_INCIDENTS))
 
     def incidents_with_patients(self) -> DataFrame:
+        """Standardized incidents with missing patient ids filled."""
         return link_patients(self.incidents(), self.patients())
 
     def incidents_with_locations(self) -> DataFrame:
+        """Standardized incidents with missing location ids filled."""
         return link_locations(self.incidents(), self.read(LOCATIONS))
 
     def linked_incidents(self) -> DataFrame:
+        """Fully clean incidents, but for the duplicate marks."""
         return clean_incidents(self.read(RAW_INCIDENTS), self.patients(), self.read(LOCATIONS))
 
     def actions(self) -> DataFrame:
@@ -40,4 +44,5 @@ class Snapshot(Export):
         return standardize_actions(self.read(RAW_ACTIONS), self.as_of)
 
     def linked_actions(self) -> DataFrame:
+        """Fully clean actions."""
         return flag_orphans(self.actions(), self.read(RAW_INCIDENTS))

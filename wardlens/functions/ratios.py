@@ -11,8 +11,10 @@ def scaled_ratio(numerator: Column, denominator: Column, scale: int) -> Column:
 
 
 def ratio(numerator: Column, denominator: Column, decimals: int) -> Column:
+    """The quotient of two non-negative whole numbers, to `decimals`."""
     return scaled_ratio(numerator, denominator, 10**decimals) / 10**decimals
 
 
 def percentage(part: Column, whole: Column, decimals: int = 1) -> Column:
+    """`part` as a percentage of `whole`, to `decimals`."""
     return scaled_ratio(part, whole, 100 * 10**decimals) / 10**decimals

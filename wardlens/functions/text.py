@@ -16,10 +16,12 @@ def folded(text: Column) -> Column:
 
 
 def non_empty(text: Column) -> Column:
+    """Null in place of empty text."""
     return F.nullif(text, F.lit(""))
 
 
 def digits(text: Column) -> Column:
+    """Only the ASCII digits of the text."""
     return F.regexp_replace(text, "[^0-9]+", "")
 
 
@@ -51,14 +53,11 @@ def first_phrase_label(text: Column, labels: Mapping[str, str]) -> Column:
     return reduce(lambda chain, rule: chain.when(*rule), others, F.when(*first))
 
 
-def literal_map(entries: Mapping[str, str]) -> Column:
-    return F.map_from_arrays(F.lit(list(entries)), F.lit(list(entries.values())))
-
-
 def standard_value(text: Column, vocabulary: Vocabulary) -> Column:
     """The standard value that the text spells, directly or through an alias; else null."""
     spellings = {value: value for value in vocabulary.standard} | dict(vocabulary.aliases)
-    return F.try_element_at(literal_map(spellings), folded(text))
+    meanings = F.map_from_arrays(F.lit(list(spellings)), F.lit(list(spellings.values())))
+    return F.try_element_at(meanings, folded(text))
 
 
 def vocabulary_flag(text: Column, vocabulary: Vocabulary) -> Column:

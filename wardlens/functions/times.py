@@ -47,6 +47,7 @@ def days_until(start: Column, end: Column) -> Column:
 
 
 def month_of(time: Column) -> Column:
+    """The first day of the month."""
     return F.trunc(F.to_date(time), "month")
 
 

@@ -48,6 +48,7 @@ def split_by_time(label: Column, time: Column, test_from: date) -> Column:
 
 
 def class_sizes(examples: DataFrame, split: str) -> dict[float, int]:
+    """The number of examples of each label in one split."""
     return dict(examples.where(F.col("split") == split).groupBy("label").count().collect())
 
 

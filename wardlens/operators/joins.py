@@ -49,9 +49,10 @@ def fill_missing_ids(
     Adds `link_source`: "given" for a kept id, "filled" for a found one, else "none".
     """
     given = F.col(id_column).isNotNull()
-    index = register.groupBy(register_key.alias("_key")).agg(F.min(id_column).alias("_found"))
+    entries = register.select(register_key.alias("_key"), id_column)
+    index = entries.groupBy("_key").agg(F.min(id_column).alias("_found"))
     keyed = rows.withColumn("_key", F.when(~given, typed_key))
-    if fits_broadcast(index):
+    if fits_broadcast(entries):
         joined = keyed.join(F.broadcast(index), "_key", "left")
     else:
         # Most rows have their id, and can stay out of the shuffle.

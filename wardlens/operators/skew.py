@@ -8,7 +8,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
+# How many times the broadcast threshold a table may take up once it is decompressed.
+_MAX_EXPANSION = 10
+_BYTES_PER_VALUE = 24
 
 # The session setting for the share of rows that are looked at to find hot keys.
 PROBE_RATE = "spark.wardlens.hotKeyProbeRate"
@@ -32,11 +34,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` are small enough to be copied to every executor.
 
     Spark's size estimate must be within the session's `autoBroadcastJoinThreshold`. That estimate comes from
-    compressed file sizes, so unless it is far below the threshold the rows are counted as well.
+    compressed file sizes, so unless it is far below the threshold the rows themselves are measured too.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     estimate = _estimated_bytes(rows)
-    return estimate <= limit and (estimate <= limit // 10 or rows.count() <= MAX_BROADCAST_ROWS)
+    if estimate > limit:
+        return False
+    return estimate * _MAX_EXPANSION <= limit or _measured_bytes(rows) <= limit * _MAX_EXPANSION
 
 
 def on_all_cores(rows: DataFrame, *columns: str) -> DataFrame:
@@ -93,3 +97,9 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    texts = [F.sum(F.octet_length(column)) for column, kind in rows.dtypes if kind == "string"]
+    count, *lengths = rows.agg(F.count("*"), *texts).first()
+    return count * len(rows.columns) * _BYTES_PER_VALUE + sum(filter(None, lengths))

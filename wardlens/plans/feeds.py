@@ -44,10 +44,12 @@ class Feed:
 
     @property
     def journal(self) -> Table:
+        """The winners of every instalment so far."""
         return replace(self.table, name=f"{self.table.name}_journal")
 
     @property
     def quarantine(self) -> Table:
+        """The messages that name no record, each once."""
         return replace(self.table, name=f"{self.table.name}_quarantine", key=("message_id",))
 
     def winners(self, messages: DataFrame) -> DataFrame:

@@ -51,19 +51,23 @@ def with_harm_statements(incidents: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def incident_tallies(incidents: DataFrame) -> DataFrame:
+    """One row: the `total` of incidents and the count of each problem."""
     return incidents.agg(F.count("*").alias("total"), *counts_if(incident_problems()))
 
 
 def action_tallies(actions: DataFrame, indicators: tuple[str, ...] = ACTION_INDICATORS) -> DataFrame:
+    """One row: the `total` of actions and the count of each of `indicators`."""
     problems = {"orphan_actions": F.col("orphan_flag"), "incomplete_actions": F.col("status") == rules.UNKNOWN}
     return actions.agg(F.count("*").alias("total"), *counts_if({name: problems[name] for name in indicators}))
 
 
 def missing_patient(tallies: DataFrame) -> DataFrame:
+    """Incidents with a null patient id. A dangling id is not missing."""
     return _rate(tallies, "missing_patient").toDF("total_incidents", "missing_patient_ids", "missing_pct")
 
 
 def unknown_location(tallies: DataFrame) -> DataFrame:
+    """Incidents with a null location id. A dangling id is not unknown."""
     return _rate(tallies, "unknown_location").toDF("total_incidents", "unknown_location", "unknown_pct")
 
 
@@ -80,28 +84,34 @@ def entry_quality(tallies: DataFrame, field: str) -> DataFrame:
 
 
 def category_mismatch(tallies: DataFrame) -> DataFrame:
+    """Incidents whose reported and suggested categories differ, out of all incidents."""
     found = _contradictions(tallies, "category_mismatch")
     return found.toDF("category_mismatch_count", "total_incident", "mismatch_pct")
 
 
 def severity_mismatch(tallies: DataFrame) -> DataFrame:
+    """Severe incidents said to have done no harm, out of all incidents."""
     found = _contradictions(tallies, "severity_mismatch")
     return found.toDF("severity_mismatch_count", "total_incidents", "mismatch_pct")
 
 
 def chronology(tallies: DataFrame) -> DataFrame:
+    """Incidents reported before they happened, compared to the second."""
     return _contradictions(tallies, "chronology").toDF("illogical_incident", "total_incident", "illogical_incident_pct")
 
 
 def orphan_actions(tallies: DataFrame) -> DataFrame:
+    """Actions with a null or dangling incident id."""
     return _rate(tallies, "orphan_actions").toDF("total_actions", "orphan_count", "orphan_pct")
 
 
 def incomplete_actions(tallies: DataFrame) -> DataFrame:
+    """Actions of unknown status. Pending ones don't count."""
     return _rate(tallies, "incomplete_actions").toDF("total_actions", "incomplete_count", "incomplete_pct")
 
 
 def status_share(actions: DataFrame) -> DataFrame:
+    """Actions by status, largest group first."""
     return shares(actions, "status", "action", "action_pct", decimals=2)
 
 

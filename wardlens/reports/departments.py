@@ -42,6 +42,7 @@ def department_totals(incidents: DataFrame, staff: DataFrame) -> DataFrame:
 
 
 def linkage(totals: DataFrame) -> DataFrame:
+    """The incidents that have a department, out of all incidents."""
     linked = F.when(F.col("department").isNotNull(), F.col("total_incidents"))
     return (
         totals.agg(F.sum(linked).alias("linked_to_department"), F.sum("total_incidents").alias("total_incidents"))
@@ -51,6 +52,7 @@ def linkage(totals: DataFrame) -> DataFrame:
 
 
 def severity_spread(totals: DataFrame) -> DataFrame:
+    """Incidents by severity for each department that has any, busiest first."""
     return _reporting(totals).drop("total_staff").orderBy(F.desc("total_incidents"), "department")
 
 

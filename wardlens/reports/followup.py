@@ -36,6 +36,7 @@ def coverage_totals(incidents: DataFrame, actions: DataFrame) -> DataFrame:
 
 
 def coverage(totals: DataFrame) -> DataFrame:
+    """Incidents with and without an action of any status."""
     everything, followed = F.col("total_incidents"), F.col("incidents_with_actions")
     return totals.select(
         everything,
@@ -46,6 +47,7 @@ def coverage(totals: DataFrame) -> DataFrame:
 
 
 def severe_coverage(totals: DataFrame) -> DataFrame:
+    """Severe incidents, and those of them with an action of any status."""
     severe, followed = F.col("total_high_critical"), F.col("with_action_count")
     return totals.select(severe, followed, percentage(followed, severe).alias("with_action_pct"))
 
@@ -62,10 +64,12 @@ def completion_rate(actions: DataFrame) -> DataFrame:
 
 
 def deadline_share(actions: DataFrame) -> DataFrame:
+    """Actions by deadline class, largest class first."""
     return shares(actions, "overdue_status", "action_count", "percentage")
 
 
 def known_deadline_share(actions: DataFrame) -> DataFrame:
+    """The same, with indeterminate actions left out of the rows and the divisor."""
     return deadline_share(actions.where(F.col("overdue_status") != rules.INDETERMINATE))
 
 

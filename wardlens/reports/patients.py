@@ -9,6 +9,7 @@ from wardlens.sources.scratch import materialize
 
 
 def register_by_record_number(patients: DataFrame) -> DataFrame:
+    """All patients by repaired record number, compared as text, with nulls last."""
     # The id also lets the sort split a run of equal or null numbers over several tasks.
     return patients.orderBy(F.asc_nulls_last("mrn_v2"), "patient_id")
 

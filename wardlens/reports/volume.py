@@ -15,10 +15,12 @@ def day_totals(incidents: DataFrame) -> DataFrame:
 
 
 def excluded_incidents(days: DataFrame) -> DataFrame:
+    """The number of incidents without an event time, flagged or not."""
     return days.agg(F.coalesce(F.sum("undated_count"), F.lit(0)).alias("excluded_incidents"))
 
 
 def daily_counts(days: DataFrame) -> DataFrame:
+    """Counts per event date, earliest first."""
     return _dated(days).orderBy("incident_date")
 
 
@@ -34,6 +36,7 @@ def weekly_counts(days: DataFrame) -> DataFrame:
 
 
 def daily_spikes(days: DataFrame) -> DataFrame:
+    """Days above the percentile of all daily counts, busiest first."""
     return (
         spikes(_dated(days), "incident_count", SPIKE_PERCENTILE)
         .withColumnsRenamed({"mean": "avg_daily", "threshold": "p95"})
@@ -56,6 +59,7 @@ def weekly_spikes(days: DataFrame) -> DataFrame:
 
 
 def category_share(incidents: DataFrame) -> DataFrame:
+    """Incidents by category, largest first. Those without one form a row of their own."""
     return shares(incidents, "category", "incident_count", "percentage")
 
 

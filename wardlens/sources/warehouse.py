@@ -55,6 +55,7 @@ class Warehouse:
         self._files = Files(spark, self.root)
 
     def table_names(self) -> list[str]:
+        """The tables that have a published write."""
         markers = self._files.matching_descending(f"{self.root}/*/*/{_PUBLISHED}")
         return sorted({marker.split("/")[-3] for marker in markers})
 
@@ -79,6 +80,7 @@ class Warehouse:
         return self._combine(table, parts)
 
     def read_or_empty(self, table: Table) -> DataFrame:
+        """Like `read`, but a table that was never written has no rows."""
         return self._combine(table, self._current_parts(table.name))
 
     def read_as_replaced(self, table: Table) -> DataFrame:
