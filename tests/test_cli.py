@@ -1,8 +1,12 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from tests.comparison import assert_matches_sql, fetch
 from wardlens import catalog
 from wardlens.cli import main
+from wardlens.streaming.feeds import FEED_QUALITY
+from wardlens.streaming.queries import stream_feed_quality
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -23,6 +27,15 @@ def test_a_query_is_written_whole(spark, tiny_export, tmp_path):
     assert_matches_sql(spark.read.parquet(output), tiny_export, catalog.statement(catalog.queries()["link_patient"]))
 
 
+def test_a_stream_takes_each_dropped_file_once(spark, tiny_export, tmp_path, warehouse):
+    messages = pq.read_table(f"{tiny_export}/incident_feed.parquet")
+    (tmp_path / "inbox/incident_feed").mkdir(parents=True)
+    for number, part in enumerate((messages[:60], messages[60:], messages[:0])):
+        pq.write_table(part, tmp_path / f"inbox/incident_feed/{number}.parquet")
+        main(["stream", "feed-quality", str(tmp_path / "inbox"), tiny_export, warehouse.root])
+    assert_matches_sql(warehouse.read(FEED_QUALITY), tiny_export, catalog.statement(stream_feed_quality))
+
+
 def test_a_warehouse_from_refresh_to_sql(spark, tiny_export, tmp_path):
     target, output = str(tmp_path / "warehouse"), str(tmp_path / "result")
     main(["refresh", tiny_export, target, "--as-of", "2026-01-01", "--stop-after", "patients"])

@@ -9,12 +9,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens import catalog
+from wardlens.cleaning.snapshot import Snapshot
 from wardlens.plans import refresh, upkeep
 from wardlens.session import session_builder
 from wardlens.sources.export import Export
 from wardlens.sources.scratch import scratch_scope
 from wardlens.sources.tables import ACTION_FEED, INCIDENT_FEED
 from wardlens.sources.warehouse import Warehouse
+from wardlens.streaming import jobs
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -35,6 +37,8 @@ def _parser() -> argparse.ArgumentParser:
         "source": {"help": "folder that holds the exported tables as NAME.parquet"},
         "target": {"help": "root folder of the warehouse"},
         "name": {"choices": list(catalog.queries()), "metavar": "name", "help": "a query from the list"},
+        "job": {"choices": list(jobs.BY_NAME), "help": "a streaming job"},
+        "inbox": {"help": "folder with a subfolder per streamed table, into which Parquet files are dropped"},
         "statement": {"help": "Spark SQL over the stored tables"},
         "--as-of": {"type": date.fromisoformat, "help": "day on which deadlines are judged (default: today)"},
         "--stop-after": {"choices": refresh.STAGES, "help": "last stage to run"},
@@ -44,6 +48,7 @@ def _parser() -> argparse.ArgumentParser:
         "refresh": (_refresh, "source", "target", "--as-of", "--stop-after"),
         "resume": (_resume, "source", "target"),
         "apply-feeds": (_apply_feeds, "source", "target", "--as-of"),
+        "stream": (_stream, "job", "inbox", "source", "target"),
         "compact": (_compact, "target"),
         "sql": (_sql, "target", "statement", "--output"),
         "query": (_query, "name", "source", "--output"),
@@ -75,6 +80,11 @@ def _apply_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
     upkeep.apply_feeds(Warehouse(spark, args.target), export.read(INCIDENT_FEED), export.read(ACTION_FEED), args.as_of)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Let a streaming job catch up with the files that have arrived. The export supplies the registers."""
+    jobs.BY_NAME[args.job].catch_up(args.inbox, Snapshot(spark, args.source), Warehouse(spark, args.target))
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold each table's appends and merges into one folder of plain Parquet."""
     warehouse = Warehouse(spark, args.target)

@@ -1,7 +1,7 @@
 """Applying the change feeds to stored tables, at a cost that follows the size of the feed.
 
 A message carries a whole record, or withdraws it. For each record the message changed last wins, and the greater
-message id on a tie. The best message of every instalment is kept in a journal, withdrawals included, so that an
+message id on a tie. Every accepted message is kept in a journal, withdrawals included, so that an
 older message loses however late it comes. Instalments can therefore be applied in any order, and again.
 """
 
@@ -44,7 +44,7 @@ class Feed:
 
     @property
     def journal(self) -> Table:
-        """The winners of every instalment so far."""
+        """The messages accepted so far."""
         return replace(self.table, name=f"{self.table.name}_journal")
 
     @property
@@ -57,15 +57,20 @@ class Feed:
         return latest_per_key(messages.dropna(subset=self.key), self.key, VERSION)
 
     def accept(self, warehouse: Warehouse, messages: DataFrame, label: str | None = None) -> DataFrame:
-        """Quarantine the messages that name no record, and return the winners that no earlier instalment beats."""
-        offered, _ = together(
+        """Quarantine the messages that name no record, and return the winners that no earlier instalment beats.
+
+        They are journalled before any table changes. A message offered again is accepted again, so a merge that
+        fails afterwards is completed by repeating its instalment.
+        """
+        version, newest = F.struct(*VERSION), F.col("newest")
+        known = warehouse.read_or_empty(self.journal).groupBy(self.key).agg(F.max(version).alias("newest"))
+        offered = lookup(self.winners(messages), known, self.key, "message_id")
+        accepted, _ = together(
             warehouse.spark,
-            lambda: warehouse.append(self.journal, self.winners(messages), label),
+            lambda: warehouse.append(self.journal, offered.where(newest.isNull() | (version >= newest)), label),
             lambda: warehouse.merge(self.quarantine, messages.where(F.isnull(self.key)).distinct()),
         )
-        version = F.struct(*VERSION)
-        newest = warehouse.read(self.journal).groupBy(self.key).agg(F.max(version).alias("newest"))
-        return lookup(offered, newest, self.key, "message_id").where(version == F.col("newest")).drop("newest")
+        return accepted
 
     def merge_raw(self, warehouse: Warehouse, winners: DataFrame) -> None:
         """Insert, update and remove the stored raw records, as they were typed, in one step."""

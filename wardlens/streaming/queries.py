@@ -1,73 +1,54 @@
-"""Each streaming job backfilled from an export folder into a new warehouse, returning the table that it keeps."""
+"""Each streaming job backfilled from an export folder into a new warehouse, returning the table that it keeps.
+
+A backfill streams the input in several batches, and stops and restarts the job between them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.cleaning.snapshot import Snapshot
-from wardlens.plans.feeds import TRACKED_RAW_INCIDENTS
-from wardlens.session import setting
-from wardlens.sources.export import Export
-from wardlens.sources.tables import ACTION_FEED, INCIDENT_FEED, LOCATIONS, RAW_INCIDENTS
+from wardlens.sources.tables import RAW_INCIDENTS
 from wardlens.sources.warehouse import Warehouse
-from wardlens.streaming import feeds, reports
-from wardlens.streaming.inbox import replay
+from wardlens.streaming import jobs
 
 
 def stream_clean_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Reports cleaned and linked as they arrive."""
-    data, warehouse = Snapshot(spark, folder), Warehouse(spark)
-    registers = data.patients(), data.read(LOCATIONS)
-    replay(data, [RAW_INCIDENTS], lambda arriving: reports.clean_reports(arriving, warehouse, *registers))
-    return warehouse.read_or_empty(reports.LIVE_INCIDENTS)
+    return jobs.CLEANING.backfill(Snapshot(spark, folder), Warehouse(spark))
 
 
 def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents per event date and category, kept current however late they are reported."""
-    warehouse = Warehouse(spark)
-    with setting(spark, "spark.sql.shuffle.partitions", reports.COUNT_STATE_PARTITIONS):
-        replay(Export(spark, folder), [RAW_INCIDENTS], lambda arriving: reports.count_reports(arriving, warehouse))
-    return warehouse.read_or_empty(reports.LIVE_COUNTS)
+    return jobs.DAILY_COUNTS.backfill(Snapshot(spark, folder), Warehouse(spark))
 
 
 def stream_duplicate_marks(spark: SparkSession, folder: str) -> DataFrame:
     """Suspected duplicates, flagged as reports arrive."""
-    data, warehouse = Snapshot(spark, folder), Warehouse(spark)
-    registers = data.patients(), data.read(LOCATIONS)
-    replay(data, [RAW_INCIDENTS], lambda arriving: reports.mark_duplicates(arriving, warehouse, *registers))
-    marks = warehouse.read_or_empty(reports.LIVE_MARKS)
+    marks = jobs.DUPLICATE_MARKS.backfill(Snapshot(spark, folder), Warehouse(spark))
     return marks.select("incident_id", "patient_id", "duplicate_of_incident_id").dropna()
 
 
 def stream_location_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of like incidents in quick succession at one place, found as reports arrive."""
-    export, warehouse = Export(spark, folder), Warehouse(spark)
-    replay(export, [RAW_INCIDENTS], lambda arriving: reports.detect_bursts(arriving, warehouse, export.read(LOCATIONS)))
-    return warehouse.read_or_empty(reports.LIVE_BURSTS)
+    return jobs.BURSTS.backfill(Snapshot(spark, folder), Warehouse(spark))
 
 
 def stream_merge_incident_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The raw incident table, kept current from the stream of new, corrected and withdrawn reports."""
-    export, warehouse = Export(spark, folder), Warehouse(spark)
-    warehouse.replace(RAW_INCIDENTS, export.read(RAW_INCIDENTS))
-    replay(export, [INCIDENT_FEED], lambda messages: feeds.merge_raw_incidents(messages, warehouse))
-    return warehouse.read(TRACKED_RAW_INCIDENTS)
+    data, warehouse = Snapshot(spark, folder), Warehouse(spark)
+    warehouse.replace(RAW_INCIDENTS, data.read(RAW_INCIDENTS))
+    return jobs.RAW_MERGE.backfill(data, warehouse)
 
 
 def stream_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated, late and badly entered messages in the incident feed, day by day."""
-    warehouse = Warehouse(spark)
-    replay(Export(spark, folder), [INCIDENT_FEED], lambda messages: feeds.monitor_quality(messages, warehouse))
-    return warehouse.read_or_empty(feeds.FEED_QUALITY)
+    return jobs.FEED_QUALITY.backfill(Snapshot(spark, folder), Warehouse(spark))
 
 
 def stream_severe_followup(spark: SparkSession, folder: str) -> DataFrame:
     """The severe incidents in the feed, and whether an action followed within a week."""
-    export, warehouse = Export(spark, folder), Warehouse(spark)
-    replay(export, [INCIDENT_FEED, ACTION_FEED], lambda *both: feeds.watch_severe_incidents(*both, warehouse))
-    return warehouse.read_or_empty(feeds.WATCH_LIST)
+    return jobs.SEVERE_FOLLOWUP.backfill(Snapshot(spark, folder), Warehouse(spark))
 
 
 def stream_action_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The history of status changes of follow-up actions, from updates that arrive out of order."""
-    data, warehouse = Snapshot(spark, folder), Warehouse(spark)
-    replay(data, [ACTION_FEED], lambda messages: feeds.track_status_changes(messages, warehouse, data.actions()))
-    return warehouse.read_or_empty(feeds.STATUS_CHANGES)
+    return jobs.STATUS_CHANGES.backfill(Snapshot(spark, folder), Warehouse(spark))

@@ -33,9 +33,6 @@ LIVE_BURSTS = Table(
     key=("location_id", "category", "first_event_ts"),
 )
 
-# Spark keeps a state store per shuffle partition. The counts fit in a few, however many reports there are.
-COUNT_STATE_PARTITIONS = 4
-
 _STRETCHES = replace(LIVE_BURSTS, name="live_location_bursts_history")
 
 
