@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import lookup
-from wardlens.operators.summaries import per_column
+from wardlens.operators.summaries import counts_if, per_column
 from wardlens.sources.tables import Table
 
 _EXAMPLES = 5
@@ -16,10 +16,19 @@ class ConstraintViolation(ValueError):
     """Rows break a declared constraint."""
 
 
-def offending_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Each `key_value` that is null or repeated, with its `row_count`."""
-    counts = rows.groupBy(F.col(key).alias("key_value")).agg(F.count("*").alias("row_count"))
-    return counts.where(F.col("key_value").isNull() | (F.col("row_count") > 1))
+def offending_keys(rows: DataFrame, key: str, checks: Mapping[str, Column]) -> DataFrame:
+    """Per `check_name`, each `key_value` that is null or repeated, with its `row_count`.
+
+    A check covers the rows that meet its condition. All checks share one shuffle.
+    """
+    allowed = F.when(F.isnull("key_value"), 0).otherwise(1)
+    return (
+        rows.groupBy(F.col(key).alias("key_value"))
+        .agg(*counts_if(checks))
+        .unpivot("key_value", list(checks), "check_name", "row_count")
+        .where(F.col("row_count") > allowed)
+        .select("check_name", "key_value", "row_count")
+    )
 
 
 def dangling_ids(rows: DataFrame, row_id: str, column: str, parent_ids: DataFrame) -> DataFrame:
@@ -49,7 +58,7 @@ def require_none(violations: DataFrame, subject: str) -> None:
 
 def validate(table: Table, rows: DataFrame) -> None:
     """Raise unless the rows have a sound primary key and only allowed values."""
-    found = offending_keys(rows, table.id).select(
+    found = offending_keys(rows, table.id, {table.name: F.lit(True)}).select(
         F.format_string(f"{table.id} %s is on %d rows", "key_value", "row_count").alias("problem")
     )
     if table.allowed:

@@ -1,6 +1,6 @@
 """Figures that set grouped counts against their whole."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from wardlens.functions.ratios import percentage, ratio
 
 
-def shares(rows: DataFrame, by: str, count_name: str, share_name: str, decimals: int = 1) -> DataFrame:
-    """The count of each value of `by`, null included, and its percentage of all rows, largest first."""
-    counts = rows.groupBy(by).agg(F.count("*").alias(count_name))
+def shares(
+    rows: DataFrame, by: str, count_name: str, share_name: str, decimals: int = 1, leave_out: str | None = None
+) -> DataFrame:
+    """The count of each value of `by`, null included, and its percentage of the counted rows, largest first."""
+    # A filter would be pushed down into whatever computes `by`, and repeat that work.
+    count = F.count("*") if leave_out is None else F.count_if(~F.col(by).eqNullSafe(leave_out))
+    counts = rows.groupBy(by).agg(count.alias(count_name)).where(F.col(count_name) > 0)
     total = counts.agg(F.sum(count_name)).scalar()
     return counts.withColumn(share_name, percentage(F.col(count_name), total, decimals)).orderBy(
         F.desc(count_name), F.asc_nulls_last(by)
@@ -50,6 +54,6 @@ def per_column(rows: DataFrame, columns: Iterable[str], **measures: Callable[[st
     return rows.agg(F.array(*map(entry, columns)).alias("entries")).select(F.inline("entries"))
 
 
-def counts_if(conditions: dict[str, Column]) -> list[Column]:
+def counts_if(conditions: Mapping[str, Column]) -> list[Column]:
     """One aggregate per name, counting the rows on which its condition is true."""
     return [F.count_if(condition).alias(name) for name, condition in conditions.items()]

@@ -26,10 +26,16 @@ from wardlens.sources.warehouse import Warehouse
 
 def key_violations(raw: TableReader) -> DataFrame:
     """Null and repeated keys in each raw table, and those that simply appending the feeds would cause."""
-    keys = {table.name: raw.read(table).select(table.id) for table in RAW_TABLES}
-    for table, feed in ((RAW_INCIDENTS, INCIDENT_FEED), (RAW_ACTIONS, ACTION_FEED)):
-        keys[f"{_entity(table.id)}_append"] = keys[table.name].union(raw.read(feed).select(table.id))
-    return union_all([_named("check_name", name, offending_keys(ids, ids.columns[0])) for name, ids in keys.items()])
+    feeds = {RAW_INCIDENTS.name: INCIDENT_FEED, RAW_ACTIONS.name: ACTION_FEED}
+    found = []
+    for table in RAW_TABLES:
+        keys = raw.read(table).select(table.id, F.lit(True).alias("exported"))
+        checks = {table.name: F.col("exported")}
+        if table.name in feeds:
+            keys = keys.union(raw.read(feeds[table.name]).select(table.id, F.lit(False)))
+            checks[f"{_entity(table.id)}_append"] = F.lit(True)
+        found.append(offending_keys(keys, table.id, checks))
+    return union_all(found)
 
 
 def dangling_references(table: Table, rows: DataFrame, tables: TableReader, **parents: DataFrame) -> DataFrame:

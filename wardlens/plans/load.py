@@ -34,12 +34,13 @@ def column_profile(raw: TableReader) -> DataFrame:
     """The rows, nulls and empty texts of every column of the raw tables."""
 
     def profile(table: Table) -> DataFrame:
+        texts = [column for column, kind in table.types.items() if kind == "string"]
         counts = per_column(
             raw.read(table),
             table.columns,
             row_count=lambda column: F.count("*"),
             null_count=lambda column: F.count_if(F.isnull(column)),
-            empty_count=lambda column: F.count_if(F.col(column).cast("string") == ""),
+            empty_count=lambda column: F.count_if(F.col(column) == "" if column in texts else F.lit(False)),
         )
         return counts.select(F.lit(table.name).alias("table_name"), "*")
 

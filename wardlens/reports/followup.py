@@ -69,8 +69,8 @@ def deadline_share(actions: DataFrame) -> DataFrame:
 
 
 def known_deadline_share(actions: DataFrame) -> DataFrame:
-    """The same, with indeterminate actions left out of the rows and the divisor."""
-    return deadline_share(actions.where(F.col("overdue_status") != rules.INDETERMINATE))
+    """Actions by deadline class, with indeterminate ones left out of the rows and the divisor."""
+    return shares(actions, "overdue_status", "action_count", "percentage", leave_out=rules.INDETERMINATE)
 
 
 def incident_summary(incidents: DataFrame, actions: DataFrame) -> DataFrame:
