@@ -70,6 +70,7 @@ def test_merges_insert_update_remove_and_restore(spark, warehouse):
     merge((2, "used", False), (4, None, True))
     expected = {1: None, 2: "used", 3: "free", None: "used"}
     assert stored(warehouse) == expected
+    assert warehouse.read_subset(BEDS, lambda rows: rows.where("state = 'free'")).collect() == [(3, "free")]
 
     warehouse.compact(warehouse.describe("beds"))
     assert dict(spark.read.parquet(warehouse.location("beds")).collect()) == expected

@@ -85,7 +85,8 @@ def merge_and_remark(warehouse: Warehouse, winners: DataFrame, patients: DataFra
     merged = winners.select("incident_id")
     own_and_pointed_at = F.array_compact(F.array("incident_id", pointer))
     mentions = after.select("patient_id", F.explode(own_and_pointed_at).alias("incident_id"))
-    affected = materialize(unsettled(after, materialize(mentions.join(merged, "incident_id", "left_semi"))))
+    touched = materialize(mentions.join(merged, "incident_id", "left_semi"))
+    affected = materialize(warehouse.read_subset(TRACKED_INCIDENTS, lambda marked: unsettled(marked, touched)))
     remarked = with_duplicate_marks(affected.withColumn("stored_pointer", F.col(pointer)))
     changed = materialize(remarked.where(~F.col(pointer).eqNullSafe(F.col("stored_pointer"))))
     warehouse.merge(TRACKED_INCIDENTS, changed)

@@ -25,6 +25,8 @@ from wardlens.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
+Subset = Callable[[DataFrame], DataFrame]
+
 _PUBLISHED = "_PUBLISHED"
 _FULL, _FOLDED, _ROWS, _CHANGES = "full", "folded", "rows", "changes"
 _WHOLE = (_FULL, _FOLDED)
@@ -83,6 +85,10 @@ class Warehouse:
         """Like `read`, but a table that was never written has no rows."""
         return self._combine(table, self._current_parts(table.name))
 
+    def read_subset(self, table: Table, subset: Subset) -> DataFrame:
+        """The rows that `subset` keeps, deciding on each row by itself. Only those go through the join with changes."""
+        return self._combine(table, self._current_parts(table.name), subset)
+
     def read_as_replaced(self, table: Table) -> DataFrame:
         """The table as `replace` last left it, before any later append or merge."""
         for part in self._published_parts(table.name):
@@ -142,18 +148,20 @@ class Warehouse:
         written = self._files.matching_descending(f"{self.root}/{table.name}/*")
         return [path for path in written if parts and _Part.at(path).number < parts[-1].number]
 
-    def _combine(self, table: Table, parts: list[_Part]) -> DataFrame:
-        rows = self.spark.read.schema(table.schema).parquet(*(part.path for part in parts if part.kind != _CHANGES))
+    def _combine(self, table: Table, parts: list[_Part], subset: Subset = lambda rows: rows) -> DataFrame:
+        """The rows of `parts` that no later change replaces or removes."""
+        paths = [part.path for part in parts]
         change_paths = [part.path for part in parts if part.kind == _CHANGES]
         if not change_paths:
-            return rows
-        changes = self.spark.read.schema(_changes_of(table).schema).parquet(*change_paths)
-        same_key = [F.expr(f"old.{column} <=> new.{column}") for column in table.key]
-        new = changes.select(*table.key, "_part").alias("new")
-        untouched = rows.alias("old").join(new, same_key, "left_anti")
-        if len(change_paths) > 1:
-            changes = changes.alias("old").join(new, [*same_key, F.expr("old._part < new._part")], "left_anti")
-        return untouched.unionByName(changes.where("NOT _removed").select(*table.columns))
+            return subset(self.spark.read.schema(table.schema).parquet(*paths))
+        reader = self.spark.read.schema(_changes_of(table).schema)
+        replaced = [f"old.{column} <=> new.{column}" for column in table.key] + ["coalesce(old._part, 0) < new._part"]
+        return (
+            subset(reader.parquet(*paths).where("_removed IS NOT TRUE"))
+            .alias("old")
+            .join(reader.parquet(*change_paths).alias("new"), F.expr(" AND ".join(replaced)), "left_anti")
+            .select(*table.columns)
+        )
 
     def _current_parts(self, name: str) -> list[_Part]:
         """The published folders back to the last whole table, newest first."""

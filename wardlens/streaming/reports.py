@@ -76,7 +76,7 @@ def mark_duplicates(
     def update(batch: DataFrame, label: str) -> None:
         linked = link_locations(link_patients(batch, patients), locations)
         arrived = materialize(linked.select(*MATCH_COLUMNS)).dropna(subset="patient_id")
-        old = unsettled(warehouse.read_or_empty(LIVE_MARKS), arrived)
+        old = warehouse.read_subset(LIVE_MARKS, lambda marked: unsettled(marked, arrived))
         # After a restart the batch may be stored already, so each report is taken once.
         compared = materialize(
             arrived.unionByName(old.withColumn("stored", F.lit(True)), allowMissingColumns=True)

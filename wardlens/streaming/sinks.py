@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardlens.operators.changes import difference
@@ -56,12 +57,17 @@ def keep_current(
     """
 
     def update(batch: DataFrame, label: str) -> None:
-        touched = warehouse.append(history, condense(batch), label).select(*per).distinct()
+        added = warehouse.append(history, condense(batch), label)
+        touched = added.select(*per).distinct()
         if not fits_broadcast(touched):
             touched = materialize(touched)
+        # Where groups follow the order of arrival, as days and new ids do, this lets the scans skip older files.
+        in_range = F.col(per[0]).between(*added.agg(F.min(per[0]), F.max(per[0])).first())
 
         def touched_rows(table: Table) -> DataFrame:
-            return lookup(warehouse.read_or_empty(table), touched, per, row_id=table.key[-1], how="left_semi")
+            return warehouse.read_subset(
+                table, lambda rows: lookup(rows.where(in_range), touched, per, table.key[-1], "left_semi")
+            )
 
         changes = difference(touched_rows(result), derive(touched_rows(history)), result.key)
         warehouse.merge(result, changes, remove_if="removed")
