@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from wardlens.operators.skew import on_all_cores
 from wardlens.sources.export import Export
 from wardlens.sources.files import Files
 from wardlens.sources.scratch import scratch_scope
@@ -38,7 +39,8 @@ def replay(export: Export, tables: Sequence[Table], job: Callable[..., DataStrea
     with scratch_scope(spark) as root:
         files = Files(spark, root)
         for table in tables:
-            export.read(table).withColumn("turn", turn).write.parquet(f"{root}/dealt/{table.name}", partitionBy="turn")
+            dealt = on_all_cores(export.read(table).withColumn("turn", turn), table.columns[0])
+            dealt.write.parquet(f"{root}/dealt/{table.name}", partitionBy="turn")
             files.make_folder(f"{root}/inbox/{table.name}")
 
         writer = job(*(arrivals(spark, f"{root}/inbox/{table.name}", table) for table in tables))
