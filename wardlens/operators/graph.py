@@ -1,11 +1,11 @@
 """Chains and connected components over links (`node`, `target`) between 64-bit ids.
 
-Both first settle whatever lies within one partition, which is nearly everything when the links are laid out by
-`near`, the columns that connected nodes share. Only what crosses partitions is iterated on, in a number of passes
-that grows with the logarithm of its size.
+Both first settle whatever lies within one chunk of links, which is nearly everything when the links are laid out by
+`near`, the columns that connected nodes share. Only what crosses chunks is iterated on, in a number of passes that
+grows with the logarithm of its size. A task holds one chunk at a time, however large its partition is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import lookup
-from wardlens.operators.skew import fits_broadcast
 from wardlens.sources.scratch import materialize
 
+# The session setting for the links in a chunk. A chunk takes about 150 bytes of a Python worker's memory per link.
+CHUNK_LINKS = "spark.wardlens.graphChunkLinks"
+_DEFAULT_CHUNK_LINKS = str(2**20)
+
 
 def follow_chains(links: DataFrame, near: Sequence[str] = ()) -> DataFrame:
     """For each `node`, the `target` at the end of its chain and the `hops` to it.
 
     A node has at most one link, and links form no cycle.
     """
-    shortened = materialize(_shorten_in_partitions(_laid_out(links, near)))
+    shortened = materialize(_shorten_in_chunks(_laid_out(links, near)))
     entered = shortened.select(F.col("target").alias("node")).distinct()
     crossings = materialize(shortened.join(entered, "node", "left_semi").withColumn("moved", F.lit(True)))
     while not crossings.where("moved").isEmpty():
@@ -32,15 +35,7 @@ def follow_chains(links: DataFrame, near: Sequence[str] = ()) -> DataFrame:
 
 def connected_components(links: DataFrame, near: Sequence[str] = ()) -> DataFrame:
     """For each `node` at either end of a link, its `component`: the smallest node that it is connected to."""
-    sightings = materialize(
-        _components_in_partitions(_laid_out(materialize(links), near))
-        .groupBy("node")
-        .agg(F.min("component").alias("component"), F.collect_set("component").alias("one_per_partition"))
-    )
-    ties = sightings.select(F.explode("one_per_partition").alias("node"), F.col("component").alias("target"))
-    components = sightings.select("node", "component")
-    merged = _merge_into_smallest(ties)
-    return components if merged is None else _renamed(components, "component", merged, row_id="node")
+    return _components(materialize(links), near)
 
 
 def clusters(nodes: DataFrame, links: DataFrame, near: Sequence[str] = ()) -> DataFrame:
@@ -58,7 +53,7 @@ def clusters(nodes: DataFrame, links: DataFrame, near: Sequence[str] = ()) -> Da
 
 
 def _laid_out(links: DataFrame, near: Sequence[str]) -> DataFrame:
-    return links.repartitionByRange(*near, "node").select("node", "target")
+    return links.orderBy(*near, "node").select("node", "target")
 
 
 def _jump(links: DataFrame, onward: DataFrame) -> DataFrame:
@@ -72,66 +67,84 @@ def _jump(links: DataFrame, onward: DataFrame) -> DataFrame:
     )
 
 
-def _merge_into_smallest(links: DataFrame) -> DataFrame | None:
-    """Link each node straight to the smallest node of its component; None if there is nothing to merge.
+def _components(links: DataFrame, near: Sequence[str] = ()) -> DataFrame:
+    """Settle each chunk of the stored `links`, and then the graph of the components that share a node."""
+    sightings = materialize(_components_in_chunks(_laid_out(links, near)))
+    components = materialize(sightings.groupBy("node").agg(F.min("component").alias("component")))
+    tie_bound = sightings.count() - components.count()
+    if not tie_bound:
+        return components
+    ties = lookup(sightings, components.toDF("node", "target"), "node", "component")
+    ties = _downhill(ties.selectExpr("component AS node", "target"))
+    merged = _components(ties) if 2 * tie_bound <= links.count() else _components_by_merging(ties)
+    return materialize(_renamed(components, "component", merged.toDF("node", "target"), row_id="node"))
 
-    Every node merges into its smallest neighbour, which at least halves the graph in any two passes.
-    """
-    downhill = materialize(
-        links.where(F.col("node") != F.col("target"))
-        .select(F.greatest("node", "target").alias("node"), F.least("node", "target").alias("target"))
-        .distinct()
-    )
-    if downhill.isEmpty():
-        return None
-    if fits_broadcast(downhill):
-        # What is left is small enough for any one executor, so a last pass settles it.
-        return materialize(_components_in_partitions(downhill.coalesce(1)).toDF("node", "target"))
+
+def _components_by_merging(downhill: DataFrame) -> DataFrame:
+    """For a graph that chunks hardly shrink. Merging each node into its smallest neighbour halves it in two passes."""
     merged = materialize(follow_chains(downhill.groupBy("node").agg(F.min("target").alias("target"))).drop("hops"))
     numbered = downhill.withColumn("link", F.xxhash64("node", "target"))
-    rest = _merge_into_smallest(_renamed(_renamed(numbered, "node", merged, "link"), "target", merged, "link"))
-    return merged if rest is None else materialize(_renamed(merged, "target", rest, row_id="node").unionByName(rest))
+    left = _downhill(_renamed(_renamed(numbered, "node", merged, "link"), "target", merged, "link", probe=numbered))
+    rest = _components(left).toDF("node", "target")
+    return materialize(_renamed(merged, "target", rest, row_id="node").unionByName(rest))
+
 
+def _downhill(links: DataFrame) -> DataFrame:
+    """The distinct links between different nodes, each leading to the smaller one."""
+    ends = F.greatest("node", "target").alias("node"), F.least("node", "target").alias("target")
+    return materialize(links.where(F.col("node") != F.col("target")).select(*ends).distinct())
 
-def _renamed(rows: DataFrame, column: str, merged: DataFrame, row_id: str) -> DataFrame:
+
+def _renamed(rows: DataFrame, column: str, merged: DataFrame, row_id: str, probe: DataFrame | None = None) -> DataFrame:
     """Replace the nodes in `column` with the nodes that they have been merged into."""
     names = merged.select(F.col("node").alias(column), F.col("target").alias("_merged"))
-    return lookup(rows, names, column, row_id).withColumn(column, F.coalesce("_merged", column)).select(rows.columns)
+    joined = lookup(rows, names, column, row_id, probe=probe)
+    return joined.withColumn(column, F.coalesce("_merged", column)).select(rows.columns)
+
+
+def _in_chunks(links: DataFrame, settle: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+    size = int(links.sparkSession.conf.get(CHUNK_LINKS, _DEFAULT_CHUNK_LINKS))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            while sum(map(len, waiting)) > size:
+                gathered = pa.Table.from_batches(waiting)
+                yield settle(gathered[:size])
+                waiting = gathered[size:].to_batches()
+        if waiting:
+            yield settle(pa.Table.from_batches(waiting))
+
+    return links.mapInArrow(run, schema)
 
 
-def _shorten_in_partitions(links: DataFrame) -> DataFrame:
-    """Follow each chain for as long as it stays in its partition, doubling the distance at each step."""
+def _shorten_in_chunks(links: DataFrame) -> DataFrame:
+    """Follow each chain for as long as it stays in its chunk, doubling the distance at each step."""
 
-    def shorten(batches):
-        batches = list(batches)
-        if not batches:
-            return
-        node, target = (column.to_numpy() for column in pa.Table.from_batches(batches).sort_by("node").columns)
+    def shorten(chunk: pa.Table) -> pa.RecordBatch:
+        node, target = (column.to_numpy() for column in chunk.sort_by("node").columns)
         index = np.searchsorted(node, target).clip(max=len(node) - 1)
         stays = node[index] == target
         last, hops = np.where(stays, index, np.arange(len(node))), stays.astype(np.int64)
         while (last[last] != last).any():
             last, hops = last[last], hops + hops[last]
-        yield pa.record_batch({"node": node, "target": target[last], "hops": hops + 1})
+        return pa.record_batch({"node": node, "target": target[last], "hops": hops + 1})
 
-    return links.mapInArrow(shorten, "node bigint, target bigint, hops bigint")
+    return _in_chunks(links, shorten, "node bigint, target bigint, hops bigint")
 
 
-def _components_in_partitions(links: DataFrame) -> DataFrame:
-    """Label each node with the smallest node that the links of one partition connect it to."""
+def _components_in_chunks(links: DataFrame) -> DataFrame:
+    """Label each node with the smallest node that the links of one chunk connect it to."""
 
-    def label(batches):
-        batches = list(batches)
-        if not batches:
-            return
-        ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
-        node, index = np.unique(ends, return_inverse=True)
+    def label(chunk: pa.Table) -> pa.RecordBatch:
+        node, index = np.unique(np.concatenate([column.to_numpy() for column in chunk.columns]), return_inverse=True)
         left, right = index.reshape(2, -1)
         root = np.arange(len(node))
         while (root[left] != root[right]).any():
             np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
             while (root[root] != root).any():
                 root = root[root]
-        yield pa.record_batch({"node": node, "component": node[root]})
+        return pa.record_batch({"node": node, "component": node[root]})
 
-    return links.mapInArrow(label, "node bigint, component bigint")
+    return _in_chunks(links, label, "node bigint, component bigint")

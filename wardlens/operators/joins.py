@@ -8,16 +8,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.skew import fits_broadcast, hot_keys, task_count
+from wardlens.sources.scratch import materialize
 
 # Salts fall into tasks at random, so it takes several per task to fill the tasks evenly.
 _SALTS_PER_TASK = 16
+# A screen has at most this many 64-bit words, however many keys it is made of.
+_SCREEN_WORDS = 2**21
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], row_id: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    row_id: str,
+    how: str = "left",
+    probe: DataFrame | None = None,
+) -> DataFrame:
     """Join many `rows` to a `table` with one row per key. `how` is "left", "inner", "left_semi" or "left_anti".
 
     A side that passes the size check is broadcast. Otherwise the rows of hot and null keys are spread by a hash of
     `row_id`, each hot key in proportion to its size, and only the table's hot keys are copied to meet them.
+    Hot keys are looked for in `probe`, if rows with the same keys can be had more cheaply, as before an earlier join.
     """
     key = [on] if isinstance(on, str) else list(on)
     table = table.dropna(subset=key)
@@ -28,13 +39,29 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], row_id: s
         return rows.join(table.join(F.broadcast(wanted), key, "left_semi"), key, how)
 
     all_salts = _SALTS_PER_TASK * task_count(rows)
-    own_salts = hot_keys(rows, key).pieces(all_salts)
+    own_salts = hot_keys(rows if probe is None else probe, key).pieces(all_salts)
     salts = F.when(reduce(or_, map(F.isnull, key)), all_salts).otherwise(own_salts)
     spread = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), own_salts - 1)))
     return spread.join(copied.hint("merge"), [*key, "_salt"], how).drop("_salt")
 
 
+def screen(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """Split `rows`, without shuffling them, into those whose `on` is surely not among `keys` and those where it may be.
+
+    Only the second part needs the exact join. The screen is a Bloom filter with a row per word, so its size has a fixed
+    bound; past some tens of millions of keys it lets ever more rows through.
+    """
+    hashed = F.xxhash64(on)
+    word = F.pmod(hashed, F.lit(_SCREEN_WORDS))
+    places = (F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    first, second, third = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_anti"), rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def with_presence(rows: DataFrame, ids: DataFrame, on: str, row_id: str, name: str) -> DataFrame:
     """Add the boolean column `name`: whether the value of `on` is among the distinct `ids`."""
     marked = lookup(rows, ids.select(on, F.lit(True).alias(name)), on, row_id)

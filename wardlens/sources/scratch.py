@@ -18,14 +18,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
     """Compute `rows` once into shared Parquet files and read them back.
 
     The result outlives any executor, has no lineage, can be read column by column, and has a known size.
+    With `by`, each value of that column gets its own folder, so that a filter on it reads no other rows.
     """
     spark = rows.sparkSession
     path = f"{_scope_folder.get() or _shared_folder(spark)}/step-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
