@@ -20,6 +20,8 @@ _MIN_LANES, _MAX_LANES = 16, 512
 _MIN_UPDATES = 64
 # Added to the update gate, so that an untrained network already keeps most of its state.
 _KEEP_BIAS = 2.0
+# States lie within -1 and 1, and output weights are held so that no logit passes this. So exp never overflows.
+_MAX_LOGIT = 48.0
 
 
 class Weights(NamedTuple):
@@ -34,11 +36,11 @@ class Weights(NamedTuple):
 class Network(NamedTuple):
     """P(symbol | state) is P(its class | state) times P(symbol | class, state), so a step needs two small softmaxes.
 
-    Class `c` has the symbols from `class_bounds[c]` on. `bias` holds the log-frequencies, and stays fixed.
+    Class `c` has the symbols from `class_bounds[c]` on. `prior` holds the corpus shares, which serve as fixed biases.
     """
 
     class_bounds: np.ndarray
-    bias: np.ndarray
+    prior: np.ndarray
     weights: Weights
 
     @classmethod
@@ -48,15 +50,15 @@ class Network(NamedTuple):
         starts = np.unique(np.searchsorted(share, np.arange(classes) * share[-1] / classes))
         bounds = np.append(starts, len(frequencies))
         totals = np.add.reduceat(frequencies, starts)
-        bias = np.log(np.concatenate((totals / totals.sum(), frequencies / np.repeat(totals, np.diff(bounds)))))
+        prior = np.concatenate((totals / totals.sum(), frequencies / np.repeat(totals, np.diff(bounds))))
         random = np.random.default_rng(seed)
         weights = Weights(
             embedding=random.standard_normal((len(frequencies), width), np.float32) * 0.1,
             entry=random.standard_normal((3, width, width), np.float32) * width**-0.5,
             recurrence=random.standard_normal((3, width, width), np.float32) * 0.5 * width**-0.5,
-            output=np.zeros((len(bias), width), np.float32),
+            output=np.zeros((len(prior), width), np.float32),
         )
-        return cls(bounds, bias.astype(np.float32), weights)
+        return cls(bounds, prior.astype(np.float32), weights)
 
     def log_likelihoods(self, symbols: np.ndarray, sizes: np.ndarray, window: int = 4 * _WINDOW) -> np.ndarray:
         """The natural log-probability of each whole document. `sizes` counts their symbols, `END` included."""
@@ -72,9 +74,13 @@ class Network(NamedTuple):
         for start in range(0, len(targets), window):
             steps = slice(start, start + window)
             states = np.stack([after for *_, after in self._read(inputs[steps], state)])
-            state, flat = states[-1], states.reshape(-1, states.shape[-1])
-            for rows, cases, chosen in self._decisions(targets[steps].ravel()):
-                scores[steps].ravel()[cases] += np.log(self._softmax(rows, flat[cases])[chosen])
+            state = states[-1]
+            order, decisions = self._decisions(targets[steps].ravel())
+            ordered, logs = states.reshape(len(order), -1).take(order, axis=0), np.zeros(len(order), np.float32)
+            for rows, cases, right in decisions:
+                odds, total = self._odds(rows, ordered[cases])
+                logs[cases] += np.log(odds[right, np.arange(len(right))] * self.prior[rows][right]) - np.log(total)
+            scores[steps].ravel()[order] = logs
         return np.bincount(document, scores[cells], len(sizes))
 
     def gradients(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[Weights, np.ndarray]:
@@ -82,21 +88,26 @@ class Network(NamedTuple):
         embedding, entry, recurrence, output = self.weights
         steps = list(self._read(inputs, state))
         width = state.shape[1]
-        flat = np.concatenate([after for *_, after in steps])
-
-        d_output, d_flat = np.zeros_like(output), np.zeros_like(flat)
-        for rows, cases, chosen in self._decisions(targets.ravel()):
-            states = flat[cases]
-            error = self._softmax(rows, states)
-            error[chosen] -= 1
-            d_output[rows] = error @ states
-            d_flat[cases] += error.T @ output[rows]
+        order, decisions = self._decisions(targets.ravel())
+        ordered = np.concatenate([after for *_, after in steps]).take(order, axis=0)
+
+        d_output, d_ordered = np.zeros_like(output), np.zeros_like(ordered)
+        for rows, cases, right in decisions:
+            # The error is prior * odds / total, less 1 in the right cells. The prior is applied to the smaller factors.
+            prior, (error, total) = self.prior[rows, None], self._odds(rows, ordered[cases])
+            error *= 1 / total
+            error[right, np.arange(len(right))] -= 1 / prior[right, 0]
+            d_output[rows] = prior * (error @ ordered[cases])
+            d_ordered[cases] += error.T @ (prior * output[rows])
+        undo = np.empty_like(order)
+        undo[order] = np.arange(len(order))
+        d_states = d_ordered.take(undo, axis=0).reshape(*inputs.shape, width)
 
         d_recurrence, d_state = np.zeros_like(recurrence), np.zeros_like(state)
-        d_drive = np.empty((3, *inputs.shape, width), flat.dtype)
+        d_drive = np.empty((3, *inputs.shape, width), state.dtype)
         for step in reversed(range(len(steps))):
             before, keep, reset, recalled, candidate, _ = steps[step]
-            d_state += d_flat.reshape(*inputs.shape, width)[step]
+            d_state += d_states[step]
             d_new = d_state * (1 - keep)
             d_candidate = d_new * (1 - candidate * candidate)
             d_recalled = d_candidate * reset
@@ -108,7 +119,7 @@ class Network(NamedTuple):
 
         read, d_drive = inputs.ravel().astype(np.intp), d_drive.reshape(3, -1, width)
         d_read = (entry @ d_drive.mT).sum(axis=0)
-        d_embedding = np.stack([np.bincount(read, feature, len(embedding)) for feature in d_read], 1, dtype=flat.dtype)
+        d_embedding = np.stack([np.bincount(read, feature, len(embedding)) for feature in d_read], 1, dtype=state.dtype)
         totals = (d_embedding, embedding[read].T @ d_drive, d_recurrence, d_output)
         return Weights(*(total / inputs.size for total in totals)), steps[-1][-1]
 
@@ -128,23 +139,23 @@ class Network(NamedTuple):
             state = candidate + keep * (before - candidate)
             yield before, keep, reset, recalled[2], candidate, state
 
-    def _decisions(self, targets: np.ndarray) -> Iterator[tuple[slice, slice | np.ndarray, tuple]]:
-        """The softmaxes that `targets` need: each one's output rows, the cases it decides, and their right cells."""
-        bounds, count = self.class_bounds, len(self.class_bounds) - 1
-        classes = np.repeat(np.arange(count, dtype=np.uint16), np.diff(bounds))[targets]
-        yield slice(count), slice(None), (classes, np.arange(len(targets)))
-        by_class = np.split(np.argsort(classes, kind="stable"), np.cumsum(np.bincount(classes))[:-1])
-        for first, last, cases in zip(bounds, bounds[1:], by_class):
-            if len(cases) and last - first > 1:
-                yield slice(count + first, count + last), cases, (targets[cases] - first, np.arange(len(cases)))
-
-    def _softmax(self, rows: slice, states: np.ndarray) -> np.ndarray:
-        values = self.weights.output[rows] @ states.T
-        values += self.bias[rows, None]
-        values -= values.max(axis=0)
-        np.exp(values, out=values)
-        values /= values.sum(axis=0)
-        return values
+    def _decisions(self, targets: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice, np.ndarray]]]:
+        """The order of `targets` by class, and each softmax's output rows, its cases in that order, and the right rows."""
+        bounds, count = self.class_bounds.tolist(), len(self.class_bounds) - 1
+        order = np.argsort(targets, kind="stable")
+        ordered = targets[order].astype(np.intp)
+        cuts = np.searchsorted(ordered, bounds).tolist()
+        decisions = [(slice(count), slice(None), np.repeat(np.arange(count), np.diff(cuts)))]
+        for first, last, start, stop in zip(bounds, bounds[1:], cuts, cuts[1:]):
+            if stop > start and last - first > 1:
+                decisions.append((slice(count + first, count + last), slice(start, stop), ordered[start:stop] - first))
+        return order, decisions
+
+    def _odds(self, rows: slice, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How much likelier than its prior each row is after each state, before dividing by that state's total."""
+        odds = self.weights.output[rows] @ states.T
+        np.exp(odds, out=odds)
+        return odds, self.prior[rows] @ odds
 
 
 class Learner:
@@ -174,6 +185,8 @@ class Learner:
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
             values -= rate * mean / (np.sqrt(square) + 1e-5)
+        output = self.network.weights.output
+        output.clip(-_MAX_LOGIT / output.shape[1], _MAX_LOGIT / output.shape[1], out=output)
 
 
 def _deal_into_lanes(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

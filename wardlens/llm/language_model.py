@@ -30,7 +30,7 @@ _GROUPS = 256
 _SLICE_BYTES = 2**23
 
 # One pass over the corpus in four parts: the sixteenths of the documents that each takes, and its learning rate.
-_SCHEDULE = ((range(0, 1), 0.02), (range(1, 4), 0.02), (range(4, 9), 0.01), (range(9, 16), 0.004))
+_SCHEDULE = ((range(0, 1), 0.05), (range(1, 4), 0.04), (range(4, 9), 0.02), (range(9, 16), 0.008))
 _TOKENS_PER_LEARNER = 2**20
 _MAX_LEARNERS = 2**14
 
@@ -70,9 +70,9 @@ def train(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    width: int = 32,
-    own_symbols: int = 4096,
-    classes: int = 48,
+    width: int = 16,
+    own_symbols: int = 2048,
+    classes: int = 32,
     common_tokens: int = 2**21,
 ) -> LanguageModel:
     """Count every token of `docs`, and train the network in one pass over all of them.
