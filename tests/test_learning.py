@@ -1,6 +1,7 @@
 """Models are judged on held-out rows. The descriptions written here are made up for the tests."""
 
 import math
+from itertools import islice, product
 
 import pytest
 
@@ -22,6 +23,12 @@ def recorded_quality(warehouse):
     return dict(warehouse.read(MODEL_QUALITY).select("metric", "value").collect())
 
 
+def classifier_quality(warehouse):
+    quality = recorded_quality(warehouse)
+    assert 1 < quality.pop("iterations") < 1000
+    return quality
+
+
 def area_under_curve(rows):
     """The chance that a positive test row scores above a negative one."""
     positive = [score for _, split, label, score in rows if split == "test" and label]
@@ -44,7 +51,7 @@ def test_categories_are_mostly_right_on_later_reports(spark, data_root, warehous
     assert all(row.predicted_category in CATEGORIES.standard and 0 <= row.confidence <= 1 for row in rows)
     right = [row.predicted_category == row.category for row in rows if row.split == "test"]
     assert sum(right) / len(right) >= 0.7
-    assert recorded_quality(warehouse) == {"accuracy": pytest.approx(sum(right) / len(right))}
+    assert classifier_quality(warehouse) == {"accuracy": pytest.approx(sum(right) / len(right))}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
@@ -71,7 +78,7 @@ def test_risks_rank_later_rows_well(spark, data_root, warehouse, scale, query, l
     assert all(0 <= row[3] <= 1 for row in rows)
     area = area_under_curve(rows)
     assert area >= floor
-    assert recorded_quality(warehouse) == {"areaUnderROC": pytest.approx(area, abs=0.005)}
+    assert classifier_quality(warehouse) == {"areaUnderROC": pytest.approx(area, abs=0.005)}
 
 
 def reports(test_category, test_severity):
@@ -97,6 +104,33 @@ def test_later_labels_do_not_affect_predictions(spark, tmp_path, query):
     assert predictions("first", "fall", "high") == predictions("second", *relabelled)
 
 
+def test_what_became_of_later_actions_does_not_affect_their_risk(spark, tmp_path):
+    def probabilities(name, **outcome):
+        past = [(1, "2024-05-09")] * 4 + [(2, "2024-04-01")] * 4
+        told = [{"assigned_staff_id": staff, "due_date": "2024-05-01", "completed_on": day} for staff, day in past]
+        told += [{"assigned_staff_id": staff, "due_date": "2025-05-01", **outcome} for staff in (1, 2, None)]
+        folder = write_export(
+            tmp_path / name,
+            core_staff=[{"staff_id": 1, "role": "porter"}, {"staff_id": 2, "role": "nurse"}],
+            f_action_item=[{"action_id": number, **action} for number, action in enumerate(told)],
+        )
+        return dict(queries.learn_late_action_risk(spark, folder).select("action_id", "late_probability").collect())
+
+    late = probabilities("late", completed_on="2025-09-09", status="done", note="took ages")
+    assert late == probabilities("early", completed_on="2025-04-04", status="open", note=None)
+    assert late[8] > late[9]
+
+
+def test_a_rare_word_counts_among_very_many(spark, tmp_path):
+    filler = " ".join(map("".join, islice(product("abcdefghijklmnopqrst", repeat=4), 100_000)))
+    told = [(BEFORE, "fall", f"{filler} zimmer"), (BEFORE, "delay", f"{filler} queue")]
+    told += [(AFTER, None, "zimmer"), (AFTER, None, "queue")]
+    columns = ("incident_id", "reported_ts", "category", "description")
+    folder = write_export(tmp_path, f_incident=[dict(zip(columns, (n, *report))) for n, report in enumerate(told)])
+    rows = queries.learn_category_from_description(spark, folder).orderBy("incident_id").collect()
+    assert [row.predicted_category for row in rows] == ["fall", "delay", "fall", "delay"]
+
+
 def test_the_end_of_a_long_description_counts(spark, tmp_path):
     rows = queries.learn_category_from_description(spark, write_export(tmp_path, f_incident=reports("other", "low")))
     predicted = dict(rows.select("incident_id", "predicted_category").collect())
@@ -176,6 +210,26 @@ def test_themes_are_telling_phrases_and_not_stock_wording(spark, tmp_path):
     }
 
 
+def test_short_themes_and_themes_that_fit_no_category_are_found(spark, tmp_path):
+    stories = [
+        *((category, "Power cut in the whole building") for category in ("equipment failure", "near miss", "other") * 20),
+        *[("other", "Dentures went missing")] * 30,
+        *[("fall", "Slipped")] * 15,
+        *[("violence", "Verbal abuse")] * 15,
+    ]
+    told = [
+        {"incident_id": number, "category": category, "description": story + ". Family informed" * (number % 2)}
+        for number, (category, story) in enumerate(stories)
+    ]
+    themes = queries.discover_description_themes(spark, write_export(tmp_path, f_incident=told))
+    assert {row.theme: (row.incident_count, row.suggestion) for row in themes.collect()} == {
+        "power cut in the whole building": (60, "new category"),
+        "dentures went missing": (30, "new category"),
+        "slipped": (15, "key phrase"),
+        "verbal abuse": (15, "key phrase"),
+    }
+
+
 def test_themes_categorise_descriptions_that_they_were_not_mined_from(spark, data_root, small_export):
     themes = queries.discover_description_themes(spark, small_export).collect()
     select = """SELECT lower(description), i.category FROM incidents i JOIN f_incident USING (incident_id)

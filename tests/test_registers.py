@@ -9,7 +9,7 @@ def test_spellings_are_learnt_from_the_register(spark, tmp_path, as_if_large):
     typed = {
         "insurer_raw": ["Acme Care"] * 9 + ["ACME CARE", "Acme Care Ltd.", "Acm Care", "Apex Care", "", None],
         "insurance_model": ["free choice"] * 3 + ["FREE_CHOICE", "tbc"] + ["model 1"] * 9 + ["model 2"],
-        "ward_class": ["shared"] * 9 + ["sha.", "sin.", "single", "xyz."],
+        "ward_class": ["shared"] * 9 + ["sha.", "sin.", "single", "xyz.", "semiprivate", "semipriva."],
     }
     patients = [{field: value} for field, values in typed.items() for value in values]
     folder = write_export(
@@ -24,11 +24,12 @@ def test_spellings_are_learnt_from_the_register(spark, tmp_path, as_if_large):
     found = {row.raw_value: (row.standard_value, row.outcome) for row in rows}
     unchanged = ["Acme Care", "Apex Care", "free choice", "model 1", "model 2", "shared", "single", "xyz."]
     assert found == {
-        **{value: (value, "standard") for value in unchanged},
+        **{value: (value, "standard") for value in [*unchanged, "semiprivate"]},
         **dict.fromkeys(["ACME CARE", "Acme Care Ltd.", "Acm Care"], ("Acme Care", "rewritten")),
         **dict.fromkeys([None, "", "tbc"], (None, "missing")),
         "FREE_CHOICE": ("free choice", "rewritten"),
         "sha.": ("shared", "rewritten"),
+        "semipriva.": ("semiprivate", "rewritten"),
         "sin.": ("single", "rewritten"),
         "+999 000 000 001": ("+999000000001", "rewritten"),
         "0000.000.002": ("+999000000002", "rewritten"),

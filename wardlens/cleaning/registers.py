@@ -18,7 +18,6 @@ from wardlens.sources.tables import LOCATIONS, PATIENTS, PERSONS, Table
 # A label is taken for a slip only beside one that is this many times as common, and long enough to be told apart.
 _SLIP_RATIO = 4
 _SLIP_MIN_LENGTH = 5
-_LONGEST_ABBREVIATION = 8
 
 
 def standardize_registers(persons: DataFrame, patients: DataFrame, locations: DataFrame) -> DataFrame:
@@ -59,10 +58,14 @@ def learn_spellings(labels: DataFrame) -> DataFrame:
         & (F.length(word) >= _SLIP_MIN_LENGTH)
         & (digits(text) == digits(word))
     )
-    shortened = F.transform(
-        F.sequence(F.lit(2), F.lit(_LONGEST_ABBREVIATION)), lambda size: F.concat(F.left(word, size), F.lit("."))
+    sizes_in_use = words.where(word.endswith(".")).agg(F.collect_set(F.length(word) - 1)).scalar()
+    abbreviations = (
+        words.where(~word.endswith("."))
+        .withColumn("sizes", sizes_in_use)
+        .withColumn("size", F.explode("sizes"))
+        .where(F.col("size").between(2, F.length(word)))
+        .withColumn("text", F.concat(F.left(word, "size"), F.lit(".")))
     )
-    abbreviations = words.where(~word.endswith(".")).withColumn("text", F.explode(shortened))
     options = [
         words.withColumns({"text": word, "is_repair": F.lit(False)}),
         *(repairs.withColumn("is_repair", F.lit(True)) for repairs in (slips, abbreviations)),

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import Evaluator
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +22,10 @@ logger = logging.getLogger(__name__)
 
 MODEL_QUALITY = Table("model_quality", "model string, metric string, value double", key=("model", "metric"))
 
-_VOCABULARY_SIZE = 2**16
-_PASSES = 15
+# Every word is hashed into one of this many features, which bounds the model without leaving a word out.
+_FEATURES = 2**20
+# The fit ends by its tolerance. Spark wants a limit on the iterations as well, so it gets the largest there is.
+_TOLERANCE, _NO_ITERATION_LIMIT = 1e-4, 2**31 - 1
 # Weights are held back about as much as this many uninformative examples would, which fades as the data grows.
 _PRIOR_EXAMPLES = 100
 
@@ -53,11 +55,21 @@ def class_sizes(examples: DataFrame, split: str) -> dict[float, int]:
 
 
 def fit(warehouse: Warehouse, name: str, examples: DataFrame, size: int) -> None:
-    """Fit on the train rows, which number `size`, and store the model as `name`."""
-    features = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE)
-    regression = LogisticRegression(maxIter=_PASSES, regParam=_PRIOR_EXAMPLES / size, tol=1e-4, aggregationDepth=3)
-    model = Pipeline(stages=[features, regression]).fit(examples.where(F.col("split") == "train"))
+    """Fit to convergence on the train rows, which number `size`. Store the model as `name`, and record its iterations.
+
+    Only the hashed features that occur get a weight, so a small vocabulary makes a small model.
+    """
+    hashes = f"array_distinct(transform(words, word -> string(pmod(xxhash64(word), {_FEATURES}))))"
+    stages = [
+        SQLTransformer(statement=f"SELECT *, {hashes} AS hashes FROM __THIS__"),
+        CountVectorizer(inputCol="hashes", outputCol="features", vocabSize=_FEATURES),
+        LogisticRegression(
+            maxIter=_NO_ITERATION_LIMIT, tol=_TOLERANCE, regParam=_PRIOR_EXAMPLES / size, aggregationDepth=3
+        ),
+    ]
+    model = Pipeline(stages=stages).fit(examples.where(F.col("split") == "train"))
     warehouse.save(f"_models/{name}", model.save)
+    _record(warehouse, name, "iterations", model.stages[-1].summary.totalIterations)
 
 
 def with_probabilities(warehouse: Warehouse, name: str, examples: DataFrame) -> DataFrame:
@@ -76,5 +88,9 @@ def assess(warehouse: Warehouse, name: str, scored: DataFrame, evaluator: Evalua
     tested = scored.where(F.col("split") == "test")
     value = None if tested.isEmpty() else evaluator.evaluate(tested)
     logger.info("%s reaches %s %s on the test rows", name, evaluator.getMetricName(), value)
-    entry = warehouse.spark.sql("SELECT ?, ?, ?", args=[name, evaluator.getMetricName(), value])
+    _record(warehouse, name, evaluator.getMetricName(), value)
+
+
+def _record(warehouse: Warehouse, name: str, metric: str, value: float | None) -> None:
+    entry = warehouse.spark.sql("SELECT ?, ?, ?", args=[name, metric, value])
     warehouse.merge(MODEL_QUALITY, entry.toDF(*MODEL_QUALITY.columns))

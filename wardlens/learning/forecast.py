@@ -21,10 +21,8 @@ FORECAST = Table(
 )
 
 _DAYS_PER_YEAR = 365.25
-# The daily pattern is learnt from totals that are levelled off at this multiple of their mean, and raised by a
-# constant. Neither a freak day nor a nearly empty past can then bend it far.
-_SPIKE_FACTOR = 4
-_PRIOR_INCIDENTS_PER_DAY = 1
+# How far weekday, season or a year of trend is expected to move the logarithm of the daily total.
+_TYPICAL_EFFECT = 0.2
 
 
 def forecast_counts(
@@ -39,17 +37,11 @@ def forecast_counts(
     day = F.col("forecast_date")
     counts = materialize(_full_calendar(incidents, train_from, forecast_from + timedelta(days - 1)))
     past = day < F.lit(forecast_from)
-    features = {"features": _calendar_features(day, forecast_from)}
-
-    totals = counts.where(past).groupBy(day).agg(F.sum("actual_count").alias("total"))
-    ceiling = _SPIKE_FACTOR * totals.agg(F.avg("total")).scalar()
-    profile = materialize(totals.withColumn("label", F.least("total", ceiling) + _PRIOR_INCIDENTS_PER_DAY))
-    model = GeneralizedLinearRegression(family="poisson", regParam=1e-6, tol=1e-4).fit(profile.withColumns(features))
+    totals = materialize(counts.where(past).groupBy(day).agg(F.sum("actual_count").alias("label")))
 
     baseline = F.avg(F.when(past, F.col("actual_count"))).over(Window.partitionBy("category"))
-    ahead = counts.withColumn("baseline_count", baseline).where(~past).withColumns(features)
-    busyness = F.col("prediction") / profile.agg(F.avg("label")).scalar()
-    forecast = model.transform(ahead).withColumn("forecast_count", F.col("baseline_count") * busyness)
+    ahead = _with_busyness(counts.withColumn("baseline_count", baseline).where(~past), totals, forecast_from)
+    forecast = ahead.withColumn("forecast_count", F.col("baseline_count") * F.col("busyness"))
 
     stored = warehouse.replace(FORECAST, forecast)
     errors = stored.agg(_error("forecast_count").alias("rmse"), _error("baseline_count").alias("baseline_rmse"))
@@ -58,6 +50,21 @@ def forecast_counts(
     return stored
 
 
+def _with_busyness(ahead: DataFrame, totals: DataFrame, origin: date) -> DataFrame:
+    """Add `busyness`: the day's expected total as a multiple of the mean, fitted on the true past totals.
+
+    The more those scatter, the less each day proves, and the more the effects are held back. So neither a freak day
+    nor a nearly empty past can bend the pattern far.
+    """
+    days, mean, variance = totals.agg(F.count("*"), F.avg("label"), F.var_pop("label")).first()
+    if not variance:
+        return ahead.withColumn("busyness", F.lit(1.0))
+    features = {"features": _calendar_features(F.col("forecast_date"), origin)}
+    restraint = variance / mean**2 / (days * _TYPICAL_EFFECT**2)
+    model = GeneralizedLinearRegression(family="poisson", regParam=restraint, tol=1e-4).fit(totals.withColumns(features))
+    return model.transform(ahead.withColumns(features)).withColumn("busyness", F.col("prediction") / mean)
+
+
 def _full_calendar(incidents: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The `actual_count` of every standard category on every day, 0 where nothing happened."""
     counted = incidents.groupBy("category", F.to_date("event_ts").alias("forecast_date")).count()

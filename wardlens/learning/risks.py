@@ -52,7 +52,7 @@ def rate_lateness(
     dated = actions.dropna(subset="due_date").withColumn("is_late", F.col("completed_date") > due)
     assignees = staff.select("staff_id", "department", "role")
     causes = incidents.select("incident_id", "severity", "category", "reported_ts")
-    known = lookup(lookup(dated, assignees, "staff_id", "action_id"), causes, "incident_id", "action_id")
+    known = lookup(lookup(dated, assignees, "staff_id", "action_id"), causes, "incident_id", "action_id", probe=dated)
     days_allowed = F.datediff(due, "reported_ts")
     examples = known.select(
         "action_id",

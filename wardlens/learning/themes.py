@@ -1,8 +1,8 @@
 """Recurring themes in the descriptions that no key phrase catches.
 
-A phrase is telling when it recurs and the reports that use it mostly share one category, well beyond that
-category's usual share. Stock wording about the shift or the outcome occurs under every category, and so drops out.
-Each description joins the theme of its most widespread telling phrase, which gathers overlapping phrases into one.
+Stock wording about the shift or the outcome is filed under all categories, in about their usual shares. A phrase is
+telling when it recurs and its mix of categories is clearly another, whether it keeps to one category or to several.
+Each description joins the theme of its strongest telling phrase, which gathers overlapping phrases into one.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,19 +12,26 @@ from wardlens.operators.joins import lookup
 from wardlens.sources.scratch import materialize
 
 _CATCH_ALL = "other"
-_MIN_PURITY = 0.5
-_MIN_LIFT = 1.5
-_RELATED_PHRASES = 3
+# Words that leave a phrase hanging: it may begin with an article, but not end with one; links may do neither.
+_ARTICLES = "a|an|the|his|her|their"
+_LINKS = "and|or|but|of|in|on|at|to|for|from|with|by|as|into|after|before|during|was|were|is|are|had|has|been"
 
 
 def description_themes(
-    incidents: DataFrame, phrase_words: int = 4, min_share: float = 0.001, min_incidents: int = 3
+    incidents: DataFrame,
+    phrase_words: int = 6,
+    min_share: float = 0.001,
+    min_incidents: int = 3,
+    min_contrast: float = 0.5,
+    related: int = 3,
 ) -> DataFrame:
     """One row per theme, largest first, for standardized incidents that still have their descriptions.
 
-    `theme` is a phrase of `phrase_words` words that at least `min_share` and `min_incidents` of the uncaught
-    incidents use; it can go into the key phrases as it is. `suggestion` is "key phrase" if reporters agree on a
-    proper category for the theme, and "new category" if they mostly choose "other" or nothing usable.
+    `theme` is a phrase of one to `phrase_words` words that at least `min_share` and `min_incidents` of the uncaught
+    incidents use; it can go into the key phrases as it is. Its categories must differ from the usual mix by a
+    chi-squared divergence of `min_contrast`, or less if it is so common that it shapes that mix. `suggestion` is "key
+    phrase" if most reporters agree on a proper category for the theme, and otherwise "new category".
+    `related_phrases` has the `related` other telling phrases that its descriptions use most.
     """
     uncaught = materialize(
         incidents.where(F.isnull("category_reclassified")).select(
@@ -34,11 +41,11 @@ def description_themes(
         )
     )
     uses = uncaught.select("incident_id", "category", F.explode("phrases").alias("phrase"))
-    telling = materialize(_telling_phrases(uncaught, uses, min_share, min_incidents))
+    telling = materialize(_telling_phrases(uncaught, uses, min_share, min_incidents, min_contrast))
     members = materialize(
         lookup(uses, telling, "phrase", "incident_id", "inner")
         .groupBy("incident_id", "category")
-        .agg(F.collect_list(F.struct("support", F.length("phrase"), "phrase")).alias("found"))
+        .agg(F.collect_list(F.struct("strength", "phrase")).alias("found"))
         .select("incident_id", "category", F.array_max("found")["phrase"].alias("theme"), "found.phrase")
     )
 
@@ -48,15 +55,17 @@ def description_themes(
     themes = by_category.groupBy("theme").agg(
         F.sum("count").alias("incident_count"), F.max(F.struct("count", "category", "first")).alias("usual")
     )
+    usual_share = F.col("usual.count") / F.col("incident_count")
+    agreed = (F.col("usual.category") != _CATCH_ALL) & (usual_share > 0.5)
     return (
         themes.where(F.col("incident_count") >= min_incidents)
-        .join(_related_phrases(members), "theme", "left")
+        .join(_related_phrases(members, related), "theme", "left")
         .select(
             "theme",
             "incident_count",
             F.col("usual.category").alias("usual_category"),
-            F.round(F.col("usual.count") / F.col("incident_count"), 3).alias("usual_category_share"),
-            F.when(F.col("usual.category") == _CATCH_ALL, "new category").otherwise("key phrase").alias("suggestion"),
+            F.round(usual_share, 3).alias("usual_category_share"),
+            F.when(agreed, "key phrase").otherwise("new category").alias("suggestion"),
             "related_phrases",
             F.col("usual.first").alias("example_incident_id"),
         )
@@ -64,41 +73,51 @@ def description_themes(
     )
 
 
-def _phrases(text: Column, words: int) -> Column:
-    """Every distinct run of `words` words in the lower-cased text. Runs overlap, and stop at punctuation."""
-    pattern = rf"(?<!\p{{L}})(?=(\p{{L}}++(?: \p{{L}}++){{{words - 1}}}))\p{{L}}++"
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(pattern), 1))
+def _phrases(text: Column, max_words: int) -> Column:
+    """Every distinct run of up to `max_words` words in the lower-cased text. Runs overlap, and stop at punctuation."""
 
+    def runs(words: int) -> Column:
+        run = rf"(?!(?:{_LINKS}) )(?:\p{{L}}++ ){{{words - 1}}}(?!(?:{_ARTICLES}|{_LINKS})(?!\p{{L}}))\p{{L}}++"
+        return F.regexp_extract_all(F.lower(text), F.lit(rf"(?<!\p{{L}})(?=({run}))\p{{L}}++"), 1)
 
-def _telling_phrases(uncaught: DataFrame, uses: DataFrame, min_share: float, min_incidents: int) -> DataFrame:
-    sizes = uncaught.groupBy("category").agg(F.count("*").alias("size"))
-    total = sizes.agg(F.sum("size")).scalar()
-    support = F.col("support")
-    purity = F.col("count") / support
+    return F.array_distinct(F.concat(*map(runs, range(1, max_words + 1))))
+
+
+def _telling_phrases(
+    uncaught: DataFrame, uses: DataFrame, min_share: float, min_incidents: int, min_contrast: float
+) -> DataFrame:
+    """Each telling `phrase` with its `strength`, which grows with its uses, its words and its contrast."""
+    sizes = dict(uncaught.groupBy("category").count().collect())
+    total, count, support = sum(sizes.values()), F.col("count"), F.col("support")
+    usual_share = F.coalesce(*(F.when(F.col("category") == name, size / total) for name, size in sizes.items()), F.lit(1))
+    # Counting pairs of different uses makes the contrast of stock wording 0 on average, however rare it is.
+    contrast = F.round(F.try_divide("like_pairs", support * (support - 1.0)) - 1, 9)
+    by_chance = 2 * (2 * len(sizes)) ** 0.5 / support
+    greatest_possible = total / support - 1
     return (
         uses.groupBy("phrase", "category")
         .count()
         .groupBy("phrase")
-        .agg(F.sum("count").alias("support"), F.max(F.struct("count", "category")).alias("usual"))
-        .select("phrase", "support", "usual.*")
-        .where((support >= min_incidents) & (support >= min_share * total) & (purity >= _MIN_PURITY))
-        .join(sizes, "category")
-        .where(purity >= _MIN_LIFT * F.col("size") / total)
-        .select("phrase", "support")
+        .agg(F.sum(count).alias("support"), F.sum(count * (count - 1.0) / usual_share).alias("like_pairs"))
+        .where(support >= max(min_incidents, min_share * total))
+        .where(contrast >= min_contrast * F.least(greatest_possible / 2, F.lit(1)) + by_chance)
+        .select("phrase", (support * F.size(F.split("phrase", " ")) * F.log1p(contrast)).alias("strength"))
     )
 
 
-def _related_phrases(members: DataFrame) -> DataFrame:
-    """For each theme, the other telling phrases that its descriptions use most."""
+def _related_phrases(members: DataFrame, most: int) -> DataFrame:
+    """Phrases that the same descriptions use are parts of one wording, so only the longest of them is named."""
     ranking = Window.partitionBy("theme").orderBy(F.desc("count"), "phrase")
     in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "phrase")))["phrase"]
     return (
-        members.select("theme", F.explode("phrase").alias("phrase"))
-        .where(F.col("phrase") != F.col("theme"))
+        members.select("theme", "incident_id", F.explode("phrase").alias("phrase"))
+        .where(~F.contains("theme", "phrase"))
         .groupBy("theme", "phrase")
-        .count()
+        .agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("incident_id")).alias("users"))
+        .groupBy("theme", "count", "users")
+        .agg(F.max_by("phrase", F.struct(F.length("phrase"), "phrase")).alias("phrase"))
         .withColumn("rank", F.row_number().over(ranking))
-        .where(F.col("rank") <= _RELATED_PHRASES)
+        .where(F.col("rank") <= most)
         .groupBy("theme")
         .agg(F.array_join(in_rank_order, "; ").alias("related_phrases"))
     )
