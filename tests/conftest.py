@@ -9,6 +9,11 @@ from wardlens.session import session_builder
 from wardlens.sources.warehouse import Warehouse
 
 
+def pytest_sessionstart(session):
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (

@@ -55,6 +55,11 @@ def test_reports_read_only_the_columns_that_they_need(spark, small_export, name,
     assert set(re.findall(r"(\w+):", ",".join(schemas))) == columns
 
 
+@pytest.mark.parametrize("name", ["department_daily_spikes", "department_month_scorecard", "quality_trend_by_month"])
+def test_rows_are_not_shuffled_by_member_of_staff_and_date(spark, small_export, name):
+    assert "hashpartitioning(staff_id" not in plan_text(getattr(queries, name)(spark, small_export))
+
+
 def test_delay_percentiles_are_within_a_thousandth_of_the_ranks(spark, export):
     select = """SELECT department, list(delay_days ORDER BY delay_days) FROM incident_facts
                 WHERE department IS NOT NULL AND delay_days IS NOT NULL GROUP BY 1"""

@@ -5,20 +5,29 @@ from pyspark.sql import functions as F
 
 from wardlens import rules
 from wardlens.cleaning.actions import standardize_actions
-from wardlens.cleaning.incidents import link_locations, link_patients
+from wardlens.functions.record_numbers import typed_number
 from wardlens.operators.joins import lookup, union_all
 
 
 def link_conflicts(reports: DataFrame, patients: DataFrame, locations: DataFrame) -> DataFrame:
-    """Each given id that differs from the one that the typed text leads to. Linking trusts the given id."""
+    """Each given id that is none of the ids that hold the key typed beside it. Linking trusts the given id.
+
+    `typed_id` is the smallest of those ids. A key that nobody holds contradicts nothing, and neither does a blank
+    place or a record number without a digit.
+    """
+    number, place = F.col("patient_key_raw"), F.col("location_raw")
+    links = (
+        ("patient_id", F.when(number.rlike("[0-9]"), typed_number(number)), patients, "mrn_v2"),
+        ("location_id", F.when(F.trim(place) != "", place), locations, "location_code"),
+    )
     found = []
-    for column, link, register in (("patient_id", link_patients, patients), ("location_id", link_locations, locations)):
-        given = reports.dropna(subset=column).withColumnRenamed(column, "given_id")
-        found.append(
-            link(given.withColumn(column, F.lit(None).cast("bigint")), register)
-            .where(F.col(column) != F.col("given_id"))
-            .select("incident_id", F.lit(column).alias("column_name"), "given_id", F.col(column).alias("typed_id"))
-        )
+    for column, typed_key, register, register_key in links:
+        typed = reports.select("incident_id", typed_key.alias("key"), F.col(column).alias("given_id")).dropna()
+        holders = register.select(register_key, column).toDF("key", "given_id")
+        smallest = holders.groupBy("key").agg(F.min("given_id").alias("typed_id"))
+        unconfirmed = lookup(typed, holders, ["key", "given_id"], "incident_id", "left_anti")
+        contradicted = lookup(unconfirmed, smallest, "key", "incident_id", "inner", probe=typed)
+        found.append(contradicted.select("incident_id", F.lit(column).alias("column_name"), "given_id", "typed_id"))
     return union_all(found)
 
 

@@ -11,16 +11,17 @@ from wardlens.sources.tables import RAW_ACTIONS
 def repeated_actions(items: DataFrame) -> DataFrame:
     """Each raw action that equals one with a smaller id in every other column, with the smallest such id.
 
-    Actions without an incident are left out, as nothing shows that they are about the same thing. Rows are compared
-    by their SHA-256 digests, so that notes of any length stay out of the shuffles.
+    Repeats `without_incident` are less certain, but inflate the figures as much, so they are listed and flagged. Rows
+    are compared by their SHA-256 digests, so that notes of any length stay out of the shuffles.
     """
     content = F.to_json(F.struct(*(column for column in RAW_ACTIONS.columns if column != "action_id")))
     digest = F.unhex(F.sha2(content, 256)).alias("digest")
-    digests = materialize(items.dropna(subset="incident_id").select("action_id", "incident_id", digest))
+    digests = materialize(items.select("action_id", "incident_id", digest))
     originals = materialize(
         digests.groupBy("digest")
         .agg(F.min("action_id").alias("original_action_id"), F.count("*").alias("entry_count"))
         .where(F.col("entry_count") > 1)
     )
     entries = lookup(digests, originals, "digest", "action_id", "inner")
-    return entries.where(F.col("action_id") > F.col("original_action_id")).drop("digest")
+    repeats = entries.where(F.col("action_id") > F.col("original_action_id"))
+    return repeats.drop("digest").withColumn("without_incident", F.isnull("incident_id"))

@@ -1,15 +1,19 @@
-"""How many days pass between an incident and its report. Incidents without a known delay are left out."""
+"""How many days pass between an incident and its report. Figures on delays take the incidents where it is known."""
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.ratios import percentage, ratio
 from wardlens.operators.joins import lookup
 from wardlens.rules import DELAY_LIMITS
 
+# A delay is weighed against at least this share of the incidents. Otherwise one mistyped year, being the only incident
+# of its age, would suggest that all reports take that long.
+_MIN_WITNESS_SHARE = 0.1
+
 
 def summary(incidents: DataFrame) -> DataFrame:
     """The exact mean, median and extremes, from a histogram with one row per number of days."""
@@ -32,35 +36,47 @@ def tails(incidents: DataFrame, limits: Sequence[int] = DELAY_LIMITS) -> DataFra
     )
 
 
-def expected_final_counts(incidents: DataFrame, as_of: date, horizon_days: int) -> DataFrame:
-    """The counts that the `horizon_days` before `as_of` should reach once their late reports are in.
+def expected_final_counts(incidents: DataFrame, first_day: date, as_of: date, level_days: int = 28) -> DataFrame:
+    """The count that each day before `as_of` should reach once its late reports are in.
+
+    Every day from `first_day` on has a row, and so has every earlier day with an incident. `reported_count` takes all
+    dated incidents but those known to be reported on or after `as_of`. To it is added the share that is still missing
+    at the day's age, of the usual daily count over the last `level_days`. So no estimate is below the known count.
 
-    Older days show what share of a day's reports has come after so many days; a recent count is divided by that
-    share. Reports made on or after `as_of`, or more than `horizon_days` late, are left out throughout.
+    That share is learnt from delays of every length. Young incidents can't show long delays yet, so each delay is
+    weighed only against the incidents that are old enough (the Lynden-Bell estimate).
     """
-    age, delay, count = F.col("age"), F.col("delay_days"), F.col("count")
-    known = (delay <= age) & (delay <= horizon_days)
+    age, delay, days = F.col("age"), F.col("delay_days"), F.col("days")
+    known = (age >= 0) & ~(F.col("reported_ts") >= F.lit(as_of)).eqNullSafe(True)
     cells = (
         incidents.withColumn("age", F.datediff(F.lit(as_of), "event_ts") - 1)
-        .groupBy(F.least(age, F.lit(horizon_days)).alias("days"), delay)
-        .agg(F.count_if(known).alias("count"))
-        .where(count > 0)
+        .groupBy(age, delay)
+        .agg(F.count_if(known).alias("dated"), F.count_if(known & delay.isNotNull()).alias("timed"))
+        .where("dated > 0")
+    )
+    # One row per number of days, be it an age or a delay. So the windows below are bounded by the calendar.
+    by_days = (
+        cells.selectExpr("stack(2, age, dated, timed, 0L, delay_days, 0L, 0L, timed) AS (days, dated, timed, delayed)")
+        .union(incidents.sparkSession.range((as_of - first_day).days).selectExpr("int(id)", "0", "0", "0"))
+        .dropna(subset="days")
+        .groupBy(days)
+        .agg(*(F.sum(name).alias(name) for name in ("dated", "timed", "delayed")))
     )
-    settled = F.col("days") == horizon_days
-    # A settled report would have been in at every age from its delay on; a recent one counts at its own age.
-    ages = F.when(settled, F.sequence(delay, F.lit(horizon_days))).otherwise(F.array("days"))
-    eventually = cells.agg(F.sum(F.when(settled, count))).scalar()
-    so_far, arrived = F.col("reported_count"), F.coalesce("arrived", F.lit(0))
+    upwards = Window.orderBy(days)
+    old_enough = F.sum(F.col("delayed") - F.col("timed")).over(upwards) + F.col("timed")
+    witnesses = F.greatest(old_enough, _MIN_WITNESS_SHARE * F.sum("timed").over(Window.partitionBy()), F.lit(1))
+    longer_delays = Window.orderBy(days.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    complete = F.coalesce(F.product("shorter").over(longer_delays), F.lit(1.0))
+    level = F.try_divide(*(F.sum(name).over(upwards.rangeBetween(0, level_days - 1)) for name in ("dated", "complete")))
     return (
-        cells.withColumn("age", F.explode(ages))
-        .groupBy(age)
-        .agg(F.sum(F.when(~settled, count)).alias("reported_count"), F.sum(F.when(settled, count)).alias("arrived"))
-        .where(so_far > 0)
+        by_days.withColumn("shorter", 1 - F.col("delayed") / witnesses)
+        .withColumn("complete", complete)
+        .where((days < (as_of - first_day).days) | (F.col("dated") > 0))
         .select(
-            F.date_sub(F.lit(as_of), age + 1).alias("incident_date"),
-            so_far,
-            percentage(arrived, eventually).alias("completeness_pct"),
-            ratio(so_far.cast("decimal(14,0)") * eventually, arrived, 1).alias("expected_count"),
+            F.date_sub(F.lit(as_of), days + 1).alias("incident_date"),
+            F.col("dated").alias("reported_count"),
+            F.round(100 * F.col("complete"), 1).alias("completeness_pct"),
+            F.round(F.col("dated") + (1 - F.col("complete")) * F.coalesce(level, F.lit(0)), 1).alias("expected_count"),
         )
     )
 

@@ -7,22 +7,19 @@ from pyspark.sql import functions as F
 
 from wardlens import rules
 from wardlens.functions.ratios import percentage, scaled_ratio
+from wardlens.operators.joins import lookup
 from wardlens.operators.summaries import counts_if, spikes
 
 
 def sums_by_department(
-    rows: DataFrame, staff: DataFrame, by: Sequence[str], measures: Mapping[str, Column]
+    rows: DataFrame, staff: DataFrame, by: Sequence[str], measures: Mapping[str, Column], row_id: str = "incident_id"
 ) -> DataFrame:
     """Additive aggregates per `department` and `by`. Rows without a department have null there.
 
-    Rows are summed per member of staff before the join, so a prolific or absent reporter skews nothing.
+    Hardly two rows share a member of staff and a day, so the department is looked up first and rows are summed once.
     """
-    per_member = rows.groupBy("staff_id", *by).agg(*(measure.alias(name) for name, measure in measures.items()))
-    return (
-        per_member.join(staff.select("staff_id", "department"), "staff_id", "left")
-        .groupBy("department", *by)
-        .agg(*(F.sum(name).alias(name) for name in measures))
-    )
+    placed = lookup(rows, staff.select("staff_id", "department"), "staff_id", row_id)
+    return placed.groupBy("department", *by).agg(*(measure.alias(name) for name, measure in measures.items()))
 
 
 def department_totals(incidents: DataFrame, staff: DataFrame) -> DataFrame:

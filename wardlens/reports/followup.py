@@ -2,14 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens import rules
 from wardlens.functions.ratios import percentage
 from wardlens.functions.times import days_until
+from wardlens.operators.joins import lookup
 from wardlens.operators.summaries import counts_if, shares
 from wardlens.reports.departments import sums_by_department
+from wardlens.sources.scratch import materialize
 
 
 def with_action_totals(incidents: DataFrame, actions: DataFrame) -> DataFrame:
@@ -92,6 +94,44 @@ def incident_summary(incidents: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
+def recurrence(incidents: DataFrame, actions: DataFrame, window_days: int = 90) -> DataFrame:
+    """For each incident whose actions are all completed, the like incidents at its place before and after that day.
+
+    Like incidents have the same location and category. Those on the closing day count on neither side, and an incident
+    never counts for itself. No pairs are formed: incidents are summed per day, and windows run along the calendar.
+    """
+    place, day = ["location_id", "category"], F.col("day")
+    dated = incidents.select("incident_id", *place, F.unix_date(F.to_date("event_ts")).alias("own_day"))
+    placed = materialize(with_action_totals(dated, actions).select(*dated.columns, "closed_on")).dropna(subset=place)
+    closed = placed.dropna(subset="closed_on").withColumn("day", F.unix_date("closed_on"))
+
+    event_and_closing = F.stack(F.lit(2), "own_day", F.lit(1), F.unix_date("closed_on"), F.lit(0)).alias("day", "events")
+    days = placed.select(*place, event_and_closing).dropna().groupBy(*place, day).agg(F.sum("events").alias("events"))
+    along = Window.partitionBy(*place).orderBy(day)
+    later = Window.partitionBy(*place).orderBy(day.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    eventful = F.col("events") > 0
+    calendar = days.withColumn("then", F.min(F.when(eventful, day)).over(later)).select(
+        *place,
+        day,
+        F.sum("events").over(along.rangeBetween(-window_days, -1)).alias("before"),
+        F.sum("events").over(along.rangeBetween(1, window_days)).alias("after"),
+        F.min(F.when(eventful, F.struct(day, "events", "then"))).over(later).alias("next"),
+    )
+
+    def others(count: str, own_distance: Column) -> Column:
+        return F.coalesce(count, F.lit(0)) - own_distance.between(1, window_days).eqNullSafe(True).cast("int")
+
+    next_is_itself = (F.col("next.day") == F.col("own_day")) & (F.col("next.events") == 1)
+    return lookup(closed, calendar, [*place, "day"], "incident_id").select(
+        "incident_id",
+        *place,
+        F.col("closed_on").alias("closed_date"),
+        others("before", day - F.col("own_day")).alias("before_count"),
+        others("after", F.col("own_day") - day).alias("after_count"),
+        (F.when(next_is_itself, F.col("next.then")).otherwise(F.col("next.day")) - day).alias("days_to_recurrence"),
+    )
+
+
 def assignee_workload(actions: DataFrame, staff: DataFrame, as_of: date) -> DataFrame:
     """For each member of staff with pending actions: how many, how many are overdue, and the longest wait."""
     overdue = F.col("overdue_status") == rules.OVERDUE
@@ -115,12 +155,13 @@ def overdue_backlog(actions: DataFrame, staff: DataFrame, first_day: date, last_
     """
     due, completed = F.col("due_date"), F.col("completed_date")
     ever_overdue = actions.where(due.isNotNull() & ((F.col("status") == rules.PENDING) | (completed > due)))
+    in_and_out = F.stack(F.lit(2), due, F.lit(1), completed, F.lit(-1)).alias("day", "change")
     movements = (
-        ever_overdue.select("staff_id", F.stack(F.lit(2), due, F.lit(1), completed, F.lit(-1)).alias("day", "change"))
+        ever_overdue.select("action_id", "staff_id", in_and_out)
         .where(F.col("day") < F.lit(last_day))
         .withColumn("backlog_date", F.greatest(F.date_add("day", 1), F.lit(first_day)))
     )
-    changes = sums_by_department(movements, staff, ["backlog_date"], {"change": F.sum("change")})
+    changes = sums_by_department(movements, staff, ["backlog_date"], {"change": F.sum("change")}, "action_id")
     departments = staff.select("department").dropna().distinct()
     calendar = departments.withColumn("backlog_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
     so_far = F.sum("change").over(Window.partitionBy("department").orderBy("backlog_date"))

@@ -107,6 +107,12 @@ def incident_followup_summary(spark: SparkSession, folder: str, as_of: date = SN
     return followup.incident_summary(data.incidents(), data.actions())
 
 
+def recurrence_after_followup(spark: SparkSession, folder: str, window_days: int = 90) -> DataFrame:
+    """Whether like incidents kept happening at a place after follow-up ended, to find actions that didn't help."""
+    data = Snapshot(spark, folder)
+    return followup.recurrence(data.incidents_with_locations(), data.actions(), window_days)
+
+
 def assignee_workload(spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Each member of staff's pending and overdue actions, to show whom to chase or relieve."""
     data = Snapshot(spark, folder, as_of)
@@ -132,10 +138,10 @@ def report_delay_tails(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delay_adjusted_daily_counts(
-    spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE, horizon_days: int = 90
+    spark: SparkSession, folder: str, as_of: date = SNAPSHOT_DATE, first_day: date = date(2023, 1, 1)
 ) -> DataFrame:
     """Recent daily counts raised for the reports still to come, so that lateness isn't taken for improvement."""
-    return delays.expected_final_counts(Snapshot(spark, folder).incidents(), as_of, horizon_days)
+    return delays.expected_final_counts(Snapshot(spark, folder).incidents(), first_day, as_of)
 
 
 def approx_delay_percentiles(spark: SparkSession, folder: str) -> DataFrame:

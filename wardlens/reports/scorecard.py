@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.times import month_of
-from wardlens.reports.departments import sums_by_department
+from wardlens.operators.joins import lookup
 from wardlens.reports.followup import with_action_totals
 from wardlens.rules import SEVERE
 
@@ -22,9 +22,11 @@ def monthly_scorecard(incidents: DataFrame, actions: DataFrame, staff: DataFrame
         "overdue_action_count": F.sum("overdue_count"),
     }
     dated = incidents.dropna(subset=["event_ts", "staff_id"]).withColumn("event_month", month_of(F.col("event_ts")))
+    placed = lookup(dated, staff.select("staff_id", "department").dropna(), "staff_id", "incident_id", "inner")
     return (
-        sums_by_department(with_action_totals(dated, actions), staff, ["event_month", "delay_days"], measures)
-        .dropna(subset="department")
+        with_action_totals(placed, actions)
+        .groupBy("department", "event_month", "delay_days")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
         .groupBy("department", "event_month")
         .agg(
             *(F.sum(name).alias(name) for name in measures),
