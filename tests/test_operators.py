@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.comparison import bag, frame, plan_text
 from tests.exports import HIGHEST_ID, LOWEST_ID
+from tests.settings import AS_IF_LARGE, applied
 from wardlens.operators import changes, graph, pairs, skew, summaries
-from wardlens.operators.joins import lookup
+from wardlens.operators.joins import lookup, screen
 from wardlens.operators.sequences import Sequences
 from wardlens.session import setting
 from wardlens.sources.scratch import materialize
@@ -101,7 +102,14 @@ def test_group_links_join_each_group_in_id_order(spark, as_if_large):
     assert bag(sequences.group_links([{"colour": F.col("colour")}, {"size": F.col("size")}])) == expected
 
 
-def test_chains_are_followed_across_partitions(spark, as_if_large):
+@pytest.fixture(params=["several partitions", "one partition in tiny chunks"])
+def graph_layout(request, spark):
+    tiny_chunks = {"spark.sql.shuffle.partitions": "1", graph.CHUNK_LINKS: "16"}
+    with applied(spark, AS_IF_LARGE if request.param == "several partitions" else tiny_chunks):
+        yield
+
+
+def test_chains_are_followed_across_partitions(spark, graph_layout):
     nodes = [LOWEST_ID, HIGHEST_ID, 2**53 + 1, *range(300)]
     random.Random(3).shuffle(nodes)
     targets = dict(zip(nodes, nodes[1:])) | {1000 + n: nodes[n % 2] for n in range(200)} | {5000: 5001}
@@ -114,8 +122,7 @@ def test_chains_are_followed_across_partitions(spark, as_if_large):
     assert bag(graph.follow_chains(frame(spark, "node bigint, target bigint", targets.items()))) == expected
 
 
-@pytest.mark.parametrize("small_enough", ["-1", "10m"])
-def test_components_of_a_shuffled_path_a_star_and_scraps(spark, as_if_large, small_enough):
+def test_components_of_a_shuffled_path_a_star_and_scraps(spark, graph_layout):
     dice = random.Random(4)
     path = dice.sample([LOWEST_ID, HIGHEST_ID, *range(150)], 152)
     links = [
@@ -127,11 +134,17 @@ def test_components_of_a_shuffled_path_a_star_and_scraps(spark, as_if_large, sma
     for left, right in links:
         united = members[left] | members[right]
         members.update(dict.fromkeys(united, united))
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", small_enough):
-        found = graph.connected_components(frame(spark, "node bigint, target bigint", links))
+    found = graph.connected_components(frame(spark, "node bigint, target bigint", links))
     assert bag(found) == Counter((node, min(component)) for node, component in members.items())
 
 
+def test_a_screen_loses_no_key_and_shuffles_no_row(spark, as_if_large):
+    rows, keys = spark.range(100_000), spark.range(0, 100_000, 50)
+    ruled_out, possible = screen(rows, keys, "id")
+    assert ruled_out.where("id % 50 = 0").isEmpty() and 2000 <= possible.count() == 100_000 - ruled_out.count() < 2020
+    assert "hashpartitioning" not in plan_text(ruled_out) + plan_text(possible)
+
+
 def test_adjacent_pairs_are_whole_when_cells_are_tiled(spark, as_if_large):
     dice = random.Random(5)
     rows = [(n, dice.choice([None, "a", "a", "b"]), dice.choice([None, 1, 1, 2, 4, 5])) for n in range(150)]

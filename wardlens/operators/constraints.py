@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import lookup
+from wardlens.operators.skew import fits_broadcast
 from wardlens.operators.summaries import counts_if, per_column
+from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import Table
 
 _EXAMPLES = 5
@@ -32,10 +34,16 @@ def offending_keys(rows: DataFrame, key: str, checks: Mapping[str, Column]) -> D
 
 
 def dangling_ids(rows: DataFrame, row_id: str, column: str, parent_ids: DataFrame) -> DataFrame:
-    """The `row_id` and `missing_id` of each row whose non-null `column` is not in the one-column `parent_ids`."""
+    """The `row_id` and `missing_id` of each row whose non-null `column` is not in the one-column `parent_ids`.
+
+    Against a large parent only the distinct ids are shuffled, and the few that are missing then fetch their rows.
+    """
     held = rows.select(F.col(row_id).alias("row_id"), F.col(column).alias("missing_id")).dropna(subset="missing_id")
-    missing = lookup(held, parent_ids.toDF("missing_id"), "missing_id", "row_id", "left_anti")
-    return missing.select("row_id", "missing_id")
+    present = parent_ids.toDF("missing_id")
+    if fits_broadcast(present):
+        return held.join(F.broadcast(present), "missing_id", "left_anti").select(held.columns)
+    missing = materialize(held.select("missing_id").distinct().join(present, "missing_id", "left_anti"))
+    return lookup(held, missing, "missing_id", "row_id", "left_semi").select(held.columns)
 
 
 def domain_counts(rows: DataFrame, allowed: Mapping[str, Sequence[str]]) -> DataFrame:
