@@ -65,6 +65,26 @@ def test_applying_the_feeds_equals_refreshing_the_changed_records(spark, awkward
     assert [name for name, agrees in zip(names, for_each(spark, same, names)) if not agrees] == []
 
 
+@pytest.mark.parametrize("query", [queries.merge_incident_feed, queries.merge_action_feed, queries.refresh_duplicate_marks])
+def test_the_messages_of_an_earlier_export_are_forgotten(spark, tmp_path, warehouse, query):
+    def export(month, category, status):
+        when = datetime(2026, month, 1)
+        envelope = {"message_id": month, "received_at": when, "changed_at": when, "withdrawn": False}
+        report = {"incident_id": 1, "patient_id": 1, "location_id": 1, "category": "fall"}
+        return write_export(
+            tmp_path / str(month),
+            f_incident=[report, report | {"incident_id": 2}],
+            incident_feed=[envelope | report | {"category": category}, envelope | {"message_id": -month}],
+            action_feed=[envelope | {"action_id": 1, "status": status}, envelope | {"message_id": -month}],
+        )
+
+    query(spark, export(2, "fall", "open"), warehouse.root)
+    later = export(1, "delay", "done")
+    assert bag(query(spark, later, warehouse.root)) == bag(query(spark, later)) != {}
+    feed = feeds.ACTION_CHANGES if query is queries.merge_action_feed else feeds.INCIDENT_CHANGES
+    assert [row.message_id for row in warehouse.read(feed.quarantine).collect()] == [-1]
+
+
 def test_advanced_deadlines_equal_a_fresh_build(spark, awkward_export, warehouse):
     assert not queries.refresh_overdue_status(spark, awkward_export, warehouse.root).isEmpty()
     fresh = ACTIONS.conform(Snapshot(spark, awkward_export, date(2026, 2, 1)).linked_actions())

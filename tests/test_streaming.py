@@ -37,7 +37,7 @@ def test_a_batch_that_was_stored_but_not_committed_is_not_repeated(spark, awkwar
 
     for module in (sinks, reports, feeds):
         monkeypatch.setattr(module, "write_batches", crashing_once)
-    monkeypatch.setattr(sinks, "COMPACT_AFTER", 2)
+    monkeypatch.setattr("wardlens.sources.warehouse.TIDY_AFTER", 2)
     monkeypatch.setattr(inbox, "catch_up", restarting)
 
     rows = STREAMS[name](spark, awkward_export)
@@ -45,6 +45,18 @@ def test_a_batch_that_was_stored_but_not_committed_is_not_repeated(spark, awkwar
     assert_matches_sql(rows, awkward_export, catalog.statement(STREAMS[name]))
 
 
+def test_a_stream_leaves_the_settings_of_its_caller_alone(spark, tiny_export, monkeypatch):
+    seen, catch_up = set(), inbox.catch_up
+
+    def watching(writer):
+        seen.add(spark.conf.get("spark.sql.shuffle.partitions"))
+        catch_up(writer)
+
+    monkeypatch.setattr(inbox, "catch_up", watching)
+    assert not STREAMS["stream_daily_counts"](spark, tiny_export).isEmpty()
+    assert seen == {spark.conf.get("spark.sql.shuffle.partitions")}
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Drop rows, given as dicts, into an inbox and let a job catch up with them."""

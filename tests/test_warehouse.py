@@ -1,3 +1,4 @@
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -85,6 +86,37 @@ def test_a_batch_offered_again_is_appended_once_even_after_compaction(spark, war
     assert stored(warehouse) == {0: "free", 1: "free"}
 
 
+def test_a_hundred_batches_leave_few_folders_and_never_rewrite_a_large_base(spark, warehouse):
+    warehouse.replace(BEDS, spark.range(100_000).selectExpr("id", "md5(string(id)) AS state"))
+    base, expected = warehouse.location("beds"), stored(warehouse)
+    for batch in range(100):
+        bed, gone = batch % 30, batch % 7 == 0
+        warehouse.merge(BEDS, spark.sql(f"SELECT {bed} AS id, '{batch}' AS state, {gone} AS gone"), remove_if="gone")
+        warehouse.tidy(BEDS)
+        expected[bed] = None if gone else str(batch)
+    assert stored(warehouse) == {bed: state for bed, state in expected.items() if state}
+    hidden = warehouse.superseded(BEDS)
+    assert base not in hidden and len(list(Path(warehouse.root, "beds").iterdir())) - len(hidden) <= 10
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("wardlens.sources.warehouse.TIDY_AFTER", 2)
+    table = replace(BEDS, bucket_by=("id",))
+    warehouse.replace(table, spark.range(100_000).selectExpr("id", "md5(string(id)) AS state"))
+    for bed, state in [(1, "used"), (2, "used"), (3, None), (2, "free")]:
+        warehouse.merge(table, beds(spark, (bed, state)).withColumn("gone", F.isnull("state")), remove_if="gone")
+        warehouse.tidy(table)
+
+    wanted = beds(spark, (1, None), (2, None), (3, None)).select("id")
+    found = warehouse.read_subset(table, lambda rows: rows.join(wanted, "id", "left_semi"), near=wanted)
+    assert dict(found.collect()) == {1: "used", 2: "free"} and len(stored(warehouse)) == 99_999
+    assert warehouse.read_subset(table, near=wanted).count() < 20_000
+    assert warehouse.read_subset(table, near=wanted.limit(0)).count() <= 1
+
+    warehouse.compact(warehouse.describe("beds"))
+    assert spark.read.parquet(warehouse.location("beds")).count() == 99_999
+
+
 def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     def exists(rows):
         return Path(urlparse(rows.inputFiles()[0]).path).exists()

@@ -1,6 +1,7 @@
 """Building the clean tables. Each is written first and published only if what was written passes its checks.
 
-`raw` is wherever the raw tables are: an export, or the warehouse once they have been loaded into it.
+`raw` is wherever the raw tables are: an export, or the warehouse once they have been loaded into it. A table that
+is built anew starts its feed over, since the journal of the old table would refuse messages that the new one lacks.
 """
 
 from datetime import date
@@ -13,6 +14,7 @@ from wardlens.cleaning.incidents import clean_incidents
 from wardlens.cleaning.patients import repair_record_numbers
 from wardlens.duplicates.marks import with_duplicate_marks
 from wardlens.operators.constraints import validate
+from wardlens.plans.feeds import ACTION_CHANGES, INCIDENT_CHANGES
 from wardlens.sources.tables import (
     ACTIONS,
     INCIDENTS,
@@ -20,6 +22,7 @@ from wardlens.sources.tables import (
     PREPARED_PATIENTS,
     RAW_ACTIONS,
     RAW_INCIDENTS,
+    REPAIR_LOG,
     TableReader,
 )
 from wardlens.sources.warehouse import Warehouse
@@ -33,13 +36,18 @@ def store_patients(warehouse: Warehouse, patients: DataFrame) -> DataFrame:
 def store_incidents(warehouse: Warehouse, raw: TableReader, patients: DataFrame) -> DataFrame:
     """Store the clean incidents, linked to the prepared `patients`, with no duplicates marked yet."""
     incidents = clean_incidents(raw.read(RAW_INCIDENTS), patients, raw.read(LOCATIONS))
-    return warehouse.replace(INCIDENTS, incidents, check=partial(validate, INCIDENTS))
+    stored = warehouse.replace(INCIDENTS, incidents, check=partial(validate, INCIDENTS))
+    INCIDENT_CHANGES.start_over(warehouse)
+    warehouse.clear(REPAIR_LOG)
+    return stored
 
 
 def store_actions(warehouse: Warehouse, raw: TableReader, as_of: date | None = None) -> DataFrame:
     """Store the clean actions, with deadlines judged as of a day that defaults to today."""
     actions = clean_actions(raw.read(RAW_ACTIONS), raw.read(RAW_INCIDENTS), as_of)
-    return warehouse.replace(ACTIONS, actions, check=partial(validate, ACTIONS))
+    stored = warehouse.replace(ACTIONS, actions, check=partial(validate, ACTIONS))
+    ACTION_CHANGES.start_over(warehouse)
+    return stored
 
 
 def store_duplicate_marks(warehouse: Warehouse) -> DataFrame:

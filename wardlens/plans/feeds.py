@@ -45,7 +45,7 @@ class Feed:
     @property
     def journal(self) -> Table:
         """The messages accepted so far."""
-        return replace(self.table, name=f"{self.table.name}_journal")
+        return replace(self.table, name=f"{self.table.name}_journal", bucket_by=(self.key,))
 
     @property
     def quarantine(self) -> Table:
@@ -63,7 +63,7 @@ class Feed:
         fails afterwards is completed by repeating its instalment.
         """
         version, newest = F.struct(*VERSION), F.col("newest")
-        known = warehouse.read_or_empty(self.journal).groupBy(self.key).agg(F.max(version).alias("newest"))
+        known = warehouse.read_subset(self.journal, near=messages).groupBy(self.key).agg(F.max(version).alias("newest"))
         offered = lookup(self.winners(messages), known, self.key, "message_id")
         accepted, _ = together(
             warehouse.spark,
@@ -78,9 +78,8 @@ class Feed:
 
     def start_over(self, warehouse: Warehouse) -> None:
         """Empty the journal and the quarantine, because a new export has replaced what they were about."""
-        for table in (self.journal, self.quarantine):
-            if warehouse.location(table.name):
-                warehouse.replace(table, warehouse.read(table).limit(0))
+        warehouse.clear(self.journal)
+        warehouse.clear(self.quarantine)
 
 
 INCIDENT_CHANGES = Feed(INCIDENT_FEED, TRACKED_RAW_INCIDENTS)
@@ -88,10 +87,10 @@ ACTION_CHANGES = Feed(ACTION_FEED, TRACKED_RAW_ACTIONS)
 
 
 def monthly_instalments(messages: DataFrame) -> list[DataFrame]:
-    """The messages by calendar month of arrival, earliest first."""
-    received = F.col("received_at")
-    months = sorted(month for (month,) in messages.select(month_of(received)).distinct().collect())
-    return [messages.where((received >= F.lit(month)) & (received < F.add_months(F.lit(month), 1))) for month in months]
+    """The messages by calendar month of arrival, earliest first. They are split up in one pass."""
+    split = materialize(messages.withColumn("month", month_of(F.col("received_at"))), by="month")
+    months = sorted(month for (month,) in split.select("month").distinct().collect())
+    return [split.where(F.col("month") == F.lit(month)).drop("month") for month in months]
 
 
 def merge_incidents(warehouse: Warehouse, winners: DataFrame, patients: DataFrame, locations: DataFrame) -> None:

@@ -21,12 +21,8 @@ REFUSED_LINES = INCIDENT_LINES.extended("verdict string", name="incident_lines_q
 
 def store_raw_tables(export: Export, warehouse: Warehouse) -> None:
     """Replace the six raw tables. None is replaced unless all have their declared schema and a sound key."""
-
-    def check(table: Table) -> None:
-        export.verify(table)
-        validate(table, export.read(table))
-
-    for_each(warehouse.spark, check, RAW_TABLES)
+    export.verify(*RAW_TABLES)
+    for_each(warehouse.spark, lambda table: validate(table, export.read(table)), RAW_TABLES)
     for_each(warehouse.spark, lambda table: warehouse.replace(table, export.read(table)), RAW_TABLES)
 
 

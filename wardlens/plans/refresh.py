@@ -36,6 +36,7 @@ def refresh(
     if stop_after not in (None, *STAGES):
         raise ValueError(f"unknown stage {stop_after!r}; the stages are {', '.join(STAGES)}")
     run = _Run(Export(spark, source), Warehouse(spark, target), as_of or date.today(), number=1)
+    run.export.verify(*RAW_TABLES)
     run.warehouse.replace(REFRESH_LOG, run.log_entry(None))
     return run.complete(finished=(), stop_after=stop_after)
 

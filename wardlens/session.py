@@ -1,6 +1,6 @@
 """Starting a Spark session, and running independent jobs side by side in it."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
@@ -42,6 +42,14 @@ def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session with the caller's settings but for `settings`, so that the caller's other jobs aren't affected."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(settings)).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent jobs several at a time, so that small stages don't leave the cluster idle.
 

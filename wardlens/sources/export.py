@@ -1,34 +1,54 @@
 """Reading the Parquet export of the incident reporting system."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.session import for_each
 from wardlens.sources.tables import Table
 
 
 class SchemaMismatch(ValueError):
-    """An exported table lacks a declared column or holds it under another type."""
+    """Exported tables lack declared columns or hold them under other types. `faults` has each as "table.column"."""
+
+    def __init__(self, faults: Mapping[str, str]):
+        super().__init__("; ".join(f"{column} {fault}" for column, fault in faults.items()))
+        self.faults = dict(faults)
 
 
 class Export:
-    """A folder that holds each raw table as `NAME.parquet`, a file or a folder of files."""
+    """A folder that holds each raw table as `NAME.parquet`, a file or a folder of files with one schema."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._verified: set[str] = set()
 
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
+        """The declared columns, in their declared order. The table is verified first."""
+        self.verify(table)
         return self.spark.read.schema(table.schema).parquet(self.path(table))
 
-    def verify(self, table: Table) -> None:
-        """Fail unless the files match the declaration; Parquet would read an absent column as all null."""
-        found = dict(self.spark.read.parquet(self.path(table)).dtypes)
-        problems = [
-            f"{column} should be {kind} but is {found.get(column, 'absent')}"
-            for column, kind in table.types.items()
-            if found.get(column) != kind
-        ]
-        if problems:
-            raise SchemaMismatch(f"{table.name}: {'; '.join(problems)}")
+    def verify(self, *tables: Table) -> None:
+        """Fail unless the files match the declarations; Parquet would read an absent column as all null.
+
+        Column order and further columns don't matter. A job that writes names all its tables here before it starts.
+        """
+        new = [table for table in tables if table.name not in self._verified]
+        found = for_each(self.spark, lambda table: schema_faults(self.spark, self.path(table), table), new)
+        if any(found):
+            raise SchemaMismatch({column: fault for faults in found for column, fault in faults.items()})
+        self._verified.update(table.name for table in new)
+
+
+def schema_faults(spark: SparkSession, path: str, table: Table) -> dict[str, str]:
+    """What is wrong with each declared column in the Parquet at `path`."""
+    found = dict(spark.read.parquet(path).dtypes)
+    return {
+        f"{table.name}.{column}": f"should be {kind} but is {found.get(column, 'absent')}"
+        for column, kind in table.types.items()
+        if found.get(column) != kind
+    }

@@ -14,7 +14,10 @@ from wardlens import rules
 
 @dataclass(frozen=True)
 class Table:
-    """A flat table. `allowed` lists the values a column may hold; `parents` names the table it points at."""
+    """A flat table. `allowed` lists the values a column may hold; `parents` names the table it points at.
+
+    A table that is looked up by a few values at a time names those columns in `bucket_by`. They never change in a row.
+    """
 
     name: str
     schema: str
@@ -22,6 +25,7 @@ class Table:
     defaults: Mapping[str, object] = field(default_factory=dict)
     allowed: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     parents: Mapping[str, Table] = field(default_factory=dict)
+    bucket_by: tuple[str, ...] = ()
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, key: tuple[str, ...] = ()) -> Table:
@@ -143,4 +147,9 @@ ACTIONS = Table(
     },
     parents={"incident_id": INCIDENTS, "staff_id": STAFF},
 )
+REPAIR_LOG = Table(
+    "v2_incident_repairs",
+    "incident_id bigint, column_name string, old_value string, new_value string",
+    key=("incident_id", "column_name"),
+)
 DUPLICATE_COLUMNS = ("suspected_duplicate", "duplicate_of_incident_id")

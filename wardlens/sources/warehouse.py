@@ -6,6 +6,7 @@ Every write goes to a new folder, which counts only once it has been marked as p
     ROOT/v2_incident/00000002-changes-incident_id/   rows that replace or remove those with the same key
     ROOT/v2_incident/00000003-folded/                the whole table again, after compaction
     ROOT/live_incident/00000001-rows-batch0/         rows that are added
+    ROOT/live_incident/00000021_13_1-rows-batch18/   the writes from the 13th on, folded together into 1 bucket
 
 So a failed write leaves the earlier table readable, a job can read the table that it rewrites, and a small
 change costs a small write. Nothing is deleted here; `superseded` lists what a retention job may remove.
@@ -14,9 +15,10 @@ A table takes one writer at a time, and is either appended to or merged into, no
 
 import logging
 from collections.abc import Callable, Iterator
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.sources.files import Files
@@ -31,6 +33,11 @@ _PUBLISHED = "_PUBLISHED"
 _FULL, _FOLDED, _ROWS, _CHANGES = "full", "folded", "rows", "changes"
 _WHOLE = (_FULL, _FOLDED)
 
+# The folders that appends and merges add to a table are worth folding together once there are this many.
+TIDY_AFTER = 8
+_BUCKET_BYTES = 2**26
+_MIN_BUCKETS, _MAX_BUCKETS = 16, 2**14
+
 
 class TableNotStored(LookupError):
     """No write of the table has been published yet."""
@@ -41,11 +48,18 @@ class _Part(NamedTuple):
     number: int
     kind: str
     label: str | None
+    since: int
+    buckets: int
 
     @classmethod
     def at(cls, path: str) -> "_Part":
-        number, kind, *label = path.rpartition("/")[2].split("-", 2)
-        return cls(path, int(number), kind, label[0] if label else None)
+        numbers, kind, *label = path.rpartition("/")[2].split("-", 2)
+        number, *fold = map(int, numbers.split("_"))
+        return cls(path, number, kind, label[0] if label else None, *(fold or (number, 1)))
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class Warehouse:
@@ -67,7 +81,7 @@ class Warehouse:
         if newest is None:
             raise TableNotStored(f"{name} is not stored in {self.root}")
         key = tuple(newest.label.split("-")) if newest.kind == _CHANGES else ()
-        return Table.like(name, self.spark.read.parquet(newest.path).drop("_removed", "_part"), key)
+        return Table.like(name, self.spark.read.parquet(newest.path).drop("_removed", "_part", "_bucket"), key)
 
     def create_views(self) -> None:
         """Make every table, as it is now, available to `spark.sql` under its name."""
@@ -85,9 +99,12 @@ class Warehouse:
         """Like `read`, but a table that was never written has no rows."""
         return self._combine(table, self._current_parts(table.name))
 
-    def read_subset(self, table: Table, subset: Subset) -> DataFrame:
-        """The rows that `subset` keeps, deciding on each row by itself. Only those go through the join with changes."""
-        return self._combine(table, self._current_parts(table.name), subset)
+    def read_subset(self, table: Table, subset: Subset = _all_rows, near: DataFrame | None = None) -> DataFrame:
+        """The rows that `subset` keeps, deciding on each row by itself. Only those go through the join with changes.
+
+        With `near`, which has the table's `bucket_by` columns, the buckets that hold none of its values aren't read.
+        """
+        return self._combine(table, self._current_parts(table.name), subset, near)
 
     def read_as_replaced(self, table: Table) -> DataFrame:
         """The table as `replace` last left it, before any later append or merge."""
@@ -116,6 +133,11 @@ class Warehouse:
         self._publish(part)
         return stored
 
+    def clear(self, table: Table) -> None:
+        """Leave the table without rows, if it is stored at all."""
+        if self.location(table.name):
+            self.replace(table, self.read(table).limit(0))
+
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add `rows` and return them. Nothing is added if rows are already stored under the same `label`."""
         if label and any(part.label == label for part in self._current_parts(table.name)):
@@ -136,50 +158,106 @@ class Warehouse:
     def compact(self, table: Table, min_writes: int = 1) -> None:
         """Fold the appends and merges, once there are `min_writes`, into one folder that needs no join to read."""
         parts = self._current_parts(table.name)
-        if sum(part.kind not in _WHOLE for part in parts) >= min_writes:
+        if sum(part.kind not in _WHOLE or part.buckets > 1 for part in parts) >= min_writes:
             # The newest label is kept, since a restarted stream may offer that batch again.
             folded = self._next_part(table.name, _FOLDED, parts[0].label)
             self._combine(table, parts).write.parquet(folded.path)
             self._publish(folded)
 
+    def tidy(self, table: Table) -> None:
+        """Fold the recent writes into one folder, in buckets, once there are `TIDY_AFTER` or they fill a bucket.
+
+        An older folder is taken along only if it isn't much larger than what is being folded. So a large base is left
+        alone, and both the folders and the times that a row is rewritten grow with the logarithm of the table's size.
+        """
+        parts = self._current_parts(table.name)
+        recent = list(takewhile(lambda part: part.since == part.number, parts))
+        overgrown = table.bucket_by and sum(self._files.size(part.path) for part in recent) >= _BUCKET_BYTES
+        if len(recent) < TIDY_AFTER and not overgrown:
+            return
+        taken, size = [], 0
+        for part in parts:
+            own = self._files.size(part.path)
+            due = part in recent and (table.bucket_by or part.kind not in _WHOLE)
+            if taken and not due and own > 2 * size:
+                break
+            taken.append(part)
+            size += own
+
+        kind = _FOLDED if taken == parts else taken[0].kind
+        rows = self._combine(table, taken, as_changes=kind == _CHANGES)
+        buckets = min(max(_MIN_BUCKETS, 2 ** (size // _BUCKET_BYTES).bit_length()), _MAX_BUCKETS) if table.bucket_by else 1
+        folded = self._next_part(table.name, kind, taken[0].label, f"_{taken[-1].since}_{buckets}")
+        if table.bucket_by:
+            dealt = rows.withColumn("_bucket", _bucket(table, buckets)).hint("rebalance", "_bucket")
+            dealt.write.parquet(folded.path, partitionBy="_bucket")
+        else:
+            rows.hint("rebalance").write.parquet(folded.path)
+        self._publish(folded)
+
     def superseded(self, table: Table) -> list[str]:
-        """The folders that a later whole table hides."""
+        """The folders that a later whole table or fold hides."""
         parts = self._current_parts(table.name)
-        written = self._files.matching_descending(f"{self.root}/{table.name}/*")
-        return [path for path in written if parts and _Part.at(path).number < parts[-1].number]
-
-    def _combine(self, table: Table, parts: list[_Part], subset: Subset = lambda rows: rows) -> DataFrame:
-        """The rows of `parts` that no later change replaces or removes."""
-        paths = [part.path for part in parts]
-        change_paths = [part.path for part in parts if part.kind == _CHANGES]
-        if not change_paths:
-            return subset(self.spark.read.schema(table.schema).parquet(*paths))
-        reader = self.spark.read.schema(_changes_of(table).schema)
+        written = map(_Part.at, self._files.matching_descending(f"{self.root}/{table.name}/*"))
+        return [part.path for part in written if parts and part.number < parts[0].number and part not in parts]
+
+    def _combine(
+        self,
+        table: Table,
+        parts: list[_Part],
+        subset: Subset = _all_rows,
+        near: DataFrame | None = None,
+        as_changes: bool = False,
+    ) -> DataFrame:
+        """The rows of `parts` that no later change replaces or removes; `as_changes`, with the removals themselves."""
+        folders = self._folders(table, parts, near)
+        paths = [path for part in parts for path in folders[part]]
+        change_paths = [path for part in parts if part.kind == _CHANGES for path in folders[part]]
+        if not change_paths and not as_changes:
+            return subset(self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True))
+        reader = self.spark.read.schema(_changes_of(table).schema).option("recursiveFileLookup", True)
         replaced = [f"old.{column} <=> new.{column}" for column in table.key] + ["coalesce(old._part, 0) < new._part"]
         return (
-            subset(reader.parquet(*paths).where("_removed IS NOT TRUE"))
+            subset(reader.parquet(*paths).where("true" if as_changes else "_removed IS NOT TRUE"))
             .alias("old")
             .join(reader.parquet(*change_paths).alias("new"), F.expr(" AND ".join(replaced)), "left_anti")
-            .select(*table.columns)
+            .select((_changes_of(table) if as_changes else table).columns)
         )
 
+    def _folders(self, table: Table, parts: list[_Part], near: DataFrame | None) -> dict[_Part, list[str]]:
+        """What to read of each part. Bucket counts are powers of two, so the finest buckets tell the coarser ones."""
+        folders = {part: [part.path] for part in parts}
+        finest = max((part.buckets for part in parts), default=1)
+        if near is not None and finest > 1:
+            touched = [bucket for (bucket,) in near.select(_bucket(table, finest)).distinct().collect()]
+            for part in parts:
+                wanted = {f"{part.path}/_bucket={bucket % part.buckets}" for bucket in touched}
+                if len(wanted) < part.buckets:
+                    folders[part] = sorted(wanted.intersection(self._files.matching_descending(f"{part.path}/*")))
+        return folders
+
     def _current_parts(self, name: str) -> list[_Part]:
-        """The published folders back to the last whole table, newest first."""
+        """The published folders back to the last whole table, newest first, without those that a fold hides."""
         parts = []
-        for part in self._published_parts(name):
-            parts.append(part)
-            if part.kind in _WHOLE:
-                break
+        for part in self._written_parts(name):
+            if (not parts or part.number < parts[-1].since) and self._is_published(part):
+                parts.append(part)
+                if part.kind in _WHOLE:
+                    break
         return parts
 
     def _published_parts(self, name: str) -> Iterator[_Part]:
-        markers = self._files.matching_descending(f"{self.root}/{name}/*/{_PUBLISHED}")
-        return (_Part.at(marker.rpartition("/")[0]) for marker in markers)
+        return filter(self._is_published, self._written_parts(name))
+
+    def _written_parts(self, name: str) -> Iterator[_Part]:
+        return map(_Part.at, self._files.matching_descending(f"{self.root}/{name}/*"))
 
-    def _next_part(self, name: str, kind: str, label: str | None = None) -> _Part:
-        newest = next(self._files.matching_descending(f"{self.root}/{name}/*"), None)
-        number = _Part.at(newest).number + 1 if newest else 1
-        folder = "-".join(filter(None, (f"{number:08d}", kind, label)))
+    def _is_published(self, part: _Part) -> bool:
+        return self._files.exists(f"{part.path}/{_PUBLISHED}")
+
+    def _next_part(self, name: str, kind: str, label: str | None = None, fold: str = "") -> _Part:
+        number = next((part.number + 1 for part in self._written_parts(name)), 1)
+        folder = "-".join(filter(None, (f"{number:08d}{fold}", kind, label)))
         return _Part.at(f"{self.root}/{name}/{folder}")
 
     def _publish(self, part: _Part) -> None:
@@ -187,5 +265,9 @@ class Warehouse:
         logger.info("Published %s", part.path)
 
 
+def _bucket(table: Table, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*table.bucket_by), F.lit(buckets))
+
+
 def _changes_of(table: Table) -> Table:
     return table.extended("_removed boolean, _part int")

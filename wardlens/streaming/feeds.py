@@ -20,16 +20,19 @@ FEED_QUALITY = Table(
     "received_date date, delivery_count bigint, message_count bigint, late_count bigint, keyless_count bigint, "
     "withdrawn_count bigint, no_event_time bigint, non_standard_category bigint",
     key=("received_date",),
+    bucket_by=("received_date",),
 )
 WATCH_LIST = Table(
     "live_severe_followup",
     "incident_id bigint, flagged_at timestamp_ntz, first_action_at timestamp_ntz, followed_up boolean",
     key=("incident_id",),
+    bucket_by=("incident_id",),
 )
 STATUS_CHANGES = Table(
     "live_status_changes",
     "message_id bigint, action_id bigint, changed_at timestamp_ntz, old_status string, new_status string",
-    key=("message_id",),
+    key=("action_id", "message_id"),
+    bucket_by=("action_id",),
 )
 
 _SEEN_MESSAGES = Table(
@@ -37,17 +40,21 @@ _SEEN_MESSAGES = Table(
     "message_id bigint, received_date date, deliveries bigint, late_count boolean, keyless_count boolean, "
     "withdrawn_count boolean, no_event_time boolean, non_standard_category boolean",
     key=("message_id",),
+    bucket_by=("received_date",),
 )
 _SIGNALS = Table(
     "live_severe_followup_history",
     "incident_id bigint, is_action boolean, changed_at timestamp_ntz",
     key=("incident_id", "is_action", "changed_at"),
+    bucket_by=("incident_id",),
 )
 _STATES = Table(
     "live_status_changes_history",
     "message_id bigint, action_id bigint, changed_at timestamp_ntz, first_status string, new_status string",
     key=("message_id",),
+    bucket_by=("action_id",),
 )
+_FIRST_STATUSES = Table("live_status_changes_start", "action_id bigint, first_status string", bucket_by=("action_id",))
 
 
 def merge_raw_incidents(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -56,7 +63,8 @@ def merge_raw_incidents(messages: DataFrame, warehouse: Warehouse) -> DataStream
     def merge(batch: DataFrame, label: str) -> None:
         INCIDENT_CHANGES.merge_raw(warehouse, INCIDENT_CHANGES.accept(warehouse, batch, label))
 
-    return write_batches(messages, warehouse, TRACKED_RAW_INCIDENTS, merge)
+    grown = [TRACKED_RAW_INCIDENTS, INCIDENT_CHANGES.journal, INCIDENT_CHANGES.quarantine]
+    return write_batches(messages, warehouse, TRACKED_RAW_INCIDENTS, merge, compacting=grown)
 
 
 def monitor_quality(messages: DataFrame, warehouse: Warehouse, late_hours: int = 24) -> DataStreamWriter:
@@ -129,15 +137,20 @@ def watch_severe_incidents(
 def track_status_changes(messages: DataFrame, warehouse: Warehouse, actions: DataFrame) -> DataStreamWriter:
     """Keep `STATUS_CHANGES`: the action messages whose status differs from the one just before them.
 
-    The clean `actions` give the status before an action's first message. A late message takes its proper place,
-    which can add, change or remove the rows around it.
+    The clean `actions` give the status before an action's first message; they are read once, when the job first runs
+    in a warehouse. A late message takes its proper place, which can add, change or remove the rows around it.
     """
-    first_statuses = actions.select("action_id", F.col("status").alias("first_status"))
+    if not warehouse.location(_FIRST_STATUSES.name):
+        warehouse.replace(_FIRST_STATUSES, actions.withColumnRenamed("status", "first_status"))
+    warehouse.tidy(_FIRST_STATUSES)
     status = F.when(F.col("withdrawn"), "withdrawn").otherwise(F.col("status"))
     states = standardize_actions(messages.dropna(subset="action_id")).select(
         "message_id", "action_id", "changed_at", status.alias("new_status")
     )
 
+    def condense(batch: DataFrame) -> DataFrame:
+        return lookup(batch.distinct(), warehouse.read_subset(_FIRST_STATUSES, near=batch), "action_id", "message_id")
+
     def changes(history: DataFrame) -> DataFrame:
         in_order = Sequences(materialize(history.distinct()), "action_id", ["changed_at", "message_id"])
         return (
@@ -149,7 +162,7 @@ def track_status_changes(messages: DataFrame, warehouse: Warehouse, actions: Dat
     return keep_current(
         states,
         warehouse,
-        condense=lambda batch: lookup(batch.distinct(), first_statuses, "action_id", "message_id"),
+        condense=condense,
         history=_STATES,
         per=["action_id"],
         derive=changes,

@@ -1,13 +1,13 @@
 """Streams over folders into which Parquet files are dropped, and replays of stored tables through them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardlens.operators.skew import on_all_cores
-from wardlens.sources.export import Export
+from wardlens.sources.export import Export, SchemaMismatch, schema_faults
 from wardlens.sources.files import Files
 from wardlens.sources.scratch import scratch_scope
 from wardlens.sources.tables import Table
@@ -28,18 +28,33 @@ def catch_up(writer: DataStreamWriter) -> None:
         query.stop()
 
 
-def replay(export: Export, tables: Sequence[Table], job: Callable[..., DataStreamWriter], deliveries: int = 3) -> None:
+def verify_newest(spark: SparkSession, folder: str, table: Table) -> None:
+    """Fail unless the file that came last into `folder` has the declared columns."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    for (path,) in files.orderBy(F.desc("modificationTime")).select("path").take(1):
+        if faults := schema_faults(spark, path, table):
+            raise SchemaMismatch(faults)
+
+
+def replay(
+    export: Export,
+    tables: Sequence[Table],
+    job: Callable[..., DataStreamWriter],
+    columns: Collection[str] = (),
+    deliveries: int = 3,
+) -> None:
     """Backfill a streaming job from whole exported tables. `job` is given one stream per table.
 
     The rows are dealt out over the deliveries in no particular order. The job is started anew for each delivery
-    and stops after it, as it would under a scheduler.
+    and stops after it, as it would under a scheduler. If it reads only some `columns`, no others are copied.
     """
     spark = export.spark
     turn = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(deliveries))
     with scratch_scope(spark) as root:
         files = Files(spark, root)
         for table in tables:
-            dealt = on_all_cores(export.read(table).withColumn("turn", turn), table.columns[0])
+            copied = [column for column in table.columns if column in columns or not columns]
+            dealt = on_all_cores(export.read(table).select(*copied, turn.alias("turn")), copied[0])
             dealt.write.parquet(f"{root}/dealt/{table.name}", partitionBy="turn")
             files.make_folder(f"{root}/inbox/{table.name}")
 

@@ -1,7 +1,6 @@
 """The streaming jobs with what each reads and keeps, ready to be backfilled or to follow an inbox."""
 
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wardlens.cleaning.snapshot import Snapshot
 from wardlens.plans.feeds import TRACKED_RAW_INCIDENTS
-from wardlens.session import setting
+from wardlens.session import session_with
+from wardlens.sources.export import Export
 from wardlens.sources.tables import ACTION_FEED, INCIDENT_FEED, LOCATIONS, RAW_INCIDENTS, Table
 from wardlens.sources.warehouse import Warehouse
 from wardlens.streaming import feeds, inbox, reports
@@ -17,48 +17,87 @@ from wardlens.streaming import feeds, inbox, reports
 
 @dataclass(frozen=True)
 class Job:
-    """`writer` takes a stream of each of `inputs`, the warehouse, and the `fixed` tables, and keeps `table`."""
+    """`writer` takes a stream of each of `inputs`, the warehouse, and the `fixed` tables, and keeps `table`.
+
+    `reads` names the input columns that it uses, if not all.
+    """
 
     writer: Callable[..., DataStreamWriter]
     inputs: Sequence[Table]
     table: Table
     fixed: Sequence[Callable[[Snapshot], DataFrame]] = ()
+    reads: Sequence[str] = ()
     state_partitions: int | None = None
 
     def backfill(self, data: Snapshot, warehouse: Warehouse) -> DataFrame:
         """Replay the export's input tables into a warehouse where the job has not run yet, and return its table."""
-        with self._state_sized(warehouse.spark):
-            inbox.replay(data, self.inputs, lambda *streams: self._writer(streams, data, warehouse))
+        source = Export(self._session(data.spark), data.folder)
+        source.verify(*self.inputs)
+        inbox.replay(source, self.inputs, lambda *streams: self._writer(streams, data, warehouse), self.reads)
         return warehouse.read_or_empty(self.table)
 
     def catch_up(self, folder: str, data: Snapshot, warehouse: Warehouse) -> None:
         """Work through the files that have come into `folder/TABLE` since the last run, for each input table."""
-        streams = [inbox.arrivals(warehouse.spark, f"{folder}/{table.name}", table) for table in self.inputs]
-        with self._state_sized(warehouse.spark):
-            inbox.catch_up(self._writer(streams, data, warehouse))
+        spark = self._session(data.spark)
+        for table in self.inputs:
+            inbox.verify_newest(spark, f"{folder}/{table.name}", table)
+        streams = [inbox.arrivals(spark, f"{folder}/{table.name}", table) for table in self.inputs]
+        inbox.catch_up(self._writer(streams, data, warehouse))
 
     def _writer(self, streams: Sequence[DataFrame], data: Snapshot, warehouse: Warehouse) -> DataStreamWriter:
         return self.writer(*streams, warehouse, *(read(data) for read in self.fixed))
 
-    def _state_sized(self, spark: SparkSession) -> AbstractContextManager:
+    def _session(self, spark: SparkSession) -> SparkSession:
         """Spark keeps a state store per shuffle partition, far too many for a state that fits in a few."""
         if self.state_partitions:
-            return setting(spark, "spark.sql.shuffle.partitions", self.state_partitions)
-        return nullcontext()
+            return session_with(spark, {"spark.sql.shuffle.partitions": str(self.state_partitions)})
+        return spark
 
 
 def _locations(data: Snapshot) -> DataFrame:
     return data.read(LOCATIONS)
 
 
-CLEANING = Job(reports.clean_reports, [RAW_INCIDENTS], reports.LIVE_INCIDENTS, [Snapshot.patients, _locations])
-DAILY_COUNTS = Job(reports.count_reports, [RAW_INCIDENTS], reports.LIVE_COUNTS, state_partitions=4)
-DUPLICATE_MARKS = Job(reports.mark_duplicates, [RAW_INCIDENTS], reports.LIVE_MARKS, [Snapshot.patients, _locations])
-BURSTS = Job(reports.detect_bursts, [RAW_INCIDENTS], reports.LIVE_BURSTS, [_locations])
+_REGISTERS = (Snapshot.patients, _locations)
+_PLACED = ("incident_id", "event_ts", "category", "location_id", "location_raw")
+_MESSAGE = ("message_id", "changed_at", "withdrawn")
+
+CLEANING = Job(reports.clean_reports, [RAW_INCIDENTS], reports.LIVE_INCIDENTS, _REGISTERS)
+DAILY_COUNTS = Job(
+    reports.count_reports,
+    [RAW_INCIDENTS],
+    reports.LIVE_COUNTS,
+    reads=("event_ts", "category", "severity"),
+    state_partitions=4,
+)
+DUPLICATE_MARKS = Job(
+    reports.mark_duplicates,
+    [RAW_INCIDENTS],
+    reports.LIVE_MARKS,
+    _REGISTERS,
+    reads=(*_PLACED, "patient_id", "patient_key_raw"),
+)
+BURSTS = Job(reports.detect_bursts, [RAW_INCIDENTS], reports.LIVE_BURSTS, [_locations], reads=_PLACED)
 RAW_MERGE = Job(feeds.merge_raw_incidents, [INCIDENT_FEED], TRACKED_RAW_INCIDENTS)
-FEED_QUALITY = Job(feeds.monitor_quality, [INCIDENT_FEED], feeds.FEED_QUALITY)
-SEVERE_FOLLOWUP = Job(feeds.watch_severe_incidents, [INCIDENT_FEED, ACTION_FEED], feeds.WATCH_LIST)
-STATUS_CHANGES = Job(feeds.track_status_changes, [ACTION_FEED], feeds.STATUS_CHANGES, [Snapshot.actions])
+FEED_QUALITY = Job(
+    feeds.monitor_quality,
+    [INCIDENT_FEED],
+    feeds.FEED_QUALITY,
+    reads=(*_MESSAGE, "received_at", "incident_id", "event_ts", "category"),
+)
+SEVERE_FOLLOWUP = Job(
+    feeds.watch_severe_incidents,
+    [INCIDENT_FEED, ACTION_FEED],
+    feeds.WATCH_LIST,
+    reads=(*_MESSAGE, "incident_id", "severity"),
+)
+STATUS_CHANGES = Job(
+    feeds.track_status_changes,
+    [ACTION_FEED],
+    feeds.STATUS_CHANGES,
+    [Snapshot.actions],
+    reads=(*_MESSAGE, "action_id", "status", "completed_on"),
+)
 
 BY_NAME = {
     "cleaning": CLEANING,

@@ -6,7 +6,8 @@ A backfill streams the input in several batches, and stops and restarts the job
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.cleaning.snapshot import Snapshot
-from wardlens.sources.tables import RAW_INCIDENTS
+from wardlens.plans.feeds import INCIDENT_CHANGES
+from wardlens.sources.tables import INCIDENT_FEED, RAW_INCIDENTS
 from wardlens.sources.warehouse import Warehouse
 from wardlens.streaming import jobs
 
@@ -32,10 +33,12 @@ def stream_location_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.BURSTS.backfill(Snapshot(spark, folder), Warehouse(spark))
 
 
-def stream_merge_incident_feed(spark: SparkSession, folder: str) -> DataFrame:
+def stream_merge_incident_feed(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The raw incident table, kept current from the stream of new, corrected and withdrawn reports."""
-    data, warehouse = Snapshot(spark, folder), Warehouse(spark)
+    data, warehouse = Snapshot(spark, folder), Warehouse(spark, target)
+    data.verify(RAW_INCIDENTS, INCIDENT_FEED)
     warehouse.replace(RAW_INCIDENTS, data.read(RAW_INCIDENTS))
+    INCIDENT_CHANGES.start_over(warehouse)
     return jobs.RAW_MERGE.backfill(data, warehouse)
 
 

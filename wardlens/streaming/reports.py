@@ -8,11 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wardlens.cleaning.incidents import link_locations, link_patients, standardize_incidents
 from wardlens.duplicates.marks import MATCH_COLUMNS, unsettled, with_duplicate_marks
+from wardlens.functions.times import month_of
+from wardlens.operators.changes import difference
 from wardlens.rules import SEVERE
 from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import DUPLICATE_COLUMNS, INCIDENTS, Table
 from wardlens.sources.warehouse import Warehouse
-from wardlens.streaming.sinks import keep_current, write_batches
+from wardlens.streaming.sinks import write_batches
 
 LIVE_INCIDENTS = INCIDENTS.without(DUPLICATE_COLUMNS, name="live_incident")
 LIVE_COUNTS = Table(
@@ -25,6 +27,7 @@ LIVE_MARKS = Table(
     "incident_id bigint, patient_id bigint, location_id bigint, category string, event_ts timestamp_ntz, "
     "duplicate_of_incident_id bigint",
     key=("incident_id",),
+    bucket_by=("patient_id",),
 )
 LIVE_BURSTS = Table(
     "live_location_bursts",
@@ -33,7 +36,8 @@ LIVE_BURSTS = Table(
     key=("location_id", "category", "first_event_ts"),
 )
 
-_STRETCHES = replace(LIVE_BURSTS, name="live_location_bursts_history")
+# Every run, however short, with the batch that last changed it.
+_RUNS = replace(LIVE_BURSTS.extended("batch string", "live_location_runs"), bucket_by=("location_id", "category"))
 
 
 def clean_reports(
@@ -45,7 +49,7 @@ def clean_reports(
         warehouse.append(LIVE_INCIDENTS, link_locations(link_patients(batch, patients), locations), label)
 
     standardized = standardize_incidents(reports).drop("description", "reported_by_raw", "says_no_harm")
-    return write_batches(standardized, warehouse, LIVE_INCIDENTS, store)
+    return write_batches(standardized, warehouse, LIVE_INCIDENTS, store, compacting=[LIVE_INCIDENTS])
 
 
 def count_reports(reports: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -76,7 +80,7 @@ def mark_duplicates(
     def update(batch: DataFrame, label: str) -> None:
         linked = link_locations(link_patients(batch, patients), locations)
         arrived = materialize(linked.select(*MATCH_COLUMNS)).dropna(subset="patient_id")
-        old = warehouse.read_subset(LIVE_MARKS, lambda marked: unsettled(marked, arrived))
+        old = warehouse.read_subset(LIVE_MARKS, lambda marked: unsettled(marked, arrived), near=arrived)
         # After a restart the batch may be stored already, so each report is taken once.
         compared = materialize(
             arrived.unionByName(old.withColumn("stored", F.lit(True)), allowMissingColumns=True)
@@ -95,44 +99,45 @@ def detect_bursts(
 ) -> DataStreamWriter:
     """Keep `LIVE_BURSTS`: runs of incidents of one category at one place, each within `gap_hours` of the last.
 
-    Incidents in the same slot of `gap_hours` on the clock always share a run. So only each slot's first and last
-    time and its count are kept, and the work for a place is bounded by the calendar however busy the place is.
+    Incidents in the same slot of `gap_hours` on the clock always share a run, so a batch is first summed per slot, and
+    the work for a place is bounded by the calendar however busy it is. Only the stored runs near the batch's own
+    times are joined up again.
     """
     place = ["location_id", "category"]
-    slot = [F.to_date("first_event_ts").alias("day"), F.floor(F.hour("first_event_ts") / gap_hours).alias("slot")]
+    first, last, gap = F.col("first_event_ts"), F.col("last_event_ts"), F.make_dt_interval(hours=F.lit(gap_hours))
     extent = [
-        F.min("first_event_ts").alias("first_event_ts"),
-        F.max("last_event_ts").alias("last_event_ts"),
+        F.min(first).alias("first_event_ts"),
+        F.max(last).alias("last_event_ts"),
         F.sum("incident_count").alias("incident_count"),
     ]
 
-    def per_slot(stretches: DataFrame) -> DataFrame:
-        return stretches.groupBy(*place, *slot).agg(*extent)
-
-    def condense(batch: DataFrame) -> DataFrame:
+    def per_slot(batch: DataFrame) -> DataFrame:
         moments = link_locations(batch, locations).selectExpr(
             *place, "event_ts AS first_event_ts", "event_ts AS last_event_ts", "1 AS incident_count"
         )
-        return per_slot(moments.dropna())
+        slots = moments.dropna().groupBy(*place, F.to_date(first), F.floor(F.hour(first) / gap_hours))
+        return slots.agg(*extent).select(LIVE_BURSTS.columns)
 
     def join_up(stretches: DataFrame) -> DataFrame:
-        in_time = Window.partitionBy(*place).orderBy("first_event_ts")
-        reach = F.lag("last_event_ts").over(in_time) + F.make_dt_interval(hours=F.lit(gap_hours))
-        return (
-            per_slot(stretches)
-            .withColumn("after_gap", F.col("first_event_ts") > reach)
-            .withColumn("run", F.count_if("after_gap").over(in_time))
-            .groupBy(*place, "run")
-            .agg(*extent)
-            .where(F.col("incident_count") >= min_incidents)
-        )
+        in_time = Window.partitionBy(*place).orderBy(first)
+        reach = F.max(last).over(in_time.rowsBetween(Window.unboundedPreceding, -1)) + gap
+        numbered = stretches.withColumn("after_gap", first > reach).withColumn("run", F.count_if("after_gap").over(in_time))
+        return numbered.groupBy(*place, "run").agg(*extent).drop("run")
 
-    return keep_current(
-        standardize_incidents(reports).select("incident_id", *place, "location_raw", "event_ts"),
-        warehouse,
-        condense=condense,
-        history=_STRETCHES,
-        per=place,
-        derive=join_up,
-        result=LIVE_BURSTS,
-    )
+    def update(batch: DataFrame, label: str) -> None:
+        arrived = materialize(per_slot(batch))
+        months = arrived.groupBy(F.struct(*place).alias("place"), month_of(first))
+        spans = months.agg((F.min(first) - gap).alias("since"), (F.max(last) + gap).alias("until"))
+        meets = (F.struct(*place) == F.col("place")) & (last >= F.col("since")) & (first <= F.col("until"))
+        nearby = materialize(warehouse.read_subset(_RUNS, lambda runs: runs.join(spans, meets, "left_semi"), arrived))
+        # The runs are stored last, so a batch that a restart offers again is complete if any of them has its label.
+        if not nearby.where(F.col("batch") == label).isEmpty():
+            return
+        old = nearby.drop("batch")
+        new = materialize(join_up(old.unionByName(arrived)))
+        is_burst = F.col("incident_count") >= min_incidents
+        warehouse.merge(LIVE_BURSTS, difference(old.where(is_burst), new.where(is_burst), _RUNS.key), "removed")
+        warehouse.merge(_RUNS, difference(old, new, _RUNS.key).withColumn("batch", F.lit(label)), "removed")
+
+    standardized = standardize_incidents(reports).select("incident_id", *place, "location_raw", "event_ts")
+    return write_batches(standardized, warehouse, LIVE_BURSTS, update, compacting=[LIVE_BURSTS, _RUNS])

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardlens.operators.changes import difference
@@ -13,9 +12,6 @@ from wardlens.sources.scratch import materialize, scratch_scope
 from wardlens.sources.tables import Table
 from wardlens.sources.warehouse import Warehouse
 
-# Tables that every batch reads or rewrites are compacted after this many batches.
-COMPACT_AFTER = 32
-
 
 def write_batches(
     stream: DataFrame,
@@ -33,7 +29,7 @@ def write_batches(
         with scratch_scope(warehouse.spark):
             write(batch, f"batch{number}")
         for grown in compacting:
-            warehouse.compact(grown, COMPACT_AFTER)
+            warehouse.tidy(grown)
 
     checkpoint = f"{warehouse.root}/_streams/{table.name}"
     return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
@@ -53,7 +49,8 @@ def keep_current(
 
     Each batch is condensed and added to `history`. The result is derived afresh for the groups that the batch
     touches, and only its differences are written. The history is a table rather than streaming state, since it
-    never expires and a single group of it can outgrow a task.
+    never expires and a single group of it can outgrow a task. Bucket both tables by `per`, so that a batch reads
+    only the buckets of its own groups.
     """
 
     def update(batch: DataFrame, label: str) -> None:
@@ -61,12 +58,10 @@ def keep_current(
         touched = added.select(*per).distinct()
         if not fits_broadcast(touched):
             touched = materialize(touched)
-        # Where groups follow the order of arrival, as days and new ids do, this lets the scans skip older files.
-        in_range = F.col(per[0]).between(*added.agg(F.min(per[0]), F.max(per[0])).first())
 
         def touched_rows(table: Table) -> DataFrame:
             return warehouse.read_subset(
-                table, lambda rows: lookup(rows.where(in_range), touched, per, table.key[-1], "left_semi")
+                table, lambda rows: lookup(rows, touched, per, table.key[-1], "left_semi"), near=touched
             )
 
         changes = difference(touched_rows(result), derive(touched_rows(history)), result.key)
