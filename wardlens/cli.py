@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens import catalog
 from wardlens.cleaning.snapshot import Snapshot
-from wardlens.plans import refresh, upkeep
+from wardlens.plans import integrity, publish, refresh, repairs, upkeep
 from wardlens.session import session_builder
 from wardlens.sources.export import Export
 from wardlens.sources.scratch import scratch_scope
@@ -37,17 +37,22 @@ def _parser() -> argparse.ArgumentParser:
         "source": {"help": "folder that holds the exported tables as NAME.parquet"},
         "target": {"help": "root folder of the warehouse"},
         "name": {"choices": list(catalog.queries()), "metavar": "name", "help": "a query from the list"},
+        "report": {"choices": sorted(publish.RESULTS), "metavar": "report", "help": "a report_* or audit_* name"},
         "job": {"choices": list(jobs.BY_NAME), "help": "a streaming job"},
         "inbox": {"help": "folder with a subfolder per streamed table, into which Parquet files are dropped"},
         "statement": {"help": "Spark SQL over the stored tables"},
         "--as-of": {"type": date.fromisoformat, "help": "day on which deadlines are judged (default: today)"},
         "--stop-after": {"choices": refresh.STAGES, "help": "last stage to run"},
+        "--strict": {"action": "store_true", "help": "fail if any row breaks a constraint"},
         "--output": {"help": "new folder for the whole result as Parquet (default: print its first rows)"},
     }
     commands = {
         "refresh": (_refresh, "source", "target", "--as-of", "--stop-after"),
         "resume": (_resume, "source", "target"),
         "apply-feeds": (_apply_feeds, "source", "target", "--as-of"),
+        "repair": (_repair, "target"),
+        "report": (_report, "target", "report", "--output"),
+        "check": (_check, "target", "--strict", "--output"),
         "stream": (_stream, "job", "inbox", "source", "target"),
         "compact": (_compact, "target"),
         "sql": (_sql, "target", "statement", "--output"),
@@ -80,6 +85,21 @@ def _apply_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
     upkeep.apply_feeds(Warehouse(spark, args.target), export.read(INCIDENT_FEED), export.read(ACTION_FEED), args.as_of)
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fill gaps in the stored incidents from the unambiguous proposals, and publish again."""
+    repairs.repair_incidents(Warehouse(spark, args.target)).groupBy("column_name").count().show()
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one report or audit over the tables of a warehouse as they now stand."""
+    _deliver(publish.stored_report(Warehouse(spark, args.target), args.report), args.output)
+
+
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check the keys, references and value lists of the rows stored in a warehouse."""
+    _deliver(integrity.check_warehouse(Warehouse(spark, args.target), args.strict), args.output)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Let a streaming job catch up with the files that have arrived. The export supplies the registers."""
     jobs.BY_NAME[args.job].catch_up(args.inbox, Snapshot(spark, args.source), Warehouse(spark, args.target))
@@ -107,4 +127,4 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
     else:
-        rows.show(truncate=60)
+        rows.show(40, truncate=60)

@@ -2,10 +2,10 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.constraints import dangling_ids, domain_counts, offending_keys
+from wardlens.operators.constraints import dangling_ids, domain_counts, offending_keys, require_none
 from wardlens.operators.joins import union_all
 from wardlens.session import for_each
 from wardlens.sources.scratch import materialize
@@ -76,6 +76,22 @@ def value_violations(raw: TableReader, incidents: DataFrame, actions: DataFrame)
     return union_all(counts)
 
 
+def check_warehouse(warehouse: Warehouse, strict: bool = False) -> DataFrame:
+    """Count the stored rows that break each declared key, reference and value list. With `strict`, any is an error.
+
+    A row breaks a key if its own is null or shared. Nothing is derived anew, and nothing in the warehouse changes.
+    """
+    clean = [
+        replace(table, parents={**table.parents, table.id: origin})
+        for table, origin in ((INCIDENTS, RAW_INCIDENTS), (ACTIONS, RAW_ACTIONS))
+    ]
+    checks = for_each(warehouse.spark, lambda table: materialize(_checked(warehouse, table)), [*RAW_TABLES, *clean])
+    counts = union_all(checks)
+    if strict:
+        require_none(counts.where(F.col("violation_count") > 0), "stored tables")
+    return counts
+
+
 def enforce_references(
     warehouse: Warehouse, raw: TableReader, patients: DataFrame, incidents: DataFrame, actions: DataFrame
 ) -> DataFrame:
@@ -98,6 +114,25 @@ def enforce_references(
     return union_all(verdicts)
 
 
+def _checked(warehouse: Warehouse, table: Table) -> DataFrame:
+    rows = warehouse.read(table)
+
+    def counted(column: str, check: str, violations: DataFrame, count: Column) -> DataFrame:
+        names = F.lit(column).alias("column_name"), F.lit(check).alias("check_type")
+        return violations.select(*names, F.coalesce(count, F.lit(0)).alias("violation_count"))
+
+    keys = offending_keys(rows, table.id, {table.name: F.lit(True)})
+    counts = [counted(table.id, "primary_key", keys, F.sum("row_count"))]
+    for column, parent in table.parents.items():
+        dangling = dangling_ids(rows, table.id, column, warehouse.read(parent).select(parent.id))
+        counts.append(counted(column, "foreign_key", dangling, F.count("*")))
+    if table.allowed:
+        counts.append(_named("check_type", "domain", domain_counts(rows, table.allowed).drop("checked_count")))
+    row_count = rows.agg(F.count("*")).scalar().alias("row_count")
+    found = union_all(counts).select("column_name", "check_type", row_count, "violation_count")
+    return _named("table_name", table.name, found)
+
+
 def _split(
     warehouse: Warehouse, table: Table, rows: DataFrame, raw: TableReader, parents: dict[str, DataFrame]
 ) -> list[DataFrame]:

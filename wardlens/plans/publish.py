@@ -1,6 +1,7 @@
-"""Publishing every report and audit from one state of the stored clean tables."""
+"""Every report and audit over the stored clean tables: one by name, or all published from one state of them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,65 +13,76 @@ from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import ACTIONS, INCIDENTS, PREPARED_PATIENTS, RAW_INCIDENTS, STAFF, Table, TableReader
 from wardlens.sources.warehouse import Warehouse
 
+Recipe = tuple[Callable[[DataFrame], DataFrame], str]
+
+# Each result as the function that makes it, and the stored table or the totals that it is made from.
+REPORTS: Mapping[str, Recipe] = {
+    "report_suspected_duplicates": (lambda marked: patients.suspected_duplicates(marked, marked), "incidents"),
+    "report_patients_by_mrn": (patients.register_by_record_number, "patients"),
+    "report_excluded_incidents": (volume.excluded_incidents, "days"),
+    "report_daily_counts": (volume.daily_counts, "days"),
+    "report_weekly_counts": (volume.weekly_counts, "days"),
+    "report_daily_spikes": (volume.daily_spikes, "days"),
+    "report_weekly_spikes": (volume.weekly_spikes, "days"),
+    "report_category_share": (volume.category_share, "incidents"),
+    "report_department_linkage": (departments.linkage, "departments"),
+    "report_severity_by_department": (departments.severity_spread, "departments"),
+    "report_severe_ratio": (departments.severe_ratio, "departments"),
+    "report_under_reporting": (departments.under_reporting, "departments"),
+    "report_followup_coverage": (followup.coverage, "coverage"),
+    "report_severe_followup": (followup.severe_coverage, "coverage"),
+    "report_completion_rate": (followup.completion_rate, "actions"),
+    "report_overdue_share": (followup.deadline_share, "actions"),
+    "report_overdue_share_known": (followup.known_deadline_share, "actions"),
+    "report_delay_summary": (delays.summary, "incidents"),
+    "report_delay_tails": (delays.tails, "incidents"),
+}
+AUDITS: Mapping[str, Recipe] = {
+    "audit_missing_patient": (audits.missing_patient, "incident_tallies"),
+    "audit_unknown_location": (audits.unknown_location, "incident_tallies"),
+    "audit_category_quality": (partial(audits.entry_quality, field="category"), "incident_tallies"),
+    "audit_severity_quality": (partial(audits.entry_quality, field="severity"), "incident_tallies"),
+    "audit_category_mismatch": (audits.category_mismatch, "incident_tallies"),
+    "audit_severity_mismatch": (audits.severity_mismatch, "incident_tallies"),
+    "audit_chronology": (audits.chronology, "incident_tallies"),
+    "audit_orphan_actions": (audits.orphan_actions, "action_tallies"),
+    "audit_incomplete_actions": (audits.incomplete_actions, "action_tallies"),
+    "audit_status_share": (audits.status_share, "actions"),
+}
+RESULTS = {**REPORTS, **AUDITS}
+
+_TABLES = {"incidents": INCIDENTS, "actions": ACTIONS, "patients": PREPARED_PATIENTS}
+_TOTALS: Mapping[str, Callable[[Warehouse, TableReader], DataFrame]] = {
+    "days": lambda clean, raw: volume.day_totals(clean.read(INCIDENTS)),
+    "departments": lambda clean, raw: departments.department_totals(clean.read(INCIDENTS), raw.read(STAFF)),
+    "coverage": lambda clean, raw: followup.coverage_totals(clean.read(INCIDENTS), clean.read(ACTIONS)),
+    "action_tallies": lambda clean, raw: audits.action_tallies(clean.read(ACTIONS)),
+    "incident_tallies": lambda clean, raw: audits.incident_tallies(
+        audits.with_harm_statements(clean.read(INCIDENTS), raw.read(RAW_INCIDENTS))
+    ),
+}
+
+
+def stored_report(warehouse: Warehouse, name: str) -> DataFrame:
+    """One of the `RESULTS` over the warehouse's tables as they now stand. Nothing is cleaned or written."""
+    if name not in RESULTS:
+        raise ValueError(f"unknown report {name!r}; the reports are {', '.join(sorted(RESULTS))}")
+    make, basis = RESULTS[name]
+    return make(_TOTALS[basis](warehouse, warehouse) if basis in _TOTALS else warehouse.read(_TABLES[basis]))
+
 
 def store_reports(warehouse: Warehouse, raw: TableReader) -> list[Table]:
-    """Store the nineteen reports, each as its own table. Work that several of them share is done once."""
-    incidents, actions = warehouse.read(INCIDENTS), warehouse.read(ACTIONS)
-    shared = [
-        volume.day_totals(incidents),
-        departments.department_totals(incidents, raw.read(STAFF)),
-        followup.coverage_totals(incidents, actions),
-    ]
-    days, by_department, coverage = for_each(warehouse.spark, materialize, shared)
-    return _store_all(
-        warehouse,
-        {
-            "report_suspected_duplicates": patients.suspected_duplicates(incidents, pointers=incidents),
-            "report_patients_by_mrn": patients.register_by_record_number(warehouse.read(PREPARED_PATIENTS)),
-            "report_excluded_incidents": volume.excluded_incidents(days),
-            "report_daily_counts": volume.daily_counts(days),
-            "report_weekly_counts": volume.weekly_counts(days),
-            "report_daily_spikes": volume.daily_spikes(days),
-            "report_weekly_spikes": volume.weekly_spikes(days),
-            "report_category_share": volume.category_share(incidents),
-            "report_department_linkage": departments.linkage(by_department),
-            "report_severity_by_department": departments.severity_spread(by_department),
-            "report_severe_ratio": departments.severe_ratio(by_department),
-            "report_under_reporting": departments.under_reporting(by_department),
-            "report_followup_coverage": followup.coverage(coverage),
-            "report_severe_followup": followup.severe_coverage(coverage),
-            "report_completion_rate": followup.completion_rate(actions),
-            "report_overdue_share": followup.deadline_share(actions),
-            "report_overdue_share_known": followup.known_deadline_share(actions),
-            "report_delay_summary": delays.summary(incidents),
-            "report_delay_tails": delays.tails(incidents),
-        },
-    )
+    """Store the nineteen reports, each as its own table."""
+    bases = _shared_bases(warehouse, raw, REPORTS)
+    return _store_all(warehouse, {name: make(bases[basis]) for name, (make, basis) in REPORTS.items()})
 
 
 def store_audit(warehouse: Warehouse, raw: TableReader) -> DataFrame:
     """Store the ten audits and the scorecard that sums them up. Returns the stored scorecard."""
-    incidents = audits.with_harm_statements(warehouse.read(INCIDENTS), raw.read(RAW_INCIDENTS))
-    actions = warehouse.read(ACTIONS)
-    tallies = [audits.incident_tallies(incidents), audits.action_tallies(actions)]
-    of_incidents, of_actions = for_each(warehouse.spark, materialize, tallies)
-    *_, scorecard = _store_all(
-        warehouse,
-        {
-            "audit_missing_patient": audits.missing_patient(of_incidents),
-            "audit_unknown_location": audits.unknown_location(of_incidents),
-            "audit_category_quality": audits.entry_quality(of_incidents, "category"),
-            "audit_severity_quality": audits.entry_quality(of_incidents, "severity"),
-            "audit_category_mismatch": audits.category_mismatch(of_incidents),
-            "audit_severity_mismatch": audits.severity_mismatch(of_incidents),
-            "audit_chronology": audits.chronology(of_incidents),
-            "audit_orphan_actions": audits.orphan_actions(of_actions),
-            "audit_incomplete_actions": audits.incomplete_actions(of_actions),
-            "audit_status_share": audits.status_share(actions),
-            "quality_scorecard": audits.scorecard(of_incidents, of_actions),
-        },
-    )
-    return warehouse.read(scorecard)
+    bases = _shared_bases(warehouse, raw, AUDITS)
+    results = {name: make(bases[basis]) for name, (make, basis) in AUDITS.items()}
+    results["quality_scorecard"] = audits.scorecard(bases["incident_tallies"], bases["action_tallies"])
+    return warehouse.read(_store_all(warehouse, results)[-1])
 
 
 def store_everything(warehouse: Warehouse) -> None:
@@ -92,6 +104,16 @@ def inventory(warehouse: Warehouse, reports: list[Table]) -> DataFrame:
     )
 
 
+def _shared_bases(warehouse: Warehouse, raw: TableReader, recipes: Mapping[str, Recipe]) -> dict[str, DataFrame]:
+    """What the results are made from. Totals that several of them share are worked out once."""
+
+    def prepare(basis: str) -> DataFrame:
+        return materialize(_TOTALS[basis](warehouse, raw)) if basis in _TOTALS else warehouse.read(_TABLES[basis])
+
+    bases = sorted({basis for _, basis in recipes.values()})
+    return dict(zip(bases, for_each(warehouse.spark, prepare, bases)))
+
+
 def _store_all(warehouse: Warehouse, results: Mapping[str, DataFrame]) -> list[Table]:
     tables = [Table.like(name, rows) for name, rows in results.items()]
     for_each(warehouse.spark, lambda table: warehouse.replace(table, results[table.name]), tables)

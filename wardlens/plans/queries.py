@@ -1,7 +1,7 @@
 """Each batch job from start to end over an export folder.
 
 The tables go to the warehouse at `target`, or to a new one in the shared checkpoint folder. A job that updates a
-stored table first builds that table from the export.
+stored table first builds that table from the export. Every job verifies all its inputs before it writes anything.
 """
 
 from datetime import date
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from wardlens.cleaning.snapshot import Snapshot
 from wardlens.operators.constraints import require_none
-from wardlens.plans import build, feeds, integrity, load, publish, refresh, upkeep
-from wardlens.reports import volume
+from wardlens.plans import build, feeds, history, integrity, load, publish, refresh, repairs, upkeep
+from wardlens.reports import followup, volume
 from wardlens.rules import SNAPSHOT_DATE
 from wardlens.session import together
 from wardlens.sources.export import Export
@@ -26,11 +26,17 @@ from wardlens.sources.tables import (
     INCIDENTS,
     LOCATIONS,
     PATIENTS,
+    PERSONS,
     PREPARED_PATIENTS,
+    RAW_ACTIONS,
     RAW_INCIDENTS,
+    RAW_TABLES,
+    STAFF,
 )
 from wardlens.sources.warehouse import Warehouse
 
+_LINKED_INCIDENTS = (RAW_INCIDENTS, PATIENTS, LOCATIONS)
+
 
 def load_raw_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the six raw tables, and account for every stored column."""
@@ -47,6 +53,7 @@ def load_incident_text_rows(spark: SparkSession, folder: str, target: str | None
 def prepare_patients(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the patients with repaired record numbers, and report those whose person is unknown."""
     export, warehouse = Export(spark, folder), Warehouse(spark, target)
+    export.verify(PATIENTS, PERSONS)
     patients = build.store_patients(warehouse, export.read(PATIENTS))
     integrity.store_dangling_references(warehouse, PREPARED_PATIENTS, export)
     return patients
@@ -55,6 +62,7 @@ def prepare_patients(spark: SparkSession, folder: str, target: str | None = None
 def build_clean_incidents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the clean incident table, and report its dangling ids."""
     data, warehouse = Snapshot(spark, folder), Warehouse(spark, target)
+    data.verify(*_LINKED_INCIDENTS, STAFF)
     incidents = build.store_incidents(warehouse, data, data.patients())
     integrity.store_dangling_references(warehouse, INCIDENTS, data)
     return incidents
@@ -65,6 +73,7 @@ def build_clean_actions(
 ) -> DataFrame:
     """Store the clean action table, and report its dangling ids."""
     export, warehouse = Export(spark, folder), Warehouse(spark, target)
+    export.verify(RAW_ACTIONS, RAW_INCIDENTS, STAFF)
     actions = build.store_actions(warehouse, export, as_of)
     integrity.store_dangling_references(warehouse, ACTIONS, export, incident_id=export.read(RAW_INCIDENTS))
     return actions
@@ -73,6 +82,7 @@ def build_clean_actions(
 def mark_duplicate_incidents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Mark the stored incidents that were probably reported again, each pointing at its next match."""
     data, warehouse = Snapshot(spark, folder), Warehouse(spark, target)
+    data.verify(*_LINKED_INCIDENTS)
     build.store_incidents(warehouse, data, data.patients())
     return build.store_duplicate_marks(warehouse).select("incident_id", *DUPLICATE_COLUMNS)
 
@@ -82,6 +92,7 @@ def publish_analytics_reports(
 ) -> DataFrame:
     """Store the nineteen reports, and list where each is and how many rows it has."""
     data, warehouse = Snapshot(spark, folder), Warehouse(spark, target)
+    data.verify(*_LINKED_INCIDENTS, RAW_ACTIONS, STAFF)
     together(
         spark,
         lambda: build.store_patients(warehouse, data.read(PATIENTS)),
@@ -97,6 +108,7 @@ def run_quality_audit(
 ) -> DataFrame:
     """Store the ten audits, and return their scorecard."""
     data, warehouse = Snapshot(spark, folder), Warehouse(spark, target)
+    data.verify(*_LINKED_INCIDENTS, RAW_ACTIONS)
     together(
         spark,
         lambda: build.store_incidents(warehouse, data, data.patients()),
@@ -107,7 +119,7 @@ def run_quality_audit(
 
 def full_refresh(spark: SparkSession, folder: str, target: str | None = None, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Run every stage in order, and return the final clean incident table."""
-    return refresh.refresh(spark, folder, target or scratch_path(spark, "warehouse"), as_of).read(INCIDENTS)
+    return _refreshed(spark, folder, target, as_of).read(INCIDENTS)
 
 
 def resume_refresh_after_stop(
@@ -148,6 +160,7 @@ def load_with_enforced_references(
 ) -> DataFrame:
     """Store the clean tables with their foreign keys enforced, and say which rows were refused and why."""
     data, warehouse = Snapshot(spark, folder, as_of), Warehouse(spark, target)
+    data.verify(*RAW_TABLES)
     incidents, actions = data.linked_incidents(), data.linked_actions()
     return integrity.enforce_references(warehouse, data, data.patients(), incidents, actions)
 
@@ -155,6 +168,7 @@ def load_with_enforced_references(
 def merge_incident_feed(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge the incident feed into the stored clean incidents, month by month."""
     data, warehouse = Snapshot(spark, folder), Warehouse(spark, target)
+    data.verify(*_LINKED_INCIDENTS, INCIDENT_FEED)
     patients, locations = data.patients(), data.read(LOCATIONS)
     build.store_incidents(warehouse, data, patients)
     for instalment in feeds.monthly_instalments(data.read(INCIDENT_FEED)):
@@ -167,6 +181,7 @@ def merge_action_feed(
 ) -> DataFrame:
     """Merge the action feed into the stored clean actions, and bring them to the day `as_of` on which it ends."""
     export, warehouse = Export(spark, folder), Warehouse(spark, target)
+    export.verify(RAW_ACTIONS, RAW_INCIDENTS, ACTION_FEED, INCIDENT_FEED)
     build.store_actions(warehouse, export, SNAPSHOT_DATE)
     winners = feeds.ACTION_CHANGES.accept(warehouse, export.read(ACTION_FEED))
     feeds.merge_actions(warehouse, winners, export.read(RAW_INCIDENTS), export.read(INCIDENT_FEED), as_of)
@@ -176,6 +191,7 @@ def merge_action_feed(
 def refresh_duplicate_marks(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Bring the stored duplicate marks up to date with the incident feed, and list those that changed."""
     data, warehouse = Snapshot(spark, folder), Warehouse(spark, target)
+    data.verify(*_LINKED_INCIDENTS, INCIDENT_FEED)
     build.store_incidents(warehouse, data, data.patients())
     build.store_duplicate_marks(warehouse)
     winners = feeds.INCIDENT_CHANGES.accept(warehouse, data.read(INCIDENT_FEED))
@@ -194,5 +210,49 @@ def refresh_overdue_status(
 def restate_daily_counts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Correct the published daily counts for the incident feed, and list the days that changed."""
     data, warehouse = Snapshot(spark, folder), Warehouse(spark, target)
+    data.verify(RAW_INCIDENTS, INCIDENT_FEED)
     warehouse.replace(upkeep.DAILY_COUNTS, volume.daily_counts(volume.day_totals(data.incidents())))
     return upkeep.restate_counts(warehouse, data.read(RAW_INCIDENTS), data.read(INCIDENT_FEED))
+
+
+def incremental_refresh(
+    spark: SparkSession, folder: str, target: str | None = None, as_of: date = date(2026, 4, 1)
+) -> DataFrame:
+    """Apply both feeds to a refreshed warehouse and publish again; return its incidents with their action counts."""
+    export = Export(spark, folder)
+    export.verify(INCIDENT_FEED, ACTION_FEED)
+    warehouse = _refreshed(spark, folder, target)
+    upkeep.apply_feeds(warehouse, export.read(INCIDENT_FEED), export.read(ACTION_FEED), as_of)
+    counted = followup.with_action_totals(warehouse.read(INCIDENTS), warehouse.read(ACTIONS))
+    return counted.select(*INCIDENTS.columns, "action_count", F.col("overdue_count").alias("overdue_action_count"))
+
+
+def run_stored_report(
+    spark: SparkSession, folder: str, target: str | None = None, name: str = "report_severity_by_department"
+) -> DataFrame:
+    """Merge the incident feed into a refreshed warehouse, and run one report over its tables without publishing."""
+    messages = Export(spark, folder).read(INCIDENT_FEED)
+    warehouse = _refreshed(spark, folder, target)
+    for instalment in feeds.monthly_instalments(messages):
+        winners = feeds.INCIDENT_CHANGES.accept(warehouse, instalment)
+        feeds.INCIDENT_CHANGES.merge_raw(warehouse, winners)
+        feeds.merge_incidents(warehouse, winners, warehouse.read(PREPARED_PATIENTS), warehouse.read(LOCATIONS))
+    return publish.stored_report(warehouse, name)
+
+
+def apply_proposed_repairs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Fill gaps in a refreshed warehouse's incidents from the unambiguous proposals, and return the log of changes."""
+    return repairs.repair_incidents(_refreshed(spark, folder, target))
+
+
+def build_incident_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Store every version of each incident with the time it was valid, so that earlier figures can be reproduced."""
+    data, warehouse = Snapshot(spark, folder), Warehouse(spark, target)
+    data.verify(*_LINKED_INCIDENTS, INCIDENT_FEED)
+    history.start_history(warehouse, data.linked_incidents())
+    history.add_versions(warehouse, data.read(INCIDENT_FEED), data.patients(), data.read(LOCATIONS))
+    return warehouse.read(history.HISTORY)
+
+
+def _refreshed(spark: SparkSession, folder: str, target: str | None, as_of: date = SNAPSHOT_DATE) -> Warehouse:
+    return refresh.refresh(spark, folder, target or scratch_path(spark, "warehouse"), as_of)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.cleaning.actions import deadline_class
 from wardlens.duplicates.marks import unsettled, with_duplicate_marks
 from wardlens.functions.times import date_or_today, parse_time
+from wardlens.operators.constraints import validate
 from wardlens.plans.feeds import (
     ACTION_CHANGES,
     INCIDENT_CHANGES,
@@ -20,6 +21,7 @@ from wardlens.plans.feeds import (
 from wardlens.plans.integrity import store_dangling_references
 from wardlens.plans.publish import store_everything
 from wardlens.rules import PENDING
+from wardlens.session import for_each
 from wardlens.sources.scratch import materialize, scratch_scope
 from wardlens.sources.tables import INCIDENTS, LOCATIONS, PREPARED_PATIENTS, Table
 from wardlens.sources.warehouse import Warehouse
@@ -32,8 +34,8 @@ def apply_feeds(
 ) -> None:
     """Bring a refreshed warehouse up to date with an instalment of both feeds, and publish everything again.
 
-    The tables and reports end up as a full refresh of the changed records would leave them. After a failure, run
-    it again with the same messages.
+    The tables and reports end up as a full refresh of the changed records would leave them. A broken key or a value
+    outside its list stops it before anything is published. After a failure, run it again with the same messages.
     """
     with scratch_scope(warehouse.spark):
         reports = INCIDENT_CHANGES.accept(warehouse, incident_messages)
@@ -44,11 +46,20 @@ def apply_feeds(
         ACTION_CHANGES.merge_raw(warehouse, items)
         merge_actions(warehouse, items, warehouse.read(INCIDENTS), warehouse.read(INCIDENT_CHANGES.journal), as_of)
 
-        # Publishing reads the clean tables many times, so their changes are folded in once beforehand.
-        for table in (TRACKED_INCIDENTS, TRACKED_ACTIONS):
-            warehouse.compact(table)
-            store_dangling_references(warehouse, table, tables=warehouse)
-        store_everything(warehouse)
+        for feed in (INCIDENT_CHANGES, ACTION_CHANGES):
+            for table in (feed.records, feed.journal, feed.quarantine):
+                warehouse.tidy(table)
+        republish(warehouse)
+
+
+def republish(warehouse: Warehouse) -> None:
+    """Check the stored clean tables as they now stand, report their dangling ids, and publish every result again."""
+    clean = (TRACKED_INCIDENTS, TRACKED_ACTIONS)
+    # Publishing reads the clean tables many times, so their changes are folded in once beforehand.
+    for_each(warehouse.spark, warehouse.compact, clean)
+    for_each(warehouse.spark, lambda table: validate(table, warehouse.read(table)), clean)
+    for_each(warehouse.spark, lambda table: store_dangling_references(warehouse, table, tables=warehouse), clean)
+    store_everything(warehouse)
 
 
 def advance_deadlines(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
