@@ -9,8 +9,6 @@ from tests.comparison import bag
 from tests.llm.corpora import ODD_ROWS, documents
 from wardlens.llm import queries, sharding
 
-KEY = ["doc_id"]
-
 
 def assert_gapless(places):
     by_shard = defaultdict(list)
@@ -25,22 +23,26 @@ def spread(rows, size="size"):
 
 
 def test_rebalancing_edits_the_stored_map_and_moves_little(spark, warehouse):
-    rows = spark.range(30_000).selectExpr("id AS doc_id", "1 + id % 997 AS size")
-    first, same, grown, shrunk = (sharding.rebalance(warehouse, rows, KEY, F.col("size"), n) for n in (16, 16, 17, 8))
+    rows = spark.range(30_000).selectExpr("id AS doc_id", "string(id) AS text", "1 + id % 997 AS size")
+    first, same, grown, shrunk = (sharding.rebalance(warehouse, rows, F.col("size"), n) for n in (16, 16, 17, 8))
     for slot_map in (first, grown, shrunk):
-        shards, gap = spread(rows.withColumn("shard", slot_map.shard(KEY)))
+        shards, gap = spread(rows.withColumn("shard", slot_map.shard(slot_map.slot())))
         assert shards == slot_map.shards and gap <= 0.01
 
     assert not same.moved_since(first)
     assert {grown.shard_of[slot] for slot in grown.moved_since(first)} >= {16}
-    assert rows.where(first.shard(KEY) != grown.shard(KEY)).count() < 1.3 * 30_000 / 17
+    assert rows.where(first.shard(first.slot()) != grown.shard(grown.slot())).count() < 1.3 * 30_000 / 17
     assert all(grown.shard_of[slot] >= 8 for slot in shrunk.moved_since(grown))
     assert [sharding.load_map(warehouse, version) for version in (1, 3, None, 9)] == [first, grown, shrunk, None]
 
 
-def test_a_third_of_the_rows_being_copies_upsets_nothing(spark, warehouse, as_if_large):
-    rows = spark.range(3000).selectExpr("id AS doc_id", "if(id % 3 = 0, repeat('copy', 50), string(id)) AS text")
-    placed = sharding.assign(rows, KEY, sharding.rebalance(warehouse, rows, KEY, F.length("text"), 16))
+def test_copies_stay_together_unless_they_are_a_third_of_the_rows(spark, warehouse, as_if_large):
+    rows = spark.range(6000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'a copy', string(id % 3000)) AS text")
+    slot_map = sharding.rebalance(warehouse, rows, F.length("text"), 16)
+    placed = sharding.assign(rows, slot_map)
+    assert len(slot_map.spread) == 1 and sharding.load_map(warehouse) == slot_map
+    homes = placed.groupBy("text").agg(F.count_distinct("shard").alias("shards"))
+    assert homes.where("shards > 1").collect() == [("a copy", 16)]
     shards, gap = spread(placed.withColumn("size", F.length("text")))
     assert shards == 16 and gap < 0.02
     assert_gapless(placed.select("shard", "position").collect())
@@ -48,8 +50,8 @@ def test_a_third_of_the_rows_being_copies_upsets_nothing(spark, warehouse, as_if
 
 def test_odd_rows_are_written_whole(spark, warehouse, tmp_path):
     docs = documents(spark, ODD_ROWS)
-    slot_map = sharding.rebalance(warehouse, docs, KEY, F.octet_length("text"), 3)
-    sharding.write_shards(docs.withColumn("shard", F.lit("old")), KEY, slot_map, str(tmp_path / "shards"))
+    slot_map = sharding.rebalance(warehouse, docs, F.octet_length("text"), 3)
+    sharding.write_shards(sharding.assign(docs.withColumn("shard", F.lit("old")), slot_map), str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
     assert bag(written.select(docs.columns)) == bag(docs)
     assert all(slot_map.shard_of[row.virtual_slot] == row.shard for row in written.collect())
@@ -58,15 +60,16 @@ def test_odd_rows_are_written_whole(spark, warehouse, tmp_path):
 
 def test_an_empty_table_and_too_many_shards(spark, warehouse):
     docs = documents(spark, [])
-    slot_map = sharding.rebalance(warehouse, docs, KEY, F.lit(1), 4, slots=8)
-    assert slot_map.shard_of == (0, 1, 2, 3, 0, 1, 2, 3) and sharding.assign(docs, KEY, slot_map).isEmpty()
+    slot_map = sharding.rebalance(warehouse, docs, F.lit(1), 4, slots=8)
+    assert slot_map.shard_of == (0, 1, 2, 3, 0, 1, 2, 3) and sharding.assign(docs, slot_map).isEmpty()
     with pytest.raises(ValueError, match="8 slots"):
-        sharding.rebalance(warehouse, docs, KEY, F.lit(1), 9)
+        sharding.rebalance(warehouse, docs, F.lit(1), 9)
 
 
 def test_the_shards_of_a_corpus(spark, small_export):
     rows = queries.shard_assignments(spark, small_export)
-    texts = [(doc["doc_id"], doc["text"].encode()) for doc in pq.read_table(f"{small_export}/documents.parquet").to_pylist()]
+    docs = pq.read_table(f"{small_export}/documents.parquet").to_pylist()
+    texts = [(doc["doc_id"], doc["text"].encode()) for doc in docs]
     assert bag(rows.select("doc_id", "size", "text_crc32")) == Counter((i, len(t) + 1, zlib.crc32(t)) for i, t in texts)
     shards, gap = spread(rows)
     assert shards == 16 and gap < 0.01

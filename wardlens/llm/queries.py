@@ -42,7 +42,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = language_model.train(docs.where(~held_out))
     train_tokens = F.lit(model.vocabulary.total).cast("bigint")
     scored = language_model.score(docs, model).withColumns({"held_out": held_out, "train_tokens": train_tokens})
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+    )
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,11 +112,16 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
 def shard_assignments(spark: SparkSession, folder: str, target: str | None = None, shards: int = 16) -> DataFrame:
     """Each document's shard and its place there, with shards of near-equal bytes. The slot map goes to `target`."""
     content = F.coalesce("text", F.lit("")).cast("binary")
-    measures = {"size": F.length(content).cast("bigint") + 1, "text_crc32": F.crc32(content)}
-    records = materialize(read_table(spark, folder, "documents").select("doc_id", "text").withColumns(measures).drop("text"))
-    key = ["doc_id", "text_crc32"]
-    slot_map = sharding.rebalance(Warehouse(spark, target), records, key, F.col("size"), shards)
-    return sharding.assign(records, key, slot_map).selectExpr(
+    records = materialize(
+        read_table(spark, folder, "documents").select(
+            "doc_id",
+            (F.length(content).cast("bigint") + 1).alias("size"),
+            F.crc32(content).alias("text_crc32"),
+            F.xxhash64(content).alias("text_hash"),
+        )
+    )
+    slot_map = sharding.rebalance(Warehouse(spark, target), records, F.col("size"), shards, group_col="text_hash")
+    return sharding.assign(records, slot_map, group_col="text_hash").selectExpr(
         *("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "position AS slot"),
         *("CAST(NULL AS int) AS grown_shard", "virtual_slot", f"{slot_map.version} AS map_version"),
     )

@@ -1,14 +1,13 @@
 """Shards of near-equal bytes, through a fixed number of virtual slots.
 
-A record's key decides its slot for good. A stored, versioned map says which shard holds each slot. Rebalancing edits
-that map, so records move only slot by slot, and most stay where they are.
+A hash of its group, by default its text, decides a record's slot, so that copies end up together. A stored, versioned
+map says which shard holds each slot. Rebalancing edits that map, so records move slot by slot, and most stay.
 
-A null key hashes like any other value, and a null size is 0. Rows with equal keys share a slot, so choose a key that
-tells rows apart. Shards differ by no more than the tolerance, or else the smallest slot of the fullest shard.
+A group too heavy for one slot is listed in the map, and its records are spread over all slots by their ids. Null
+groups and ids hash like any other value, a null size is 0, and repeated rows each get a place of their own.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,90 +17,120 @@ from pyspark.sql import functions as F
 from wardlens.sources.tables import Table
 from wardlens.sources.warehouse import Warehouse
 
-SLOT_MAPS = Table("shard_slot_maps", "version int, shards int, slot int, shard int, bytes bigint", ("version", "slot"))
+SLOT_MAPS = Table(
+    "shard_slot_maps",
+    "version int, shards int, slot int, shard int, bytes bigint, spread_groups array<bigint>",
+    key=("version", "slot"),
+)
+
+# A group is heavy if it is over half a shard, or else both over this many mean slots and over this many bytes.
+_HEAVY_SLOTS, _HEAVY_BYTES = 4, 2**24
 
 
 @dataclass(frozen=True)
 class SlotMap:
-    """One version of the map. `shard_of` has the shard of each slot."""
+    """One version of the map. `shard_of` has the shard of each slot, and `spread` the hashes of the heavy groups."""
 
     version: int
     shards: int
     shard_of: tuple[int, ...]
+    spread: frozenset[int] = frozenset()
+
+    def slot(self, id_col: str = "doc_id", group_col: str = "text") -> Column:
+        group = F.xxhash64(group_col)
+        hashed = F.when(group.isin(sorted(self.spread)), F.xxhash64(group, id_col)).otherwise(group)
+        return F.pmod(hashed, F.lit(len(self.shard_of))).cast("int")
 
-    def shard(self, key: Sequence[str]) -> Column:
-        """The shard of each row."""
-        return F.lit(np.array(self.shard_of, np.int32))[slot_of(key, len(self.shard_of))]
+    def shard(self, slot: Column) -> Column:
+        return F.lit(np.array(self.shard_of, np.int32))[slot]
 
     def moved_since(self, earlier: "SlotMap") -> list[int]:
-        """The slots whose records have to move."""
+        """The slots that have changed their shard."""
         return [slot for slot, shard in enumerate(self.shard_of) if shard != earlier.shard_of[slot]]
 
 
-def slot_of(key: Sequence[str], slots: int) -> Column:
-    return F.pmod(F.xxhash64(*key), F.lit(slots)).cast("int")
-
-
 def load_map(warehouse: Warehouse, version: int | None = None) -> SlotMap | None:
     """A stored version of the map, by default the latest; None if there is no such version."""
     stored = warehouse.read_or_empty(SLOT_MAPS)
     wanted = stored.agg(F.max("version")).scalar() if version is None else version
     rows = sorted(stored.where(F.col("version") == wanted).collect())
-    return SlotMap(rows[0].version, rows[0].shards, tuple(row.shard for row in rows)) if rows else None
+    if not rows:
+        return None
+    spread = frozenset(group for row in rows for group in row.spread_groups)
+    return SlotMap(rows[0].version, rows[0].shards, tuple(row.shard for row in rows), spread)
 
 
 def rebalance(
     warehouse: Warehouse,
     rows: DataFrame,
-    key: Sequence[str],
     size: Column,
     shards: int,
+    id_col: str = "doc_id",
+    group_col: str = "text",
     slots: int = 4096,
     tolerance: float = 0.01,
 ) -> SlotMap:
     """Sum the `size` of all rows per slot, and store the next version of the map, which has `shards` shards.
 
     The first version fixes the number of `slots`. Later ones start from the one before, and move slots until the
-    fullest and the emptiest shard differ by at most `tolerance` of the mean. Without rows, slots are dealt out in turn.
+    fullest and the emptiest shard differ by at most `tolerance` of the mean, or no single move brings them closer.
+    Without rows, slots are dealt out in turn.
     """
-    latest = load_map(warehouse)
-    before = np.array(latest.shard_of) if latest else np.full(slots, shards)
-    if not 0 < shards <= len(before):
-        raise ValueError(f"{len(before)} slots can't be dealt to {shards} shards")
-    weights = np.zeros(len(before), np.int64)
-    for slot, total in rows.groupBy(slot_of(key, len(before))).agg(F.sum(size)).collect():
-        weights[slot] = total or 0
-
-    after = _balanced(before, weights, shards, tolerance)
-    edited = SlotMap(latest.version + 1 if latest else 1, shards, tuple(after.tolist()))
-    entries = warehouse.spark.createDataFrame(pa.table({"slot": range(len(after)), "shard": after, "bytes": weights}))
+    draft = load_map(warehouse) or SlotMap(0, 0, (shards,) * slots)
+    slots = len(draft.shard_of)
+    if not 0 < shards <= slots:
+        raise ValueError(f"{slots} slots can't be dealt to {shards} shards")
+    records = rows.select(F.col(id_col).alias("id"), F.col(group_col).alias("group"), size.alias("size"))
+
+    weights = _bytes_per_slot(records, draft)
+    limit = float(min(weights.sum() / shards / 2, max(_HEAVY_SLOTS * weights.mean(), _HEAVY_BYTES)))
+    if crowded := np.flatnonzero(weights > limit).tolist():
+        groups = records.where(draft.slot("id", "group").isin(crowded)).groupBy(F.xxhash64("group"))
+        heavy = groups.agg(F.sum("size").alias("size")).where(F.col("size") > limit).collect()
+        draft = replace(draft, spread=draft.spread | {group for group, _ in heavy})
+        weights = _bytes_per_slot(records, draft)
+
+    shard_of = _balanced(np.array(draft.shard_of), weights, shards, tolerance)
+    edited = SlotMap(draft.version + 1, shards, tuple(shard_of.tolist()), draft.spread)
+    spread = [[group for group in edited.spread if group % slots == slot] for slot in range(slots)]
+    columns = [range(slots), shard_of, weights, pa.array(spread, pa.list_(pa.int64()))]
+    entries = warehouse.spark.createDataFrame(pa.table(columns, SLOT_MAPS.columns[2:]))
     warehouse.append(SLOT_MAPS, entries.withColumns({"version": F.lit(edited.version), "shards": F.lit(shards)}))
     return edited
 
 
-def assign(rows: DataFrame, key: Sequence[str], slot_map: SlotMap) -> DataFrame:
+def assign(rows: DataFrame, slot_map: SlotMap, id_col: str = "doc_id", group_col: str = "text") -> DataFrame:
     """Set `virtual_slot`, `shard` and `position` on every row, in place of any columns of those names.
 
-    Positions count each shard's rows from 0 without gaps, by slot and then key; rows with equal keys in any order.
+    Positions count each shard's rows from 0 without gaps, by slot, group and id; rows that tie come in any order.
     Rows are numbered within their slots, so no task has to sort a whole shard.
     """
-    slot = slot_of(key, len(slot_map.shard_of))
     placed = rows.select(
-        F.struct("*").alias("row"), F.struct(*key).alias("key"), slot.alias("slot"), slot_map.shard(key).alias("shard")
+        F.struct("*").alias("row"),
+        F.struct(F.xxhash64(group_col), id_col).alias("order"),
+        slot_map.slot(id_col, group_col).alias("slot"),
     )
-    counts = placed.groupBy("slot", "shard").count()
+    counts = placed.groupBy("slot").count().withColumn("shard", slot_map.shard(F.col("slot")))
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("slot")) - F.col("count")
     # There is at most one offset per slot.
-    offsets = F.broadcast(counts.select("slot", before.alias("offset")))
-    position = F.col("offset") + F.row_number().over(Window.partitionBy("slot").orderBy("key")) - 1
+    offsets = F.broadcast(counts.select("slot", "shard", before.alias("offset")))
+    position = F.col("offset") + F.row_number().over(Window.partitionBy("slot").orderBy("order")) - 1
     row = F.col("row").withField("virtual_slot", F.col("slot")).withField("shard", F.col("shard"))
     numbered = placed.join(offsets, "slot").withColumn("position", position)
     return numbered.select(row.withField("position", F.col("position")).alias("row")).select("row.*")
 
 
-def write_shards(rows: DataFrame, key: Sequence[str], slot_map: SlotMap, path: str) -> None:
-    """Write the assigned rows as Parquet to `path/shard=N/virtual_slot=M`, so that a slot can move as a folder."""
-    assign(rows, key, slot_map).write.parquet(path, partitionBy=["shard", "virtual_slot"])
+def write_shards(assigned: DataFrame, path: str) -> None:
+    """Write assigned rows as Parquet to `path/shard=N/virtual_slot=M`, so that a slot can move as a folder."""
+    folders = ["shard", "virtual_slot"]
+    assigned.sortWithinPartitions(*folders, "position").write.parquet(path, partitionBy=folders)
+
+
+def _bytes_per_slot(records: DataFrame, slot_map: SlotMap) -> np.ndarray:
+    weights = np.zeros(len(slot_map.shard_of), np.int64)
+    for slot, total in records.groupBy(slot_map.slot("id", "group")).sum("size").collect():
+        weights[slot] = total or 0
+    return weights
 
 
 def _balanced(shard_of: np.ndarray, weights: np.ndarray, shards: int, tolerance: float) -> np.ndarray:
