@@ -58,7 +58,8 @@ def test_hits_equal_brute_force(spark, options):
         return "".join(pick.choice(["a", "A", "é"]) + pick.choice([" ", ", ", "_\n"]) for _ in range(words))
 
     items = [(number, text(pick.randint(6, 14))) for number in range(12)]
-    items += [(20, None), (21, "?!"), (None, "one"), (22, "la la"), (22, "la la"), (23, "LA-la"), (24, LONG_TEXT[-150:])]
+    items += [(20, None), (21, "?!"), (None, "one"), (22, "la la"), (22, "la la"), (23, "LA-la")]
+    items.append((24, LONG_TEXT[-150:]))
     rows = [*ODD_ROWS, *((100 + number, text(pick.randint(0, 80))) for number in range(60))]
     found = find_contamination(documents(spark, rows), benchmark(spark, items), **options)
     assert "Exchange" not in plan_text(found)
@@ -77,9 +78,8 @@ def test_spans_are_cut_until_none_is_left(spark):
     docs = documents(spark, [*ODD_ROWS, (30, "Red fox."), *((31, text) for text in edits)]).coalesce(1)
     cleaned = remove_contamination(docs, benchmark(spark, [(1, "red fox"), (2, "blue hen")]), length_col="n_chars")
     assert cleaned.dtypes == docs.dtypes
-    assert bag(cleaned.select("doc_id", "text", "n_chars")) == Counter(
-        [*((*row, None) for row in ODD_ROWS), *((31, new, len(new) if new != old else None) for old, new in edits.items())]
-    )
+    edited = [(31, new, len(new) if new != old else None) for old, new in edits.items()]
+    assert bag(cleaned.select("doc_id", "text", "n_chars")) == Counter([(*row, None) for row in ODD_ROWS] + edited)
 
 
 def test_empty_tables(spark):

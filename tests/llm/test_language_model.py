@@ -74,10 +74,11 @@ def test_counts_and_base_scores_are_exact_whether_counts_are_sent_or_joined(spar
         return sorted(language_model.score(documents(spark, scored), model).collect(), key=lambda row: str(row[:4]))
 
     sent, joined = rows(documents(spark, training)), rows(documents(spark, training).repartition(3), common_tokens=50)
-    expected = Counter(
-        (id_, len(row), sum(token in counts for token in row), round(sum(math.log10((counts[t] + 1) / divisor) for t in row), 4))
-        for id_, row in ((id_, tokens(text)) for id_, text in scored)
-    )
+    expected = Counter()
+    for id_, text in scored:
+        seen = [counts[token] for token in tokens(text)]
+        base_score = sum(math.log10((count + 1) / divisor) for count in seen)
+        expected[id_, len(seen), sum(map(bool, seen)), round(base_score, 4)] += 1
     assert Counter((*row[:3], round(row.base_score, 4)) for row in sent) == expected
     assert Counter((*row[:3], round(row.base_score, 4)) for row in joined) == expected
     assert [row.score for row in joined] == pytest.approx([row.score for row in sent], rel=1e-5)

@@ -29,7 +29,8 @@ def test_every_template_is_named_at_every_alignment():
     index = LicenseIndex()
     for name, wording in TEMPLATES:
         texts = [f"{prose(lead, lead)} {wording.upper()}. {prose(99, lead % 3)}" for lead in range(40)]
-        assert {tuple(match["license"] for match in found) for found in index.scan(pa.array(texts)).to_pylist()} == {(name,)}
+        for found in index.scan(pa.array(texts)).to_pylist():
+            assert [match["license"] for match in found] == [name]
 
 
 def test_altered_notices_are_found_exactly_when_enough_is_contained():
@@ -56,7 +57,8 @@ def test_the_bands_are_just_enough(similarity):
 
 def test_odd_rows_and_the_places_of_matches(spark):
     noticed = f"é😀 # All rights\n# reserved. {LONG_TEXT} Licensed under CC BY-NC 4.0; all rights reserved"
-    scanned = scan_licenses(documents(spark, [*ODD_ROWS, (20, "all rights"), (21, "reserved"), (22, noticed)]).coalesce(1))
+    docs = documents(spark, [*ODD_ROWS, (20, "all rights"), (21, "reserved"), (22, noticed)])
+    scanned = scan_licenses(docs.coalesce(1))
     rows = scanned.collect()
     (found,) = [row for row in rows if row.matches]
     assert len(rows) == len(ODD_ROWS) + 3 and found.licenses == ["All-Rights-Reserved", "CC-BY-NC-4.0"]

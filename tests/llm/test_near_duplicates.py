@@ -85,7 +85,7 @@ def test_families_chains_and_shared_passages_equal_brute_force(spark, as_if_larg
 
 
 def test_odd_rows_get_a_class_and_one_row_of_each_stays(spark):
-    rows = [*ODD_ROWS, (30, LONG_TEXT.upper() + " more"), (31, prose(3, 60)), (None, prose(40, 9)), (None, prose(40, 9))]
+    rows = [*ODD_ROWS, (30, LONG_TEXT.upper() + " more"), (31, prose(3, 60)), *[(None, prose(40, 9))] * 2]
     docs, expected = documents(spark, rows), brute_force(rows)
     assert bag(duplicate_classes(docs)) == Counter(expected)
 

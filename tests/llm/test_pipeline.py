@@ -56,4 +56,4 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["no rows", "none kept"])
 def test_an_empty_corpus_stays_empty(spark, tmp_path, rows):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, [], []))
-    assert result.columns == ["doc_id", "token_ids", "n_tokens"] and result.isEmpty()
+    assert result.columns == ["doc_id", "token_ids", "n_tokens", "decoded_sha256"] and result.isEmpty()

@@ -2,7 +2,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparison import bag, frame
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashes
@@ -13,8 +12,8 @@ INSULTS = ["grok", "snarf", "blarghish", "blarghing"]
 
 
 def rude(seed, words=100):
-    pick = random.Random(seed)
-    return " ".join(word if at % 25 else f"{pick.choice(INSULTS)} {word}" for at, word in enumerate(prose(seed, words).split()))
+    pick, civil = random.Random(seed), prose(seed, words).split()
+    return " ".join(word if at % 25 else f"{pick.choice(INSULTS)} {word}" for at, word in enumerate(civil))
 
 
 def labels(spark, rows):
@@ -24,7 +23,7 @@ def labels(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     """Fitted on examples of which a third are copies of one toxic text, and on odd rows and labels."""
-    texts = [*(rude(seed) for seed in range(30)), *[rude(30, 300)] * 100, *(prose(seed, 100) for seed in range(130, 300))]
+    texts = [*map(rude, range(30)), *[rude(30, 300)] * 100, *(prose(seed, 100) for seed in range(130, 300))]
     marks = [(100 + number, int(number < 130)) for number in range(300)]
     odd_marks = [(None, 1), (1, 1), (2, 0), (4, None), (5, 7), (8, 0), (8, 0), (100, 0), (999, 1)]
     return toxicity.train(documents(spark, [*enumerate(texts, 100), *ODD_ROWS]), labels(spark, marks + odd_marks))
@@ -34,8 +33,8 @@ def test_unseen_texts_are_told_apart(spark, model):
     without_insults = " ".join(word for word in rude(30, 300).split() if word not in INSULTS)
     toxic = [*(rude(seed) for seed in range(500, 520)), "You BLARGHEST!", f"{prose(1, 5000)} {'grok snarf ' * 100}"]
     civil = [*(prose(seed, 100) for seed in range(520, 560)), without_insults]
-    scores = dict(toxicity.score(documents(spark, list(enumerate(toxic + civil))), model).select("doc_id", "score").collect())
-    assert [scores[number] >= 0.3 for number in sorted(scores)] == [True] * len(toxic) + [False] * len(civil)
+    rows = sorted(toxicity.score(documents(spark, list(enumerate(toxic + civil))), model).collect())
+    assert [row.score >= 0.3 for row in rows] == [True] * len(toxic) + [False] * len(civil)
 
 
 def test_both_models_are_proper_distributions(model):
@@ -73,6 +72,6 @@ def test_the_sample_is_bounded_per_class(spark, bound):
 @pytest.mark.parametrize("scale, least", [("sf0.01", 0.75), ("sf0.1", 0.9)])
 def test_held_out_labels_are_predicted(spark, data_root, scale, least):
     folder = str(data_root / scale)
-    rows = queries.toxicity_scores(spark, folder).where("held_out").join(queries.read_table(spark, folder, "labels"), "doc_id")
-    (f_score,) = rows.agg(2 * F.sum(F.col("predicted") * F.col("toxic")) / F.sum(F.col("predicted") + F.col("toxic"))).first()
+    rows = queries.toxicity_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
+    (f_score,) = rows.where("held_out").selectExpr("2 * sum(predicted * toxic) / sum(predicted + toxic)").first()
     assert f_score >= least

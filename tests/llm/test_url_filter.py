@@ -50,7 +50,9 @@ def test_many_rules_equal_brute_force(spark, as_if_large, options):
     places = [place() for _ in range(400)]
 
     def verdict(host, path):
-        fits = [(len(h + p), len(h), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fits = [
+            (len(h + p), len(h), v, h + p) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)
+        ]
         return max(fits)[:1:-1] if fits else (None, "allow")
 
     unusable = [(None, "/", "block"), ("a", "/", None), ("", "", "block"), ("a", "b", "block")]

@@ -9,6 +9,7 @@ it for every phrase. Documents are never shuffled or split. Words are compared a
 
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -124,7 +125,7 @@ def _benchmark_blocks(benchmark: DataFrame, broadcast_bytes: int) -> Blocks:
         shared = items.sparkSession.sparkContext.broadcast(items.toArrow().combine_chunks())
         return lambda: shared.value.to_batches()
 
-    files = materialize(items).inputFiles()
+    files = [unquote(file) for file in materialize(items).inputFiles()]
 
     def stream() -> Iterable[pa.RecordBatch]:
         for system, path in map(storage.locate, files):

@@ -140,7 +140,7 @@ class Network(NamedTuple):
             yield before, keep, reset, recalled[2], candidate, state
 
     def _decisions(self, targets: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice, np.ndarray]]]:
-        """The order of `targets` by class, and each softmax's output rows, its cases in that order, and the right rows."""
+        """The order of `targets` by class, and for each softmax its output rows, its cases and their right rows."""
         bounds, count = self.class_bounds.tolist(), len(self.class_bounds) - 1
         order = np.argsort(targets, kind="stable")
         ordered = targets[order].astype(np.intp)

@@ -43,7 +43,7 @@ class _Match(NamedTuple):
 
 
 def bands_needed(similarity: float, max_miss: float, rows: int = _BAND_ROWS) -> int:
-    """The fewest bands with which two sets of this Jaccard similarity share none with probability `max_miss` or less."""
+    """The fewest bands with which sets of this Jaccard similarity share none with probability `max_miss` at most."""
     return math.ceil(math.log(max_miss) / math.log1p(-(similarity**rows)))
 
 
@@ -140,7 +140,7 @@ class LicenseIndex:
                 yield _Match(containment, len(inside), template.license, hits[oldest][0], place + self._size - 1)
 
     def _spelt_shingles(self, words: Words, first: int, stop: int) -> list[tuple[bytes, ...]]:
-        spelt = [words.data[start:end].tobytes() for start, end in zip(words.starts[first:stop], words.ends[first:stop])]
+        spelt = [words.data[words.starts[word] : words.ends[word]].tobytes() for word in range(first, stop)]
         return list(zip(*(spelt[shift:] for shift in range(self._size))))
 
 

@@ -38,7 +38,7 @@ THRESHOLDS = (
     *BASE_THRESHOLDS,
     Threshold("word_length", least=2, most=15),
     Threshold("symbol_ratio", most=0.1),
-    Threshold("lettered_ratio", least=0.6),
+    Threshold("lettered_ratio", least=0.6, from_words=50),
     Threshold("shouted_ratio", most=0.5),
     Threshold("stop_word_ratio", least=0.02, from_words=50),
     Threshold("dup_line_ratio", most=0.5),

@@ -27,13 +27,14 @@ WITH texts AS MATERIALIZED (
 ), placed AS (
     SELECT row_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), windows AS (
-    SELECT row_id, place, list(word) OVER (PARTITION BY row_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS run
+    SELECT row_id, place,
+        list(word) OVER (PARTITION BY row_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS run
     FROM placed
 ), repeated AS (
     SELECT row_id, place FROM windows WHERE len(run) = 5 QUALIFY count(*) OVER (PARTITION BY row_id, run) > 1
 ), covered AS (
-    SELECT row_id, count(DISTINCT place) AS n FROM (SELECT row_id, unnest(range(place, place + 5)) AS place FROM repeated)
-    GROUP BY row_id
+    SELECT row_id, count(DISTINCT place) AS n
+    FROM (SELECT row_id, unnest(range(place, place + 5)) AS place FROM repeated) GROUP BY row_id
 ), judged AS (
     SELECT doc_id, len(words) AS n_words, length(regexp_replace(content, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
         len(regexp_extract_all(content, '[#*$%&|<>]')) AS n_symbols,
@@ -43,12 +44,14 @@ WITH texts AS MATERIALIZED (
             CASE WHEN 5 * n_repeat_words > n_words THEN 'repeat_ratio' END,
             CASE WHEN word_chars NOT BETWEEN 2 * n_words AND 15 * n_words THEN 'word_length' END,
             CASE WHEN 10 * n_symbols > n_words THEN 'symbol_ratio' END,
-            CASE WHEN 5 * len([w FOR w IN words IF regexp_matches(w, '\pL')]) < 3 * n_words THEN 'lettered_ratio' END,
+            CASE WHEN n_words >= 50 AND 5 * len([w FOR w IN words IF regexp_matches(w, '\pL')]) < 3 * n_words
+                THEN 'lettered_ratio' END,
             CASE WHEN 2 * len([w FOR w IN words IF regexp_matches(w, '\p{Lu}{2}')]) > n_words THEN 'shouted_ratio' END,
             CASE WHEN n_words >= 50 AND 50 * len([w FOR w IN words IF list_contains(STOP_WORDS, lower(w))]) < n_words
                 THEN 'stop_word_ratio' END,
             CASE WHEN 2 * n_dup_lines > len(lines) THEN 'dup_line_ratio' END,
-            CASE WHEN n_words >= 50 AND 10 * len([l FOR l IN lines IF regexp_matches(l, '^\s*[-*•‣▪]\s')]) > 9 * len(lines)
+            CASE WHEN n_words >= 50
+                AND 10 * len([l FOR l IN lines IF regexp_matches(l, '^\s*[-*•‣▪]\s')]) > 9 * len(lines)
                 THEN 'bullet_line_ratio' END,
             CASE WHEN n_words >= 50 AND 2 * len([l FOR l IN lines IF regexp_matches(l, '(\.\.\.|…)\s*$')]) > len(lines)
                 THEN 'ellipsis_line_ratio' END
@@ -65,7 +68,8 @@ WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_id, id, is_item, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents UNION ALL SELECT item_id, true, text FROM benchmark)
+    FROM (SELECT doc_id AS id, false AS is_item, text FROM documents
+        UNION ALL SELECT item_id, true, text FROM benchmark)
 ), runs AS MATERIALIZED (
     SELECT *, list(word) OVER (PARTITION BY row_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING) AS run
     FROM (SELECT row_id, id, is_item, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)

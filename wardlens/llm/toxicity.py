@@ -36,7 +36,7 @@ _MIN_EVIDENCE, _MIN_ODDS_RATIO = 3.0, 4.0
 class KneserNey:
     """Both models. Each array of values has a row for the ordinary class and one for the toxic class.
 
-    `unigram` and `backoff` follow the sorted `tokens`, and `bigram` the sorted `pairs`. A last column is for the unseen.
+    `unigram` and `backoff` follow the sorted `tokens`, and `bigram` the sorted `pairs`. The unseen come last.
     """
 
     tokens: np.ndarray
@@ -129,8 +129,9 @@ def _examples(
 ) -> DataFrame:
     """The lower-cased `text` and `label` of the drawn examples, and the `weight` that restores their class's share."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label IN (0, 1)")
-    known = materialize(marks.groupBy("id").agg(F.max("label").alias("label")).join(texts.select("id").distinct(), "id"))
+    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    marks = marks.where("label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
+    known = materialize(marks.join(texts.select("id").distinct(), "id"))
     draw = [F.xxhash64("id"), "id"]
     drawn = union_all([known.where(F.col("label") == label).orderBy(*draw).limit(max_examples) for label in (0, 1)])
     fetched = materialize(texts.join(F.broadcast(drawn), "id").groupBy("id", "label").agg(F.max("text").alias("text")))
@@ -138,6 +139,7 @@ def _examples(
     per_class = Window.partitionBy("label")
     within_bound = (
         fetched.select("id", "label", F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"))
+        .where(F.col("bytes") <= max_bytes)
         .withColumn("so_far", F.sum("bytes").over(per_class.orderBy(*draw)))
         .where(F.col("so_far") <= max_bytes)
         .join(known.groupBy("label").count(), "label")

@@ -167,7 +167,8 @@ def _by_joining(urls: DataFrame, entries: DataFrame) -> DataFrame:
         .select("row", F.length("key").alias("host_length"), F.concat("key", F.left("path", "length")).alias("key"))
     )
     best = F.max_by(F.struct(F.col("key").alias("rule"), "verdict"), F.struct(F.length("key"), "host_length"))
-    return urls.join(lookup(asked, entries, "key", "row", "inner").groupBy("row").agg(best.alias("best")), "row", "left")
+    ruled = lookup(asked, entries, "key", "row", "inner").groupBy("row").agg(best.alias("best"))
+    return urls.join(ruled, "row", "left")
 
 
 def _lower_ascii(text: Column) -> Column:
