@@ -10,7 +10,6 @@ rows count as copies, texts are taken whole, and an empty table stays empty.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardlens.llm import bpe, decontamination, near_duplicates, quality, queries, toxicity
 from wardlens.operators.skew import on_all_cores
@@ -36,13 +35,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut benchmark passages out of the texts, and drop the documents that were nothing else."""
-    return decontamination.remove_contamination(docs, queries.read_table(spark, sf_dir, "benchmark"), length_col="n_chars")
+    benchmark = queries.read_table(spark, sf_dir, "benchmark")
+    return decontamination.remove_contamination(docs, benchmark, length_col="n_chars")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `token_ids` and their number."""
-    encoded = docs.select("doc_id", bpe.encode(F.col("text"), queries.load_codec()).alias("token_ids"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """Each document's `token_ids` and their number, with a digest of the text that they decode to."""
+    return bpe.round_trip(docs, queries.load_codec()).selectExpr(
+        "doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
+    )
 
 
 STAGES = [
