@@ -65,7 +65,9 @@ def test_applying_the_feeds_equals_refreshing_the_changed_records(spark, awkward
     assert [name for name, agrees in zip(names, for_each(spark, same, names)) if not agrees] == []
 
 
-@pytest.mark.parametrize("query", [queries.merge_incident_feed, queries.merge_action_feed, queries.refresh_duplicate_marks])
+@pytest.mark.parametrize(
+    "query", [queries.merge_incident_feed, queries.merge_action_feed, queries.refresh_duplicate_marks]
+)
 def test_the_messages_of_an_earlier_export_are_forgotten(spark, tmp_path, warehouse, query):
     def export(month, category, status):
         when = datetime(2026, month, 1)

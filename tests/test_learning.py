@@ -211,8 +211,9 @@ def test_themes_are_telling_phrases_and_not_stock_wording(spark, tmp_path):
 
 
 def test_short_themes_and_themes_that_fit_no_category_are_found(spark, tmp_path):
+    unsure = ("equipment failure", "near miss", "other")
     stories = [
-        *((category, "Power cut in the whole building") for category in ("equipment failure", "near miss", "other") * 20),
+        *((category, "Power cut in the whole building") for category in unsure * 20),
         *[("other", "Dentures went missing")] * 30,
         *[("fall", "Slipped")] * 15,
         *[("violence", "Verbal abuse")] * 15,

@@ -43,7 +43,9 @@ def test_only_a_key_that_names_somebody_else_is_a_link_conflict(run):
 
 def test_repeated_actions_include_those_without_an_incident(run):
     told = [(1, 7, "call"), (2, 7, "call"), (3, 7, "call"), (4, 8, "call"), (5, None, "call"), (6, None, "call")]
-    found = run("duplicate_actions", f_action_item=records("action_id incident_id note", *told, (7, 7, ""), (8, 7, None)))
+    found = run(
+        "duplicate_actions", f_action_item=records("action_id incident_id note", *told, (7, 7, ""), (8, 7, None))
+    )
     assert found == Counter([(2, 7, 1, 3, False), (3, 7, 1, 3, False), (6, None, 5, 2, True)])
 
 
@@ -60,7 +62,9 @@ def test_action_conflicts(run):
             (5, 99, "wip", "1999-01-01", None),
         ),
     )
-    expected = [(2, 1, True, False, False, False), (3, None, False, True, False, False), (4, 1, False, False, True, True)]
+    expected = [
+        (2, 1, True, False, False, False), (3, None, False, True, False, False), (4, 1, False, False, True, True)
+    ]
     assert found == Counter(expected)
 
 
@@ -82,8 +86,12 @@ def test_assignee_workload(run):
 
 
 def test_category_confusion(run):
-    chosen = [(number, category, "The patient nearly fell") for number, category in enumerate(["fall", "fal", "other", None])]
-    found = run("category_confusion", f_incident=records("incident_id category description", *chosen, (9, "fall", "calm")))
+    chosen = [
+        (number, category, "The patient nearly fell") for number, category in enumerate(["fall", "fal", "other", None])
+    ]
+    found = run(
+        "category_confusion", f_incident=records("incident_id category description", *chosen, (9, "fall", "calm"))
+    )
     assert found == Counter([("fall", "fall", 2, 66.7), ("fall", "other", 1, 33.3)])
 
 
@@ -91,7 +99,10 @@ def test_unread_time_layouts(run):
     found = run(
         "unread_time_layouts",
         f_incident=records(
-            "incident_id event_ts reported_ts", (1, "2025-01-02 03:04", "n/a"), (2, "1/2/25", None), (3, "3/4/24", "soon")
+            "incident_id event_ts reported_ts",
+            (1, "2025-01-02 03:04", "n/a"),
+            (2, "1/2/25", None),
+            (3, "3/4/24", "soon"),
         ),
         f_action_item=records("action_id due_date completed_on", (5, "2025-02-30", "")),
     )
@@ -110,7 +121,9 @@ def test_a_steady_flow_of_late_reports_is_raised_to_its_true_level(run):
 
 
 def test_days_without_reports_and_incidents_without_a_delay_count(run):
-    times = [("2025-12-29 08:00", None), ("2025-12-29 08:00", "2025-12-01 08:00"), ("2020-01-01 08:00", "??"), (None, None)]
+    times = [
+        ("2025-12-29 08:00", None), ("2025-12-29 08:00", "2025-12-01 08:00"), ("2020-01-01 08:00", "??"), (None, None)
+    ]
     told = records("incident_id event_ts reported_ts", *((number, *pair) for number, pair in enumerate(times)))
     found = run("delay_adjusted_daily_counts", {"first_day": date(2025, 12, 29)}, f_incident=told)
     counts = {date(2020, 1, 1): 1, date(2025, 12, 29): 2, date(2025, 12, 30): 0, date(2025, 12, 31): 0}

@@ -61,7 +61,8 @@ def _with_busyness(ahead: DataFrame, totals: DataFrame, origin: date) -> DataFra
         return ahead.withColumn("busyness", F.lit(1.0))
     features = {"features": _calendar_features(F.col("forecast_date"), origin)}
     restraint = variance / mean**2 / (days * _TYPICAL_EFFECT**2)
-    model = GeneralizedLinearRegression(family="poisson", regParam=restraint, tol=1e-4).fit(totals.withColumns(features))
+    regression = GeneralizedLinearRegression(family="poisson", regParam=restraint, tol=1e-4)
+    model = regression.fit(totals.withColumns(features))
     return model.transform(ahead.withColumns(features)).withColumn("busyness", F.col("prediction") / mean)
 
 

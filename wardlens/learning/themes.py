@@ -5,6 +5,8 @@ telling when it recurs and its mix of categories is clearly another, whether it
 Each description joins the theme of its strongest telling phrase, which gathers overlapping phrases into one.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from wardlens.operators.joins import lookup
 from wardlens.sources.scratch import materialize
 
 _CATCH_ALL = "other"
+_WORD = r"\p{L}++(?:['’-]\p{L}++)*+"
 # Words that leave a phrase hanging: it may begin with an article, but not end with one; links may do neither.
 _ARTICLES = "a|an|the|his|her|their"
 _LINKS = "and|or|but|of|in|on|at|to|for|from|with|by|as|into|after|before|during|was|were|is|are|had|has|been"
@@ -31,7 +34,7 @@ def description_themes(
     incidents use; it can go into the key phrases as it is. Its categories must differ from the usual mix by a
     chi-squared divergence of `min_contrast`, or less if it is so common that it shapes that mix. `suggestion` is "key
     phrase" if most reporters agree on a proper category for the theme, and otherwise "new category".
-    `related_phrases` has the `related` other telling phrases that its descriptions use most.
+    `related_phrases` has the `related` other telling phrases that make up most of its descriptions.
     """
     uncaught = materialize(
         incidents.where(F.isnull("category_reclassified")).select(
@@ -41,7 +44,9 @@ def description_themes(
         )
     )
     uses = uncaught.select("incident_id", "category", F.explode("phrases").alias("phrase"))
-    telling = materialize(_telling_phrases(uncaught, uses, min_share, min_incidents, min_contrast))
+    sizes = dict(uncaught.groupBy("category").count().collect())
+    recurring = F.col("support") >= max(min_incidents, min_share * sum(sizes.values()))
+    telling = materialize(_telling(uses.groupBy("phrase", "category").count(), sizes, min_contrast).where(recurring))
     members = materialize(
         lookup(uses, telling, "phrase", "incident_id", "inner")
         .groupBy("incident_id", "category")
@@ -55,10 +60,13 @@ def description_themes(
     themes = by_category.groupBy("theme").agg(
         F.sum("count").alias("incident_count"), F.max(F.struct("count", "category", "first")).alias("usual")
     )
+    # A phrase that tells only within stronger ones is left with unrelated descriptions, which make no theme.
+    confirmed = _telling(by_category.withColumnRenamed("theme", "phrase"), sizes, min_contrast)
     usual_share = F.col("usual.count") / F.col("incident_count")
     agreed = (F.col("usual.category") != _CATCH_ALL) & (usual_share > 0.5)
     return (
         themes.where(F.col("incident_count") >= min_incidents)
+        .join(confirmed.select(F.col("phrase").alias("theme")), "theme")
         .join(_related_phrases(members, related), "theme", "left")
         .select(
             "theme",
@@ -77,37 +85,35 @@ def _phrases(text: Column, max_words: int) -> Column:
     """Every distinct run of up to `max_words` words in the lower-cased text. Runs overlap, and stop at punctuation."""
 
     def runs(words: int) -> Column:
-        run = rf"(?!(?:{_LINKS}) )(?:\p{{L}}++ ){{{words - 1}}}(?!(?:{_ARTICLES}|{_LINKS})(?!\p{{L}}))\p{{L}}++"
-        return F.regexp_extract_all(F.lower(text), F.lit(rf"(?<!\p{{L}})(?=({run}))\p{{L}}++"), 1)
+        run = rf"(?!(?:{_LINKS}) )(?:{_WORD} ){{{words - 1}}}(?!(?:{_ARTICLES}|{_LINKS})(?!\p{{L}})){_WORD}"
+        return F.regexp_extract_all(F.lower(text), F.lit(f"(?=({run}|)){_WORD}"), 1)
 
-    return F.array_distinct(F.concat(*map(runs, range(1, max_words + 1))))
+    return F.array_remove(F.array_distinct(F.concat(*map(runs, range(1, max_words + 1)))), "")
 
 
-def _telling_phrases(
-    uncaught: DataFrame, uses: DataFrame, min_share: float, min_incidents: int, min_contrast: float
-) -> DataFrame:
-    """Each telling `phrase` with its `strength`, which grows with its uses, its words and its contrast."""
-    sizes = dict(uncaught.groupBy("category").count().collect())
+def _telling(counts: DataFrame, sizes: Mapping[str, int], min_contrast: float) -> DataFrame:
+    """Each `phrase` whose `count`s by category are unlike the categories' `sizes`, with its `support` and `strength`.
+
+    The strength grows with its uses, its words and its contrast.
+    """
     total, count, support = sum(sizes.values()), F.col("count"), F.col("support")
-    usual_share = F.coalesce(*(F.when(F.col("category") == name, size / total) for name, size in sizes.items()), F.lit(1))
+    shares = (F.when(F.col("category") == name, size / total) for name, size in sizes.items())
     # Counting pairs of different uses makes the contrast of stock wording 0 on average, however rare it is.
+    like_pairs = F.sum(count * (count - 1.0) / F.coalesce(*shares, F.lit(1)))
     contrast = F.round(F.try_divide("like_pairs", support * (support - 1.0)) - 1, 9)
     by_chance = 2 * (2 * len(sizes)) ** 0.5 / support
     greatest_possible = total / support - 1
     return (
-        uses.groupBy("phrase", "category")
-        .count()
-        .groupBy("phrase")
-        .agg(F.sum(count).alias("support"), F.sum(count * (count - 1.0) / usual_share).alias("like_pairs"))
-        .where(support >= max(min_incidents, min_share * total))
+        counts.groupBy("phrase")
+        .agg(F.sum(count).alias("support"), like_pairs.alias("like_pairs"))
         .where(contrast >= min_contrast * F.least(greatest_possible / 2, F.lit(1)) + by_chance)
-        .select("phrase", (support * F.size(F.split("phrase", " ")) * F.log1p(contrast)).alias("strength"))
+        .select("phrase", support, (support * F.size(F.split("phrase", " ")) * F.log1p(contrast)).alias("strength"))
     )
 
 
 def _related_phrases(members: DataFrame, most: int) -> DataFrame:
     """Phrases that the same descriptions use are parts of one wording, so only the longest of them is named."""
-    ranking = Window.partitionBy("theme").orderBy(F.desc("count"), "phrase")
+    ranking = Window.partitionBy("theme").orderBy(F.desc(F.col("count") * F.length("phrase")), "phrase")
     in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "phrase")))["phrase"]
     return (
         members.select("theme", "incident_id", F.explode("phrase").alias("phrase"))

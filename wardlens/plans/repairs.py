@@ -39,12 +39,13 @@ def repair_incidents(warehouse: Warehouse) -> DataFrame:
 
 
 def _proposed_values(warehouse: Warehouse) -> DataFrame:
-    """For each incident with any proposal, the struct `proposed`: ids with exactly one candidate, and near spellings."""
+    """For each incident with any, the struct `proposed`: ids that have exactly one candidate, and near spellings."""
     reports, sure = warehouse.read(RAW_INCIDENTS), F.col("candidate_count") == 1
     staff = proposals.staff_by_badge(reports, warehouse.read(RAW_ACTIONS), warehouse.read(STAFF))
     places = proposals.locations_by_near_code(reports, warehouse.read(LOCATIONS))
     suggested = materialize(proposals.unmapped_spellings(reports)).dropna(subset="suggestion")
-    typed = reports.unpivot("incident_id", list(_SPELT), "field_name", "text").withColumn("spelling", folded(F.col("text")))
+    typed = reports.unpivot("incident_id", list(_SPELT), "field_name", "text")
+    typed = typed.withColumn("spelling", folded(F.col("text")))
     spelt = lookup(typed, suggested, ["field_name", "spelling"], "incident_id", "inner").select(
         "incident_id", *(F.when(F.col("field_name") == name, F.col("suggestion")).alias(name) for name in _SPELT)
     )

@@ -26,7 +26,8 @@ repaired AS (
            coalesce(severity, (
                SELECT first(standard ORDER BY levenshtein(severity_text, standard), standard) FROM severity_names
                WHERE severity_flag = 'non-standard' AND levenshtein(severity_text, standard) <= 2)) AS severity
-    FROM incidents JOIN typed USING (incident_id) LEFT JOIN sole_holders USING (badge) LEFT JOIN sole_places USING (place)
+    FROM incidents JOIN typed USING (incident_id)
+    LEFT JOIN sole_holders USING (badge) LEFT JOIN sole_places USING (place)
 ),
 remarked AS (
     SELECT x.incident_id, min(y.incident_id) AS pointer

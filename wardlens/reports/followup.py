@@ -105,8 +105,8 @@ def recurrence(incidents: DataFrame, actions: DataFrame, window_days: int = 90)
     placed = materialize(with_action_totals(dated, actions).select(*dated.columns, "closed_on")).dropna(subset=place)
     closed = placed.dropna(subset="closed_on").withColumn("day", F.unix_date("closed_on"))
 
-    event_and_closing = F.stack(F.lit(2), "own_day", F.lit(1), F.unix_date("closed_on"), F.lit(0)).alias("day", "events")
-    days = placed.select(*place, event_and_closing).dropna().groupBy(*place, day).agg(F.sum("events").alias("events"))
+    both_days = F.stack(F.lit(2), "own_day", F.lit(1), F.unix_date("closed_on"), F.lit(0)).alias("day", "events")
+    days = placed.select(*place, both_days).dropna().groupBy(*place, day).agg(F.sum("events").alias("events"))
     along = Window.partitionBy(*place).orderBy(day)
     later = Window.partitionBy(*place).orderBy(day.desc()).rowsBetween(Window.unboundedPreceding, -1)
     eventful = F.col("events") > 0

@@ -186,7 +186,8 @@ class Warehouse:
 
         kind = _FOLDED if taken == parts else taken[0].kind
         rows = self._combine(table, taken, as_changes=kind == _CHANGES)
-        buckets = min(max(_MIN_BUCKETS, 2 ** (size // _BUCKET_BYTES).bit_length()), _MAX_BUCKETS) if table.bucket_by else 1
+        needed = max(_MIN_BUCKETS, 2 ** (size // _BUCKET_BYTES).bit_length())
+        buckets = min(needed, _MAX_BUCKETS) if table.bucket_by else 1
         folded = self._next_part(table.name, kind, taken[0].label, f"_{taken[-1].since}_{buckets}")
         if table.bucket_by:
             dealt = rows.withColumn("_bucket", _bucket(table, buckets)).hint("rebalance", "_bucket")

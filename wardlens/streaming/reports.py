@@ -121,7 +121,8 @@ def detect_bursts(
     def join_up(stretches: DataFrame) -> DataFrame:
         in_time = Window.partitionBy(*place).orderBy(first)
         reach = F.max(last).over(in_time.rowsBetween(Window.unboundedPreceding, -1)) + gap
-        numbered = stretches.withColumn("after_gap", first > reach).withColumn("run", F.count_if("after_gap").over(in_time))
+        marked = stretches.withColumn("after_gap", first > reach)
+        numbered = marked.withColumn("run", F.count_if("after_gap").over(in_time))
         return numbered.groupBy(*place, "run").agg(*extent).drop("run")
 
     def update(batch: DataFrame, label: str) -> None:
