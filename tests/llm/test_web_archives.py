@@ -72,12 +72,14 @@ def test_equal_payloads_are_stored_once_and_all_come_back(spark, tmp_path, as_if
 
     manifest = web_archives.convert(archives, str(tmp_path / "out"))
     assert manifest.agg(F.sum("records"), F.sum("revisits"), F.count("fault")).first() == (62, 40, 0)
-    records = web_archives.with_originals(web_archives.read_warc(manifest), "uri", "payload").dropna(subset="uri").collect()
-    assert {row.uri: (row.original or row).payload for row in records} == {f"http://a/{n}": b for n, b in enumerate(payloads)}
+    records = web_archives.with_originals(web_archives.read_warc(manifest), "uri", "payload").collect()
+    restored = {row.uri: (row.original or row).payload for row in records if row.uri}
+    assert restored == {f"http://a/{number}": payload for number, payload in enumerate(payloads)}
     assert {row.original.uri for row in records if row.original} == {"http://a/1", "http://a/43"}
 
     again = web_archives.convert(archives.repartition(3), str(tmp_path / "again"))
-    assert {Path(row.path).read_bytes() for row in again.collect()} == {Path(row.path).read_bytes() for row in manifest.collect()}
+    first, second = ({Path(row.path).read_bytes() for row in files.collect()} for files in (manifest, again))
+    assert first == second
 
 
 def test_ties_go_by_position_and_small_payloads_stay(spark, tmp_path):
@@ -110,6 +112,13 @@ def test_damaged_files_are_converted_up_to_their_fault(spark, tmp_path):
         assert fault in row.fault if fault else row.fault is None
 
 
+def test_files_are_read_by_many_tasks(spark, tmp_path):
+    (about,) = arc_records(stored(tmp_path, "test.arc", arc(1)))
+    paths = [(stored(tmp_path, f"{number}.warc", about.to_bytes()),) for number in range(40)]
+    records = web_archives.read_warc(frame(spark, "path string", paths))
+    assert len({task for (task,) in records.select(F.spark_partition_id()).collect()}) > 4
+
+
 def test_no_archives(spark, tmp_path):
     manifest = web_archives.convert(frame(spark, "path string", []), str(tmp_path / "out"))
     assert manifest.isEmpty() and web_archives.read_warc(manifest).isEmpty()

@@ -51,9 +51,9 @@ def convert(
 ) -> DataFrame:
     """Write a WARC file for each ARC file into the new folder `target`, each record gzipped on its own at `level`.
 
-    Of the responses with equal payloads of at least `min_payload_bytes`, empty ones too, the first by `precedence` stays
-    a response and the others revisit it. `precedence` is an expression on the columns of `read_warc`, by default the
-    date. Nulls come last, and ties go by path and position. A damaged file is converted up to its `fault`.
+    Of the responses with equal payloads of at least `min_payload_bytes`, empty ones too, the first by `precedence`
+    stays a response and the others revisit it. `precedence` is an expression on the columns of `read_warc`, by default
+    the date. Nulls come last, and ties go by path and position. A damaged file is converted up to its `fault`.
 
     Returns the manifest, which is stored last, as `target/_manifest`: each file's `source`, `path`, `records`,
     `revisits` and `fault`. A file's name and bytes depend only on the input, so a task that runs again does no harm.
@@ -61,7 +61,7 @@ def convert(
     spark = archives.sparkSession
     if Files(spark, target).exists(target):
         raise FileExistsError(target)
-    sources = materialize(_paths(archives))
+    sources = materialize(_distinct_paths(archives))
     responses = _records(sources, _until_damage, with_payloads=False).where(
         (F.col("record_type") == "response") & (F.col("payload_bytes") >= min_payload_bytes)
     )
@@ -92,20 +92,21 @@ def read_warc(archives: DataFrame, with_payloads: bool = True) -> DataFrame:
 
     A revisit has no payload of its own; see `with_originals`. A damaged file is an error.
     """
-    return _records(_paths(archives), warc_records, with_payloads)
+    return _records(archives, warc_records, with_payloads)
 
 
 def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     """Add the struct `original`: for a revisit, the `columns` of the response that it refers to; else null."""
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    originals = records.where(~is_revisit).select(F.col("record_id").alias("refers_to"), F.struct(*columns).alias("original"))
+    originals = records.where(~is_revisit).select("record_id", F.struct(*columns)).toDF("refers_to", "original")
     own = records.drop("original")
     resolved = lookup(own.where(is_revisit), originals, "refers_to", "record_id")
     return own.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 
 
-def _paths(archives: DataFrame) -> DataFrame:
-    return archives.select("path").dropna().distinct()
+def _distinct_paths(archives: DataFrame) -> DataFrame:
+    # Dealing has to come first: after `distinct`, Spark would drop it as redundant and merge the small partitions.
+    return _dealt(archives.select("path").dropna()).distinct()
 
 
 def _dealt(rows: DataFrame) -> DataFrame:
@@ -113,7 +114,7 @@ def _dealt(rows: DataFrame) -> DataFrame:
     return rows.repartition(task_count(rows), "path")
 
 
-def _records(paths: DataFrame, read: Callable[[str], Iterator[Record]], with_payloads: bool) -> DataFrame:
+def _records(archives: DataFrame, read: Callable[[str], Iterator[Record]], with_payloads: bool) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +130,7 @@ def _records(paths: DataFrame, read: Callable[[str], Iterator[Record]], with_pay
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return map_batches(_dealt(paths), parse, _RECORDS)
+    return map_batches(_distinct_paths(archives), parse, _RECORDS)
 
 
 def _until_damage(path: str) -> Iterator[Record]:
