@@ -56,7 +56,7 @@ def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(left, righ
 
 
 def test_a_signature_does_not_depend_on_its_neighbours():
-    texts = [text for _, text in ODD_ROWS]
+    texts = [*(text for _, text in ODD_ROWS), *map(str, range(600))]
     together = signatures(Bags.of_shingles(pa.array(texts), 5), 64)
     alone = [signatures(Bags.of_shingles(pa.array([text], pa.string()), 5), 64)[0] for text in texts]
     assert (together == alone).all()

@@ -19,6 +19,8 @@ from wardlens.llm.arrays import GOLDEN, members, mix
 from wardlens.llm.words import Words
 
 _UNFILLED = np.iinfo(np.uint64).max
+# Even a bag of one element takes thousands of points, so only this many bags draw theirs at once.
+_BAGS_AT_ONCE = 256
 
 
 class Bags(NamedTuple):
@@ -61,7 +63,9 @@ def signatures(bags: Bags, size: int) -> np.ndarray:
     # By this time most bags have a point on every component. The others run again for twice as long.
     horizon = size * (math.log(size) + 2) / np.maximum(bags.sizes, 1)
     while len(processes[0]):
-        _run_until(horizon, earliest, *processes)
+        cuts = np.searchsorted(processes[0], range(_BAGS_AT_ONCE, len(earliest), _BAGS_AT_ONCE))
+        for block in zip(*(np.split(values, cuts) for values in processes)):
+            _run_until(horizon, earliest, *block)
         unfinished = (earliest == _UNFILLED).any(axis=1)[processes[0]]
         processes, horizon = [values[unfinished] for values in processes], 2 * horizon
     return earliest.astype(np.uint32)

@@ -59,19 +59,21 @@ class _Bands:
         filled = np.stack([np.resize(template.hashes, stride) for template in templates], axis=1)
         self._keys = [keys[::2] for keys in self._window_keys(np.repeat(filled, 2, axis=1))]
 
-    def collisions(self, hashes: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
+    def collisions(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterable[tuple[int, int, int]]:
         """The text, the template and the window's first shingle, wherever a window shares a band with a template."""
         sizes = np.diff(bounds)
         # Each text ends in a block that repeats its last shingle, so that no window reaches into the next text.
         text, block = members(np.where(sizes, -(-sizes // self.stride) + 1, 0))
         offset = block * self.stride
         blocks = hashes[np.minimum(bounds[text] + offset + np.arange(self.stride)[:, None], bounds[text + 1] - 1)]
-        found = set()
+        found = np.empty(0, np.int64)
         for keys, wanted in zip(self._window_keys(blocks), self._keys):
             hits = np.flatnonzero(np.isin(keys, wanted, kind="sort"))
             hit, template = np.nonzero(keys[hits, None] == wanted)
-            found.update(zip(text[hits[hit]].tolist(), template.tolist(), offset[hits[hit]].tolist()))
-        return {entry for entry in found if entry[2] < sizes[entry[0]]}
+            found = np.union1d(found, hits[hit] * len(wanted) + template)
+        window, template = np.divmod(found, len(self.templates))
+        real = offset[window] < sizes[text[window]]
+        return zip(*(values[real].tolist() for values in (text[window], template, offset[window])))
 
     def _window_keys(self, blocks: np.ndarray) -> Iterator[np.ndarray]:
         """For each band, the key of each pair of neighbouring columns."""
