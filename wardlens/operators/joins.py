@@ -24,22 +24,22 @@ def lookup(
     how: str = "left",
     probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many `rows` to a `table` with one row per key. `how` is "left", "inner", "left_semi" or "left_anti".
+    """Join many `rows` to a `table` with few rows per key. `how` is "left", "inner", "left_semi" or "left_anti".
 
     A side that passes the size check is broadcast. Otherwise the rows of hot and null keys are spread by a hash of
     `row_id`, each hot key in proportion to its size, and only the table's hot keys are copied to meet them.
-    Hot keys are looked for in `probe`, if rows with the same keys can be had more cheaply, as before an earlier join.
+    The keys are looked at in `probe` instead, if it has all of them and is cheaper to read, as before an earlier join.
     """
     key = [on] if isinstance(on, str) else list(on)
     table = table.dropna(subset=key)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    wanted = rows.select(*key)
+    wanted = (rows if probe is None else probe).select(*key)
     if fits_broadcast(wanted):
         return rows.join(table.join(F.broadcast(wanted), key, "left_semi"), key, how)
 
     all_salts = _SALTS_PER_TASK * task_count(rows)
-    own_salts = hot_keys(rows if probe is None else probe, key).pieces(all_salts)
+    own_salts = hot_keys(wanted, key).pieces(all_salts)
     salts = F.when(reduce(or_, map(F.isnull, key)), all_salts).otherwise(own_salts)
     spread = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), own_salts - 1)))
