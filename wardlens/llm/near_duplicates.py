@@ -27,6 +27,9 @@ from wardlens.sources.scratch import materialize
 
 # Bounds are loosened by this much, so that rounding can't rule out a pair that is exactly on the threshold.
 _SLACK = 1e-6
+# Of two texts that meet on a prefix shingle, the smaller is the host. They are a candidate if each is within reach.
+_HOST = ("component AS other", "node AS target", "size AS host_size", "reach AS host_reach")
+_CANDIDATE = "component != other AND host_size <= least(size, reach) AND size <= host_reach"
 
 
 @dataclass(frozen=True)
@@ -61,11 +64,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one unchanged row of each class: one with the smallest id. Rows alone in their class aren't shuffled."""
     _, texts = _classify(docs, id_col, text_col, likeness)
-    shared = materialize(texts.where(F.col("class_size") > 1).select("digest", "class_id", "is_first"))
+    shared = materialize(texts.where(F.col("class_size") > 1).select("digest", "is_first"))
     alone, others = screen(_packed(docs, id_col, text_col), shared, "digest")
-    joined = lookup(others, shared, "digest", "id")
-    stays = F.isnull("is_first") | (F.col("is_first") & F.col("id").eqNullSafe(F.col("class_id")))
-    return alone.select("doc.*").union(joined.where(stays).dropDuplicates(["digest"]).select("doc.*"))
+    firsts = others.groupBy("digest").agg(F.min_by("doc", F.struct(F.isnull("id"), "id")).alias("doc"))
+    kept = firsts.join(shared, "digest", "left").where("is_first IS NOT FALSE")
+    return alone.select("doc.*").union(kept.select("doc.*"))
 
 
 def _packed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -80,21 +83,22 @@ def _classify(docs: DataFrame, id_col: str, text_col: str, likeness: Likeness) -
     bands = _bands(F.col("text"), likeness).alias("bands")
     rows = materialize(keyed.select("id", "digest", bands).withColumn("row", F.monotonically_increasing_id()))
     nodes = materialize(
-        rows.groupBy("digest").agg(F.min("row").alias("node"), F.min("id").alias("id"), F.count("*").alias("copies"))
+        rows.groupBy("digest").agg(
+            F.min("row").alias("node"),
+            F.min("id").alias("id"),
+            F.count("*").alias("copies"),
+            F.any_value("bands").alias("bands"),
+        )
     )
-    members = materialize(_bucket_members(nodes.join(rows.selectExpr("row AS node", "bands"), "node")))
+    members = materialize(_bucket_members(nodes))
 
-    compared = materialize(nodes.join(members, "node", "left_semi").selectExpr("digest", "node", "id AS first_id"))
-    _, wanted = screen(keyed, compared, "digest")
-    found = lookup(wanted, compared, "digest", "id", "inner").where(F.col("id").eqNullSafe(F.col("first_id")))
-    texts = materialize(found.select("node", "text").distinct())
+    # Only the texts that share a bucket are ever shuffled.
+    compared = materialize(nodes.join(members.select("node").distinct(), "node").select("digest", "node"))
+    _, wanted = screen(keyed.drop("id"), compared, "digest")
+    texts = materialize(wanted.dropDuplicates(["digest"]).join(compared, "digest").select("node", "text"))
 
-    classes = compared.select("node", F.col("node").alias("component"))
-    classes = _merged(classes, members.selectExpr("node", "pivot AS target").where("node != target"), texts, likeness)
-    classes = _settled(classes, members, texts, likeness)
-
-    placed = nodes.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = materialize(placed)
+    placed = nodes.drop("bands").join(_classes(members, texts, likeness), "node", "left")
+    placed = materialize(placed.withColumn("component", F.coalesce("component", "node")))
     totals = placed.groupBy("component").agg(
         F.min("id").alias("class_id"),
         F.sum("copies").alias("class_size"),
@@ -122,42 +126,47 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return lookup(wanted, pivots, "bucket", "node", "inner")
 
 
-def _merged(classes: DataFrame, pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Verify the `pairs` of `node` and `target`, and merge the classes that they link."""
+def _classes(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The `component` of each `node` of `texts`, by all links within the buckets of `members`."""
+    followers = members.where("node != pivot")
+    links = texts.selectExpr("node", "node AS target")
+    links = links.union(_verified(followers.selectExpr("node", "pivot AS target"), texts, likeness))
+    classes = connected_components(links, ["target"])
+
+    classed = followers.join(classes, "node")
+    open_buckets = classed.groupBy("bucket").agg(_has_several_classes()).where("mixed")
+    open_nodes = lookup(classed, open_buckets, "bucket", "node", "left_semi", probe=followers)
+    prefixes = _prefixes(texts.join(open_nodes.select("node", "component").distinct(), "node"), likeness)
+
+    # Trying each shingle's most central text first merges a large family, whose members then need no pairing.
+    for pair_up in (_pairs_with_central_hosts, _pairs_with_all_hosts):
+        found = _verified(pair_up(prefixes), texts, likeness)
+        if not found.isEmpty():
+            links = links.union(found)
+            classes = connected_components(links, ["target"])
+            prefixes = prefixes.drop("component").join(classes, "node")
+    return classes
+
+
+def _has_several_classes() -> Column:
+    return (F.min("component") != F.max("component")).alias("mixed")
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The `pairs` of `node` and `target` whose exact similarity reaches the threshold."""
 
     def similarity(both: pa.StructArray) -> pa.Array:
         coded = pa.concat_arrays(both.flatten()).dictionary_encode(null_encoding="encode")
         bags = Bags.of_shingles(coded.dictionary, likeness.shingle_words)
         return pa.array([bags.similarity(*pair) for pair in coded.indices.to_numpy().reshape(2, -1).T], pa.float64())
 
-    pairs = materialize(pairs.distinct())
+    pairs = materialize(pairs.select("node", "target").distinct())
     if pairs.isEmpty():
-        return classes
-    ours = texts.join(classes, "node")
-    theirs = ours.selectExpr("node AS target", "text AS other_text", "component AS other")
-    both = lookup(lookup(pairs, ours, "node", "target", "inner"), theirs, "target", "node", "inner", probe=pairs)
+        return pairs
+    ours = lookup(pairs, texts, "node", "target", "inner")
+    both = lookup(ours, texts.toDF("target", "other_text"), "target", "node", "inner", probe=pairs)
     alike = vectorized(similarity, F.struct("text", "other_text"), "double") >= likeness.threshold
-    links = materialize(both.where(alike).selectExpr("component AS node", "other AS target"))
-    if links.isEmpty():
-        return classes
-    renamed = lookup(classes, connected_components(links, ["target"]).toDF("component", "into"), "component", "node")
-    return materialize(renamed.select("node", F.coalesce("into", "component").alias("component")))
-
-
-def _settled(classes: DataFrame, members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Add every link that is left between the members of buckets with several classes."""
-    mixed = F.min("component") != F.max("component")
-    open_buckets = members.join(classes, "node").groupBy("bucket").agg(mixed.alias("mixed")).where("mixed")
-    open_nodes = lookup(members, open_buckets, "bucket", "node", "left_semi")
-    prefixes = _prefixes(texts.join(open_nodes, "node", "left_semi").join(classes, "node"), likeness)
-
-    # Of a linked pair, the smaller text is the host. Trying each shingle's most central host first merges a large
-    # family before it is searched in full, and texts of one class are never paired.
-    hosts = prefixes.where("reach >= size")
-    central = hosts.groupBy("shingle").agg(F.max_by(F.struct("node", "size", "reach"), F.expr("reach / size")).alias("h"))
-    for tried in (central.select("shingle", "h.*"), hosts):
-        classes = _merged(classes, _possible_pairs(prefixes, tried, classes), texts, likeness)
-    return classes
+    return materialize(both.where(alike).select("node", "target"))
 
 
 def _prefixes(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -174,29 +183,29 @@ def _prefixes(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
     bags = vectorized(bag, F.col("text"), "array<struct<shingle:bigint, weight:int, size:int>>")
     uses = materialize(texts.withColumn("bag", bags).select("node", "component", F.inline("bag")))
-    shared = (
-        uses.groupBy("shingle")
-        .agg(F.count("*").alias("texts"), (F.min("component") != F.max("component")).alias("mixed"))
-        .where("mixed")
-    )
+    shared = uses.groupBy("shingle").agg(F.count("*").alias("texts"), _has_several_classes()).where("mixed")
     from_here = Window.partitionBy("node").orderBy(F.desc("texts"), "shingle").rowsBetween(Window.unboundedPreceding, 0)
     rest, size, threshold = F.col("rest") + _SLACK, F.col("size"), likeness.threshold
     return materialize(
         lookup(uses, shared, "shingle", "node", "inner")
         .withColumn("rest", F.sum("weight").over(from_here))
         .where(rest >= threshold * size)
-        .select("shingle", "node", "size", F.floor(rest * (1 + 1 / threshold) - size).alias("reach"))
+        .select("shingle", "node", "component", "size", F.floor(rest * (1 + 1 / threshold) - size).alias("reach"))
     )
 
 
-def _possible_pairs(prefixes: DataFrame, hosts: DataFrame, classes: DataFrame) -> DataFrame:
-    """The pairs of different classes that share a prefix shingle, and are within each other's reach there."""
-    hosts = hosts.join(classes, "node").selectExpr(
-        "shingle", "component AS other", "node AS target", "size AS host_size", "reach AS host_reach"
-    )
+def _pairs_with_central_hosts(prefixes: DataFrame) -> DataFrame:
+    hosts = prefixes.where("reach >= size").selectExpr("shingle", *_HOST)
+    most_central = F.max_by(F.struct(*hosts.columns[1:]), F.expr("struct(host_reach / host_size, target)"))
+    central = hosts.groupBy("shingle").agg(most_central.alias("host")).select("shingle", "host.*")
+    return lookup(prefixes, central, "shingle", "node", "inner").where(_CANDIDATE)
+
+
+def _pairs_with_all_hosts(prefixes: DataFrame) -> DataFrame:
+    """A text first meets each other class as a whole, and then only the members of those classes that it can reach."""
+    hosts = prefixes.where("reach >= size").selectExpr("shingle", *_HOST)
     by_class = hosts.groupBy("shingle", "other").agg(
         F.min("host_size").alias("host_size"), F.max("host_reach").alias("host_reach")
     )
-    possible = "component != other AND host_size <= least(size, reach) AND size <= host_reach"
-    visits = prefixes.join(classes, "node").join(by_class, "shingle").where(possible).drop("host_size", "host_reach")
-    return visits.join(hosts, ["shingle", "other"]).where(possible).select("node", "target")
+    visits = lookup(prefixes, by_class, "shingle", "node", "inner").where(_CANDIDATE).drop("host_size", "host_reach")
+    return lookup(hosts, materialize(visits), ["shingle", "other"], "target", "inner").where(_CANDIDATE)
