@@ -183,9 +183,11 @@ def _byte_alphabet() -> dict[str, int]:
 @cache
 def _character_kinds() -> np.ndarray:
     """The kind of every code point, by the Unicode version that tokenizer files are read with rather than Python's."""
-    everything = "".join(chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF)
     kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    without_surrogates = np.delete(np.arange(len(kinds), dtype="<u4"), slice(0xD800, 0xE000))
     for kind, others in ((_LETTER, r"\P{L}+"), (_NUMBER, r"\P{N}+"), (_SPACE, r"\S+")):
-        members = normalizers.Replace(Regex(others), "").normalize_str(everything)
-        kinds[np.frombuffer(members.encode("utf-32-le"), np.uint32)] = kind
+        keep_members = normalizers.Replace(Regex(others), "").normalize_str
+        for codes in np.array_split(without_surrogates, 100):
+            members = keep_members(codes.tobytes().decode("utf-32-le"))
+            kinds[np.frombuffer(members.encode("utf-32-le"), "<u4")] = kind
     return kinds
