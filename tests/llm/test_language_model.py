@@ -85,10 +85,28 @@ def test_counts_and_base_scores_are_exact_whether_counts_are_sent_or_joined(spar
     assert all(-math.inf < row.score < 0 for row in sent)
 
 
-def test_the_words_of_a_spelling_group_share_its_probability(spark):
-    text = prose(5, 400)
-    vocabulary = language_model.train(documents(spark, [(1, text)]), own_symbols=3).vocabulary
-    keys, counts = np.unique(language_model.token_keys(pa.array([text]))[0], return_counts=True)
+@pytest.fixture(scope="module")
+def small_model(spark):
+    return language_model.train(documents(spark, [(1, prose(5, 400))]), own_symbols=3)
+
+
+def test_a_stored_model_scores_alike(spark, small_model, tmp_path):
+    small_model.save(str(tmp_path))
+    docs, loaded = documents(spark, [(1, prose(6, 50))]), language_model.LanguageModel.load(spark, str(tmp_path))
+    assert language_model.score(docs, loaded).collect() == language_model.score(docs, small_model).collect()
+
+
+def test_the_order_of_words_is_learnt(spark):
+    docs = documents(spark, [(number, "one two three four five " * 20) for number in range(400)])
+    trials = documents(spark, [(1, "one two three four five " * 4), (2, "five three one four two " * 4)])
+    in_order, shuffled = sorted(language_model.score(trials, language_model.train(docs)).collect())
+    assert in_order.base_score == pytest.approx(shuffled.base_score)
+    assert in_order.perplexity < 2 and shuffled.score < shuffled.base_score
+
+
+def test_the_words_of_a_spelling_group_share_its_probability(small_model):
+    vocabulary = small_model.vocabulary
+    keys, counts = np.unique(language_model.token_keys(pa.array([prose(5, 400)]))[0], return_counts=True)
     symbols, in_group = vocabulary.encode(keys)
     for symbol in set(symbols[in_group]):
         assert (counts[symbols == symbol] + 1).sum() + 1 == vocabulary.frequencies[symbol]

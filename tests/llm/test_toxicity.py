@@ -46,6 +46,12 @@ def test_both_models_are_proper_distributions(model):
         assert totals == pytest.approx([1, 1], abs=1e-4)
 
 
+def test_a_stored_model_scores_alike(spark, model, tmp_path):
+    model.save(f"{tmp_path}/model.npz")
+    docs, loaded = documents(spark, [(1, rude(700))]), toxicity.ToxicityModel.load(f"{tmp_path}/model.npz")
+    assert toxicity.score(docs, loaded).collect() == toxicity.score(docs, model).collect()
+
+
 def test_odd_rows_get_a_score_and_are_kept_unchanged(spark, model):
     docs = documents(spark, ODD_ROWS)
     rows = toxicity.score(docs, model).collect()

@@ -14,11 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.llm import gru
 from wardlens.llm.arrays import as_strings, as_structs, bounds_of, grouped, places_in, places_in_sorted, string_bytes
+from wardlens.llm.storage import load_arrays, save_arrays
 from wardlens.llm.tasks import map_batches, slices, vectorized
 from wardlens.llm.words import Words
 from wardlens.operators.joins import lookup
@@ -65,6 +66,20 @@ class LanguageModel:
     vocabulary: Vocabulary
     network: gru.Network
 
+    def save(self, folder: str) -> None:
+        """Store the model in a new folder."""
+        self.counts.write.parquet(f"{folder}/counts")
+        class_bounds, prior, weights = self.network
+        save_arrays(f"{folder}/vocabulary.npz", **vars(self.vocabulary))
+        save_arrays(f"{folder}/network.npz", class_bounds=class_bounds, prior=prior, **weights._asdict())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        arrays = load_arrays(f"{folder}/network.npz")
+        network = gru.Network(arrays.pop("class_bounds"), arrays.pop("prior"), gru.Weights(**arrays))
+        vocabulary = Vocabulary(**load_arrays(f"{folder}/vocabulary.npz"))
+        return cls(spark.read.parquet(f"{folder}/counts"), vocabulary, network)
+
 
 def train(
     docs: DataFrame,

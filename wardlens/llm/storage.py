@@ -1,11 +1,13 @@
 """Files that tasks read and write themselves, on a mounted folder, HDFS, S3 or Google Cloud Storage."""
 
+import io
 import os
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
@@ -33,3 +35,16 @@ def create_file(path: str) -> Iterator[pa.NativeFile]:
     with system.open_output_stream(unfinished, compression=None, buffer_size=2**20) as stream:
         yield stream
     system.move(unfinished, inside)
+
+
+def save_arrays(path: str, **arrays: np.ndarray | float) -> None:
+    """Store named arrays and numbers in NumPy's archive format."""
+    content = io.BytesIO()
+    np.savez(content, **arrays)
+    with create_file(path) as file:
+        file.write(content.getbuffer())
+
+
+def load_arrays(path: str) -> dict[str, np.ndarray | float]:
+    with open_file(path) as file, np.load(io.BytesIO(file.read())) as arrays:
+        return {name: values if values.ndim else values.item() for name, values in arrays.items()}

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import as_structs, bounds_of, members, mix, places_in_sorted
+from wardlens.llm.storage import load_arrays, save_arrays
 from wardlens.llm.tasks import map_batches, slices, vectorized
 from wardlens.llm.words import NOT_ALPHANUMERIC, Words
 from wardlens.operators.joins import union_all
@@ -67,6 +68,15 @@ class ToxicityModel:
     slope: float = 0.0
     intercept: float = -math.inf
 
+    def save(self, path: str) -> None:
+        save_arrays(path, slope=self.slope, intercept=self.intercept, **vars(self.models))
+
+    @classmethod
+    def load(cls, path: str) -> "ToxicityModel":
+        arrays = load_arrays(path)
+        slope, intercept = arrays.pop("slope"), arrays.pop("intercept")
+        return cls(KneserNey(**arrays), slope, intercept)
+
 
 def train(
     docs: DataFrame,
