@@ -60,8 +60,10 @@ class Feed:
         """Quarantine the messages that name no record, and return the winners that no earlier instalment beats.
 
         They are journalled before any table changes. A message offered again is accepted again, so a merge that
-        fails afterwards is completed by repeating its instalment.
+        fails afterwards is completed by repeating its instalment. Of the journal, only their buckets are read.
         """
+        warehouse.tidy(self.journal)
+        warehouse.tidy(self.quarantine)
         version, newest = F.struct(*VERSION), F.col("newest")
         known = warehouse.read_subset(self.journal, near=messages).groupBy(self.key).agg(F.max(version).alias("newest"))
         offered = lookup(self.winners(messages), known, self.key, "message_id")
@@ -75,6 +77,7 @@ class Feed:
     def merge_raw(self, warehouse: Warehouse, winners: DataFrame) -> None:
         """Insert, update and remove the stored raw records, as they were typed, in one step."""
         warehouse.merge(self.records, winners, remove_if="withdrawn")
+        warehouse.tidy(self.records)
 
     def start_over(self, warehouse: Warehouse) -> None:
         """Empty the journal and the quarantine, because a new export has replaced what they were about."""
@@ -99,6 +102,7 @@ def merge_incidents(warehouse: Warehouse, winners: DataFrame, patients: DataFram
     Their rows are without duplicate marks until the marks are refreshed.
     """
     warehouse.merge(TRACKED_INCIDENTS, clean_incidents(winners, patients, locations), remove_if="withdrawn")
+    warehouse.tidy(TRACKED_INCIDENTS)
 
 
 def merge_actions(
@@ -122,3 +126,4 @@ def merge_actions(
     )
     changes = offered.unionByName(outdated, allowMissingColumns=True).withColumns(current)
     warehouse.merge(TRACKED_ACTIONS, changes, remove_if="withdrawn")
+    warehouse.tidy(TRACKED_ACTIONS)

@@ -45,10 +45,6 @@ def apply_feeds(
         items = ACTION_CHANGES.accept(warehouse, action_messages)
         ACTION_CHANGES.merge_raw(warehouse, items)
         merge_actions(warehouse, items, warehouse.read(INCIDENTS), warehouse.read(INCIDENT_CHANGES.journal), as_of)
-
-        for feed in (INCIDENT_CHANGES, ACTION_CHANGES):
-            for table in (feed.records, feed.journal, feed.quarantine):
-                warehouse.tidy(table)
         republish(warehouse)
 
 

@@ -187,9 +187,9 @@ class Warehouse:
         kind = _FOLDED if taken == parts else taken[0].kind
         rows = self._combine(table, taken, as_changes=kind == _CHANGES)
         needed = max(_MIN_BUCKETS, 2 ** (size // _BUCKET_BYTES).bit_length())
-        buckets = min(needed, _MAX_BUCKETS) if table.bucket_by else 1
+        buckets = min(needed, _MAX_BUCKETS) if table.bucket_by and not rows.isEmpty() else 1
         folded = self._next_part(table.name, kind, taken[0].label, f"_{taken[-1].since}_{buckets}")
-        if table.bucket_by:
+        if buckets > 1:
             dealt = rows.withColumn("_bucket", _bucket(table, buckets)).hint("rebalance", "_bucket")
             dealt.write.parquet(folded.path, partitionBy="_bucket")
         else:

@@ -58,13 +58,15 @@ _FIRST_STATUSES = Table("live_status_changes_start", "action_id bigint, first_st
 
 
 def merge_raw_incidents(messages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Insert, update and remove rows of the stored raw incident table with each batch of incident messages."""
+    """Insert, update and remove rows of the stored raw incident table with each batch of incident messages.
+
+    The feed's own steps fold the small writes of that table, of the journal and of the quarantine.
+    """
 
     def merge(batch: DataFrame, label: str) -> None:
         INCIDENT_CHANGES.merge_raw(warehouse, INCIDENT_CHANGES.accept(warehouse, batch, label))
 
-    grown = [TRACKED_RAW_INCIDENTS, INCIDENT_CHANGES.journal, INCIDENT_CHANGES.quarantine]
-    return write_batches(messages, warehouse, TRACKED_RAW_INCIDENTS, merge, compacting=grown)
+    return write_batches(messages, warehouse, TRACKED_RAW_INCIDENTS, merge)
 
 
 def monitor_quality(messages: DataFrame, warehouse: Warehouse, late_hours: int = 24) -> DataStreamWriter:
