@@ -139,13 +139,13 @@ def _classes(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     prefixes = _prefixes(texts.join(open_nodes.select("node", "component").distinct(), "node"), likeness)
 
     # Trying each shingle's most central text first merges a large family, whose members then need no pairing.
-    for pair_up in (_pairs_with_central_hosts, _pairs_with_all_hosts):
-        found = _verified(pair_up(prefixes), texts, likeness)
-        if not found.isEmpty():
-            links = links.union(found)
-            classes = connected_components(links, ["target"])
-            prefixes = prefixes.drop("component").join(classes, "node")
-    return classes
+    found = _verified(_pairs_with_central_hosts(prefixes), texts, likeness)
+    if not found.isEmpty():
+        links = links.union(found)
+        classes = connected_components(links, ["target"])
+        prefixes = materialize(prefixes.drop("component").join(classes, "node"))
+    found = _verified(_pairs_with_all_hosts(prefixes), texts, likeness)
+    return classes if found.isEmpty() else connected_components(links.union(found), ["target"])
 
 
 def _has_several_classes() -> Column:
