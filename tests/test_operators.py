@@ -105,7 +105,8 @@ def test_group_links_join_each_group_in_id_order(spark, as_if_large):
 @pytest.fixture(params=["several partitions", "one partition in tiny chunks"])
 def graph_layout(request, spark):
     tiny_chunks = {"spark.sql.shuffle.partitions": "1", graph.CHUNK_LINKS: "16"}
-    with applied(spark, AS_IF_LARGE if request.param == "several partitions" else tiny_chunks):
+    spread_out = AS_IF_LARGE | {graph.CHUNK_LINKS: "128"}
+    with applied(spark, spread_out if request.param == "several partitions" else tiny_chunks):
         yield
 
 
@@ -142,7 +143,9 @@ def test_a_screen_loses_no_key_and_shuffles_no_row(spark, as_if_large):
     rows, keys = spark.range(100_000), spark.range(0, 100_000, 50)
     ruled_out, possible = screen(rows, keys, "id")
     assert ruled_out.where("id % 50 = 0").isEmpty() and 2000 <= possible.count() == 100_000 - ruled_out.count() < 2020
-    assert "hashpartitioning" not in plan_text(ruled_out) + plan_text(possible)
+    for plan in map(plan_text, (ruled_out, possible)):
+        # The one shuffle gathers the words of the screen itself.
+        assert plan.count("hashpartitioning") == plan.count("partial_bit_or") == 1
 
 
 def test_adjacent_pairs_are_whole_when_cells_are_tiled(spark, as_if_large):

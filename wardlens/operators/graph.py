@@ -69,14 +69,17 @@ def _jump(links: DataFrame, onward: DataFrame) -> DataFrame:
 
 def _components(links: DataFrame, near: Sequence[str] = ()) -> DataFrame:
     """Settle each chunk of the stored `links`, and then the graph of the components that share a node."""
-    sightings = materialize(_components_in_chunks(_laid_out(links, near)))
-    components = materialize(sightings.groupBy("node").agg(F.min("component").alias("component")))
+    link_count = links.count()
+    # Every cut between chunks leaves work for another pass, so there are no more tasks than full chunks need.
+    tasks = 1 + link_count // _chunk_size(links)
+    sightings = materialize(_components_in_chunks(_laid_out(links, near).coalesce(tasks)))
+    components = materialize(sightings.groupBy("node").agg(F.min("component").alias("component")).coalesce(tasks))
     tie_bound = sightings.count() - components.count()
     if not tie_bound:
         return components
     ties = lookup(sightings, components.toDF("node", "target"), "node", "component")
     ties = _downhill(ties.selectExpr("component AS node", "target"))
-    merged = _components(ties) if 2 * tie_bound <= links.count() else _components_by_merging(ties)
+    merged = _components(ties) if 2 * tie_bound <= link_count else _components_by_merging(ties)
     return materialize(_renamed(components, "component", merged.toDF("node", "target"), row_id="node"))
 
 
@@ -102,8 +105,12 @@ def _renamed(rows: DataFrame, column: str, merged: DataFrame, row_id: str, probe
     return joined.withColumn(column, F.coalesce("_merged", column)).select(rows.columns)
 
 
+def _chunk_size(links: DataFrame) -> int:
+    return int(links.sparkSession.conf.get(CHUNK_LINKS, _DEFAULT_CHUNK_LINKS))
+
+
 def _in_chunks(links: DataFrame, settle: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
-    size = int(links.sparkSession.conf.get(CHUNK_LINKS, _DEFAULT_CHUNK_LINKS))
+    size = _chunk_size(links)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []

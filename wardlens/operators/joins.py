@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.skew import fits_broadcast, hot_keys, task_count
-from wardlens.sources.scratch import materialize
 
 # Salts fall into tasks at random, so it takes several per task to fill the tasks evenly.
 _SALTS_PER_TASK = 16
@@ -50,14 +49,14 @@ def screen(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFr
     """Split `rows`, without shuffling them, into those whose `on` is surely not among `keys` and those where it may be.
 
     Only the second part needs the exact join. The screen is a Bloom filter with a row per word, so its size has a fixed
-    bound; past some tens of millions of keys it lets ever more rows through.
+    bound; past some tens of millions of keys it lets ever more rows through. Give it stored `keys`.
     """
     hashed = F.xxhash64(on)
     word = F.pmod(hashed, F.lit(_SCREEN_WORDS))
     places = (F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
     first, second, third = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
     bits = first.bitwiseOR(second).bitwiseOR(third)
-    words = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return rows.join(F.broadcast(words), passes, "left_anti"), rows.join(F.broadcast(words), passes, "left_semi")
 
