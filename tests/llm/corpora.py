@@ -26,6 +26,16 @@ def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
     return "".join(word() + (" " if number % 12 else ".\n") for number in range(1, words + 1)).strip()
 
 
+# Nonsense words that stand in for insults, made up for the test.
+INSULTS = ["grok", "snarf", "blarghish", "blarghing"]
+
+
+def rude(seed: int, words: int = 100) -> str:
+    """Prose with an insult before every twenty-fifth word."""
+    pick, civil = random.Random(seed), prose(seed, words).split()
+    return " ".join(word if at % 25 else f"{pick.choice(INSULTS)} {word}" for at, word in enumerate(civil))
+
+
 LONG_TEXT = prose(0, 30_000)
 ODD_ROWS = [
     (1, None),

@@ -5,8 +5,7 @@ import pytest
 
 import corpus_pipeline
 from tests.comparison import frame
-from tests.llm.corpora import ODD_ROWS, documents, prose
-from tests.llm.test_toxicity import rude
+from tests.llm.corpora import ODD_ROWS, documents, prose, rude
 from wardlens.llm import queries
 from wardlens.sources.scratch import materialize
 

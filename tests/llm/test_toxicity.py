@@ -1,20 +1,10 @@
-import random
-
 import numpy as np
 import pytest
 
 from tests.comparison import bag, frame
-from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashes
+from tests.llm.corpora import INSULTS, ODD_ROWS, documents, prose, rude, with_clashes
 from wardlens.llm import queries, toxicity
 
-# Nonsense words that stand in for insults, made up for the test.
-INSULTS = ["grok", "snarf", "blarghish", "blarghing"]
-
-
-def rude(seed, words=100):
-    pick, civil = random.Random(seed), prose(seed, words).split()
-    return " ".join(word if at % 25 else f"{pick.choice(INSULTS)} {word}" for at, word in enumerate(civil))
-
 
 def labels(spark, rows):
     return with_clashes(frame(spark, "doc_id bigint, toxic int", rows))
