@@ -14,6 +14,7 @@ SPOILT = {
     "lettered_ratio": " ".join(f"{word} {place}" for place, word in enumerate(WORDS)),
     "shouted_ratio": " ".join(WORDS).upper(),
     "stop_word_ratio": " ".join(f"{word}x" for word in WORDS),
+    "stutter_ratio": " ".join(f"{word} {word}" for word in WORDS[:8]),
     "dup_line_ratio": "\nmenu\nhome\n".join(" ".join(WORDS[at : at + 10]) for at in range(0, 120, 10)),
     "bullet_line_ratio": "".join(f"• {' '.join(WORDS[at : at + 10])}\n" for at in range(0, 120, 10)),
     "ellipsis_line_ratio": "".join(f"{' '.join(WORDS[at : at + 10])}...\n" for at in range(0, 120, 10)),

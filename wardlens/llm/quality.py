@@ -28,6 +28,7 @@ RATIOS = {
     "shouted_ratio": ("n_shouted_words", "n_words"),
     "stop_word_ratio": ("n_stop_words", "n_words"),
     "repeat_ratio": ("n_repeat_words", "n_words"),
+    "stutter_ratio": ("n_stuttered_words", "n_words"),
     "dup_line_ratio": ("n_dup_lines", "n_lines"),
     "bullet_line_ratio": ("n_bullet_lines", "n_lines"),
     "ellipsis_line_ratio": ("n_ellipsis_lines", "n_lines"),
@@ -41,6 +42,7 @@ THRESHOLDS = (
     Threshold("lettered_ratio", least=0.6, from_words=50),
     Threshold("shouted_ratio", most=0.5),
     Threshold("stop_word_ratio", least=0.02, from_words=50),
+    Threshold("stutter_ratio", most=0.4),
     Threshold("dup_line_ratio", most=0.5),
     Threshold("bullet_line_ratio", most=0.9, from_words=50),
     Threshold("ellipsis_line_ratio", most=0.5, from_words=50),
@@ -115,6 +117,7 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[s
         "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(sorted(stop_words)))),
         "n_lettered_words": F.regexp_count(text, F.lit(rf"\p{{L}}{_IN_WORD}*+")),
         "n_shouted_words": F.regexp_count(text, F.lit(rf"\p{{Lu}}\p{{Lu}}{_IN_WORD}*+")),
+        "n_stuttered_words": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
         "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"\A\s*+[-*•‣▪]\s"))),
         "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(r"(?:\.\.\.|…)\s*+\z"))),
     }

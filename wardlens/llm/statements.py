@@ -49,6 +49,8 @@ WITH texts AS MATERIALIZED (
             CASE WHEN 2 * len([w FOR w IN words IF regexp_matches(w, '\p{Lu}{2}')]) > n_words THEN 'shouted_ratio' END,
             CASE WHEN n_words >= 50 AND 50 * len([w FOR w IN words IF list_contains(STOP_WORDS, lower(w))]) < n_words
                 THEN 'stop_word_ratio' END,
+            CASE WHEN 5 * len([p FOR p IN list_zip(words, words[2:]) IF p[1] = p[2]]) > 2 * n_words
+                THEN 'stutter_ratio' END,
             CASE WHEN 2 * n_dup_lines > len(lines) THEN 'dup_line_ratio' END,
             CASE WHEN n_words >= 50
                 AND 10 * len([l FOR l IN lines IF regexp_matches(l, '^\s*[-*•‣▪]\s')]) > 9 * len(lines)
