@@ -58,6 +58,21 @@ def test_header_lines_become_warc_fields(tmp_path, version, pack):
     assert [record[1:] for record in warc_records(written)] == [record[1:] for record in records]
 
 
+@pytest.mark.parametrize("version", [1, 2])
+@pytest.mark.parametrize("kind, stated", [(b"text/plain; a=b", "text/plain; a=b"), (b"", "application/octet-stream")])
+def test_content_types_may_hold_blanks_or_be_empty(tmp_path, version, kind, stated):
+    content = arc(version, (b"ftp://a/b c", b"20010101000000", b"notes")).replace(b"text/html", kind)
+    _, (fields, _, payload) = arc_records(stored(tmp_path, "test.arc", content))
+    assert (fields["WARC-Target-URI"], fields["Content-Type"], payload) == ("ftp://a/b%20c", stated, b"notes")
+
+
+def test_warc_fields_may_be_in_any_case_and_folded(tmp_path):
+    head = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-TARGET-URI:\r\n\thttp://a/\r\nX-Note: a\r\n b\r\ncontent-length: 2"
+    (record,) = warc_records(stored(tmp_path, "test.warc", head + b"\r\n\r\nhi\r\n\r\n"))
+    fields = {"WARC-Type": "resource", "WARC-Target-URI": "http://a/", "X-Note": "a b", "Content-Length": "2"}
+    assert record == (fields, b"", b"hi")
+
+
 def test_an_altered_warc_block_is_noticed(tmp_path):
     _, page = arc_records(stored(tmp_path, "test.arc", arc(1, (b"http://a/", b"20010101000000", HEAD + b"true"))))
     with pytest.raises(DamagedArchive, match="digest"):
@@ -100,6 +115,7 @@ def test_damaged_files_are_converted_up_to_their_fault(spark, tmp_path):
         "short": (sound + b"http://b/ - 20010101000000 text/html 99999999999999\nab", 2, "lacks"),
         "garbled": (sound + b"no header here\n", 2, "no ARC header"),
         "undated": (sound + b"http://b/ - 20011301000000 text/html 0\n\n", 2, "no date"),
+        "endless": (sound + b"http://b/ - 20010101000000 text/html " + b"9" * 5000 + b"\n", 2, "no ARC header"),
         "unknown": (arc(3), 0, "known ARC version"),
         "zipped": (gzip.compress(sound) + gzip.compress(sound)[:15], 2, "compression"),
     }
@@ -112,6 +128,16 @@ def test_damaged_files_are_converted_up_to_their_fault(spark, tmp_path):
         assert fault in row.fault if fault else row.fault is None
 
 
+def test_the_records_after_a_faulty_header_line_are_converted(spark, tmp_path):
+    dates = [b"20010101000000", b"20011301000000", b"unknown", b"20020101000000"]
+    captures = [(b"http://a/%d" % number, date, HEAD + MISLEADING) for number, date in enumerate(dates)]
+    path = stored(tmp_path / "in", "test.arc", arc(2, *captures))
+    manifest = web_archives.convert(frame(spark, "path string", [(path,)]), str(tmp_path / "out"))
+    assert manifest.first().fault == "record 2: 20011301000000 is no date (2 skipped)"
+    records = web_archives.read_warc(manifest).orderBy("number").select("record_type", "uri").collect()
+    assert records == [("warcinfo", None), ("response", "http://a/0"), ("revisit", "http://a/3")]
+
+
 def test_files_are_read_by_many_tasks(spark, tmp_path):
     (about,) = arc_records(stored(tmp_path, "test.arc", arc(1)))
     paths = [(stored(tmp_path, f"{number}.warc", about.to_bytes()),) for number in range(40)]

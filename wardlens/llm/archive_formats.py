@@ -16,17 +16,21 @@ from urllib.parse import quote
 from wardlens.llm.storage import open_file
 
 # The header line of a record in each version of ARC. Version 2 adds result code, checksum, location, offset and file.
+# Crawlers wrote URLs and content types as they got them, so both may hold blanks, and the type may be empty.
 _ARC_LINES = {
-    b"1": re.compile(rb"(?P<url>.+) (?P<ip>\S+) (?P<date>\d{12,17}) (?P<type>\S+) (?P<length>\d+)\r?\n"),
-    b"2": re.compile(rb"(?P<url>.+) (?P<ip>\S+) (?P<date>\d{12,17}) (?P<type>\S+)(?: \S+){5} (?P<length>\d+)\r?\n"),
+    b"1": re.compile(rb"(?P<url>.+) (?P<ip>\S+) (?P<date>\d{12,17}) (?P<type>.*) (?P<length>\d+)\r?\n"),
+    b"2": re.compile(rb"(?P<url>.+) (?P<ip>\S+) (?P<date>\d{12,17}) (?P<type>.*)(?: \S+){5} (?P<length>\d+)\r?\n"),
 }
+_LENGTH = re.compile(rb"\d{1,20}")
 _HTTP_HEAD = re.compile(rb"HTTP/.*?(?:\r?\n\r?\n|\Z)", re.DOTALL)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _READ_BYTES = 2**24
+# The parts of WARC field names that are written in capitals.
+_ACRONYMS = frozenset({"WARC", "ID", "IP", "URI"})
 
 
 class DamagedArchive(ValueError):
-    """An archive can't be read beyond this point."""
+    """A part of an archive can't be read."""
 
 
 class Record(NamedTuple):
@@ -62,31 +66,36 @@ def arc_records(path: str) -> Iterator[Record]:
     """The WARC equivalent of each record of an ARC file, plain or gzipped. Ids follow from the path and the position.
 
     The file's own description becomes a warcinfo record, an HTTP message a response, and anything else a resource.
+    A record whose header line is faulty is passed over by its declared length, so the records after it aren't lost.
+    Damage is raised once everything readable has been given.
     """
-    with _opened(path) as stream:
-        layout = None
-        for number, line in enumerate(_filled_lines(stream)):
-            describes_file = line.startswith(b"filedesc:")
-            length = line.rpartition(b" ")[2].strip()
-            if not (length.isdigit() and (describes_file or layout)):
-                raise DamagedArchive(f"record {number} has no ARC header line")
-            block = _read_exactly(stream, int(length))
-            if describes_file:
+    layout, skipped, faults = None, 0, []
+    try:
+        for number, (line, block) in enumerate(_arc_entries(path)):
+            if describes_file := line.startswith(b"filedesc:"):
                 layout = _ARC_LINES.get(block.partition(b" ")[0])
-            if not (header := layout and layout.fullmatch(line)):
-                raise DamagedArchive(f"record {number} doesn't fit a known ARC version")
-            yield _synthesised(header, block, uuid.uuid5(uuid.NAMESPACE_URL, f"{path}#{number}"), describes_file)
+            try:
+                if not (header := layout and layout.fullmatch(line)):
+                    raise DamagedArchive("its header line doesn't fit a known ARC version")
+                yield _synthesised(header, block, uuid.uuid5(uuid.NAMESPACE_URL, f"{path}#{number}"), describes_file)
+            except DamagedArchive as damage:
+                skipped += 1
+                faults = faults or [f"record {number}: {damage}"]
+    except DamagedArchive as damage:
+        faults.append(str(damage))
+    if faults:
+        raise DamagedArchive("; ".join(faults) + (f" ({skipped} skipped)" if skipped else ""))
 
 
 def warc_records(path: str) -> Iterator[Record]:
-    """The records of a WARC file, plain or gzipped. Blocks are checked against their SHA-1 digests."""
+    """The records of a WARC file, plain or gzipped. Blocks are checked against their SHA-1 digests.
+
+    Field names may be in any case, and are given as the standard spells them. A value may run over several lines.
+    """
     with _opened(path) as stream:
         for number, line in enumerate(_filled_lines(stream)):
-            fields = {}
-            while line.startswith(b"WARC/") and (field := stream.readline().strip()):
-                name, _, value = field.decode(errors="replace").partition(":")
-                fields[name] = value.strip()
-            if not fields.get("Content-Length", "").isdecimal():
+            fields = _warc_fields(stream) if line.startswith(b"WARC/") else {}
+            if not _LENGTH.fullmatch(fields.get("Content-Length", "").encode()):
                 raise DamagedArchive(f"record {number} has no WARC header")
             block = _read_exactly(stream, int(fields["Content-Length"]))
             stated = fields.get("WARC-Block-Digest", "")
@@ -95,6 +104,28 @@ def warc_records(path: str) -> Iterator[Record]:
             yield Record.of_block(fields, block)
 
 
+def _arc_entries(path: str) -> Iterator[tuple[bytes, bytes]]:
+    """Each header line with its block. In every version the line ends with the block's length."""
+    with _opened(path) as stream:
+        for number, line in enumerate(_filled_lines(stream)):
+            length = line.rpartition(b" ")[2].strip()
+            if not (_LENGTH.fullmatch(length) and (number or line.startswith(b"filedesc:"))):
+                raise DamagedArchive(f"record {number} has no ARC header line")
+            yield line, _read_exactly(stream, int(length))
+
+
+def _warc_fields(stream: BinaryIO) -> dict[str, str]:
+    fields, name = {}, None
+    while line := stream.readline(_READ_BYTES).rstrip().decode(errors="replace"):
+        if name and line[0] in " \t":
+            fields[name] = f"{fields[name]} {line.strip()}".strip()
+        else:
+            written, _, value = line.partition(":")
+            name = "-".join(part if part in _ACRONYMS else part.capitalize() for part in written.upper().split("-"))
+            fields[name] = value.strip()
+    return fields
+
+
 def _synthesised(header: re.Match, block: bytes, record_id: uuid.UUID, describes_file: bool) -> Record:
     _, http_headers, payload = Record.of_block({}, block)
     digits = header["date"].decode().ljust(14, "0")
@@ -102,11 +133,12 @@ def _synthesised(header: re.Match, block: bytes, record_id: uuid.UUID, describes
         date = datetime(int(digits[:4]), *(int(digits[place : place + 2]) for place in range(4, 14, 2)))
     except ValueError:
         raise DamagedArchive(f"{digits} is no date") from None
+    declared_type = header["type"].strip().decode("latin-1") or "application/octet-stream"
     fields = {
         "WARC-Type": "warcinfo" if describes_file else "response" if http_headers else "resource",
         "WARC-Record-ID": f"<{record_id.urn}>",
         "WARC-Date": f"{date.isoformat()}Z",
-        "Content-Type": "application/http; msgtype=response" if http_headers else header["type"].decode("latin-1"),
+        "Content-Type": "application/http; msgtype=response" if http_headers else declared_type,
     }
     if not describes_file:
         fields["WARC-Target-URI"] = quote(header["url"], safe="%/:?#[]@!$&'()*+,;=")

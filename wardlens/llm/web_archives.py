@@ -53,7 +53,8 @@ def convert(
 
     Of the responses with equal payloads of at least `min_payload_bytes`, empty ones too, the first by `precedence`
     stays a response and the others revisit it. `precedence` is an expression on the columns of `read_warc`, by default
-    the date. Nulls come last, and ties go by path and position. A damaged file is converted up to its `fault`.
+    the date. Nulls come last, and ties go by path and position. Of a damaged file, every record that can still be found
+    and read is converted, and its `fault` says what was not.
 
     Returns the manifest, which is stored last, as `target/_manifest`: each file's `source`, `path`, `records`,
     `revisits` and `fault`. A file's name and bytes depend only on the input, so a task that runs again does no harm.
