@@ -4,17 +4,23 @@ Each stage takes all that the one before kept, and its result is stored as Parqu
 the last return the columns that they were given, extra ones too. Null and empty texts fail the quality rules, repeated
 rows count as copies, texts are taken whole, and an empty table stays empty.
 
-    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER --work STAGES_FOLDER
 """
 
 import argparse
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.llm import bpe, decontamination, near_duplicates, quality, queries, toxicity
 from wardlens.operators.skew import on_all_cores
 from wardlens.session import session_builder
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import scratch_path, scratch_scope
+from wardlens.sources.tables import Table
+from wardlens.sources.warehouse import Warehouse
+
+# The corpus that the stored stages were made from.
+_ORIGIN = Table("origin", "corpus string")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,17 +61,45 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in `sf_dir`. Their results go to the shared checkpoint folder."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply all stages to the documents in `sf_dir`. Their results go to `work`, or the shared checkpoint folder.
+
+    A stage counts only once it is stored whole. After a failure, give the same `work` to go on from the last such
+    stage; a changed corpus needs a new one. Each stage's own working files are removed as soon as it ends.
+    """
+    docs, stored = queries.read_table(spark, sf_dir, "documents"), Warehouse(spark, work)
+    _claim(stored, sf_dir.rstrip("/"))
+    for name, stage in STAGES:
+        if not stored.location(name):
+            with scratch_scope(spark):
+                stored.save(name, stage(spark, docs, sf_dir).write.parquet)
+        docs = spark.read.parquet(stored.location(name))
     return docs
 
 
+def stage_counts(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """For each stage that is stored in `work`, in order, the documents that it was `given` and that it `kept`."""
+    stored = Warehouse(spark, work)
+    sizes = {"documents": queries.read_table(spark, sf_dir, "documents").count()}
+    sizes |= {name: spark.read.parquet(folder).count() for name, _ in STAGES if (folder := stored.location(name))}
+    counts = [(name, sizes[before], sizes[name]) for before, name in pairwise(sizes)]
+    return spark.createDataFrame(counts, "stage string, given bigint, kept bigint")
+
+
+def _claim(stored: Warehouse, corpus: str) -> None:
+    if not stored.location(_ORIGIN.name):
+        stored.replace(_ORIGIN, stored.spark.sql("SELECT ? AS corpus", args=[corpus]))
+    elif (origin := stored.read(_ORIGIN).first().corpus) != corpus:
+        raise ValueError(f"the stages in {stored.root} were made from {origin}, not from {corpus}")
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and tokenize a corpus.")
     parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the token ids")
+    parser.add_argument("--work", help="a folder for each stage's result; give it again to resume after a failure")
     arguments = parser.parse_args()
-    run(session_builder("corpus-pipeline").getOrCreate(), arguments.corpus).write.parquet(arguments.output)
+    session = session_builder("corpus-pipeline").getOrCreate()
+    stages_folder = arguments.work or scratch_path(session, "stages")
+    run(session, arguments.corpus, stages_folder).write.parquet(arguments.output)
+    stage_counts(session, arguments.corpus, stages_folder).show()

@@ -56,3 +56,24 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_an_empty_corpus_stays_empty(spark, tmp_path, rows):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, [], []))
     assert result.columns == ["doc_id", "token_ids", "n_tokens", "decoded_sha256"] and result.isEmpty()
+
+
+def test_a_failed_run_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    rows = [(1, prose(1, 60)), (2, prose(2, 60)), (3, "too short"), (4, PASSAGE)]
+    folder, work = write_corpus(spark, tmp_path / "corpus", rows, [], [(1, PASSAGE)]), str(tmp_path / "work")
+    (quality, drop_low_quality), _, _, (decontamination, cut_passages), encoding = corpus_pipeline.STAGES
+
+    def fail_while_writing(spark, docs, folder):
+        return docs.where("assert_true(doc_id < 2, 'the cluster went away') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(quality, drop_low_quality), (decontamination, fail_while_writing)])
+    with pytest.raises(Exception, match="the cluster went away"):
+        corpus_pipeline.run(spark, folder, work)
+    assert corpus_pipeline.stage_counts(spark, folder, work).collect() == [(quality, 4, 3)]
+
+    mended = [(quality, fail_while_writing), (decontamination, cut_passages), encoding]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", mended)
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder, work).collect()) == [1, 2]
+    assert [row[1:] for row in corpus_pipeline.stage_counts(spark, folder, work).collect()] == [(4, 3), (3, 2), (2, 2)]
+    with pytest.raises(ValueError, match="were made from"):
+        corpus_pipeline.run(spark, write_corpus(spark, tmp_path / "other", rows, [], []), work)
