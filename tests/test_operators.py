@@ -58,6 +58,16 @@ def test_lookup_broadcasts_only_what_passes_the_size_check(spark):
         assert sorted(few_rows.collect()) == [(n, n, -n) for n in range(10)]
 
 
+def test_lookup_spreads_wide_rows_even_if_their_keys_are_few_enough_to_broadcast(spark, skewed):
+    rows = materialize(skewed.withColumn("text", F.expr("concat(sha2(string(id), 512), sha2(string(-id), 512))")))
+    table = spark.range(10**6).selectExpr("id AS key", "-id AS value")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1m"):
+        joined = lookup(rows, table, "key", "id", probe=skewed)
+        assert "BroadcastHashJoin LeftSemi" in plan_text(joined)
+        assert largest_partition_share(joined) < 0.08
+        assert joined.where("value <=> -key").count() == 30_000
+
+
 def test_a_table_that_is_small_only_while_compressed_is_not_broadcast(spark):
     rows = spark.range(10**6).selectExpr("id", "id AS key")
     for length, broadcast in ((1, True), (5000, False)):

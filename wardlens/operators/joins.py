@@ -35,7 +35,10 @@ def lookup(
         return rows.join(F.broadcast(table), key, how)
     wanted = (rows if probe is None else probe).select(*key)
     if fits_broadcast(wanted):
-        return rows.join(table.join(F.broadcast(wanted), key, "left_semi"), key, how)
+        table = table.join(F.broadcast(wanted), key, "left_semi")
+        # Few keys can still belong to wide rows, too much for the one task that would get a hot key.
+        if fits_broadcast(rows):
+            return rows.join(table, key, how)
 
     all_salts = _SALTS_PER_TASK * task_count(rows)
     own_salts = hot_keys(wanted, key).pieces(all_salts)
