@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_matches_sql, bag, fetch
+from tests.comparison import assert_matches_sql, bag, fetch, frame
 from tests.exports import awkward_tables, write_export
 from wardlens import catalog
 from wardlens.cleaning.snapshot import Snapshot
@@ -14,6 +14,7 @@ from wardlens.rules import SNAPSHOT_DATE
 from wardlens.session import for_each
 from wardlens.sources.export import Export
 from wardlens.sources.tables import ACTION_FEED, ACTIONS, DUPLICATE_COLUMNS, INCIDENT_FEED, LOCATIONS, RAW_INCIDENTS
+from wardlens.sources.warehouse import TIDY_AFTER
 
 
 def test_instalments_in_reverse_and_repeated_give_the_same_table(spark, awkward_export, warehouse):
@@ -30,6 +31,20 @@ def test_instalments_in_reverse_and_repeated_give_the_same_table(spark, awkward_
     assert_matches_sql(warehouse.read(feeds.INCIDENT_CHANGES.quarantine), awkward_export, keyless)
 
 
+def test_a_folded_journal_keeps_one_message_per_record_and_still_refuses_older_ones(spark, warehouse):
+    def offer(day, withdrawn=False):
+        message = {"message_id": day, "changed_at": datetime(2026, 1, day), "withdrawn": withdrawn, "incident_id": 1}
+        messages = frame(spark, INCIDENT_FEED.schema, [tuple(map(message.get, INCIDENT_FEED.columns))])
+        return feeds.INCIDENT_CHANGES.accept(warehouse, messages)
+
+    for day in range(1, TIDY_AFTER + 1):
+        offer(day, withdrawn=day == TIDY_AFTER)
+    assert offer(2).isEmpty()
+    journal = warehouse.read(feeds.INCIDENT_CHANGES.journal)
+    assert journal.select("message_id", "withdrawn").collect() == [(TIDY_AFTER, True)]
+    assert not offer(TIDY_AFTER + 1).isEmpty()
+
+
 def test_applying_the_feeds_equals_refreshing_the_changed_records(spark, awkward_export, tmp_path, monkeypatch):
     tables = awkward_tables()
     for feed in (feeds.INCIDENT_CHANGES, feeds.ACTION_CHANGES):

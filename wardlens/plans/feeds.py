@@ -1,7 +1,7 @@
 """Applying the change feeds to stored tables, at a cost that follows the size of the feed.
 
 A message carries a whole record, or withdraws it. For each record the message changed last wins, and the greater
-message id on a tie. Every accepted message is kept in a journal, withdrawals included, so that an
+message id on a tie. Each record's newest accepted message is kept in a journal, withdrawals included, so that an
 older message loses however late it comes. Instalments can therefore be applied in any order, and again.
 """
 
@@ -44,7 +44,7 @@ class Feed:
 
     @property
     def journal(self) -> Table:
-        """The messages accepted so far."""
+        """The messages accepted so far. Folding its writes together drops those that a later one among them beats."""
         return replace(self.table, name=f"{self.table.name}_journal", bucket_by=(self.key,))
 
     @property
@@ -62,7 +62,7 @@ class Feed:
         They are journalled before any table changes. A message offered again is accepted again, so a merge that
         fails afterwards is completed by repeating its instalment. Of the journal, only their buckets are read.
         """
-        warehouse.tidy(self.journal)
+        warehouse.tidy(self.journal, condense=self.winners)
         warehouse.tidy(self.quarantine)
         version, newest = F.struct(*VERSION), F.col("newest")
         known = warehouse.read_subset(self.journal, near=messages).groupBy(self.key).agg(F.max(version).alias("newest"))

@@ -164,11 +164,12 @@ class Warehouse:
             self._combine(table, parts).write.parquet(folded.path)
             self._publish(folded)
 
-    def tidy(self, table: Table) -> None:
+    def tidy(self, table: Table, condense: Subset = _all_rows) -> None:
         """Fold the recent writes into one folder, in buckets, once there are `TIDY_AFTER` or they fill a bucket.
 
         An older folder is taken along only if it isn't much larger than what is being folded. So a large base is left
         alone, and both the folders and the times that a row is rewritten grow with the logarithm of the table's size.
+        `condense` is given the rows being folded, and may leave out those that others among them make needless.
         """
         parts = self._current_parts(table.name)
         recent = list(takewhile(lambda part: part.since == part.number, parts))
@@ -188,6 +189,7 @@ class Warehouse:
         rows = self._combine(table, taken, as_changes=kind == _CHANGES)
         needed = max(_MIN_BUCKETS, 2 ** (size // _BUCKET_BYTES).bit_length())
         buckets = min(needed, _MAX_BUCKETS) if table.bucket_by and not rows.isEmpty() else 1
+        rows = condense(rows).select(rows.columns)
         folded = self._next_part(table.name, kind, taken[0].label, f"_{taken[-1].since}_{buckets}")
         if buckets > 1:
             dealt = rows.withColumn("_bucket", _bucket(table, buckets)).hint("rebalance", "_bucket")
