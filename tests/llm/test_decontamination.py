@@ -23,12 +23,12 @@ def words_of(text):
     return list(WORD.finditer((text or "").encode().lower().decode()))
 
 
-def brute_force(text, items):
+def brute_force(text, items, window=10):
     found = words_of(text)
     words, hit, ids = [word[0] for word in found], set(), set()
     for item_id, item in items:
         phrase = [word[0] for word in words_of(item)]
-        size = min(len(phrase), 10)
+        size = min(len(phrase), window)
         windows = {tuple(phrase[at : at + size]) for at in range(len(phrase) - size + 1) if size}
         for at in range(len(words)):
             if tuple(words[at : at + size]) in windows:
@@ -68,6 +68,19 @@ def test_hits_equal_brute_force(spark, options):
     )
 
 
+@pytest.mark.parametrize("window", [1, 2, 7, 10, 13])
+def test_a_phrase_is_found_wherever_it_lies_in_its_item_and_never_across_two(spark, window):
+    words = [f"w{number}" for number in range(90)]
+    cuts = [0, 31, 31, 34, 34 + window, 90]
+    items = [(item, " ".join(words[start:stop])) for item, (start, stop) in enumerate(zip(cuts, cuts[1:]))]
+    rows = list(enumerate(" ".join(words[at : at + size]) for at in range(90) for size in (window - 1, window)))
+    docs = documents(spark, rows).coalesce(1)
+    found = find_contamination(docs, benchmark(spark, items), window=window, shard_bytes=1)
+    assert {row.doc_id: row.n_hit for row in found.collect()} == {
+        id_: brute_force(text, items, window)[1] for id_, text in rows
+    }
+
+
 def test_spans_are_cut_until_none_is_left(spark):
     edits = {
         "Près d'ici: RED fox, blue hen! Fin": "Près d'ici: ! Fin",
@@ -85,3 +98,8 @@ def test_spans_are_cut_until_none_is_left(spark):
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])).isEmpty()
     assert find_contamination(documents(spark, [(1, "a")]), benchmark(spark, [])).collect() == [(1, 1, 0, [], [])]
+
+
+def test_a_benchmark_without_words_hits_nothing(spark):
+    found = find_contamination(documents(spark, [(1, "a")]), benchmark(spark, [(1, ""), (2, "?")]))
+    assert found.collect() == [(1, 1, 0, [], [])]

@@ -5,6 +5,9 @@ is any `window` consecutive words of a benchmark item, or the whole of a shorter
 
 Each task cuts its documents into shards of a few megabytes, builds an FM-index of each shard's words, and searches
 it for every phrase. Documents are never shuffled or split. Words are compared as they are, not by hash.
+
+Neighbouring phrases overlap, so the half that a run of them has in common is searched for first. Most such anchors
+don't occur in a shard, and one search then rules out the whole run.
 """
 
 from collections.abc import Callable, Iterable
@@ -25,8 +28,6 @@ from wardlens.llm.tasks import slices, vectorized
 from wardlens.llm.words import NOT_ALPHANUMERIC, Words
 from wardlens.sources.scratch import materialize
 
-Blocks = Callable[[], Iterable[pa.RecordBatch]]
-
 _SHARD_BYTES = 2**22
 _BROADCAST_BYTES = 2**26
 _ROW_BYTES = 32
@@ -34,6 +35,25 @@ _ROW_BYTES = 32
 _BOUNDARY = 1
 
 
+class _Items(NamedTuple):
+    """A block of benchmark items. Item `i` has the words `codes[bounds[i]:bounds[i + 1]]` of the `vocabulary`."""
+
+    ids: pa.Array
+    vocabulary: pa.Array
+    codes: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> "_Items":
+        words = Words(rows["text"], NOT_ALPHANUMERIC)
+        coded = words.strings().dictionary_encode()
+        # The ids are copied, since a slice would take its whole column along when it is sent.
+        return cls(pa.concat_arrays([rows["item_id"]]), coded.dictionary, coded.indices.to_numpy(), words.bounds)
+
+
+Blocks = Callable[[], Iterable[_Items]]
+
+
 class _Hits(NamedTuple):
     """The merged runs of hit words, each with its text and its first and last word; and the items found per text."""
 
@@ -122,15 +142,16 @@ def _benchmark_blocks(benchmark: DataFrame, broadcast_bytes: int) -> Blocks:
     items = benchmark.select("item_id", "text").dropna(subset="text")
     (size,) = items.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()
     if (size or 0) <= broadcast_bytes:
-        shared = items.sparkSession.sparkContext.broadcast(items.toArrow().combine_chunks())
-        return lambda: shared.value.to_batches()
+        blocks = list(map(_Items.of, slices(items.toArrow().combine_chunks().to_batches())))
+        shared = items.sparkSession.sparkContext.broadcast(blocks)
+        return lambda: shared.value
 
     files = [unquote(file) for file in materialize(items).inputFiles()]
 
-    def stream() -> Iterable[pa.RecordBatch]:
+    def stream() -> Iterable[_Items]:
         for system, path in map(storage.locate, files):
             with pq.ParquetFile(path, filesystem=system) as file:
-                yield from file.iter_batches(batch_size=4096, use_threads=False)
+                yield from map(_Items.of, slices(file.iter_batches(batch_size=4096, use_threads=False)))
 
     return stream
 
@@ -142,12 +163,11 @@ def _search(texts: pa.Array, blocks: Blocks, window: int) -> _Hits:
     text_starts = bounds_of(words.counts + 1)
 
     depth_change, items = np.zeros(text_starts[-1] + 1, np.int32), []
-    for block in slices(blocks()):
-        phrases = Words(block["text"], NOT_ALPHANUMERIC)
-        place = places_in(phrases.strings(), coded.dictionary)
-        item, starts = phrases.windows(window)
-        lengths = np.minimum(phrases.counts[item], window)
-        first_row, count = index.search(np.where(place < 0, 0, place + _BOUNDARY + 1), starts, lengths)
+    for block in blocks():
+        place = places_in(block.vocabulary, coded.dictionary)
+        symbols = np.where(place < 0, 0, place + _BOUNDARY + 1)[block.codes]
+        item, starts, lengths = _possible_phrases(index, symbols, block.bounds, window)
+        first_row, count = index.search(symbols, starts, lengths)
         if not count.any():
             continue
 
@@ -162,13 +182,34 @@ def _search(texts: pa.Array, blocks: Blocks, window: int) -> _Hits:
         in_texts = _distinct(pa.table({"phrase": phrase, "text": np.searchsorted(text_starts, positions, "right") - 1}))
         in_items = _distinct(pa.table({"phrase": phrase_of.ravel(), "item": item[count > 0]}))
         pairs = _distinct(in_texts.join(in_items, "phrase", use_threads=False).select(["text", "item"]))
-        items.append(pa.table({"text": pairs["text"], "item_id": block["item_id"].take(pairs["item"])}))
+        items.append(pa.table({"text": pairs["text"], "item_id": block.ids.take(pairs["item"])}))
 
     edges = np.flatnonzero(np.diff(np.cumsum(depth_change) > 0, prepend=False))
     text = np.searchsorted(text_starts, edges[::2], "right") - 1
     return _Hits(words, text, edges[::2] - text, edges[1::2] - 1 - text, items)
 
 
+def _possible_phrases(
+    index: FMIndex, symbols: np.ndarray, bounds: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The item, first word and length of each short item, and of each window whose anchor is in the index.
+
+    Anchors are spaced so that every window holds exactly one of them whole.
+    """
+    half = -(-window // 2)
+    stride = window - half + 1
+    anchors = np.arange(0, len(symbols) - half + 1, stride)
+    _, count = index.search(symbols, anchors, np.full(len(anchors), half))
+    starts = (anchors[count > 0, None] - np.arange(stride)).ravel()
+    item = np.searchsorted(bounds, starts, "right") - 1
+    within = (starts >= 0) & (starts + window <= bounds[item + 1])
+
+    sizes = np.diff(bounds)
+    short = np.flatnonzero((sizes > 0) & (sizes < window))
+    item = np.append(item[within], short)
+    return item, np.append(starts[within], bounds[short]), np.minimum(sizes[item], window)
+
+
 def _distinct(table: pa.Table) -> pa.Table:
     return table.group_by(table.column_names, use_threads=False).aggregate([])
 
