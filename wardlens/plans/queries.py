@@ -170,8 +170,12 @@ def merge_incident_feed(spark: SparkSession, folder: str, target: str | None = N
     data, warehouse = Snapshot(spark, folder), Warehouse(spark, target)
     data.verify(*_LINKED_INCIDENTS, INCIDENT_FEED)
     patients, locations = data.patients(), data.read(LOCATIONS)
-    build.store_incidents(warehouse, data, patients)
-    for instalment in feeds.monthly_instalments(data.read(INCIDENT_FEED)):
+    _, instalments = together(
+        spark,
+        lambda: build.store_incidents(warehouse, data, patients),
+        lambda: feeds.monthly_instalments(data.read(INCIDENT_FEED)),
+    )
+    for instalment in instalments:
         feeds.merge_incidents(warehouse, feeds.INCIDENT_CHANGES.accept(warehouse, instalment), patients, locations)
     return warehouse.read(feeds.TRACKED_INCIDENTS).drop(*DUPLICATE_COLUMNS)
 

@@ -2,10 +2,12 @@
 
 Each stage works from what earlier stages stored, is safe to repeat, and is logged only once all of its tables are
 published. Dangling ids are reported and stop nothing; a broken key or a value outside its list stops the run.
+The actions need only the raw tables, so they are cleaned while the patients and incidents are.
 """
 
 import logging
-from collections.abc import Callable, Collection
+import threading
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +18,10 @@ from wardlens.plans import build, publish
 from wardlens.plans.feeds import ACTION_CHANGES, INCIDENT_CHANGES
 from wardlens.plans.integrity import store_dangling_references
 from wardlens.plans.load import store_raw_tables
+from wardlens.session import for_each
 from wardlens.sources.export import Export
 from wardlens.sources.scratch import scratch_scope
-from wardlens.sources.tables import ACTIONS, INCIDENTS, PATIENTS, PREPARED_PATIENTS, RAW_TABLES, Table
+from wardlens.sources.tables import ACTIONS, INCIDENTS, PATIENTS, PREPARED_PATIENTS, RAW_INCIDENTS, RAW_TABLES, Table
 from wardlens.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -88,14 +91,21 @@ class _Run:
             self._mark_duplicates,
             self._publish,
         )
-        for stage, step in zip(STAGES, steps, strict=True):
-            if stage not in finished:
+        wanted = STAGES[: STAGES.index(stop_after) + 1] if stop_after else STAGES
+        due = {stage: step for stage, step in zip(wanted, steps) if stage not in finished}
+        logging_stage = threading.Lock()
+
+        def in_turn(stages: Sequence[str]) -> None:
+            for stage in filter(due.get, stages):
                 logger.info("Run %d starts the stage %s", self.number, stage)
                 with scratch_scope(self.warehouse.spark):
-                    step()
-                self.warehouse.append(REFRESH_LOG, self.log_entry(stage))
-            if stage == stop_after:
-                break
+                    due[stage]()
+                with logging_stage:
+                    self.warehouse.append(REFRESH_LOG, self.log_entry(stage))
+
+        in_turn(["raw"])
+        for_each(self.warehouse.spark, in_turn, [["patients", "incidents"], ["actions"]])
+        in_turn(["duplicates", "reports"])
         return self.warehouse
 
     def log_entry(self, stage: str | None) -> DataFrame:
@@ -117,7 +127,8 @@ class _Run:
 
     def _clean_actions(self) -> None:
         build.store_actions(self.warehouse, raw=self.warehouse, as_of=self.as_of)
-        self._report_dangling(ACTIONS)
+        # The clean incidents may not be stored yet, and will have the same ids as the raw ones.
+        self._report_dangling(ACTIONS, incident_id=self.warehouse.read(RAW_INCIDENTS))
 
     def _mark_duplicates(self) -> None:
         build.store_duplicate_marks(self.warehouse)
@@ -125,5 +136,5 @@ class _Run:
     def _publish(self) -> None:
         publish.store_everything(self.warehouse)
 
-    def _report_dangling(self, table: Table) -> None:
-        store_dangling_references(self.warehouse, table, tables=self.warehouse)
+    def _report_dangling(self, table: Table, **parents: DataFrame) -> None:
+        store_dangling_references(self.warehouse, table, tables=self.warehouse, **parents)
