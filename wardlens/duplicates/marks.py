@@ -3,20 +3,25 @@
 Two reports of one patient match when at least two of these agree: the location, the category, and the event
 dates to within a day. Null agrees with nothing.
 
-No pairs are formed. Two dates are within a day exactly when some two-day span holds both, and a date lies in two
-such spans. So a report belongs to at most five groups whose members all match each other, and every match is
-inside one of them.
+Pairs are formed only within short histories. Two dates are within a day exactly when some two-day span holds both,
+and a date lies in two such spans. So a report belongs to at most five groups whose members all match each other, and
+every match is inside one of them. Linking those groups takes linear work however long a history is.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.graph import clusters, follow_chains
-from wardlens.operators.joins import lookup
+from wardlens.operators.joins import lookup, sparse_join
 from wardlens.operators.sequences import Sequences
+from wardlens.operators.skew import fits_broadcast, gathered_by
+from wardlens.sources.scratch import materialize
 
 MATCH_COLUMNS = ("incident_id", "patient_id", "location_id", "category", "event_ts")
 
+# Up to this many reports of a patient, comparing them all costs less than sorting them into their groups.
+SHORT_HISTORY = 64
+
 
 def comparable(incidents: DataFrame) -> DataFrame:
     """The incidents that have a patient, cut down to what is compared. `day` numbers the event date."""
@@ -35,7 +40,7 @@ def match_links(incidents: DataFrame) -> DataFrame:
 def duplicate_pointers(incidents: DataFrame) -> DataFrame:
     """Each report that matches one with a greater id, with the smallest such id. Give it stored rows."""
     return (
-        match_links(incidents)
+        _pointer_candidates(incidents.select(*MATCH_COLUMNS))
         .groupBy(F.col("node").alias("incident_id"))
         .agg(F.min("patient_id").alias("patient_id"), F.min("target").alias("duplicate_of_incident_id"))
     )
@@ -44,10 +49,23 @@ def duplicate_pointers(incidents: DataFrame) -> DataFrame:
 def with_duplicate_marks(incidents: DataFrame) -> DataFrame:
     """Set `suspected_duplicate` and `duplicate_of_incident_id` afresh on stored clean incidents."""
     pointers = duplicate_pointers(incidents).drop("patient_id")
-    marked = incidents.drop("duplicate_of_incident_id").join(pointers, "incident_id", "left")
+    marked = sparse_join(incidents.drop("duplicate_of_incident_id"), pointers, "incident_id")
     return marked.withColumn("suspected_duplicate", F.col("duplicate_of_incident_id").isNotNull())
 
 
+def changed_pointers(marked: DataFrame) -> DataFrame:
+    """Mark stored rows afresh, and give the `incident_id` and `new_pointer` of those whose pointer then differs."""
+    pointer = F.col("duplicate_of_incident_id")
+    old = marked.where(pointer.isNotNull()).select("incident_id", pointer.alias("old_pointer"))
+    new = duplicate_pointers(marked).select("incident_id", pointer.alias("new_pointer"))
+    return old.join(new, "incident_id", "full").where("NOT old_pointer <=> new_pointer").drop("old_pointer")
+
+
+def pointing_at(pointer: Column) -> dict[str, Column]:
+    """Both duplicate columns of a report with this pointer."""
+    return {"suspected_duplicate": pointer.isNotNull(), "duplicate_of_incident_id": pointer}
+
+
 def unsettled(marked: DataFrame, changes: DataFrame) -> DataFrame:
     """The reports whose marks can be affected by `changes`: the `incident_id`s that a `patient_id` gained or lost.
 
@@ -76,3 +94,26 @@ def cases(incidents: DataFrame) -> DataFrame:
     reports = incidents.select(F.col("incident_id").alias("node"), F.lit(1).alias("reports"))
     found = clusters(reports, match_links(incidents), near=["patient_id"])
     return found.toDF("incident_id", "cluster_id", "cluster_size")
+
+
+def _pointer_candidates(incidents: DataFrame) -> DataFrame:
+    """Links from reports to later matches, the next match among them. A small input isn't worth splitting."""
+    if fits_broadcast(incidents):
+        return match_links(incidents)
+    known = incidents.dropna(subset="patient_id")
+    crowded = materialize(known.groupBy("patient_id").count().where(F.col("count") > SHORT_HISTORY).drop("count"))
+    short, long = (lookup(known, crowded, "patient_id", "incident_id", how) for how in ("left_anti", "left_semi"))
+    return _matching_pairs(short).unionByName(match_links(materialize(long)))
+
+
+def _matching_pairs(incidents: DataFrame) -> DataFrame:
+    """Every match as a link to the greater id. The work is quadratic in a patient's reports."""
+    reports = gathered_by(comparable(incidents), "patient_id")
+    patient, place, kind = (F.expr(f"own.{name} = later.{name}") for name in ("patient_id", "location_id", "category"))
+    close = F.abs(F.col("own.day") - F.col("later.day")) <= 1
+    matches = patient & F.expr("own.incident_id < later.incident_id") & ((place & kind) | (close & (place | kind)))
+    return (
+        reports.alias("own")
+        .join(reports.alias("later").hint("merge"), matches)
+        .selectExpr("own.patient_id", "own.incident_id AS node", "later.incident_id AS target")
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.skew import fits_broadcast, hot_keys, task_count
+from wardlens.sources.scratch import materialize
 
 # Salts fall into tasks at random, so it takes several per task to fill the tasks evenly.
 _SALTS_PER_TASK = 16
@@ -64,6 +65,20 @@ def screen(rows: DataFrame, keys: DataFrame, on: str) -> tuple[DataFrame, DataFr
     return rows.join(F.broadcast(words), passes, "left_anti"), rows.join(F.broadcast(words), passes, "left_semi")
 
 
+def narrowed(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Ahead of an inner or semi join, leave out most large `rows` whose `on` is not among the stored `keys`."""
+    return rows if fits_broadcast(rows) else screen(rows, keys, on)[1]
+
+
+def sparse_join(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """Left join stored `rows` to a `table` that matches a small share of them. The others stay out of the shuffle."""
+    if fits_broadcast(rows):
+        return rows.join(table, on, "left")
+    table = materialize(table)
+    ruled_out, possible = screen(rows, table, on)
+    return possible.join(table, on, "left").unionByName(ruled_out, allowMissingColumns=True)
+
+
 def with_presence(rows: DataFrame, ids: DataFrame, on: str, row_id: str, name: str) -> DataFrame:
     """Add the boolean column `name`: whether the value of `on` is among the distinct `ids`."""
     marked = lookup(rows, ids.select(on, F.lit(True).alias(name)), on, row_id)

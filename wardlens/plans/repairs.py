@@ -4,18 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.cleaning import proposals
-from wardlens.duplicates.marks import with_duplicate_marks
+from wardlens.duplicates.marks import MATCH_COLUMNS, changed_pointers, pointing_at
 from wardlens.functions.text import folded
-from wardlens.operators.joins import lookup
+from wardlens.operators.joins import lookup, narrowed, sparse_join
 from wardlens.plans.feeds import TRACKED_INCIDENTS
 from wardlens.plans.upkeep import republish
+from wardlens.rules import CATEGORIES, SEVERITIES
 from wardlens.sources.scratch import materialize, scratch_scope
 from wardlens.sources.tables import LOCATIONS, RAW_ACTIONS, RAW_INCIDENTS, REPAIR_LOG, STAFF
 from wardlens.sources.warehouse import Warehouse
 
 _SPELT = ("category", "severity")
 _FILLED = ("staff_id", "location_id", *_SPELT)
-_LOGGED = (*_FILLED, "duplicate_of_incident_id")
+_POINTER = "duplicate_of_incident_id"
+_LOGGED = (*_FILLED, _POINTER)
 
 
 def repair_incidents(warehouse: Warehouse) -> DataFrame:
@@ -25,12 +27,8 @@ def repair_incidents(warehouse: Warehouse) -> DataFrame:
     before the table, so a run that fails in between is completed by the next, and one more run changes nothing.
     """
     with scratch_scope(warehouse.spark):
-        stored = warehouse.read(TRACKED_INCIDENTS).withColumn("old", F.struct(*_LOGGED))
-        filled = stored.join(_proposed_values(warehouse), "incident_id", "left").withColumns(
-            {name: F.coalesce(name, f"proposed.{name}") for name in _FILLED}
-        )
-        marked = with_duplicate_marks(materialize(filled.drop("proposed")))
-        changed = materialize(marked.where(~F.col("old").eqNullSafe(F.struct(*_LOGGED))))
+        proposed = materialize(_proposed_values(warehouse))
+        changed = materialize(_changed_rows(warehouse.read(TRACKED_INCIDENTS), proposed))
         entries = changed.select("incident_id", F.inline(F.array(*map(_log_entry, _LOGGED))))
         warehouse.merge(REPAIR_LOG, entries.where(~F.col("old_value").eqNullSafe(F.col("new_value"))))
         warehouse.merge(TRACKED_INCIDENTS, changed)
@@ -38,13 +36,40 @@ def repair_incidents(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(REPAIR_LOG)
 
 
+def _changed_rows(stored: DataFrame, proposed: DataFrame) -> DataFrame:
+    """The incidents that a proposal or a new mark changes, with the struct `old`. Only those are shuffled whole."""
+    repointed = changed_pointers(materialize(_as_compared(stored, proposed))).withColumn("repointed", F.lit(True))
+    updates = materialize(proposed.join(repointed, "incident_id", "full"))
+    pointer = F.when(F.col("repointed"), F.col("new_pointer")).otherwise(F.col(_POINTER))
+    return (
+        narrowed(stored, updates, "incident_id")
+        .join(updates, "incident_id")
+        .withColumn("old", F.struct(*_LOGGED))
+        .withColumns({name: _filled(name) for name in _FILLED} | pointing_at(pointer))
+        .where(~F.col("old").eqNullSafe(F.struct(*_LOGGED)))
+    )
+
+
+def _as_compared(stored: DataFrame, proposed: DataFrame) -> DataFrame:
+    """Every incident's stored pointer, and the columns that decide its new one, with their gaps filled."""
+    names = [name for name in _FILLED if name in MATCH_COLUMNS]
+    relevant = proposed.where(" OR ".join(f"proposed.{name} IS NOT NULL" for name in names))
+    joined = sparse_join(stored.select(*MATCH_COLUMNS, _POINTER), relevant, "incident_id")
+    return joined.withColumns({name: _filled(name) for name in names}).drop("proposed")
+
+
+def _filled(name: str) -> Column:
+    return F.coalesce(name, f"proposed.{name}")
+
+
 def _proposed_values(warehouse: Warehouse) -> DataFrame:
     """For each incident with any, the struct `proposed`: ids that have exactly one candidate, and near spellings."""
     reports, sure = warehouse.read(RAW_INCIDENTS), F.col("candidate_count") == 1
     staff = proposals.staff_by_badge(reports, warehouse.read(RAW_ACTIONS), warehouse.read(STAFF))
     places = proposals.locations_by_near_code(reports, warehouse.read(LOCATIONS))
     suggested = materialize(proposals.unmapped_spellings(reports)).dropna(subset="suggestion")
-    typed = reports.unpivot("incident_id", list(_SPELT), "field_name", "text")
+    unusual = ~F.col("category").isin(*CATEGORIES.standard) | ~F.col("severity").isin(*SEVERITIES.standard)
+    typed = reports.where(unusual).unpivot("incident_id", list(_SPELT), "field_name", "text")
     typed = typed.withColumn("spelling", folded(F.col("text")))
     spelt = lookup(typed, suggested, ["field_name", "spelling"], "incident_id", "inner").select(
         "incident_id", *(F.when(F.col("field_name") == name, F.col("suggestion")).alias(name) for name in _SPELT)

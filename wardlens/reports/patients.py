@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.times import month_of
+from wardlens.operators.joins import narrowed
 from wardlens.operators.sequences import Sequences
 from wardlens.sources.scratch import materialize
 
@@ -15,13 +16,13 @@ def register_by_record_number(patients: DataFrame) -> DataFrame:
 
 
 def suspected_duplicates(incidents: DataFrame, pointers: DataFrame) -> DataFrame:
-    """The reports that have a duplicate pointer in `pointers`, and those that they point at, patient by patient."""
+    """The reports that have a duplicate pointer in the stored `pointers`, and those they point at, by patient."""
     pointer = "duplicate_of_incident_id"
     both_ends = F.stack(F.lit(2), "incident_id", pointer, pointer).alias("incident_id", pointer)
-    involved = pointers.dropna(subset=pointer).select(both_ends).groupBy("incident_id")
+    involved = pointers.dropna(subset=pointer).select(both_ends)
     return (
-        incidents.drop(pointer)
-        .join(involved.agg(F.max(pointer).alias(pointer)), "incident_id")
+        narrowed(incidents.drop(pointer), involved, "incident_id")
+        .join(involved.groupBy("incident_id").agg(F.max(pointer).alias(pointer)), "incident_id")
         .withColumn("suspected_duplicate", F.isnotnull(pointer))
         .orderBy("patient_id", "incident_id")
     )

@@ -158,7 +158,7 @@ def report_patients_by_mrn(spark: SparkSession, folder: str) -> DataFrame:
 def report_suspected_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Suspected duplicates with the reports that they point at, patient by patient."""
     incidents = materialize(INCIDENTS.conform(Snapshot(spark, folder).linked_incidents()))
-    return patients.suspected_duplicates(incidents, duplicate_pointers(incidents))
+    return patients.suspected_duplicates(incidents, materialize(duplicate_pointers(incidents)))
 
 
 def patient_repeat_incidents(spark: SparkSession, folder: str) -> DataFrame:
