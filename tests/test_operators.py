@@ -197,3 +197,10 @@ def test_difference_tells_null_values_from_absent_rows(spark):
     new = frame(spark, "id int, value string", [(1, "a"), (2, None), (3, None), (5, None)])
     found = changes.difference(old, new, ["id"])
     assert sorted(found.collect()) == [(2, None, False), (4, None, True), (5, None, False)]
+
+
+@pytest.mark.parametrize("size", [1_000_000, 3_000_000])
+def test_gathered_tasks_do_not_grow_with_the_input(spark, as_if_large, size):
+    gathered = skew.gathered_by(spark.range(size).selectExpr("id DIV 3 AS key"), "key")
+    sizes = [count for _, count in gathered.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == size and max(sizes) < 160_000

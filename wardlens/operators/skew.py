@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,10 @@ _SPLIT_BYTES = 2**23
 _MIN_TASK_BYTES = 2**17
 _MIN_TASKS = 4
 
+# The session setting for the rows that `gathered_by` gives to an average task, at most.
+GATHERED_ROWS = "spark.wardlens.gatheredRowsPerTask"
+_DEFAULT_GATHERED_ROWS = "150000"
+
 
 def task_count(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
@@ -54,8 +59,17 @@ def on_all_cores(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def gathered_by(rows: DataFrame, *columns: str) -> DataFrame:
-    """Shuffle once by `columns`, so that later grouping by them and further columns needs no shuffle."""
-    return on_all_cores(rows.repartition(*columns), *columns)
+    """Shuffle stored rows once by `columns`, so that later grouping by them and further columns needs no shuffle.
+
+    The tasks grow in number with the rows, in whole waves. Spark would size them by compressed shuffle bytes, which
+    say little about the memory that narrow rows take once each is multiplied, grouped and sorted.
+    """
+    spark = rows.sparkSession
+    needed = rows.count() / int(spark.conf.get(GATHERED_ROWS, _DEFAULT_GATHERED_ROWS))
+    if needed <= 1:
+        return on_all_cores(rows.repartition(*columns), *columns)
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores * ceil(needed / cores), *columns)
 
 
 @dataclass(frozen=True)
