@@ -132,3 +132,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster, "step")
+
+
+def test_reading_a_merged_table_leaves_the_unchanged_rows_where_they_lie(spark, as_if_large, warehouse):
+    expected = dict.fromkeys([None, *range(1000)], "free")
+    warehouse.replace(BEDS, beds(spark, *expected.items()).coalesce(1))
+    warehouse.merge(BEDS, beds(spark, (None, "used"), (1, "used"), (2, "used"), (1000, "used")))
+    warehouse.merge(BEDS, beds(spark, (2, None), (3, None)).withColumn("gone", F.lit(True)), remove_if="gone")
+    del expected[2], expected[3]
+    assert stored(warehouse) == expected | dict.fromkeys([None, 1, 1000], "used")
+
+    rows = warehouse.read(BEDS).withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in rows if row.state == "free"}) == 1

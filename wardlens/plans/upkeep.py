@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.cleaning.actions import deadline_class
-from wardlens.duplicates.marks import unsettled, with_duplicate_marks
+from wardlens.duplicates.marks import MATCH_COLUMNS, unsettled, with_duplicate_marks
 from wardlens.functions.times import date_or_today, parse_time
 from wardlens.operators.constraints import validate
+from wardlens.operators.joins import narrowed
 from wardlens.plans.feeds import (
     ACTION_CHANGES,
     INCIDENT_CHANGES,
@@ -23,7 +24,7 @@ from wardlens.plans.publish import store_everything
 from wardlens.rules import PENDING
 from wardlens.session import for_each
 from wardlens.sources.scratch import materialize, scratch_scope
-from wardlens.sources.tables import INCIDENTS, LOCATIONS, PREPARED_PATIENTS, Table
+from wardlens.sources.tables import DUPLICATE_COLUMNS, INCIDENTS, LOCATIONS, PREPARED_PATIENTS, Table
 from wardlens.sources.warehouse import Warehouse
 
 DAILY_COUNTS = Table("report_daily_counts", "incident_date date, incident_count bigint", key=("incident_date",))
@@ -82,7 +83,7 @@ def merge_and_remark(warehouse: Warehouse, winners: DataFrame, patients: DataFra
     """Merge accepted incident messages, bring the stored duplicate marks up to date, and return those that changed.
 
     A mark can change only for a patient who now has a merged report, or a report that points at one. Only the
-    unsettled reports of those patients are marked afresh.
+    unsettled reports of those patients are marked afresh, and only those whose mark changes are fetched whole.
     """
     pointer = "duplicate_of_incident_id"
     before = warehouse.read(INCIDENTS)
@@ -92,11 +93,13 @@ def merge_and_remark(warehouse: Warehouse, winners: DataFrame, patients: DataFra
     merged = winners.select("incident_id")
     own_and_pointed_at = F.array_compact(F.array("incident_id", pointer))
     mentions = after.select("patient_id", F.explode(own_and_pointed_at).alias("incident_id"))
-    touched = materialize(mentions.join(merged, "incident_id", "left_semi"))
-    affected = materialize(warehouse.read_subset(TRACKED_INCIDENTS, lambda marked: unsettled(marked, touched)))
-    remarked = with_duplicate_marks(affected.withColumn("stored_pointer", F.col(pointer)))
-    changed = materialize(remarked.where(~F.col(pointer).eqNullSafe(F.col("stored_pointer"))))
-    warehouse.merge(TRACKED_INCIDENTS, changed)
+    touched = materialize(narrowed(mentions, merged, "incident_id").join(merged, "incident_id", "left_semi"))
+    theirs = warehouse.read_subset(INCIDENTS, lambda rows: unsettled(narrowed(rows, touched, "patient_id"), touched))
+    remarked = with_duplicate_marks(materialize(theirs.select(*MATCH_COLUMNS, F.col(pointer).alias("stored_pointer"))))
+    differs = ~F.col(pointer).eqNullSafe(F.col("stored_pointer"))
+    changed = materialize(remarked.where(differs).select("incident_id", *DUPLICATE_COLUMNS))
+    unmarked = narrowed(after.drop(*DUPLICATE_COLUMNS), changed, "incident_id")
+    warehouse.merge(TRACKED_INCIDENTS, unmarked.join(changed, "incident_id"))
 
     old, new = F.col("old_duplicate_of"), F.col("new_duplicate_of")
     rewritten = merged.union(changed.select("incident_id"))

@@ -21,6 +21,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardlens.operators.joins import screen
+from wardlens.operators.skew import fits_broadcast
 from wardlens.sources.files import Files
 from wardlens.sources.scratch import scratch_path
 from wardlens.sources.tables import Table
@@ -219,13 +221,10 @@ class Warehouse:
         if not change_paths and not as_changes:
             return subset(self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True))
         reader = self.spark.read.schema(_changes_of(table).schema).option("recursiveFileLookup", True)
-        replaced = [f"old.{column} <=> new.{column}" for column in table.key] + ["coalesce(old._part, 0) < new._part"]
-        return (
-            subset(reader.parquet(*paths).where("true" if as_changes else "_removed IS NOT TRUE"))
-            .alias("old")
-            .join(reader.parquet(*change_paths).alias("new"), F.expr(" AND ".join(replaced)), "left_anti")
-            .select((_changes_of(table) if as_changes else table).columns)
-        )
+        rows = subset(reader.parquet(*paths).where("true" if as_changes else "_removed IS NOT TRUE"))
+        if len(parts) > 1:
+            rows = _unreplaced(rows, reader.parquet(*change_paths), table.key, stored=subset is _all_rows)
+        return rows.select((_changes_of(table) if as_changes else table).columns)
 
     def _folders(self, table: Table, parts: list[_Part], near: DataFrame | None) -> dict[_Part, list[str]]:
         """What to read of each part. Bucket counts are powers of two, so the finest buckets tell the coarser ones."""
@@ -268,6 +267,19 @@ class Warehouse:
         logger.info("Published %s", part.path)
 
 
+def _unreplaced(rows: DataFrame, changes: DataFrame, key: tuple[str, ...], stored: bool) -> DataFrame:
+    """The `rows` without a later change. Large `stored` ones are screened, so that few but the changed are shuffled."""
+    replaced = [f"old.{column} <=> new.{column}" for column in key] + ["coalesce(old._part, 0) < new._part"]
+
+    def checked(old: DataFrame) -> DataFrame:
+        return old.alias("old").join(changes.alias("new"), F.expr(" AND ".join(replaced)), "left_anti")
+
+    if not stored or len(key) != 1 or fits_broadcast(changes.select(*key, "_part")):
+        return checked(rows)
+    untouched, possible = screen(rows, changes, *key)
+    return untouched.unionByName(checked(possible))
+
+
 def _bucket(table: Table, buckets: int) -> Column:
     return F.pmod(F.xxhash64(*table.bucket_by), F.lit(buckets))
 
